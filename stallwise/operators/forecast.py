@@ -1,6 +1,6 @@
 """Additive forecasts of daily series: a piecewise-linear trend plus weekly and yearly seasons.
 
-The model follows Taylor and Letham, "Forecasting at Scale" (2018), fitted as a ridge regression.
+The model follows Taylor and Letham, "Forecasting at Scale" (2018), fitted as a linear regression.
 Any number of series, told apart by ``keys``, are fitted and predicted in the same Spark jobs.
 """
 
@@ -99,7 +99,7 @@ def fit_forecast(
 ) -> ForecastModel:
     """Fit each series of ``ds``, ``y`` and ``weight``. One with a single date gets no fit.
 
-    Only the bends of the trend are penalised, as strongly as the series itself suggests.
+    The trend only bends at those changepoints where the series gives evidence for it.
     """
     # A series has one row per day, so the calendar bounds this window and not the sales volume.
     whole = Window.partitionBy(*keys)
@@ -167,12 +167,15 @@ def _trend_variance(terms: ForecastTerms) -> Column:
     """The variance of the trend if it bends as often and as much as it did in history.
 
     Bends of mean square m that arrive at the rate r shift the trend h ahead with the variance
-    r m h^3 / 3, so no paths need to be simulated. m includes the uncertainty of the fitted bends,
-    since the penalty has shrunk them.
+    r m h^3 / 3, so no paths need to be simulated. The fit also misses the bends in the last
+    stretch s of history, where it is a straight line, which adds r m (13 s h^2 / 35 +
+    11 s^2 h / 105). m includes the uncertainty of the fitted bends, since they were shrunk.
     """
     places = [at for at, name in enumerate(terms.expressions()) if name.startswith("hinge_")]
     squares = " + ".join(f"pow(coefficients[{at}], 2) + variances[{at}]" for at in places) or "0D"
-    return F.expr(f"({squares}) / {_CHANGEPOINT_RANGE}D * pow(greatest(0D, {_T} - 1), 3) / 3")
+    h, s = F.expr(f"greatest(0D, {_T} - 1)"), 1 - _CHANGEPOINT_RANGE
+    growth = h**3 / 3 + 13 * s * h**2 / 35 + 11 * s**2 * h / 105
+    return F.expr(squares) / _CHANGEPOINT_RANGE * growth
 
 
 def _predictions(model: ForecastModel, dates: DataFrame | None, horizon: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Weighted least squares for many groups at once, with a ridge penalty on some of the terms.
+"""Weighted least squares for many groups at once, keeping some terms at zero unless needed.
 
 Each task reduces its rows to a small triangular factor per group (a tall-skinny QR), and only
 those factors are shuffled and solved. A group's rows never have to meet in one place.
@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The penalties that are tried, per unit of weight.
-_PENALTIES = np.logspace(-14, -2, 25)
+_PENALTIES = np.logspace(-2, -16, 57)
+_REWEIGHTINGS = 10
+_TINY = 1e-30
 # With this many rows, a penalty may raise the error over the best possible one by this factor.
 _WELL_SAMPLED_ROWS = 365
 _ERROR_ALLOWANCE = 1.02
@@ -26,14 +28,15 @@ _FACTOR = "row_count bigint, total_weight double, factor array<double>"
 _SOLUTION = "coefficients array<double>, variances array<double>, rmse double"
 
 
-def fit_least_squares(rows: DataFrame, groups: Sequence[str], penalised: Sequence[bool]) -> DataFrame:
+def fit_least_squares(rows: DataFrame, groups: Sequence[str], sparse: Sequence[bool]) -> DataFrame:
     """Fit ``y`` to the array ``terms`` in each group, every row counting by its ``weight``.
 
     Gives the ``coefficients``, their posterior ``variances`` and the ``rmse`` of the fit. A term
-    that is zero in all rows gets the coefficient 0. The strength of the penalty on the
-    ``penalised`` terms is chosen per group by generalised cross-validation.
+    that is zero in all rows gets the coefficient 0. The ``sparse`` terms are shrunk towards zero
+    by automatic relevance determination (Tipping, "Sparse Bayesian Learning", 2001), so there is
+    no penalty to tune.
     """
-    groups, penalised = list(groups), np.array(penalised)
+    groups, sparse = list(groups), np.array(sparse)
     group_fields = rows.select(*groups).schema.fields
 
     def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,9 +45,9 @@ def fit_least_squares(rows: DataFrame, groups: Sequence[str], penalised: Sequenc
             yield pd.DataFrame([(*group, *_factorise(part)) for group, part in parts])
 
     def solve_group(group: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        stacked = np.concatenate(parts["factor"].to_list()).reshape(-1, len(penalised) + 1)
+        stacked = np.concatenate(parts["factor"].to_list()).reshape(-1, len(sparse) + 1)
         factor = np.linalg.qr(stacked, mode="r") / np.sqrt(parts["total_weight"].sum())
-        return pd.DataFrame([(*group, *_solve(factor, parts["row_count"].sum(), penalised))])
+        return pd.DataFrame([(*group, *_solve(factor, parts["row_count"].sum(), sparse))])
 
     return (
         rows.select(*groups, "terms", "y", "weight")
@@ -62,28 +65,48 @@ def _factorise(rows: pd.DataFrame) -> tuple[int, float, np.ndarray]:
 
 
 def _solve(
-    factor: np.ndarray, row_count: int, penalised: np.ndarray
+    factor: np.ndarray, row_count: int, sparse: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit the sparse terms to what the others cannot explain, and then the others to the rest."""
     terms, target = factor[:, :-1], factor[:, -1]
-    used = terms.any(axis=0)
-    terms = terms[:, used]
-
-    candidates = []
-    for penalty in _PENALTIES:
-        inverse = np.linalg.pinv(np.vstack([terms, np.diag(np.sqrt(penalty * penalised[used]))]))
-        smoother = inverse[:, : len(target)]
-        fitted = smoother @ target
-        rmse = float(np.linalg.norm(terms @ fitted - target))
-        # Counting the freedom 1.4 times guards against the criterion's habit of overfitting.
-        spare = 1 - 1.4 * np.trace(smoother @ terms) / row_count
-        score = rmse / spare if spare > 0 else np.inf
-        candidates.append(((score, -penalty), rmse, fitted, np.square(inverse).sum(axis=1)))
-
-    if row_count >= _WELL_SAMPLED_ROWS:
-        allowed = _ERROR_ALLOWANCE * min(rmse for _, rmse, _, _ in candidates)
-        candidates = [candidate for candidate in candidates if candidate[1] <= allowed]
-    _, rmse, fitted, spread = min(candidates, key=lambda candidate: candidate[0])
-
-    coefficients, variances = np.zeros((2, len(used)))
-    coefficients[used], variances[used] = fitted, spread * rmse**2 / row_count
-    return coefficients, variances, rmse
+    free = ~sparse & terms.any(axis=0)
+    solve_free = np.linalg.pinv(terms[:, free], rcond=1e-10)
+    unexplained = factor - terms[:, free] @ (solve_free @ factor)
+
+    coefficients, variances = np.zeros((2, len(sparse)))
+    if sparse.any():
+        coefficients[sparse], variances[sparse] = _fit_sparse(
+            unexplained[:, :-1][:, sparse], unexplained[:, -1], row_count, free.sum()
+        )
+    coefficients[free] = solve_free @ (target - terms @ coefficients)
+    return coefficients, variances, float(np.linalg.norm(terms @ coefficients - target))
+
+
+def _fit_sparse(
+    terms: np.ndarray, target: np.ndarray, row_count: int, free_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge fits in which each term is penalised less, the more it mattered in the fit before.
+
+    One singular value decomposition gives the fits for all overall penalties at once. The one
+    with the greatest marginal likelihood is taken.
+    """
+    scale = np.ones(terms.shape[1])
+    penalties = _PENALTIES[:, None]
+    for _ in range(_REWEIGHTINGS):
+        left, singular, right = np.linalg.svd(terms * scale, full_matrices=False)
+        fits = (singular / (singular**2 + penalties) * (target @ left)) @ right
+        errors = np.square((fits * scale) @ terms.T - target).sum(axis=1)
+
+        loss = errors + _PENALTIES * np.square(fits).sum(axis=1) + _TINY
+        complexity = np.log1p(singular**2 / penalties).sum(axis=1)
+        deviance = max(row_count - free_count, 0) * np.log(loss) + complexity
+        if row_count >= _WELL_SAMPLED_ROWS:
+            deviance[errors > _ERROR_ALLOWANCE**2 * errors.min()] = np.inf
+        best = deviance.argmin()
+
+        coefficients = fits[best] * scale
+        spread = (1 / (singular**2 + _PENALTIES[best])) @ np.square(right * scale)
+        variances = errors[best] / row_count * spread
+        relevance = coefficients**2 + variances + _TINY
+        scale = np.sqrt(relevance / relevance.mean())
+    return coefficients, variances

@@ -1,40 +1,31 @@
 WITH counts AS (
-    SELECT 'market_orders' AS table_name, count(*) AS row_count, [unpack(count(COLUMNS(*)))] AS filled,
-           any_value([unpack(alias(COLUMNS(*)))]) AS names
+    SELECT 'market_orders' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM typed_orders
-    UNION ALL
-    SELECT 'order_items', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'order_items' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM typed_items
-    UNION ALL
-    SELECT 'payments', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'payments' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM typed_payments
-    UNION ALL
-    SELECT 'order_reviews', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'order_reviews' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM typed_reviews
-    UNION ALL
-    SELECT 'customers', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'customers' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM customers
-    UNION ALL
-    SELECT 'products', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'products' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM typed_products
-    UNION ALL
-    SELECT 'sellers', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'sellers' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM sellers
-    UNION ALL
-    SELECT 'geolocation', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'geolocation' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM typed_points
-    UNION ALL
-    SELECT 'product_translation', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'product_translation' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM product_translation
 )
-SELECT table_name, column_name, null_count, null_count / nullif(row_count, 0) AS null_share
-FROM (SELECT table_name, row_count, unnest(names) AS column_name, row_count - unnest(filled) AS null_count
-      FROM counts)
+SELECT table_name, column_name, row_count - non_null_count AS null_count,
+       null_count / nullif(row_count, 0) AS null_share
+FROM counts UNPIVOT (non_null_count FOR column_name IN (COLUMNS(* EXCLUDE (table_name, row_count))))

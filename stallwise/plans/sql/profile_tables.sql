@@ -1,43 +1,33 @@
 WITH counts AS (
-    SELECT 'market_orders' AS table_name, count(*) AS row_count, [unpack(count(COLUMNS(*)))] AS filled,
-           any_value([unpack(alias(COLUMNS(*)))]) AS names
+    SELECT 'market_orders' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM market_orders
-    UNION ALL
-    SELECT 'order_items', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'order_items' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM order_items
-    UNION ALL
-    SELECT 'payments', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'payments' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM payments
-    UNION ALL
-    SELECT 'order_reviews', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'order_reviews' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM order_reviews
-    UNION ALL
-    SELECT 'customers', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'customers' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM customers
-    UNION ALL
-    SELECT 'products', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'products' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM products
-    UNION ALL
-    SELECT 'sellers', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'sellers' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM sellers
-    UNION ALL
-    SELECT 'geolocation', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'geolocation' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM geolocation
-    UNION ALL
-    SELECT 'product_translation', count(*), [unpack(count(COLUMNS(*)))],
-           any_value([unpack(alias(COLUMNS(*)))])
+    UNION ALL BY NAME
+    SELECT 'product_translation' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM product_translation
 )
-SELECT table_name, column_name, (row_number() OVER (PARTITION BY table_name ORDER BY place) - 1)::INT AS column_no,
-       if(column_name = 'file_row', 'bigint', 'string') AS data_type,
+SELECT table_name, column_name, (ordinal_position - 1)::INT AS column_no,
+       if(data_type = 'VARCHAR', 'string', lower(data_type)) AS data_type,
        row_count, non_null_count, row_count - non_null_count AS null_count
-FROM (SELECT table_name, row_count, unnest(names) AS column_name, unnest(filled) AS non_null_count,
-             generate_subscripts(names, 1) AS place
-      FROM counts)
+FROM counts UNPIVOT (non_null_count FOR column_name IN (COLUMNS(* EXCLUDE (table_name, row_count))))
+JOIN information_schema.columns USING (table_name, column_name)

@@ -18,7 +18,7 @@ from stallwise.operators.ranking import running_total
 from stallwise.operators.relational import project, union_all
 from stallwise.schemas import EXPORTS
 from stallwise.session import run_each
-from stallwise.sources.filesystem import FileSystem
+from stallwise.sources.filesystem import FileSystem, literally
 
 CSV_DIALECT = {
     "header": True,
@@ -68,7 +68,7 @@ def read_csv_table(
             raise MissingInputError(f"{files[0]} lacks the column(s) {', '.join(missing)}")
         reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, lineSep=header.line_end)
         text = StructType([StructField(name, StringType()) for name in header.columns])
-        scan = reader.csv(path if len(layouts) == 1 else files, text)
+        scan = reader.csv(path if len(layouts) == 1 else [*map(literally, files)], text)
         scans.append(_with_place(scan) if row_number else scan)
 
     rows = union_all(scans, allow_missing=True)
@@ -129,7 +129,7 @@ class CsvExports:
     def path(self, table: str) -> str:
         """The pattern that finds one export."""
         name = self.file_names.get(table, f"{table}{{,.csv,.csv.gz,.csv.bz2}}")
-        return f"{self.folder.rstrip('/')}/{name}"
+        return f"{literally(self.folder.rstrip('/'))}/{name}"
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Open all exports as text. A missing file or column fails here, before any row is read."""

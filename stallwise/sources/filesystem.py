@@ -1,8 +1,15 @@
 """Small file operations on whatever storage Spark is set up for: local, HDFS or object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A pattern that matches only this path. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system behind a path. For markers and headers, never for table data."""
 

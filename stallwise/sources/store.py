@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import union_all
 from stallwise.session import run_each, scratch_dir
-from stallwise.sources.filesystem import FileSystem
+from stallwise.sources.filesystem import FileSystem, literally
 
 # Upserts that a reader has to lay over each other before the smaller ones are merged.
 MAX_UPSERT_FOLDERS = 8
@@ -53,11 +53,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
-        return self._files.last_match(f"{self.path}/commits/*.json") is not None
+        return self._last_commit_file("*.json") is not None
 
     def has_applied(self, tag: str) -> bool:
         """Whether a write with this tag was ever committed."""
-        return self._files.last_match(self._commit_path("?" * 8, tag)) is not None
+        return self._last_commit_file(_commit_file("?" * 8, tag)) is not None
 
     def latest_tag(self) -> str | None:
         """The tag of the latest write; None before the first."""
@@ -94,8 +94,8 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or interrupted writes, safe to remove while no job uses the table."""
-        present = {self._data_path(name) for name in self._files.glob(self._data_path("*"))}
-        return sorted(present - set(self.folders()))
+        present = map(self._data_path, self._files.glob(f"{literally(self.path)}/data/*"))
+        return sorted(set(present) - set(self.folders()))
 
     def _add(self, rows: DataFrame, key: list[str], tag: str) -> None:
         if self.has_applied(tag):
@@ -119,7 +119,8 @@ class StoredTable:
         schema = StructType.fromJson(commit.schema)
 
         def scan(*names: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*map(self._data_path, names))
+            paths = [literally(self._data_path(name)) for name in names]
+            return self.spark.read.schema(schema).parquet(*paths)
 
         if not commit.key:
             return scan(*folders).to(schema.toNullable())
@@ -139,11 +140,12 @@ class StoredTable:
     ) -> _Commit:
         number = latest.number + 1 if latest else 1
         commit = _Commit(number, tag, rows.schema.jsonValue(), key, folders)
-        self._files.publish_text(self._commit_path(f"{number:08d}", tag), json.dumps(asdict(commit)))
+        path = f"{self.path}/commits/{_commit_file(f'{number:08d}', tag)}"
+        self._files.publish_text(path, json.dumps(asdict(commit)))
         return commit
 
     def _latest(self) -> _Commit | None:
-        name = self._files.last_match(f"{self.path}/commits/*.json")
+        name = self._last_commit_file("*.json")
         if name is None:
             return None
         return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}")))
@@ -151,8 +153,12 @@ class StoredTable:
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _commit_path(self, number: str, tag: str) -> str:
-        return f"{self.path}/commits/{number}.{quote(tag, safe='') or 'untagged'}.json"
+    def _last_commit_file(self, pattern: str) -> str | None:
+        return self._files.last_match(f"{literally(self.path)}/commits/{pattern}")
+
+
+def _commit_file(number: str, tag: str) -> str:
+    return f"{number}.{quote(tag, safe='') or 'untagged'}.json"
 
 
 class Warehouse:

@@ -49,7 +49,7 @@ def _close(pair: tuple) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(cell) for cell in row if not isinstance(cell, float)]
+    exact = ["" if isinstance(cell, float) else repr(cell) for cell in row]
     return exact, [round(cell, 9) for cell in row if isinstance(cell, float)]
 
 
