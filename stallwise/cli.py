@@ -82,11 +82,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """merge a delivery of new rows into the stored sales fact"""
     storage = FileSystem(spark, options.delivery)
-    present = [name for name in DELIVERED_TABLES if storage.glob(table_path(options.delivery, name))]
+    present = [
+        name for name in DELIVERED_TABLES if storage.glob(table_path(options.delivery, name))
+    ]
     if not present:
         raise InputError(f"{options.delivery} holds none of: {', '.join(DELIVERED_TABLES)}")
-    refresh = SalesFactRefresh(spark, Marketplace.from_parquet(spark, options.data), options.output)
-    refresh.apply(options.id, Marketplace.from_parquet(spark, options.delivery).raw_tables(present))
+    refresh = SalesFactRefresh(spark, Marketplace.from_folder(spark, options.data), options.output)
+    refresh.apply(options.id, Marketplace.from_folder(spark, options.delivery).raw_tables(present))
     return refresh.fact.read()
 
 
@@ -97,8 +99,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         folder = f"{options.arrivals}/{table}"
         return raw_arrivals(spark, folder, table, options.format, options.files_per_batch)
 
-    market = Marketplace.from_parquet(spark, options.data or options.arrivals)
-    return _STREAMS[options.job](arrivals, market, StreamOutput(options.output, options.every)).wait()
+    market = Marketplace.from_folder(spark, options.data or options.arrivals)
+    return _STREAMS[options.job](
+        arrivals, market, StreamOutput(options.output, options.every)
+    ).wait()
 
 
 def _exports(options: argparse.Namespace) -> CsvExports:

@@ -22,7 +22,8 @@ def pixel_x(lng: Column, zoom: Column) -> Column:
 
 def pixel_y(lat: Column, zoom: Column) -> Column:
     """The pixel row of a latitude on a Web Mercator map. The poles are drawn at its edges."""
-    sine = F.sin(F.radians(F.greatest(F.least(lat, F.lit(_MERCATOR_LIMIT)), F.lit(-_MERCATOR_LIMIT))))
+    drawn = F.greatest(F.least(lat, F.lit(_MERCATOR_LIMIT)), F.lit(-_MERCATOR_LIMIT))
+    sine = F.sin(F.radians(drawn))
     return F.floor((0.5 - F.atanh(sine) / (2 * math.pi)) * _map_pixels(zoom))
 
 

@@ -1,7 +1,7 @@
 """Parsing exported text. Only one spelling per type is readable; anything else becomes null.
 
 Spark's own casts are too forgiving for this: they accept outer blanks, ``NaN``, exponents and
-dates without a time.
+dates without a time. Each function takes the name of a text column.
 """
 
 from pyspark.sql import Column
@@ -18,17 +18,24 @@ _READABLE_FORM = {
 }
 
 
-def parse(text: Column, data_type: str) -> Column:
-    """The value of ``text``, or null. Money is taken to cents, with halves away from zero."""
-    return F.when(text.rlike(_READABLE_FORM[data_type]), text.try_cast(data_type))
+def quoted(name: str) -> str:
+    """A column name as SQL writes it, so that dots or blanks from a CSV header do no harm."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_unreadable(text: Column, data_type: str) -> Column:
+def parse(column: str, data_type: str) -> Column:
+    """The value of the text, or null. Money is taken to cents, with halves away from zero."""
+    text, form = quoted(column), _READABLE_FORM[data_type]
+    return F.expr(f"CASE WHEN {text} RLIKE r'{form}' THEN try_cast({text} AS {data_type}) END")
+
+
+def is_unreadable(column: str, data_type: str) -> Column:
     """Whether there is text that does not parse. Null is missing, not unreadable."""
-    return text.isNotNull() & parse(text, data_type).isNull()
+    return F.isnotnull(quoted(column)) & F.isnull(parse(column, data_type))
 
 
-def parse_or_fail(text: Column, data_type: str, label: str) -> Column:
-    """Like :func:`parse`, but unreadable text fails the job, naming ``label`` and the text."""
-    failure = F.raise_error(F.format_string("Unreadable value in %s: '%s'", F.lit(label), text))
-    return F.coalesce(parse(text, data_type), F.when(text.isNotNull(), failure))
+def parse_or_fail(column: str, data_type: str) -> Column:
+    """Like :func:`parse`, but unreadable text fails the job, naming the column and the text."""
+    text = F.col(quoted(column))
+    failure = F.raise_error(F.format_string("Unreadable value in %s: '%s'", F.lit(column), text))
+    return F.coalesce(parse(column, data_type), F.when(text.isNotNull(), failure))

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_PUNCTUATION = r"\p{Punct}+"
+_ASCII_PUNCTUATION = r"\p{Punct}"
 # Anything but Unicode white space and the four ASCII separator controls.
 _WORD = r"(?U)[^\s\x1c-\x1f]+"
 

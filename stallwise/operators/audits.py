@@ -1,13 +1,15 @@
-"""What joining and filling do to the data: which rows are lost, multiplied or inherited."""
+"""Where the tables disagree, and which rows joining and filling lose, multiply or make up."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.measures import count_total
+from stallwise.functions.measures import count_total, money_total
 from stallwise.operators.cleaning import with_default_category
 from stallwise.operators.fill import forward_fill
+from stallwise.operators.quantiles import exact_quantiles
 from stallwise.operators.relational import as_rows, labels, union_all
 from stallwise.schemas import ORDER_DETAILS, ORDER_TIMES, PURCHASED, ZIP_PREFIX
+from stallwise.session import cut_lineage
 from stallwise.sources.marketplace import Marketplace
 
 # The links between the tables, from one to the other, by the key that joins them.
@@ -45,7 +47,10 @@ def _check_links(market: Marketplace, key: str, links: list[tuple[str, str]]) ->
         for number, table in enumerate(tables)
     )
     rows_per_value = occurrences.groupBy(key).agg(
-        *(F.count_if(F.col("table_no") == number).alias(table) for number, table in enumerate(tables))
+        *(
+            F.count_if(F.col("table_no") == number).alias(table)
+            for number, table in enumerate(tables)
+        )
     )
 
     def findings(source: str, target: str) -> Column:
@@ -125,7 +130,9 @@ def fill_audit(orders: DataFrame) -> DataFrame:
     position along with its value gives each gap a name to group by.
     """
     marks = {f"missing_{name}": F.isnull(name) for name in ORDER_DETAILS}
-    donors = {f"donor_{name}": F.when(F.isnotnull(name), F.col("file_row")) for name in ORDER_DETAILS}
+    donors = {
+        f"donor_{name}": F.when(F.isnotnull(name), F.col("file_row")) for name in ORDER_DETAILS
+    }
     filled = forward_fill(orders.withColumns(marks | donors), [*ORDER_DETAILS, *donors], "file_row")
     cells = filled.select(
         as_rows(
@@ -154,3 +161,59 @@ def fill_audit(orders: DataFrame) -> DataFrame:
             count_total("too_early").alias("before_purchase_count"),
         )
     )
+
+
+def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was ``charged`` and ``paid`` for each order where the two differ, with a ``finding``.
+
+    The finding is the first that applies of ``unpaid``, ``no_items``, ``unknown_amount`` (an
+    amount is missing or unreadable, so the totals prove nothing), ``underpaid`` and ``overpaid``.
+    """
+    charge = F.col("price") + F.col("freight_value")
+    charges = items.select("order_id", F.lit(True).alias("is_charge"), charge.alias("amount"))
+    ledger = charges.union(payments.select("order_id", F.lit(False), "payment_value"))
+
+    is_charge, amount = F.col("is_charge"), F.col("amount")
+    charged, paid = money_total(F.when(is_charge, amount)), money_total(F.when(~is_charge, amount))
+    finding = (
+        F.when(F.bool_and(is_charge), "unpaid")
+        .when(F.bool_and(~is_charge), "no_items")
+        .when(F.bool_or(amount.isNull()), "unknown_amount")
+        .when(paid < charged, "underpaid")
+        .when(paid > charged, "overpaid")
+    )
+    return (
+        ledger.groupBy("order_id")
+        .agg(charged.alias("charged"), paid.alias("paid"), finding.alias("finding"))
+        .where(F.isnotnull("finding"))
+    )
+
+
+def stray_points(markers: DataFrame, tolerance_degrees: float = 1.0) -> DataFrame:
+    """The points of counted markers that lie far from the median point of their zip prefix.
+
+    These are mostly swapped coordinates or (0, 0). ``degrees_off`` is the larger of the distances
+    along the two axes. A prefix needs three points before one of them can be told to be wrong.
+    """
+    markers = cut_lineage(markers)
+    coordinates = markers.unpivot(ZIP_PREFIX, ["lat", "lng"], "axis", "value")
+    histogram = coordinates.groupBy(*coordinates.columns).agg(F.count("*").alias("frequency"))
+    point_count = F.sum("frequency").alias("points")
+    medians = (
+        exact_quantiles(histogram, [ZIP_PREFIX, "axis"], {"median": 0.5}, point_count)
+        .where(F.col("points") >= 3)
+        .groupBy(ZIP_PREFIX)
+        .agg(
+            *(
+                F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}")
+                for axis in ("lat", "lng")
+            )
+        )
+    )
+    return (
+        markers.join(medians, ZIP_PREFIX)
+        .withColumn("degrees_off", F.expr("greatest(abs(lat - median_lat), abs(lng - median_lng))"))
+        .where(F.col("degrees_off") > tolerance_degrees)
+        .groupBy(ZIP_PREFIX, "lat", "lng", "degrees_off")
+        .agg(F.sum("marker_count").alias("marker_count"))
+    )

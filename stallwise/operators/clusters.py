@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.geometry import grid_index, pixel_x, pixel_y
-from stallwise.operators.locations import with_marker_count
+from stallwise.operators.locations import order_heat, with_marker_count
 from stallwise.operators.ranking import first_rows
 from stallwise.operators.relational import small_table
+from stallwise.schemas import ZIP_PREFIX
 from stallwise.session import cut_lineage
 
 # From the whole country down to streets. Cells are 4 degrees wide at zoom 4 and halve from there.
@@ -43,14 +44,34 @@ def marker_cluster_levels(markers: DataFrame, zooms: Iterable[int] = ZOOM_LEVELS
     count, centre_lat, centre_lng = _count_and_centre("centre_lat", "centre_lng")
     return (
         _at_each_zoom(markers, zooms)
-        .groupBy("zoom", *_grid_cell(width), "customer_zip_code_prefix")
+        .groupBy("zoom", *_grid_cell(width), ZIP_PREFIX)
         .agg(F.max("marker_count").alias("order_count"), *_count_and_centre())
         .groupBy("zoom", *_CELL)
         .agg(count, F.sum("order_count").alias("order_count"), centre_lat, centre_lng)
     )
 
 
-def order_hotspots(markers: DataFrame, cell_degrees: float = 1 / 16, one_in: int = 10_000) -> DataFrame:
+def smoothed_heat(markers: DataFrame, cell_degrees: float = 1 / 16, reach: int = 2) -> DataFrame:
+    """A blurred heat map: each cell's markers are spread over the cells up to ``reach`` away.
+
+    The weights are binomial, the whole-number form of a bell curve, and add up to 1, so the
+    ``density`` of all cells still adds up to all markers.
+    """
+    weights = F.lit([math.comb(2 * reach, step) / 4**reach for step in range(2 * reach + 1)])
+    spread = marker_clusters(markers, cell_degrees).select(
+        "*",
+        F.posexplode(weights).alias("step_y", "weight_y"),
+        F.posexplode(weights).alias("step_x", "weight_x"),
+    )
+    return spread.groupBy(
+        (F.col("cell_y") + F.col("step_y") - reach).alias("cell_y"),
+        (F.col("cell_x") + F.col("step_x") - reach).alias("cell_x"),
+    ).agg(F.expr("sum(marker_count * weight_y * weight_x)").alias("density"))
+
+
+def order_hotspots(
+    markers: DataFrame, cell_degrees: float = 1 / 16, one_in: int = 10_000
+) -> DataFrame:
     """Areas of dense cells that touch at an edge or corner, each named by its first cell.
 
     A cell is dense if it holds at least one in ``one_in`` of all markers. No more than ``one_in``
@@ -95,9 +116,7 @@ def marker_centres(markers: DataFrame, k: int = 20, max_iterations: int = 50) ->
     centre without markers stays where it is. Each iteration is one aggregation over the distinct
     points that returns ``k`` rows. MLlib's k-means cannot be given both weights and a start.
     """
-    points = cut_lineage(
-        with_marker_count(markers).groupBy("lat", "lng").agg(F.sum("marker_count").alias("marker_count"))
-    )
+    points = cut_lineage(order_heat(markers).withColumnRenamed("order_count", "marker_count"))
     busiest = first_rows(marker_clusters(points, 1.0), k, [F.desc("marker_count"), *_CELL])
     centres = [(cell.centre_lat, cell.centre_lng) for cell in busiest.collect()]
     counts, members = {}, None
@@ -146,7 +165,9 @@ def marker_radius_clusters(
             pixel_y(F.col("lat"), F.col("zoom")).alias("y"),
         )
         .agg(*_count_and_centre())
-        .withColumns({"cell_x": grid_index(F.col("x"), side), "cell_y": grid_index(F.col("y"), side)})
+        .withColumns(
+            {"cell_x": grid_index(F.col("x"), side), "cell_y": grid_index(F.col("y"), side)}
+        )
     )
     anchors = _spread_anchors(pixels, radius)
     nearest = F.min(F.struct(_squared_distance().alias("distance"), "anchor_x", "anchor_y"))

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallwise.functions.parsing import parse, parse_or_fail
 from stallwise.schemas import INTEGER, MONEY, NUMBER, TEXT, TIME
@@ -20,10 +19,8 @@ def parse_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
 
     Unreadable text becomes null or, if ``strict``, fails the job that meets it.
     """
-    parsed = {
-        name: parse_or_fail(F.col(name), kind, name) if strict else parse(F.col(name), kind)
-        for name, kind in unparsed_columns(df, types).items()
-    }
+    convert = parse_or_fail if strict else parse
+    parsed = {name: convert(name, kind) for name, kind in unparsed_columns(df, types).items()}
     return df.withColumns(parsed) if parsed else df
 
 

@@ -18,6 +18,7 @@ from stallwise.operators.cleaning import (
     clean_reviews,
     with_default_category,
 )
+from stallwise.operators.skew import Detail, join_details
 from stallwise.schemas import CATEGORY, MESSAGE, ORDER_DETAILS, PRODUCT_MEASURES
 from stallwise.sources.marketplace import Marketplace
 
@@ -64,30 +65,33 @@ def with_filled_orders(market: Marketplace, *columns: str) -> Marketplace:
     return market.replace(market_orders=clean_orders(market.orders, wanted))
 
 
-def translated_products(market: Marketplace) -> DataFrame:
-    """The products whose category, or the default one, is listed in the translation table."""
-    return with_default_category(market.products).join(market.translation, "product_category_name")
+def with_products(items: DataFrame, market: Marketplace) -> DataFrame:
+    """Items with their product, if its category or the default one is in the translation table.
+
+    The translation comes last: Spark knows the size of the plain products table, but not of a join.
+    """
+    described = items.join(with_default_category(market.products), "product_id")
+    return described.join(market.translation, "product_category_name")
 
 
-def product_categories(market: Marketplace) -> DataFrame:
-    """The English ``category`` of each ``product_id`` that has one."""
-    products = translated_products(market).where(F.isnotnull(CATEGORY))
-    return products.select("product_id", F.col(CATEGORY).alias("category"))
+def with_category(items: DataFrame, market: Marketplace) -> DataFrame:
+    """Those items whose product has an English ``category``, with that category."""
+    named = with_products(items, market).where(F.isnotnull(CATEGORY))
+    return named.select(*items.columns, F.col(CATEGORY).alias("category"))
 
 
 def sales_fact(market: Marketplace) -> DataFrame:
     """Join the tables, as they are given, into the wide fact.
 
     Items meet their seller and product first, while they are still narrow and not yet repeated.
-    The remaining joins all share one shuffle on ``order_id``.
+    The remaining joins all share one shuffle on ``order_id``, in which huge orders are salted.
     """
-    return (
-        _described_items(market)
-        .join(market.orders, "order_id")
-        .join(_classified_reviews(market), "order_id")
-        .join(market.payments, "order_id", "left")
-        .select(*FACT_COLUMNS)
-    )
+    details = [
+        Detail(_described_items(market), source=market.items),
+        Detail(_classified_reviews(market)),
+        Detail(market.payments, optional=True),
+    ]
+    return join_details(market.orders, "order_id", details).select(*FACT_COLUMNS)
 
 
 def counted_fact(market: Marketplace, *columns: str) -> DataFrame:
@@ -154,8 +158,7 @@ def as_counted(fact: DataFrame) -> DataFrame:
 
 
 def _described_items(market: Marketplace) -> DataFrame:
-    with_seller = market.items.join(market.sellers, "seller_id")
-    return with_seller.join(translated_products(market), "product_id")
+    return with_products(market.items.join(market.sellers, "seller_id"), market)
 
 
 def _classified_reviews(market: Marketplace) -> DataFrame:

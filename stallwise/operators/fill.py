@@ -9,9 +9,9 @@ from stallwise.functions.measures import last_value_by
 from stallwise.operators.quantiles import column_medians
 from stallwise.operators.relational import project
 
-# Positions are cut into blocks of 2^16, and those into runs of 2^24 blocks. That leaves at most
-# 2^24 runs for 64-bit positions, which bounds every window whatever the table's size.
-BLOCK_BITS = (16, 24)
+# Positions are cut into blocks of 2^12, and those into runs of 2^20 blocks, which bounds the
+# windows within them. The one window across runs has a single row per four billion positions.
+BLOCK_BITS = (12, 20)
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, str | float]) -> DataFrame:

@@ -41,7 +41,8 @@ class ForecastTerms:
         """For the trend and each season, the SQL expression of every term by its name."""
         trend = {"intercept": "1D", "slope": _T}
         for k in range(1, self.changepoints + 1):
-            trend[f"hinge_{k}"] = f"greatest(0D, {_T} - {_CHANGEPOINT_RANGE * k / self.changepoints}D)"
+            changepoint = _CHANGEPOINT_RANGE * k / self.changepoints
+            trend[f"hinge_{k}"] = f"greatest(0D, {_T} - {changepoint}D)"
         return {
             "trend": trend,
             "weekly": _harmonics("weekly", self.weekly),
@@ -85,7 +86,8 @@ class ForecastModel:
         """The model behind a stored :meth:`to_table`."""
         sizes = [field.name for field in fields(ForecastTerms)]
         keys = table.columns[: table.columns.index("first_day")]
-        return cls(table.drop(*sizes), tuple(keys), ForecastTerms(*(table.select(*sizes).first() or ())))
+        terms = ForecastTerms(*(table.select(*sizes).first() or ()))
+        return cls(table.drop(*sizes), tuple(keys), terms)
 
 
 def require_two_dates(series: DataFrame) -> None:
@@ -105,12 +107,15 @@ def fit_forecast(
     whole = Window.partitionBy(*keys)
     expressions = terms.expressions()
     rows = (
-        series.withColumns({"first_day": F.min("ds").over(whole), "last_day": F.max("ds").over(whole)})
+        series.withColumns(
+            {"first_day": F.min("ds").over(whole), "last_day": F.max("ds").over(whole)}
+        )
         .where(F.col("last_day") > F.col("first_day"))
         .withColumn("terms", F.expr(f"array({', '.join(expressions.values())})"))
     )
     bends = [name.startswith("hinge_") for name in expressions]
-    return ForecastModel(fit_least_squares(rows, [*keys, "first_day", "last_day"], bends), tuple(keys), terms)
+    fits = fit_least_squares(rows, [*keys, "first_day", "last_day"], bends)
+    return ForecastModel(fits, tuple(keys), terms)
 
 
 def forecast_components(
@@ -154,8 +159,14 @@ def with_history(predictions: DataFrame, series: DataFrame, keys: Sequence[str]
     return observed.join(predictions, [*keys, "ds"], "right")
 
 
+def unusual_days(series: DataFrame, width: float = 0.99) -> DataFrame:
+    """The days of one series that lie outside the interval which its own fit gives them."""
+    expected = predict_forecast(fit_forecast(series), horizon=0, width=width)
+    return with_history(expected, series).where("y NOT BETWEEN yhat_lower AND yhat_upper")
+
+
 def backtest(series: DataFrame, held_out_days: int = 90) -> DataFrame:
-    """Predict the last days of one series from the earlier ones, beside their mean as ``baseline``."""
+    """Predict the last days of one series from the earlier ones, whose mean is the ``baseline``."""
     cut_off = series.agg(F.date_sub(F.max("ds"), held_out_days)).scalar()
     earlier = series.where(F.col("ds") <= cut_off)
     baseline = earlier.agg(F.avg("y")).scalar().alias("baseline")
@@ -188,12 +199,10 @@ def _predictions(model: ForecastModel, dates: DataFrame | None, horizon: int) ->
         rows = dates.withColumn("_fit", only_fit).select(*dates.columns, F.inline("_fit"))
 
     place = {name: at for at, name in enumerate(model.terms.expressions())}
-    components = {
-        component: F.expr(
-            " + ".join(f"coefficients[{place[name]}] * {sql}" for name, sql in terms.items()) or "0D"
-        )
-        for component, terms in model.terms.by_component().items()
-    }
+    components = {}
+    for component, terms in model.terms.by_component().items():
+        products = [f"coefficients[{place[name]}] * {sql}" for name, sql in terms.items()]
+        components[component] = F.expr(" + ".join(products) or "0D")
     return rows.withColumns(components).withColumn("yhat", F.expr("trend + weekly + yearly"))
 
 

@@ -14,12 +14,21 @@ from stallwise.operators.facts import WEIGHTS, as_counted
 from stallwise.operators.features import OPENING_YEAR, delivery_time, sales_after_year
 from stallwise.operators.quantiles import approx_weighted_quantiles, exact_quantiles
 from stallwise.operators.ranking import rank_all, top_rows_per_group
-from stallwise.operators.relational import drop_missing
+from stallwise.operators.relational import as_rows, drop_missing
 from stallwise.operators.reports import TOP_N
-from stallwise.schemas import CATEGORY, DELIVERED, PROMISED, PURCHASED
+from stallwise.schemas import APPROVED, CATEGORY, DELIVERED, PROMISED, PURCHASED, SHIPPED
 
+# The times at which each stage of a delivery starts and ends.
+DELIVERY_STAGES = {
+    "approval": (PURCHASED, APPROVED),
+    "handover": (APPROVED, SHIPPED),
+    "transit": (SHIPPED, DELIVERED),
+}
 
-def monthly_revenue(orders: DataFrame, items: DataFrame, after_year: int = OPENING_YEAR) -> DataFrame:
+
+def monthly_revenue(
+    orders: DataFrame, items: DataFrame, after_year: int = OPENING_YEAR
+) -> DataFrame:
     """Orders, items, revenue and freight per purchase month, beside the revenue a year before."""
     months = (
         sales_after_year(orders, after_year)
@@ -52,12 +61,13 @@ def state_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Fact rows, orders, distinct buyers and the mean score per customer state."""
     weights = [F.sum(name).alias(name) for name in WEIGHTS]
     orders = as_counted(fact).groupBy("order_id", "customer_id").agg(*weights)
+    accounts = orders.groupBy("customer_id").agg(*weights, F.count("*").alias("order_count"))
     return (
-        _with_state(orders, customers)
+        _with_state(accounts, customers)
         .groupBy("state")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
-            F.count("*").alias("order_count"),
+            F.sum("order_count").alias("order_count"),
             F.count_distinct("customer_unique_id").alias("buyer_count"),
             pooled_mean("score_sum", "scored_rows").alias("mean_score"),
         )
@@ -80,7 +90,8 @@ def state_trade_flows(
     orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """What each seller state ships to each customer state, and its share of that state's demand."""
-    shipped = items.join(sellers, "seller_id").join(orders.join(customers, "customer_id"), "order_id")
+    addressed = orders.join(customers, "customer_id")
+    shipped = items.join(sellers, "seller_id").join(addressed, "order_id")
     return (
         drop_missing(shipped, ["seller_state", "customer_state"])
         .groupBy("seller_state", "customer_state")
@@ -148,7 +159,32 @@ def repeat_buyers(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
     return rank_all(buyers.where(F.col("order_count") >= 2), "order_count", "customer_unique_id")
 
 
-def approx_distinct_buyers(orders: DataFrame, customers: DataFrame, precision: int = 15) -> DataFrame:
+def buyer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase, the buyers who bought again so many months later."""
+    month_no = (F.year(PURCHASED) * 12 + F.month(PURCHASED)).alias("month_no")
+    purchases = orders.join(customers, "customer_id").select(
+        "customer_unique_id", month_no, dates.year_month(F.col(PURCHASED)).alias("year_month")
+    )
+    # After the distinct, even the busiest buyer has only one row per month.
+    buyer = Window.partitionBy("customer_unique_id")
+    return (
+        purchases.dropna()
+        .distinct()
+        .select(
+            F.min("year_month").over(buyer).alias("cohort"),
+            (F.col("month_no") - F.min("month_no").over(buyer)).alias("months_later"),
+        )
+        .groupBy("cohort", "months_later")
+        .agg(F.count("*").alias("buyer_count"))
+        .withColumn(
+            "retention", F.expr("buyer_count / max(buyer_count) OVER (PARTITION BY cohort)")
+        )
+    )
+
+
+def approx_distinct_buyers(
+    orders: DataFrame, customers: DataFrame, precision: int = 15
+) -> DataFrame:
     """Exact orders and estimated distinct buyers per state and purchase month.
 
     Buyers are counted with a HyperLogLog sketch of 2^``precision`` registers, so no buyer id is
@@ -177,7 +213,7 @@ def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     seconds, frequency = F.col("value"), F.col("frequency")
     return exact_quantiles(
         histogram,
-        "state",
+        ["state"],
         {"median_seconds": 0.5, "p90_seconds": 0.9},
         F.sum(frequency).alias("order_count"),
         pooled_mean(seconds.cast("double") * frequency, frequency).alias("mean_seconds"),
@@ -187,6 +223,31 @@ def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+def delivery_stage_times(orders: DataFrame) -> DataFrame:
+    """The mean time that each ``stage`` of delivery takes, per purchase month.
+
+    A stage that ends before it starts is a recording error. It goes to ``negative_count`` and
+    stays out of ``order_count`` and the mean.
+    """
+    stages = orders.select(
+        dates.year_month(F.col(PURCHASED)).alias("year_month"),
+        as_rows(
+            {"stage": stage, "seconds": dates.seconds_between(F.col(start), F.col(end))}
+            for stage, (start, end) in DELIVERY_STAGES.items()
+        ),
+    )
+    seconds = F.col("seconds")
+    return (
+        stages.dropna()
+        .groupBy("year_month", "stage")
+        .agg(
+            F.count_if(seconds >= 0).alias("order_count"),
+            F.avg(F.when(seconds >= 0, seconds)).alias("mean_seconds"),
+            F.count_if(seconds < 0).alias("negative_count"),
+        )
+    )
+
+
 def approx_delivery_quantiles(fact: DataFrame) -> DataFrame:
     """The estimated median and tail of the fact rows' delivery times per category."""
     times = delivery_time(as_counted(fact)).select(
@@ -195,7 +256,7 @@ def approx_delivery_quantiles(fact: DataFrame) -> DataFrame:
         F.col("fact_rows").alias("frequency"),
     )
     fractions = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
-    return approx_weighted_quantiles(drop_missing(times, ["category", "value"]), "category", fractions)
+    return approx_weighted_quantiles(times.dropna(), "category", fractions)
 
 
 def review_class_by_lateness(orders: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _fit_sparse(
     with the greatest marginal likelihood is taken.
     """
     scale = np.ones(terms.shape[1])
-    penalties = _PENALTIES[:, None]
+    penalties, least_error = _PENALTIES[:, None], np.inf
     for _ in range(_REWEIGHTINGS):
         left, singular, right = np.linalg.svd(terms * scale, full_matrices=False)
         fits = (singular / (singular**2 + penalties) * (target @ left)) @ right
@@ -101,7 +101,8 @@ def _fit_sparse(
         complexity = np.log1p(singular**2 / penalties).sum(axis=1)
         deviance = max(row_count - free_count, 0) * np.log(loss) + complexity
         if row_count >= _WELL_SAMPLED_ROWS:
-            deviance[errors > _ERROR_ALLOWANCE**2 * errors.min()] = np.inf
+            least_error = min(least_error, errors.min())
+            deviance[errors > max(_ERROR_ALLOWANCE**2 * least_error, errors.min())] = np.inf
         best = deviance.argmin()
 
         coefficients = fits[best] * scale

@@ -18,6 +18,7 @@ from stallwise.functions.measures import pooled_mean
 from stallwise.operators.ranking import first_rows
 from stallwise.operators.relational import drop_missing, rename_columns
 from stallwise.operators.reports import rows_per_state
+from stallwise.operators.skew import Detail, join_details
 from stallwise.schemas import PURCHASED, ZIP_PREFIX
 from stallwise.session import cut_lineage
 
@@ -38,19 +39,22 @@ def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers, "customer_id", "left").select(*_ORDER_CUSTOMER)
 
 
-def order_locations(addressed: DataFrame, geolocation: DataFrame) -> DataFrame:
+def order_locations(orders: DataFrame, customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """:func:`order_customers` with each point of the prefix, or once without if it has none."""
-    return _with_points(addressed, geolocation).select(
+    return _with_points(order_customers(orders, customers), geolocation).select(
         *_ORDER_CUSTOMER, *_COORDINATES, "geolocation_city"
     )
 
 
-def order_location_prices(addressed: DataFrame, geolocation: DataFrame, items: DataFrame) -> DataFrame:
+def order_location_prices(
+    orders: DataFrame, customers: DataFrame, geolocation: DataFrame, items: DataFrame
+) -> DataFrame:
     """The location fact: :func:`order_customers` with every point and every item of the order.
 
     Points are joined last, so the rows they multiply are never shuffled.
     """
-    priced = addressed.join(items, "order_id", "left")
+    sold = Detail(items.select("order_id", "price", "freight_value"), optional=True)
+    priced = join_details(order_customers(orders, customers), "order_id", [sold])
     return _with_points(priced, geolocation).select(
         *_ORDER_CUSTOMER, *_COORDINATES, "price", "freight_value"
     )
@@ -73,13 +77,15 @@ def counted_markers(
 ) -> DataFrame:
     """Each located point with the ``marker_count`` it stands for, optionally ``within`` groups.
 
-    Orders are counted per prefix before they meet its points, so a busy prefix is one row.
+    Orders are counted per account and then per prefix, so a busy one is one row in each join.
     """
     return (
         orders.withColumns(within)
+        .groupBy("customer_id", *within)
+        .count()
         .join(customers, "customer_id")
         .groupBy(ZIP_PREFIX, *within)
-        .agg(F.count("*").alias("marker_count"))
+        .agg(F.sum("count").alias("marker_count"))
         .join(located_points(geolocation), ZIP_PREFIX)
     )
 
@@ -97,7 +103,9 @@ def order_heat(markers: DataFrame, *within: str) -> DataFrame:
     return points.agg(F.sum("marker_count").alias("order_count"))
 
 
-def monthly_order_heat(orders: DataFrame, customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+def monthly_order_heat(
+    orders: DataFrame, customers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
     """One heat map per purchase month, with an ``intensity`` that peaks at 1 in each."""
     month = dates.year_month(F.col(PURCHASED))
     markers = counted_markers(orders, customers, geolocation, year_month=month)
@@ -111,14 +119,17 @@ def price_heat(
     orders: DataFrame, customers: DataFrame, geolocation: DataFrame, items: DataFrame
 ) -> DataFrame:
     """The ``mean_price`` at each exact point, over every pair of a marker and an item."""
+    totals = [F.sum("total").alias("total"), F.sum("prices").alias("prices")]
     prices = (
         items.groupBy("order_id")
         .agg(F.sum("price").alias("total"), F.count("price").alias("prices"))
         .where(F.col("prices") > 0)
         .join(orders, "order_id")
+        .groupBy("customer_id")
+        .agg(*totals)
         .join(customers, "customer_id")
         .groupBy(ZIP_PREFIX)
-        .agg(F.sum("total").alias("total"), F.sum("prices").alias("prices"))
+        .agg(*totals)
     )
     points = prices.join(located_points(geolocation), ZIP_PREFIX).groupBy("lat", "lng")
     return points.agg(pooled_mean("total", "prices").alias("mean_price"))

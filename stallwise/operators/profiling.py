@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.errors import UnreadableValueError
-from stallwise.functions.parsing import is_unreadable
+from stallwise.functions.parsing import is_unreadable, quoted
 from stallwise.operators.conversion import unparsed_columns
-from stallwise.operators.relational import as_rows, column_named, labels, union_all
+from stallwise.operators.relational import labels, union_all
 from stallwise.schemas import TABLES
 
 
@@ -19,7 +19,7 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table_name: str, table: DataFrame) -> DataFrame:
-    filled = F.array(*(F.count(column_named(name)) for name in table.columns))
+    filled = F.array(*(F.count(quoted(name)) for name in table.columns))
     counts = table.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     names, types = (F.lit(list(values)) for values in zip(*table.dtypes))
     return counts.select(
@@ -64,7 +64,7 @@ def has_unreadable_value(table_name: str, raw: DataFrame) -> Column:
     """Whether any time, number or amount in a row of a raw table does not parse."""
     found = F.lit(False)
     for name, data_type in unparsed_columns(raw, TABLES[table_name]).items():
-        found |= is_unreadable(F.col(name), data_type)
+        found |= is_unreadable(name, data_type)
     return found
 
 
@@ -86,12 +86,13 @@ def require_readable(tables: Mapping[str, DataFrame]) -> None:
 
 def _unreadable_cells(table_name: str, raw: DataFrame) -> DataFrame:
     columns = unparsed_columns(raw, TABLES[table_name])
-    texts = [F.when(is_unreadable(F.col(name), kind), F.col(name)) for name, kind in columns.items()]
+    texts = [F.when(is_unreadable(name, kind), F.col(name)) for name, kind in columns.items()]
     cells = F.map_from_arrays(F.lit(list(columns)), F.array(*texts)).cast("map<string,string>")
     return (
         raw.where(has_unreadable_value(table_name, raw))
         .select(
-            F.lit(table_name).alias("table_name"), F.explode(cells).alias("column_name", "raw_value")
+            F.lit(table_name).alias("table_name"),
+            F.explode(cells).alias("column_name", "raw_value"),
         )
         .where(F.isnotnull("raw_value"))
     )

@@ -13,7 +13,7 @@ SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(
-    histogram: DataFrame, group: str, fractions: Mapping[str, float], *extras: Column
+    histogram: DataFrame, groups: Sequence[str], fractions: Mapping[str, float], *extras: Column
 ) -> DataFrame:
     """Exact quantiles per group, from a histogram with a ``value`` and its ``frequency``.
 
@@ -23,7 +23,7 @@ def exact_quantiles(
     Spark's ``percentile`` gathers all distinct values of a group in one task's memory. This
     numbers them across tasks instead and then picks the positions it needs.
     """
-    numbered = running_total(histogram, F.col("frequency"), ["value"], [group])
+    numbered = running_total(histogram, F.col("frequency"), ["value"], groups)
 
     def quantile(fraction: float) -> Column:
         position = (F.col("group_total") - 1) * fraction
@@ -35,14 +35,14 @@ def exact_quantiles(
         return F.when(below == above, below).otherwise(below * (1 - part) + above * part)
 
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return numbered.groupBy(group).agg(*quantiles, *extras)
+    return numbered.groupBy(*groups).agg(*quantiles, *extras)
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``median_value`` per ``column_name``, for the columns that have any value."""
     cells = drop_missing(df.unpivot([], list(columns), "column_name", "value"), ["value"])
     histogram = cells.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
-    return exact_quantiles(histogram, "column_name", {"median_value": 0.5})
+    return exact_quantiles(histogram, ["column_name"], {"median_value": 0.5})
 
 
 def approx_column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,7 +53,11 @@ def approx_column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     return summary.select(
         as_rows(
-            {"column_name": name, "value_count": F.col(f"count_{name}"), "median_value": F.col(name)}
+            {
+                "column_name": name,
+                "value_count": F.col(f"count_{name}"),
+                "median_value": F.col(name),
+            }
             for name in columns
         )
     )
@@ -68,7 +72,7 @@ def approx_weighted_quantiles(
     So a frequency is split into its powers of two, and each power gets its own sketch, in which
     all values weigh the same. ``resolution`` evenly spaced values then stand in for each sketch.
     A group ends up with at most 63 x ``resolution`` rows, and an estimate is an actual value
-    whose rank is off by about 1 / (2 x ``resolution``) of the exact ``value_count`` at most.
+    whose rank is off by at most 0.7 / ``resolution`` of the exact ``value_count``.
     """
     highest_bit = F.length(F.bin("frequency")) - 1
     powers = df.withColumn("bit", F.explode(F.sequence(F.lit(0), highest_bit))).where(
@@ -77,7 +81,7 @@ def approx_weighted_quantiles(
     midpoints = ", ".join(f"{(step + 0.5) / resolution}D" for step in range(resolution))
     sketches = powers.groupBy(group, "bit").agg(
         F.expr("shiftleft(count(*), bit)").alias("weight"),
-        F.percentile_approx("value", F.expr(f"array({midpoints})"), SKETCH_ACCURACY).alias("values"),
+        F.expr(f"percentile_approx(value, array({midpoints}), {5 * resolution})").alias("values"),
     )
     whole_group = Window.partitionBy(group)
     stand_ins = (
@@ -87,7 +91,7 @@ def approx_weighted_quantiles(
         .withColumn("reached", F.sum("share").over(whole_group.orderBy("value")))
     )
     estimates = [
-        F.coalesce(F.min(F.when(F.col("reached") >= fraction, F.col("value"))), F.max("value")).alias(name)
+        F.expr(f"coalesce(min(value) FILTER (WHERE reached >= {fraction}), max(value))").alias(name)
         for name, fraction in fractions.items()
     ]
     return stand_ins.groupBy(group, "value_count").agg(*estimates)

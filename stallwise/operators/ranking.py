@@ -59,33 +59,41 @@ def rank_all(df: DataFrame, measure: str, key: str, groups: Sequence[str] = ())
 def running_total(
     df: DataFrame, amount: Column, order_by: Sequence[Column | str], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the ``running_total`` of an amount up to each row, and its ``group_total``.
+    """Add the ``running_total`` of a positive amount up to each row, and its ``group_total``.
 
     A plain window would send each group through one task. Here the rows are cut into sorted
     slices of even size, each slice is summed on its own, and only the slices' totals meet. The
     cuts come from a random sample, so they are checkpointed: both readers, and any retried task,
     must see the same ones.
     """
-    slice_id = F.struct(*groups, F.spark_partition_id().alias("slice_no"))
-    sliced = cut_lineage(df.repartitionByRange(*groups, *order_by).withColumn("_slice", slice_id))
-
-    group = Window.partitionBy(*(f"_slice.{name}" for name in groups))
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("amount"))
-        .select(
-            "_slice",
-            (F.sum("amount").over(group.orderBy("_slice")) - F.col("amount")).alias("_before"),
-            F.sum("amount").over(group).alias("group_total"),
+    sliced = cut_lineage(
+        df.repartitionByRange(*groups, *order_by).withColumns(
+            {"_slice": F.spark_partition_id(), "_group": F.struct(*groups, F.lit(0))}
         )
     )
-    so_far = (
-        Window.partitionBy("_slice")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = Window.partitionBy("_slice", "_group")
+    so_far = own.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.join(F.broadcast(_amounts_elsewhere(sliced, amount)), ["_slice", "_group"], "left")
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        .withColumn("running_total", F.sum(amount).over(so_far) + F.zeroifnull("_before"))
+        .withColumn("group_total", F.sum(amount).over(own) + F.zeroifnull("_elsewhere"))
+        .drop("_slice", "_group", "_before", "_elsewhere")
     )
+
+
+def _amounts_elsewhere(sliced: DataFrame, amount: Column) -> DataFrame:
+    """What a group has in the slices before a given one, and in all the others.
+
+    Only the first and the last group of a slice can reach beyond it, so this has at most two rows
+    per slice and is safe to broadcast.
+    """
+    group, here = Window.partitionBy("_group"), F.col("amount")
     return (
-        sliced.join(offsets, "_slice")
-        .withColumn("running_total", F.col("_before") + F.sum(amount).over(so_far))
-        .drop("_slice", "_before")
+        sliced.groupBy("_slice", "_group")
+        .agg(F.sum(amount).alias("amount"))
+        .withColumn("_before", F.sum(here).over(group.orderBy("_slice")) - here)
+        .withColumn("_elsewhere", F.sum(here).over(group) - here)
+        .where(F.col("_elsewhere") > 0)
+        .drop("amount")
     )

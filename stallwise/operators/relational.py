@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if a CSV header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from stallwise.functions.parsing import quoted
 
 
 def project(df: DataFrame, columns: Iterable[str | int]) -> DataFrame:
     """Keep columns, each given by name or by position from 0."""
     names = [df.columns[column] if isinstance(column, int) else column for column in columns]
-    return df.select(*map(column_named, names))
+    return df.select(*map(quoted, names))
 
 
 def rename_columns(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
@@ -38,7 +35,7 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Stack tables by column name. With ``allow_missing``, a column that one lacks is null there."""
+    """Stack tables by column name. With ``allow_missing``, columns that one lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allow_missing), frames)
 
 

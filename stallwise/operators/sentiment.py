@@ -38,7 +38,7 @@ def fit_sentiment(labelled: DataFrame) -> PipelineModel:
     examples = labelled.where(F.isnotnull("review_class") & ~F.col("is_held_out"))
     # One example per class, of a word that no comment has, keeps the model defined on any input.
     neutral = labels(labelled.sparkSession, "review_class", REVIEW_CLASSES)
-    training = examples.select("review_class", "tokens").union(neutral.withColumn("tokens", F.lit([""])))
+    training = examples.select("review_class", "tokens").union(neutral.select("*", F.lit([""])))
     label = F.array_position(F.lit(list(REVIEW_CLASSES)), F.col("review_class")) - 1
     words = CountVectorizer(
         inputCol="tokens", outputCol="features", binary=True, minDF=3, vocabSize=VOCABULARY_SIZE

@@ -8,19 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.relational import drop_missing
-
 HORIZON_DAYS = 900
 TARGETS = ("item_count", "day_of_month")
 
 
 def daily_items(items: DataFrame, keys: Sequence[str] = (), *totals: Column) -> DataFrame:
     """The ``item_count`` and any other ``totals`` per shipping deadline. Works on streams too."""
-    dated = drop_missing(items.withColumn("ds", F.col("shipping_limit_date").cast("date")), ["ds"])
-    return dated.groupBy(*keys, "ds").agg(F.count("*").alias("item_count"), *totals)
+    dated = items.withColumn("ds", F.col("shipping_limit_date").cast("date"))
+    days = dated.groupBy(*keys, "ds").agg(F.count("ds").alias("item_count"), *totals)
+    # Undated items are dropped as a group, since a filter on rows would parse each time twice.
+    return days.where(F.col("item_count") > 0)
 
 
-def forecast_series(days: DataFrame, target: str = "item_count", keys: Sequence[str] = ()) -> DataFrame:
+def forecast_series(
+    days: DataFrame, target: str = "item_count", keys: Sequence[str] = ()
+) -> DataFrame:
     """Turn :func:`daily_items` into the series of a target.
 
     ``item_count`` covers every day from the first to the last of all series, with 0 for days
@@ -47,7 +49,7 @@ def forecast_series(days: DataFrame, target: str = "item_count", keys: Sequence[
 
 
 def future_dates(days: DataFrame, periods: int = HORIZON_DAYS) -> DataFrame:
-    """The dates of one series and the ``periods`` days after its last, told apart by ``is_future``."""
+    """The dates of one series, and with ``is_future`` the ``periods`` days after its last."""
     last = F.col("last")
     ahead = (
         days.agg(F.max("ds").alias("last"))

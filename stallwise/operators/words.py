@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.text import comment_words, remove_stopwords
 from stallwise.operators.cleaning import NO_COMMENT
+from stallwise.operators.facts import with_category
 from stallwise.operators.ranking import rank_all, top_rows_per_group
 from stallwise.operators.relational import labels
 from stallwise.operators.reports import TOP_N
 from stallwise.schemas import MESSAGE
 from stallwise.session import cut_lineage
+from stallwise.sources.marketplace import Marketplace
 
 PRAISE_SCORES = (5, 4)
 COMPLAINT_SCORES = (1,)
@@ -89,7 +91,9 @@ def word_counts_by_score(
     reviews: DataFrame, stop_words: DataFrame, scores: Sequence[int] = REPORTED_SCORES
 ) -> DataFrame:
     """:func:`word_counts` with each word's ``rank_no`` within its score. No word is cut off."""
-    return rank_all(word_counts(reviews, stop_words, scores), "word_count", "word", ["review_score"])
+    return rank_all(
+        word_counts(reviews, stop_words, scores), "word_count", "word", ["review_score"]
+    )
 
 
 def approx_frequent_words(
@@ -141,23 +145,16 @@ def word_polarity(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return counts.withColumn("lift", (good / totals["good"]) / (bad / totals["bad"]))
 
 
-def category_complaint_words(
-    reviews: DataFrame, stop_words: DataFrame, items: DataFrame, categories: DataFrame, n: int = TOP_N
-) -> DataFrame:
+def category_complaint_words(market: Marketplace, n: int = TOP_N) -> DataFrame:
     """The most frequent words of one-star comments per category.
 
-    ``categories`` gives the ``category`` of each ``product_id``. A review counts once in each
-    category of its order, however many items the order has there.
+    A review counts once in each category of its order, however many items the order has there.
     """
-    complaints = commented_reviews(reviews_with_score(reviews, COMPLAINT_SCORES))
-    ordered = (
-        items.join(complaints, "order_id", "left_semi")
-        .join(categories, "product_id")
-        .select("order_id", "category")
-        .distinct()
-    )
+    complaints = commented_reviews(reviews_with_score(market.reviews, COMPLAINT_SCORES))
+    items = market.items.join(complaints, "order_id", "left_semi")
+    ordered = with_category(items, market).select("order_id", "category").distinct()
     counts = (
-        word_occurrences(complaints.join(ordered, "order_id"), stop_words, "category")
+        word_occurrences(complaints.join(ordered, "order_id"), market.stop_words, "category")
         .groupBy("category", "word")
         .agg(F.count("*").alias("word_count"))
     )

@@ -81,11 +81,12 @@ def full_analysis_run(
     )
     fact = run.tables["sales_fact"]
     model = forecast.ForecastModel.from_table(run.tables[_STAGING + "forecast_model"])
+    predictions = forecast.predict_forecast(model)
 
     run.store(
         _as_builders(
             {
-                "sales_forecast": forecast.with_history(forecast.predict_forecast(model), daily_sales),
+                "sales_forecast": forecast.with_history(predictions, daily_sales),
                 "forecast_components": forecast.forecast_components(model),
                 "delivery_time": sales.fact_delivery_times(fact),
                 "customer_order_counts": reports.customer_order_counts(fact),
@@ -129,5 +130,6 @@ def _fingerprint(spark: SparkSession, exports: CsvExports, lookups: Iterable[Dat
         rows.select(F.xxhash64(F.lit(number), *rows.columns).cast("decimal(20,0)").alias("hash"))
         for number, rows in enumerate([*listings, *lookups])
     )
-    settings = (sorted(exports.single_line), exports.number_orders)
-    return hashlib.sha256(repr((hashes.agg(F.sum("hash")).first()[0], settings)).encode()).hexdigest()[:16]
+    content = hashes.agg(F.sum("hash")).first()[0]
+    summary = f"{content} {sorted(exports.single_line)} {exports.number_orders}"
+    return hashlib.sha256(summary.encode()).hexdigest()[:16]

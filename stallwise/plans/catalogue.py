@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stallwise.plans import cleaning, forecasts, ingest, insights, maps, quality, reports, reviews, sales
+from stallwise.plans import (
+    cleaning,
+    forecasts,
+    ingest,
+    insights,
+    maps,
+    quality,
+    reports,
+    reviews,
+    sales,
+)
 
 _MODULES = (ingest, quality, cleaning, sales, reports, insights, maps, reviews, forecasts)
 

@@ -13,38 +13,40 @@ PARCEL_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm",
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the orders with their times parsed and every gap filled from the order before."""
-    orders = cleaning.clean_orders(Marketplace.from_parquet(spark, data_dir).orders)
+    orders = cleaning.clean_orders(Marketplace.from_folder(spark, data_dir).orders)
     return Warehouse(spark, output_dir).store("clean_orders", orders)
 
 
 def clean_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the products with a default category, and medians for their missing measures."""
-    products = cleaning.clean_products(Marketplace.from_parquet(spark, data_dir).products)
+    products = cleaning.clean_products(Marketplace.from_folder(spark, data_dir).products)
     return Warehouse(spark, output_dir).store("clean_products", products)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the typed reviews with fixed texts for missing titles and messages."""
-    reviews = cleaning.clean_reviews(Marketplace.from_parquet(spark, data_dir).reviews)
+    reviews = cleaning.clean_reviews(Marketplace.from_folder(spark, data_dir).reviews)
     return Warehouse(spark, output_dir).store("clean_reviews", reviews)
 
 
 def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the fill value of each product measure in one scan, without sorting the values."""
-    products = Marketplace.from_parquet(spark, data_dir).products
+    products = Marketplace.from_folder(spark, data_dir).products
     return quantiles.approx_column_medians(products, PRODUCT_MEASURES)
 
 
 def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that every product is filed under, and whether it is only the default."""
-    products = Marketplace.from_parquet(spark, data_dir).products
+    products = Marketplace.from_folder(spark, data_dir).products
     was_missing = F.isnull("product_category_name").alias("is_filled")
-    return cleaning.with_default_category(products.select("product_id", "product_category_name", was_missing))
+    return cleaning.with_default_category(
+        products.select("product_id", "product_category_name", was_missing)
+    )
 
 
 def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete parcel weight and size for every product, and how many of them are medians."""
-    products = Marketplace.from_parquet(spark, data_dir).products
+    products = Marketplace.from_folder(spark, data_dir).products
     gaps = sum(F.isnull(name).cast("int") for name in PARCEL_MEASURES).alias("filled_count")
     return fill.fill_median(products.select("product_id", *PARCEL_MEASURES, gaps), PARCEL_MEASURES)
 
@@ -56,6 +58,6 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     without an account form one group.
     """
     columns = ["order_status", PURCHASED]
-    orders = Marketplace.from_parquet(spark, data_dir).orders
+    orders = Marketplace.from_folder(spark, data_dir).orders
     filled = fill.forward_fill(orders, columns, "file_row", partition_by=["customer_id"])
     return filled.select("order_id", "customer_id", *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.operators import forecast, series
-from stallwise.operators.facts import product_categories
+from stallwise.operators.facts import with_category
 from stallwise.operators.relational import union_all
 from stallwise.session import cut_lineage
 from stallwise.sources.marketplace import Marketplace
@@ -15,7 +15,7 @@ from stallwise.sources.store import Warehouse
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series that the forecasts learn from, one per ``target``."""
-    days = series.daily_items(_items(spark, data_dir))
+    days = _days(_items(spark, data_dir))
     return union_all(
         series.forecast_series(days, target).select(F.lit(target).alias("target"), "*")
         for target in series.TARGETS
@@ -24,7 +24,7 @@ def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates to predict: those with items, and the 900 days after the last."""
-    return series.future_dates(series.daily_items(_items(spark, data_dir)))
+    return series.future_dates(_days(_items(spark, data_dir)))
 
 
 def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast daily units 900 days ahead with an 80% interval; store the model and the forecast."""
+    """Forecast daily units 900 days ahead with an 80% interval, and store model and forecast."""
     warehouse = Warehouse(spark, output_dir)
     sales = checked_sales(_items(spark, data_dir))
     stored = warehouse.store("sales_forecast_model", forecast.fit_forecast(sales).to_table())
@@ -50,7 +50,9 @@ def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales forecast split into its trend, weekly and yearly contributions."""
-    return forecast.forecast_components(forecast.fit_forecast(checked_sales(_items(spark, data_dir))))
+    return forecast.forecast_components(
+        forecast.fit_forecast(checked_sales(_items(spark, data_dir)))
+    )
 
 
 def forecast_long_range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,18 @@ def forecast_long_range_intervals(spark: SparkSession, data_dir: str) -> DataFra
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 90 days, predicted from the earlier ones and set against a constant baseline."""
-    return forecast.backtest(_daily_sales(_items(spark, data_dir)))
+    return forecast.backtest(series.forecast_series(_days(_items(spark, data_dir))))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peaks and outages: days whose units lie outside the 99% interval of the sales model."""
+    return forecast.unusual_days(checked_sales(_items(spark, data_dir)))
 
 
 def category_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units 900 days ahead for every product category, each from a model of its own."""
-    market, keys = Marketplace.from_parquet(spark, data_dir), ["category"]
-    sales = _daily_sales(market.items.join(product_categories(market), "product_id"), keys)
+    market, keys = Marketplace.from_folder(spark, data_dir), ["category"]
+    sales = series.forecast_series(_days(with_category(market.items, market), keys), keys=keys)
     predictions = forecast.predict_forecast(forecast.fit_forecast(sales, keys))
     return forecast.with_history(predictions, sales, keys).select("category", "ds", "y", "yhat")
 
@@ -78,8 +85,7 @@ def day_of_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This predicts the calendar and not demand. Use :func:`sales_forecast` for planning.
     """
-    days = series.daily_items(_items(spark, data_dir))
-    observed = cut_lineage(series.forecast_series(days, "day_of_month"))
+    observed = series.forecast_series(_days(_items(spark, data_dir)), "day_of_month")
     forecast.require_two_dates(observed)
     history = observed.select("ds", F.col("y").cast("bigint"), F.col("weight").alias("item_count"))
     dates = series.future_dates(observed).join(history, "ds", "left").drop("is_future")
@@ -88,14 +94,15 @@ def day_of_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_sales(items: DataFrame) -> DataFrame:
     """The series of units per day, computed now and rejected if it has fewer than two dates."""
-    sales = _daily_sales(items)
-    forecast.require_two_dates(sales)
-    return sales
+    days = _days(items)
+    forecast.require_two_dates(days)
+    return series.forecast_series(days)
 
 
-def _daily_sales(items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return series.forecast_series(cut_lineage(series.daily_items(items, keys)), keys=keys)
+def _days(items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The items per day, computed now, so that the items are scanned only once."""
+    return cut_lineage(series.daily_items(items, keys))
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace.from_parquet(spark, data_dir).items
+    return Marketplace.from_folder(spark, data_dir).items

@@ -29,7 +29,9 @@ def load_csv_tables(
     for name, text in texts.items():
         if columns := conversion.unparsed_columns(text, EXPORTS[name]):
             watched[name] = Observation()
-            text = text.observe(watched[name], *(F.count(column).alias(column) for column in columns))
+            text = text.observe(
+                watched[name], *(F.count(column).alias(column) for column in columns)
+            )
         typed[name] = conversion.parse_columns(text, EXPORTS[name])
     stored = Warehouse(spark, output_dir).store_all(typed)
 
@@ -54,12 +56,14 @@ def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with their five times parsed and no gap filled: what really happened, and when."""
-    orders = Marketplace.from_parquet(spark, data_dir).raw("market_orders")
+    orders = Marketplace.from_folder(spark, data_dir).raw("market_orders")
     return conversion.parse_timestamps(orders, ORDER_TIMES, strict=False)
 
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's price and freight as exact amounts, null where the text is not a number."""
     amounts = {"price": MONEY, "freight_value": MONEY}
-    items = Marketplace.from_parquet(spark, data_dir).raw("order_items")
-    return conversion.cast_numeric(items, amounts, strict=False).select("order_id", "order_item_id", *amounts)
+    items = Marketplace.from_folder(spark, data_dir).raw("order_items")
+    return conversion.cast_numeric(items, amounts, strict=False).select(
+        "order_id", "order_item_id", *amounts
+    )

@@ -15,72 +15,83 @@ from stallwise.sources.marketplace import Marketplace
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales value per month after the opening year, next to the same month a year earlier."""
-    market = with_filled_orders(Marketplace.from_parquet(spark, data_dir), PURCHASED)
+    market = with_filled_orders(Marketplace.from_folder(spark, data_dir), PURCHASED)
     return insights.monthly_revenue(market.orders, market.items)
 
 
 def monthly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The use and value of each payment method per purchase month."""
-    market = with_filled_orders(Marketplace.from_parquet(spark, data_dir), PURCHASED)
+    market = with_filled_orders(Marketplace.from_folder(spark, data_dir), PURCHASED)
     return insights.monthly_payment_mix(market.orders, market.payments)
 
 
 def state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct buyers and satisfaction per customer state."""
-    market = with_filled_orders(Marketplace.from_parquet(spark, data_dir), "customer_id")
+    market = with_filled_orders(Marketplace.from_folder(spark, data_dir), "customer_id")
     return insights.state_sales(counted_fact(market, "customer_id"), market.customers)
 
 
 def top_categories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling categories in each customer state."""
-    market = with_filled_orders(Marketplace.from_parquet(spark, data_dir), "customer_id")
+    market = with_filled_orders(Marketplace.from_folder(spark, data_dir), "customer_id")
     fact = counted_fact(market, "customer_id", CATEGORY)
     return insights.top_categories_per_state(fact, market.customers)
 
 
 def state_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, value and freight from each seller state to each customer state."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.state_trade_flows(market.orders, market.items, market.customers, market.sellers)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's sales, review score and punctuality, without the fact's repeats."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.seller_scorecard(market.sellers, market.items, market.orders, market.reviews)
 
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning buyers, ranked by their orders across all their accounts."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.repeat_buyers(market.orders, market.customers, market.items)
 
 
+def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new buyers who come back in every later month."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return insights.buyer_cohorts(market.orders, market.customers)
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per state and month, since accounts overcount people."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.approx_distinct_buyers(market.orders, market.customers)
 
 
 def delivery_time_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and 90th percentile of real delivery times per customer state."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.delivery_time_by_state(market.orders, market.customers)
 
 
+def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where delivery time goes each month: payment approval, handover to the carrier or transit."""
+    return insights.delivery_stage_times(Marketplace.from_folder(spark, data_dir).orders)
+
+
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of delivery times per category, over the whole fact."""
-    market = with_filled_orders(Marketplace.from_parquet(spark, data_dir), PURCHASED, DELIVERED)
+    market = with_filled_orders(Marketplace.from_folder(spark, data_dir), PURCHASED, DELIVERED)
     return insights.approx_delivery_quantiles(counted_fact(market, CATEGORY, PURCHASED, DELIVERED))
 
 
 def review_class_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review classes differ between late, punctual and undelivered orders."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.review_class_by_lateness(market.orders, market.reviews)
 
 
 def category_score_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fact's repeats move each category's mean score."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return insights.category_score_bias(counted_sales(market, CATEGORY), market.reviews)

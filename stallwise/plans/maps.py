@@ -13,42 +13,44 @@ from stallwise.sources.store import Warehouse
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All recorded points, under the column names that customers and map layers use."""
-    geolocation = Marketplace.from_parquet(spark, data_dir).geolocation
+    geolocation = Marketplace.from_folder(spark, data_dir).geolocation
     return relational.rename_columns(geolocation, locations.POINT_NAMES)
 
 
 def order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its buyer and zip prefix."""
-    return _addressed(Marketplace.from_parquet(spark, data_dir))
+    market = Marketplace.from_folder(spark, data_dir)
+    return locations.order_customers(market.orders, market.customers)
 
 
 def order_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with each recorded point of its customer's zip prefix."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return locations.order_locations(_addressed(market), market.geolocation)
+    return locations.order_locations(*_marker_tables(spark, data_dir))
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the location fact that a price map can use: with both coordinates and a price."""
-    prices = location_fact(Marketplace.from_parquet(spark, data_dir))
+    prices = location_fact(Marketplace.from_folder(spark, data_dir))
     return relational.drop_missing(prices, ["geolocation_lat", "geolocation_lng", "price"])
 
 
-def order_location_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_location_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the location fact: every order with each of its points and each item's amounts."""
-    prices = location_fact(Marketplace.from_parquet(spark, data_dir))
+    prices = location_fact(Marketplace.from_folder(spark, data_dir))
     return Warehouse(spark, output_dir).store("order_location_prices", prices)
 
 
 def customer_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's outline with its number of customers, for a shaded map."""
-    customers = Marketplace.from_parquet(spark, data_dir).customers
+    customers = Marketplace.from_folder(spark, data_dir).customers
     return locations.customer_state_map(read_boundaries(spark, data_dir), customers)
 
 
 def seller_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's outline with its number of sellers, for a shaded map."""
-    sellers = Marketplace.from_parquet(spark, data_dir).sellers
+    sellers = Marketplace.from_folder(spark, data_dir).sellers
     return locations.seller_state_map(read_boundaries(spark, data_dir), sellers)
 
 
@@ -67,6 +69,11 @@ def order_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.order_heat(_counted_markers(spark, data_dir))
 
 
+def smoothed_order_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order heat map as a blurred grid, so that a browser need not blur every point itself."""
+    return clusters.smoothed_heat(_counted_markers(spark, data_dir))
+
+
 def monthly_order_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One heat map frame per purchase month, to show how demand spreads."""
     return locations.monthly_order_heat(*_marker_tables(spark, data_dir))
@@ -74,7 +81,7 @@ def monthly_order_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean item price at each exact point, as the weights of a heat map."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return locations.price_heat(market.orders, market.customers, market.geolocation, market.items)
 
 
@@ -83,10 +90,14 @@ def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.marker_clusters(_counted_markers(spark, data_dir))
 
 
-def marker_cluster_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def marker_cluster_levels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store grid clusters for zoom levels 4 to 13, each level in a partition of its own."""
     levels = clusters.marker_cluster_levels(_counted_markers(spark, data_dir))
-    return Warehouse(spark, output_dir).store("marker_cluster_levels", levels, partition_by=["zoom"])
+    return Warehouse(spark, output_dir).store(
+        "marker_cluster_levels", levels, partition_by=["zoom"]
+    )
 
 
 def marker_radius_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +117,12 @@ def marker_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the six layers of the maps, and give each ``layer``'s rows and total weight."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     markers = cut_lineage(market_markers(market))
     layers = summary_layers(market, read_boundaries(spark, data_dir), markers)
-    layers["marker_points"] = locations.marker_points(market.orders, market.customers, market.geolocation)
+    layers["marker_points"] = locations.marker_points(
+        market.orders, market.customers, market.geolocation
+    )
     weights = {
         "customer_state_map": F.col("customer_count"),
         "seller_state_map": F.col("seller_count"),
@@ -137,7 +150,9 @@ def summary_layers(
 
 def location_fact(market: Marketplace) -> DataFrame:
     """Every order of a marketplace with each of its points and each of its items."""
-    return locations.order_location_prices(_addressed(market), market.geolocation, market.items)
+    return locations.order_location_prices(
+        market.orders, market.customers, market.geolocation, market.items
+    )
 
 
 def market_markers(market: Marketplace) -> DataFrame:
@@ -145,14 +160,10 @@ def market_markers(market: Marketplace) -> DataFrame:
     return locations.counted_markers(market.orders, market.customers, market.geolocation)
 
 
-def _addressed(market: Marketplace) -> DataFrame:
-    return locations.order_customers(market.orders, market.customers)
-
-
 def _marker_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return market.orders, market.customers, market.geolocation
 
 
 def _counted_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_markers(Marketplace.from_parquet(spark, data_dir))
+    return market_markers(Marketplace.from_folder(spark, data_dir))

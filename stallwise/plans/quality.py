@@ -2,22 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.operators import audits, profiling
+from stallwise.operators import audits, locations, profiling
 from stallwise.schemas import EXPORTS, TEXT
 from stallwise.session import run_each
-from stallwise.sources.marketplace import Marketplace, table_path
+from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position, type, rows and nulls of every column that the nine raw tables really have."""
-    tables = run_each(spark, lambda name: spark.read.parquet(table_path(data_dir, name)), EXPORTS)
-    return profiling.table_profile(tables)
+    market = Marketplace.from_folder(spark, data_dir, infer_schemas=True)
+    return profiling.table_profile(run_each(spark, market.raw, EXPORTS))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every column lacks once it is typed, which includes the text that did not parse."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return profiling.null_counts({name: market.typed(name) for name in EXPORTS})
 
 
@@ -29,8 +29,10 @@ def unreadable_values(
     The rows go, unchanged, to ``quarantine/<table>``. If ``strict``, the job then fails on any.
     """
     checked = [name for name, types in EXPORTS.items() if set(types.values()) != {TEXT}]
-    raw = Marketplace.from_parquet(spark, data_dir).raw_tables(checked)
-    suspects = {name: rows.where(profiling.has_unreadable_value(name, rows)) for name, rows in raw.items()}
+    raw = Marketplace.from_folder(spark, data_dir).raw_tables(checked)
+    suspects = {
+        name: rows.where(profiling.has_unreadable_value(name, rows)) for name, rows in raw.items()
+    }
     quarantined = Warehouse(spark, output_dir).section("quarantine").store_all(suspects)
     if strict:
         profiling.require_readable(quarantined)
@@ -39,14 +41,27 @@ def unreadable_values(
 
 def join_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, missing partners and multiple matches for the eleven links between the tables."""
-    return audits.join_key_check(Marketplace.from_parquet(spark, data_dir))
+    return audits.join_key_check(Marketplace.from_folder(spark, data_dir))
 
 
 def fact_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each join of the sales fact drops, and how it multiplies rows."""
-    return audits.fact_join_losses(Marketplace.from_parquet(spark, data_dir))
+    return audits.fact_join_losses(Marketplace.from_folder(spark, data_dir))
 
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the cleaned orders is inherited, and how often that precedes the purchase."""
-    return audits.fill_audit(Marketplace.from_parquet(spark, data_dir).orders)
+    return audits.fill_audit(Marketplace.from_folder(spark, data_dir).orders)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose payments don't add up to the price and freight of their items."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return audits.payment_reconciliation(market.items, market.payments)
+
+
+def stray_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that lie far from the rest of their zip prefix, and the markers they misplace."""
+    market = Marketplace.from_folder(spark, data_dir)
+    markers = locations.counted_markers(market.orders, market.customers, market.geolocation)
+    return audits.stray_points(markers)

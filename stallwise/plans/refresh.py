@@ -43,25 +43,31 @@ class SalesFactRefresh:
         self._catalogue = catalogue.replace(products=clean_products(catalogue.products))
 
     def apply(self, delivery_id: str, delivery: Mapping[str, DataFrame]) -> None:
-        """Merge a delivery: new raw or typed rows for any of ``DELIVERED_TABLES``, by table name."""
+        """Merge a delivery: new rows, raw or typed, for any of ``DELIVERED_TABLES`` by name."""
         unknown = set(delivery) - set(DELIVERED_TABLES)
         if unknown:
             raise ValueError(f"A delivery cannot hold: {', '.join(sorted(unknown))}")
         if self.fact.has_applied(delivery_id):
             return
         history = run_each(
-            self.spark, lambda name: self._record(name, delivery.get(name), delivery_id), DELIVERED_TABLES
+            self.spark,
+            lambda name: self._record(name, delivery.get(name), delivery_id),
+            DELIVERED_TABLES,
         )
         if self.fact.exists():
             # Once the affected orders are stored, Spark knows their size. If they are few, it
             # picks their rows out of the history without shuffling the rest.
             affected = _affected_orders(history, F.col("delivery_id") == delivery_id)
             orders = Warehouse(self.spark).store("affected_orders", affected)
-            tables = {name: rows.join(orders, "order_id", "left_semi") for name, rows in history.items()}
+            tables = {
+                name: rows.join(orders, "order_id", "left_semi") for name, rows in history.items()
+            }
         else:
             orders, tables = clean_orders(history["market_orders"]), history
         tables |= {"market_orders": orders, "order_reviews": clean_reviews(tables["order_reviews"])}
-        self.fact.upsert(facts.sales_fact(self._catalogue.replace(**tables)), ["order_id"], delivery_id)
+        self.fact.upsert(
+            facts.sales_fact(self._catalogue.replace(**tables)), ["order_id"], delivery_id
+        )
 
     def _record(self, name: str, rows: DataFrame | None, delivery_id: str) -> DataFrame:
         """Add a delivery's rows to the history of one table, and return that history."""
@@ -90,7 +96,9 @@ def _affected_orders(history: Mapping[str, DataFrame], is_new: Column) -> DataFr
     origins = {f"new_{name}": F.when(F.isnotnull(name), is_new) for name in ORDER_DETAILS}
     recent = orders.where(F.col("file_row") >= start).withColumns(origins)
     filled = forward_fill(
-        recent.unionByName(opening, allowMissingColumns=True), [*ORDER_DETAILS, *origins], "file_row"
+        recent.unionByName(opening, allowMissingColumns=True),
+        [*ORDER_DETAILS, *origins],
+        "file_row",
     )
     return (
         filled.join(named.withColumn("is_named", F.lit(True)), "order_id", "left")

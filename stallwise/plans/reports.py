@@ -88,27 +88,27 @@ def daypart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by their customer accounts."""
-    return reports.customers_per_state(Marketplace.from_parquet(spark, data_dir).customers)
+    return reports.customers_per_state(Marketplace.from_folder(spark, data_dir).customers)
 
 
 def sellers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by their sellers."""
-    return reports.sellers_per_state(Marketplace.from_parquet(spark, data_dir).sellers)
+    return reports.sellers_per_state(Marketplace.from_folder(spark, data_dir).sellers)
 
 
 def payment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment methods ranked by how often they are used."""
-    return reports.payment_type_counts(Marketplace.from_parquet(spark, data_dir).payments)
+    return reports.payment_type_counts(Marketplace.from_folder(spark, data_dir).payments)
 
 
 def sales_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all fifteen summary reports, and list their lines as ``report``, ``label``, ``measure``.
+    """Store all fifteen summary reports, and list the label and measure of every line in them.
 
     The orders are cleaned and the fact is counted once. Both are kept as Parquet in the shared
     folder, so each report then reads only its own columns.
     """
     scratch = Warehouse(spark)
-    market = with_filled_orders(Marketplace.from_parquet(spark, data_dir), *reports.REPORT_COLUMNS)
+    market = with_filled_orders(Marketplace.from_folder(spark, data_dir), *reports.REPORT_COLUMNS)
     orders = market.orders.select("order_id", "customer_id", "order_status", PURCHASED)
     market = market.replace(market_orders=scratch.store("orders", orders))
     fact = scratch.store("fact", counted_fact(market, *reports.REPORT_COLUMNS).drop("order_id"))
@@ -156,7 +156,9 @@ def _report_lines() -> dict[str, tuple[Column, str]]:
         "top_rated_categories": (F.col("category"), "mean_score"),
         "category_sales_counts": (F.col("category"), "fact_rows"),
         "top_selling_categories": (F.col("category"), "fact_rows"),
-        "monthly_sales": (month_label(F.col("purchase_year"), F.col("purchase_month")), "fact_rows"),
+        "monthly_sales": (
+            month_label(F.col("purchase_year"), F.col("purchase_month")), "fact_rows"
+        ),
         "weekday_sales": (F.col("weekday_name"), "fact_rows"),
         "weekday_orders": (F.col("weekday_no"), "order_count"),
         "daypart_orders": (F.col("daypart"), "order_count"),
@@ -167,8 +169,10 @@ def _report_lines() -> dict[str, tuple[Column, str]]:
 
 
 def _fact_by(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return counted_fact(with_filled_orders(Marketplace.from_parquet(spark, data_dir), column), column)
+    return counted_fact(
+        with_filled_orders(Marketplace.from_folder(spark, data_dir), column), column
+    )
 
 
 def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_orders(Marketplace.from_parquet(spark, data_dir).orders, [PURCHASED])
+    return clean_orders(Marketplace.from_folder(spark, data_dir).orders, [PURCHASED])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stallwise.functions import scores, text
 from stallwise.operators import sentiment, words
-from stallwise.operators.facts import product_categories
 from stallwise.operators.relational import labels
 from stallwise.schemas import MESSAGE
 from stallwise.sources.marketplace import Marketplace
@@ -20,23 +19,23 @@ _REVIEW = ("review_id", "order_id", "review_score")
 def classify_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with its satisfaction class."""
     review_class = scores.classify_review(F.col("review_score")).alias("review_class")
-    return Marketplace.from_parquet(spark, data_dir).reviews.select(*_REVIEW, review_class)
+    return Marketplace.from_folder(spark, data_dir).reviews.select(*_REVIEW, review_class)
 
 
 def reviews_with_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-, four- and one-star reviews, which are those whose words are counted."""
-    return words.reviews_with_score(Marketplace.from_parquet(spark, data_dir).reviews)
+    return words.reviews_with_score(Marketplace.from_folder(spark, data_dir).reviews)
 
 
 def commented_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that have a comment, with its punctuation deleted."""
-    commented = words.commented_reviews(Marketplace.from_parquet(spark, data_dir).reviews)
+    commented = words.commented_reviews(Marketplace.from_folder(spark, data_dir).reviews)
     return commented.select(*_REVIEW, text.strip_punctuation(F.col(MESSAGE)).alias("message"))
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and message of every review without their punctuation; null where there is none."""
-    return Marketplace.from_parquet(spark, data_dir).reviews.select(
+    return Marketplace.from_folder(spark, data_dir).reviews.select(
         "review_id",
         "order_id",
         text.strip_punctuation(F.col("review_comment_title")).alias("title"),
@@ -46,7 +45,7 @@ def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment as its list of lower-case words, without punctuation and stop words."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return words.tokenize_reviews(market.reviews, market.stop_words).select(*_REVIEW, "tokens")
 
 
@@ -56,43 +55,45 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_reviews(spark, data_dir).select(*_REVIEW, message)
 
 
-def word_counts_by_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def word_counts_by_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the ranked words of five-, four- and one-star comments, in one partition per score."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     counts = words.word_counts_by_score(market.reviews, market.stop_words)
     return Warehouse(spark, output_dir).store("word_counts_by_score", counts, ["review_score"])
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words above half a percent of each score's comments, without counting the vocabulary."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return words.approx_frequent_words(market.reviews, market.stop_words)
 
 
 def word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each word leans to praise or to complaint."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return words.word_polarity(market.reviews, market.stop_words)
 
 
 def category_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of one-star comments in each product category."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    return words.category_complaint_words(
-        market.reviews, market.stop_words, market.items, product_categories(market)
-    )
+    return words.category_complaint_words(Marketplace.from_folder(spark, data_dir))
 
 
-def review_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn classes from comments, store the model, and classify every commented review.
 
     Reviews from March 2019 on are held out, so their rows show how well the model does. The
     comments are split into words once, into a scratch table that fitting and predicting share.
     """
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     labelled = sentiment.label_reviews(words.tokenize_reviews(market.reviews, market.stop_words))
     examples = Warehouse(spark).store(
-        "examples", labelled.select("review_id", "order_id", "review_class", "is_held_out", "tokens")
+        "examples",
+        labelled.select("review_id", "order_id", "review_class", "is_held_out", "tokens"),
     )
     model = sentiment.fit_sentiment(examples)
 

@@ -16,13 +16,15 @@ _FACT_ROW = ("order_id", "order_item_id", "review_id", "payment_sequential")
 
 def sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw tables and store the wide fact, one row per item, review and payment."""
-    market = facts.cleaned(Marketplace.from_parquet(spark, data_dir))
+    market = facts.cleaned(Marketplace.from_folder(spark, data_dir))
     return Warehouse(spark, output_dir).store("sales_fact", facts.sales_fact(market))
 
 
-def sales_after_year(spark: SparkSession, data_dir: str, year: int = features.OPENING_YEAR) -> DataFrame:
+def sales_after_year(
+    spark: SparkSession, data_dir: str, year: int = features.OPENING_YEAR
+) -> DataFrame:
     """The fact rows that were bought after a year, with their calendar labels."""
-    market = facts.with_filled_orders(Marketplace.from_parquet(spark, data_dir), PURCHASED)
+    market = facts.with_filled_orders(Marketplace.from_folder(spark, data_dir), PURCHASED)
     sales = features.calendar_features(features.sales_after_year(facts.sales_fact(market), year))
     return sales.select(
         *_FACT_ROW,
@@ -36,8 +38,10 @@ def sales_after_year(spark: SparkSession, data_dir: str, year: int = features.OP
 
 
 def delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds from purchase to delivery of every fact row. Filled times can make it negative."""
-    market = facts.with_filled_orders(Marketplace.from_parquet(spark, data_dir), PURCHASED, DELIVERED)
+    """The seconds from purchase to delivery of every fact row; negative for some filled times."""
+    market = facts.with_filled_orders(
+        Marketplace.from_folder(spark, data_dir), PURCHASED, DELIVERED
+    )
     return fact_delivery_times(facts.sales_fact(market))
 
 
@@ -48,7 +52,9 @@ def fact_delivery_times(fact: DataFrame) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar fields and the part of the day of every order's filled purchase time."""
-    return order_calendar(clean_orders(Marketplace.from_parquet(spark, data_dir).orders, [PURCHASED]))
+    return order_calendar(
+        clean_orders(Marketplace.from_folder(spark, data_dir).orders, [PURCHASED])
+    )
 
 
 def order_calendar(orders: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def order_calendar(orders: DataFrame) -> DataFrame:
 
 def daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the day in which every order was really bought, and in which it arrived."""
-    return Marketplace.from_parquet(spark, data_dir).orders.select(
+    return Marketplace.from_folder(spark, data_dir).orders.select(
         "order_id",
         dates.daypart(F.hour(PURCHASED)).alias("purchase_daypart"),
         dates.daypart(F.hour(DELIVERED)).alias("delivery_daypart"),
@@ -67,15 +73,20 @@ def daypart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, year, month and day of every item's shipping deadline."""
-    items = features.shipping_date_parts(Marketplace.from_parquet(spark, data_dir).items)
+    items = features.shipping_date_parts(Marketplace.from_folder(spark, data_dir).items)
     return items.select(
-        "order_id", "order_item_id", "shipping_date", "shipping_year", "shipping_month", "shipping_day"
+        "order_id",
+        "order_item_id",
+        "shipping_date",
+        "shipping_year",
+        "shipping_month",
+        "shipping_day",
     )
 
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price paid for each unit: the first three columns of the items, which name it, and one more."""
-    return relational.project(Marketplace.from_parquet(spark, data_dir).items, [0, 1, 2, "price"])
+    """The price of each unit sold, beside the first three item columns, which name the unit."""
+    return relational.project(Marketplace.from_folder(spark, data_dir).items, [0, 1, 2, "price"])
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +96,11 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """A preview of the orders export: its first rows in file order."""
-    return ranking.first_rows(Marketplace.from_parquet(spark, data_dir).raw("market_orders"), n, ["file_row"])
+    return ranking.first_rows(
+        Marketplace.from_folder(spark, data_dir).raw("market_orders"), n, ["file_row"]
+    )
 
 
 def _real_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = Marketplace.from_parquet(spark, data_dir).orders
+    orders = Marketplace.from_folder(spark, data_dir).orders
     return features.delivery_time(orders).select("order_id", "delivery_seconds")

@@ -3,14 +3,16 @@ WITH
 typed_orders AS (
     SELECT order_id, customer_id, order_status,
            TRY_CAST(nullif(regexp_extract(COLUMNS('_(timestamp|at|date)$'),
-               '^(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d\d\d)-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'), '') AS TIMESTAMP),
+               '^(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d\d\d)-\d\d-\d\d '
+               || '([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'), '') AS TIMESTAMP),
            file_row
     FROM market_orders
 ),
 typed_items AS (
     SELECT order_id, order_item_id, product_id, seller_id,
            TRY_CAST(nullif(regexp_extract(COLUMNS('_date$'),
-               '^(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d\d\d)-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'), '') AS TIMESTAMP),
+               '^(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d\d\d)-\d\d-\d\d '
+               || '([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'), '') AS TIMESTAMP),
            TRY_CAST(regexp_extract(COLUMNS(['price', 'freight_value']), '^-?\d{1,9}(\.\d+)?$') AS DECIMAL(12, 2))
     FROM order_items
 ),
@@ -24,7 +26,8 @@ typed_reviews AS (
            TRY_CAST(regexp_extract(review_score, '^-?\d{1,9}(\.\d+)?$') AS DOUBLE) AS review_score,
            review_comment_title, review_comment_message,
            TRY_CAST(nullif(regexp_extract(COLUMNS('_date$'),
-               '^(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d\d\d)-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'), '') AS TIMESTAMP)
+               '^(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d\d\d)-\d\d-\d\d '
+               || '([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'), '') AS TIMESTAMP)
     FROM order_reviews
 ),
 typed_products AS (

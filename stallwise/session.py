@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 # Adaptive execution normally leaves a hot key alone when several joins share one shuffle, as
-# those on order_id do. This makes it split the key even at the price of another shuffle.
-_SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# those on order_id do. It also judges by compressed bytes, and the rows of a hot key compress well.
+_SKEW_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Hash rather than sort long text ids, wherever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 _CONCURRENT_ACTIONS = 8

@@ -101,7 +101,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[_Header, list[str]]
 
 
 def _read_header(storage: FileSystem, file: str) -> _Header | None:
-    line, line_end = re.match(rb"[\r\n]*([^\r\n]*)(\r?\n?)", storage.head(file, _MAX_HEADER_BYTES)).groups()
+    start = storage.head(file, _MAX_HEADER_BYTES)
+    line, line_end = re.match(rb"[\r\n]*([^\r\n]*)(\r?\n?)", start).groups()
     if not line:
         return None
     columns = tuple(next(csv.reader([line.decode("utf-8-sig", errors="replace")])))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.operators.conversion import parse_columns
 from stallwise.schemas import EXPORTS, TABLES, raw_schema
 from stallwise.session import split_hot_join_keys
+from stallwise.sources.filesystem import FileSystem, literally
+from stallwise.sources.store import Warehouse
 
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a folder of raw tables keeps one of them, as a Parquet file or folder."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{literally(data_dir.rstrip('/'))}/{table}.parquet"
 
 
 def _typed_table(name: str) -> property:
@@ -42,12 +44,25 @@ class Marketplace:
         self._parse = cache(lambda name: parse_columns(self._open(name), TABLES[name]))
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Marketplace":
-        """Raw tables stored as ``<data_dir>/<table>.parquet``, read with their declared schemas."""
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, infer_schemas: bool = False
+    ) -> "Marketplace":
+        """The tables in a folder: raw ``<table>.parquet``, or those that a CSV load has stored.
+
+        Raw tables are read with their declared schemas, which saves a Spark job for each. With
+        ``infer_schemas`` they show the columns that they really have.
+        """
         split_hot_join_keys(spark)
-        return cls(
-            lambda name: spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name))
-        )
+        any_table = f"{literally(data_dir)}/{{{','.join(TABLES)}}}"
+        stored = FileSystem(spark, data_dir).glob(any_table)
+
+        def open_table(name: str) -> DataFrame:
+            if name in stored and (table := Warehouse(spark, data_dir).table(name)).exists():
+                return table.read()
+            reader = spark.read if infer_schemas else spark.read.schema(raw_schema(name))
+            return reader.parquet(table_path(data_dir, name))
+
+        return cls(open_table)
 
     @classmethod
     def from_frames(cls, tables: Mapping[str, DataFrame]) -> "Marketplace":

@@ -71,7 +71,9 @@ class StoredTable:
             raise MissingInputError(f"No table has been stored at {self.path}")
         return self._rows(latest, latest.folders)
 
-    def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         folders = [self._write(rows, partition_by)]
         return self._rows(self._commit(self._latest(), tag, rows, [], folders), folders)

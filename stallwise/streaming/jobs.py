@@ -31,13 +31,17 @@ def ingest_orders(raw_orders: DataFrame, output: StreamOutput) -> LiveTable:
     quarantined = output.append("quarantined_orders", raw_orders.where(unreadable))
 
     def all_orders() -> DataFrame:
-        set_aside = typed(quarantined.read(), "market_orders").withColumn("is_quarantined", F.lit(True))
+        set_aside = typed(quarantined.read(), "market_orders").withColumn(
+            "is_quarantined", F.lit(True)
+        )
         return accepted.read().withColumn("is_quarantined", F.lit(False)).unionByName(set_aside)
 
     return LiveTable(accepted.queries + quarantined.queries, all_orders)
 
 
-def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput, spread: int = 4) -> LiveTable:
+def order_lines(
+    orders: DataFrame, items: DataFrame, output: StreamOutput, spread: int = 4
+) -> LiveTable:
     """Append each item to ``order_lines`` as soon as both it and its order have arrived.
 
     Spark does not split hot keys in a join of two streams. So an order's items are dealt out over
@@ -48,7 +52,8 @@ def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput, sprea
     copies = typed(orders, "market_orders").select(
         "order_id", *order_columns, F.explode(F.lit(list(range(spread)))).alias("salt")
     )
-    salted = items.withColumn("salt", F.pmod(F.hash(*items.columns), spread))
+    salt = F.pmod(F.hash(*items.columns, F.spark_partition_id()), spread)
+    salted = items.withColumn("salt", salt)
     lines = typed(salted, "order_items").join(copies, ["order_id", "salt"])
     return output.append(
         "order_lines", lines.select("order_id", "order_item_id", *order_columns, *item_columns)
@@ -57,7 +62,9 @@ def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput, sprea
 
 def daily_items(items: DataFrame, output: StreamOutput) -> LiveTable:
     """Keep the units and revenue per shipping date in ``daily_items``."""
-    days = series.daily_items(typed(items, "order_items"), (), money_total("price").alias("revenue"))
+    days = series.daily_items(
+        typed(items, "order_items"), (), money_total("price").alias("revenue")
+    )
     return output.upsert("daily_items", days, ["ds"])
 
 
@@ -96,7 +103,9 @@ def order_heat(orders: DataFrame, market: Marketplace, output: StreamOutput) ->
     """Keep the markers per exact point in ``order_heat``. ``market`` has the addresses."""
 
     def heat(batch: DataFrame) -> DataFrame:
-        return locations.order_heat(locations.counted_markers(batch, market.customers, market.geolocation))
+        return locations.order_heat(
+            locations.counted_markers(batch, market.customers, market.geolocation)
+        )
 
     return output.accumulate("order_heat", orders.select("customer_id"), heat, ["lat", "lng"])
 
@@ -111,7 +120,9 @@ def category_scores(reviews: DataFrame, market: Marketplace, output: StreamOutpu
     sales = Warehouse(reviews.sparkSession).store("counted_sales", weights)
 
     def totals(batch: DataFrame) -> DataFrame:
-        by_category = facts.count_reviews_in(sales, batch).groupBy(F.col(CATEGORY).alias("category"))
+        by_category = facts.count_reviews_in(sales, batch).groupBy(
+            F.col(CATEGORY).alias("category")
+        )
         return by_category.agg(*(F.sum(name).alias(name) for name in facts.WEIGHTS))
 
     scores = typed(reviews, "order_reviews").select("order_id", "review_score")
@@ -119,6 +130,8 @@ def category_scores(reviews: DataFrame, market: Marketplace, output: StreamOutpu
 
     def ranking() -> DataFrame:
         mean = F.try_divide("score_sum", "scored_rows").alias("mean_score")
-        return rank_report(stored.read().select("category", "fact_rows", mean), "mean_score", "category")
+        return rank_report(
+            stored.read().select("category", "fact_rows", mean), "mean_score", "category"
+        )
 
     return LiveTable(stored.queries, ranking)

@@ -31,10 +31,11 @@ class LiveTable:
     read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Block until the queries end, and return the stored rows. If one fails, all are stopped."""
+        """Block until the queries end and return the stored rows. If one fails, all stop."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()
@@ -87,8 +88,8 @@ class StreamOutput:
     ) -> LiveTable:
         """Add the sums that ``summarise`` gives for each batch to those in a stored table.
 
-        This is for summaries that join large tables. Unlike a streaming aggregation, each batch is
-        an ordinary job, which can aggregate before it joins and in which Spark splits hot keys.
+        This is for small summaries that join large tables. Unlike in a streaming aggregation, each
+        batch is an ordinary job, which can aggregate before it joins and have its hot keys split.
         """
         table = StoredTable(rows.sparkSession, f"{self.folder}/{name}")
 
@@ -97,11 +98,14 @@ class StreamOutput:
             totals = _add_up(table.read(), added, key) if table.exists() else added
             table.upsert(totals, key, f"batch-{batch_no}")
 
-        return LiveTable((self._start(name, rows, rows.writeStream.foreachBatch(store)),), table.read)
+        writer = rows.writeStream.foreachBatch(store)
+        return LiveTable((self._start(name, rows, writer),), table.read)
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}")
+        writer = writer.trigger(**trigger).option(
+            "checkpointLocation", f"{self.folder}/progress/{name}"
+        )
         split_hot_join_keys(rows.sparkSession)
         with default_settings(rows.sparkSession, _STATE_ON_DISK):
             return writer.start()

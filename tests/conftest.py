@@ -15,6 +15,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Any join that has no key to match on fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -34,6 +36,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def exported_dir(tmp_path_factory) -> str:
+    """The awkward tables as they come back from CSV, where empty text is null."""
+    tables = {
+        name: [tuple(None if cell == "" else cell for cell in row) for row in rows]
+        for name, rows in awkward_tables().items()
+    }
+    return write_tables(tmp_path_factory.mktemp("exported"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
@@ -46,7 +58,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def awkward(spark, awkward_dir) -> Marketplace:
-    return Marketplace.from_parquet(spark, awkward_dir)
+    return Marketplace.from_folder(spark, awkward_dir)
 
 
 @pytest.fixture

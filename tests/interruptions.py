@@ -10,7 +10,7 @@ from stallwise.sources.filesystem import FileSystem
 
 @contextmanager
 def stopped_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before, or just ``after``, a commit whose path has this part."""
+    """Expect the block to fail just before, or ``after``, a commit whose path has this part."""
     publish = FileSystem.publish_text
 
     def publish_or_stop(storage: FileSystem, path: str, text: str) -> None:
@@ -19,6 +19,7 @@ def stopped_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
         if path_part in path:
             raise OSError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(FileSystem, "publish_text", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

@@ -30,10 +30,10 @@ BAD_TIMES = (
 )
 BAD_NUMBERS = ("", "NaN", "12,5", "1e3", " 5", "5\n", "+5", ".5", "5.", "1234567890", "٥")
 WORDS = (
-    *("O", "não", "produto", "ÓTIMO", "ótimo", "ótimo", "bom,mas", "ruim!", "«já»", "😐"),
+    *("O", "não", "produto", "ÓTIMO", "ótimo", "o\u0301timo", "bom,mas", "ruim!", "«já»", "😐"),
     *('"caixa"', "a\\b", "19", "...", "null", "～", "#1"),
 )
-GAPS = (" ", "  ", "\t", "\n", "\r\n", " ", " ", "\x1f")
+GAPS = (" ", "  ", "\t", "\n", "\r\n", "\u00a0", "\u2003", "\x1f")
 
 Rows = list[tuple]
 
@@ -118,7 +118,10 @@ def awkward_tables(seed: int = 7) -> dict[str, Rows]:
                     maybe(chance.choice(scores), BAD_NUMBERS),
                     comment(),
                     comment(),
-                    maybe(f"{chance.choice([2018, 2019])}-0{chance.choice([2, 7])}-01 00:00:00", BAD_TIMES),
+                    maybe(
+                        f"{chance.choice([2018, 2019])}-0{chance.choice([2, 7])}-01 00:00:00",
+                        BAD_TIMES,
+                    ),
                 )
                 for _ in range(500)
             ]

@@ -11,7 +11,6 @@ from stallwise.plans.sql import expected
 from stallwise.sources.exports import write_csv_table
 from tests.comparing import assert_matches_sql, rows_of
 from tests.interruptions import stopped_at_commit
-from tests.made_up import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +24,9 @@ def folder(tmp_path_factory, awkward) -> Path:
 @pytest.fixture(scope="module")
 def analyse(spark, folder, awkward, awkward_dir):
     lookups = read_boundaries(spark, awkward_dir), awkward.stop_words
-    return lambda: dict(rows_of(full_analysis_run(spark, f"{folder}/in", f"{folder}/out", *lookups)))
+    return lambda: dict(
+        rows_of(full_analysis_run(spark, f"{folder}/in", f"{folder}/out", *lookups))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -39,15 +40,9 @@ def commits(folder: Path) -> list[str]:
     return [file.name for file in folder.glob("out/**/commits/*.json")]
 
 
-def test_a_resumed_run_stores_every_table_once_and_right(spark, folder, resumed):
+def test_a_resumed_run_stores_every_table_once_and_right(spark, folder, resumed, exported_dir):
     assert len(resumed) == 33
     assert {name.split(".")[0] for name in commits(folder)} == {"00000001"}
-
-    exported = {
-        name: [tuple(None if cell == "" else cell for cell in row) for row in rows]
-        for name, rows in awkward_tables().items()
-    }
-    exported_dir = write_tables(folder / "exported", exported)
     for name, row_count in resumed.items():
         stored = Warehouse(spark, f"{folder}/out").read(name)
         assert stored.count() == row_count

@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from stallwise import Marketplace, Warehouse
 from stallwise.operators import clusters, locations
@@ -21,7 +20,9 @@ def all_markers(data_dir: str) -> np.ndarray:
 def by_cell(markers: np.ndarray, cells_per_degree: int) -> dict[tuple[int, int], list]:
     cells = defaultdict(list)
     for lat, lng in markers:
-        cells[math.floor(lat * cells_per_degree), math.floor(lng * cells_per_degree)].append((lat, lng))
+        cells[math.floor(lat * cells_per_degree), math.floor(lng * cells_per_degree)].append(
+            (lat, lng)
+        )
     return cells
 
 
@@ -32,7 +33,9 @@ def point_table(spark, points):
 def test_summaries_accept_spelled_out_or_counted_markers(awkward):
     tables = (awkward.orders, awkward.customers, awkward.geolocation)
     for summary in (locations.order_heat, clusters.marker_clusters):
-        assert_rows(summary(locations.marker_points(*tables)), summary(locations.counted_markers(*tables)))
+        assert_rows(
+            summary(locations.marker_points(*tables)), summary(locations.counted_markers(*tables))
+        )
 
 
 def test_one_zoom_level_can_be_read_alone(spark, awkward_dir, tmp_path):
@@ -43,7 +46,11 @@ def test_one_zoom_level_can_be_read_alone(spark, awkward_dir, tmp_path):
 
 def test_hotspots_equal_merging_cells_one_by_one(spark, data_dir):
     markers = all_markers(data_dir)
-    dense = {cell: held for cell, held in by_cell(markers, 16).items() if len(held) * 10_000 >= len(markers)}
+    dense = {
+        cell: held
+        for cell, held in by_cell(markers, 16).items()
+        if len(held) * 10_000 >= len(markers)
+    }
     areas = []
     for y, x in dense:
         neighbours = {(y + down, x + across) for down in (-1, 0, 1) for across in (-1, 0, 1)}
@@ -72,7 +79,8 @@ def test_centres_equal_plain_k_means(spark, data_dir):
     busiest = sorted(cells, key=lambda cell: (-len(cells[cell]), cell))[:20]
     centres, assigned = np.array([np.mean(cells[cell], axis=0) for cell in busiest]), None
     for _ in range(50):
-        previous, assigned = assigned, np.square(markers[:, None] - centres).sum(axis=2).argmin(axis=1)
+        distances = np.square(markers[:, None] - centres).sum(axis=2)
+        previous, assigned = assigned, distances.argmin(axis=1)
         for number in np.unique(assigned):
             centres[number] = markers[assigned == number].mean(axis=0)
         if np.array_equal(previous, assigned):
@@ -107,7 +115,9 @@ def test_radius_clusters_are_apart_and_every_marker_joins_the_nearest(spark, dat
         assert level["radius_pixels"].max() == math.sqrt(squares.min(axis=1).max()) <= 80
         assert level["marker_count"].tolist() == counts.tolist()
         for axis, name in enumerate(["centre_lat", "centre_lng"]):
-            assert np.allclose(level[name], np.bincount(nearest, weights * points[:, axis]) / counts)
+            assert np.allclose(
+                level[name], np.bincount(nearest, weights * points[:, axis]) / counts
+            )
 
 
 def test_neighbours_across_a_cell_border_share_a_cluster_until_zoomed_in(spark):
@@ -120,7 +130,7 @@ def test_the_sample_is_exact_in_size_and_fair(spark, supplied_dir):
     markers = rows_of(run_sql(expected("marker_points"), supplied_dir))
     years = "SELECT order_id, year(order_purchase_timestamp) FROM typed_orders"
     year_of = dict(rows_of(run_sql(complete(years), supplied_dir)))
-    market = Marketplace.from_parquet(spark, supplied_dir)
+    market = Marketplace.from_folder(spark, supplied_dir)
     smaller = locations.marker_sample(market.orders, market.customers, market.geolocation, 10_000)
     for size, drawn in ((30_000, maps.marker_sample(spark, supplied_dir)), (10_000, smaller)):
         sample = rows_of(drawn)
@@ -135,7 +145,9 @@ def test_the_sample_is_exact_in_size_and_fair(spark, supplied_dir):
 def test_the_sample_depends_on_the_seed_but_not_on_the_stored_order(awkward):
     tables = (awkward.orders, awkward.customers, awkward.geolocation)
     sample = rows_of(locations.marker_sample(*tables, size=200))
-    assert_rows(locations.marker_sample(*(table.repartition(7) for table in tables), size=200), sample)
+    assert_rows(
+        locations.marker_sample(*(table.repartition(7) for table in tables), size=200), sample
+    )
     assert Counter(rows_of(locations.marker_sample(*tables, size=200, seed=1))) != Counter(sample)
 
 

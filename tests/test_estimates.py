@@ -50,7 +50,8 @@ def test_product_medians(spark, data_dir):
 
 def test_delivery_quantiles(spark, data_dir):
     statement = """
-        SELECT category, date_diff('second', order_purchase_timestamp, order_delivered_customer_date)
+        SELECT category,
+               date_diff('second', order_purchase_timestamp, order_delivered_customer_date)
         FROM fact
     """
     times = defaultdict(list)
@@ -86,6 +87,8 @@ def test_frequent_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
     tokens += [f"usual{count}" for count in range(500, 1500, 25) for _ in range(count)]
     random.Random(1).shuffle(tokens)
     comments = [" ".join(tokens[start : start + 50]) for start in range(0, len(tokens), 50)]
-    market = market_of(spark, order_reviews=[{"review_score": "5", MESSAGE: text} for text in comments])
+    market = market_of(
+        spark, order_reviews=[{"review_score": "5", MESSAGE: text} for text in comments]
+    )
     reported = words.approx_frequent_words(market.reviews.repartition(6), market.stop_words)
     assert_frequent_words(rows_of(reported), {5: Counter(tokens)})

@@ -20,7 +20,7 @@ from tests.made_up import BAD_NUMBERS, awkward_tables
 
 TRICKY_TEXTS = (
     *("a\r\nb", "a\nb", "\r", "\n", '"', '""', '" ', ' "', 'a"\nb', "a,b", "\\", '\\"', "x\\"),
-    *(" x ", " ", "\t", "#x", "null", "NaN", "None", "01037", "﻿x", "\x00", "é😐", "left"),
+    *(" x ", " ", "\t", "#x", "null", "NaN", "None", "01037", "\ufeffx", "\x00", "é😐", "left"),
     "long " * 10_000,
 )
 
@@ -36,7 +36,9 @@ def test_text_survives_export_and_import_in_several_files(spark, tmp_path):
     rows = [(text, text) for text in (*TRICKY_TEXTS, "", None)]
     folder = str(tmp_path / "with blank")
     write_csv_table(small_table(spark, rows, "left string, right string").repartition(4), folder)
-    assert_rows(read_csv_table(spark, folder), [(left or None, right or None) for left, right in rows])
+    assert_rows(
+        read_csv_table(spark, folder), [(left or None, right or None) for left, right in rows]
+    )
 
 
 def test_files_may_differ_in_column_order_line_ends_and_compression(spark, tmp_path):
@@ -46,7 +48,10 @@ def test_files_may_differ_in_column_order_line_ends_and_compression(spark, tmp_p
     (tmp_path / "empty.csv").write_bytes(b"")
     table = read_csv_table(spark, str(tmp_path), {"id": TEXT, "price": MONEY})
     assert table.columns == ["id", "price", "no.te"]
-    assert_rows(table, [("01", Decimal("1.01"), None), ("02", None, "x\r\ny"), ("03", Decimal("3.00"), None)])
+    assert_rows(
+        table,
+        [("01", Decimal("1.01"), None), ("02", None, "x\r\ny"), ("03", Decimal("3.00"), None)],
+    )
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -72,13 +77,17 @@ def test_exports_may_have_other_names_and_lack_the_position(spark, tmp_path):
     header = ",".join(list(EXPORTS["market_orders"])[:-1])
     (tmp_path / "pedidos.csv").write_text(f"{header}\nz,,,,,,,\na,,,,,,,\n")
     exports = CsvExports(str(tmp_path), {"market_orders": "pedidos.csv"}, number_orders=True)
-    assert_rows(exports.read(spark)["market_orders"].select("order_id", "file_row"), [("z", 1), ("a", 2)])
+    assert_rows(
+        exports.read(spark)["market_orders"].select("order_id", "file_row"), [("z", 1), ("a", 2)]
+    )
 
 
 def test_loading_types_counts_and_replaces_the_tables(spark, tmp_path):
     header = "payment_value,order_id,payment_sequential,payment_type,bank\n"
     output = str(tmp_path / "out")
-    dirty = header_only_exports(tmp_path / "dirty", payments=header + "9.5,o,1,,b\nn/d,o,2,,\n,o,3,,\n")
+    dirty = header_only_exports(
+        tmp_path / "dirty", payments=header + "9.5,o,1,,b\nn/d,o,2,,\n,o,3,,\n"
+    )
     summary = load_csv_tables(spark, dirty, output)
     assert summary.count() == sum(map(len, EXPORTS.values())) + 1
     assert_rows(
@@ -94,7 +103,9 @@ def test_loading_types_counts_and_replaces_the_tables(spark, tmp_path):
     load_csv_tables(spark, clean, output, strict=True)
     with pytest.raises(UnreadableValueError, match="payments.payment_value: 'n/d'"):
         load_csv_tables(spark, dirty, output, strict=True)
-    assert_rows(Warehouse(spark, output).read("payments"), [("p", "1", None, Decimal("7.00"), None)])
+    assert_rows(
+        Warehouse(spark, output).read("payments"), [("p", "1", None, Decimal("7.00"), None)]
+    )
 
 
 def test_rows_with_unreadable_values_are_quarantined_unchanged(spark, awkward_dir, tmp_path):
@@ -116,7 +127,8 @@ def test_listing_matches_the_pattern_and_skips_markers(spark, tmp_path):
 
 def test_boundaries_may_have_another_key_and_binary_outlines(spark, tmp_path):
     path = str(tmp_path / "states")
-    small_table(spark, [("x", b"\x01\x03", "aa ")], "name string, geometry binary, uf string").write.parquet(path)
+    schema = "name string, geometry binary, uf string"
+    small_table(spark, [("x", b"\x01\x03", "aa ")], schema).write.parquet(path)
     assert rows_of(read_boundaries(spark, path, key="uf")) == [("aa ", b"\x01\x03")]
     with pytest.raises(MissingInputError, match="sigla"):
         read_boundaries(spark, path)

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise import Warehouse
-from stallwise.operators import facts, features, insights, reports
+from stallwise.operators import facts, features, insights, reports, skew
+from stallwise.plans import maps, sales
+from stallwise.plans.sql import expected
 from stallwise.schemas import CATEGORY, DELIVERED, PURCHASED
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import market_of
 
 ITEM = {"order_id": "o", "order_item_id": "1", "product_id": "p", "seller_id": "s"}
@@ -31,10 +33,24 @@ ONE_SALE = {
         ({"order_reviews": []}, 0),
         ({"product_translation": []}, 0),
         ({"products": [{"product_id": "p"}]}, 0),
-        ({"products": [{"product_id": "p"}], "product_translation": [{"product_category_name": "otros"}]}, 1),
+        (
+            {
+                "products": [{"product_id": "p"}],
+                "product_translation": [{"product_category_name": "otros"}],
+            },
+            1,
+        ),
         ({"order_items": [ITEM | {"seller_id": None}], "sellers": [{"seller_id": None}]}, 0),
     ],
-    ids=["repeats", "unpaid", "unreviewed", "untranslated", "no category", "default listed", "null keys"],
+    ids=[
+        "repeats",
+        "unpaid",
+        "unreviewed",
+        "untranslated",
+        "no category",
+        "default listed",
+        "null keys",
+    ],
 )
 def test_rows_of_one_order(spark, changes, fact_rows):
     market = market_of(spark, **ONE_SALE | changes)
@@ -82,6 +98,14 @@ def test_reports_accept_either_form_of_the_fact(awkward, spelled_out):
     assert_rows(*(insights.state_sales(fact, awkward.customers) for fact in (counted, spelled_out)))
 
 
+def test_salting_changes_neither_fact(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 1)
+    for job in (sales.sales_fact, maps.order_location_prices):
+        assert_matches_sql(job(spark, awkward_dir), expected(job.__name__), awkward_dir)
+
+
 def test_a_column_outside_the_fact_is_rejected(awkward):
     with pytest.raises(ValueError, match="customer_state"):
         facts.counted_fact(awkward, "customer_state")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise.operators import audits, cleaning
-from stallwise.operators.fill import fill_constants, fill_median, forward_fill
+from stallwise.operators.fill import BLOCK_BITS, fill_constants, fill_median, forward_fill
 from stallwise.operators.relational import small_table
 from stallwise.schemas import ORDER_DETAILS
 from tests.comparing import assert_rows
@@ -45,7 +45,7 @@ def test_leading_gaps_stay_and_values_cross_empty_blocks(spark):
 
 
 @pytest.mark.parametrize(
-    ("reach", "block_bits"), [(300, (2, 2)), (300, (4,)), (10**6, (16, 24)), (2**63, (16, 24))]
+    ("reach", "block_bits"), [(300, (2, 2)), (300, (4,)), (10**5, BLOCK_BITS), (2**63, BLOCK_BITS)]
 )
 def test_forward_fill_equals_one_pass_in_order(spark, as_if_large, reach, block_bits):
     rows = sparse_rows(reach)
@@ -62,14 +62,20 @@ def test_groups_are_filled_on_their_own_and_null_is_a_group(spark):
 
 
 def test_the_median_of_an_even_count_is_the_mean_of_the_middle_two(spark):
-    table = small_table(spark, [(size, None) for size in (1, 2, 3, 10, None)], "size int, other double")
-    assert_rows(fill_median(table, table.columns), [(size, None) for size in (1.0, 2.0, 2.5, 3.0, 10.0)])
+    table = small_table(
+        spark, [(size, None) for size in (1, 2, 3, 10, None)], "size int, other double"
+    )
+    assert_rows(
+        fill_median(table, table.columns), [(size, None) for size in (1.0, 2.0, 2.5, 3.0, 10.0)]
+    )
 
 
 @pytest.mark.parametrize("count", [1, 500, 501])
 def test_medians_are_exact_across_partitions(spark, as_if_large, count):
     chance = random.Random(count)
-    sizes = [chance.choice([0.0, chance.uniform(-50, 900), chance.uniform(0, 9)]) for _ in range(count)]
+    sizes = [
+        chance.choice([0.0, chance.uniform(-50, 900), chance.uniform(0, 9)]) for _ in range(count)
+    ]
     table = small_table(spark, [(size,) for size in [*sizes, None]], "size double")
     wanted = [(size,) for size in [*sizes, statistics.median(sizes)]]
     assert_rows(fill_median(table.repartition(3), ["size"]), wanted)
@@ -102,4 +108,6 @@ def test_fill_audit_counts_a_leading_gap_as_missing_but_not_as_filled(spark):
 
 
 def test_fill_audit_has_a_line_per_column_without_any_orders(spark):
-    assert_rows(audits.fill_audit(market_of(spark).orders), [(name, 0, 0, 0, 0) for name in ORDER_DETAILS])
+    assert_rows(
+        audits.fill_audit(market_of(spark).orders), [(name, 0, 0, 0, 0) for name in ORDER_DETAILS]
+    )

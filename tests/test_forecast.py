@@ -47,7 +47,8 @@ def errors(history: pd.DataFrame, weights=None) -> tuple[float, float]:
     terms = term_values(days, days).to_numpy()
     best = terms @ np.linalg.lstsq(terms * root[:, None], y * root)[0]
     return tuple(
-        np.sqrt(np.average(np.square(y - fitted), weights=root**2)) for fitted in (history["yhat"], best)
+        np.sqrt(np.average(np.square(y - fitted), weights=root**2))
+        for fitted in (history["yhat"], best)
     )
 
 
@@ -99,16 +100,27 @@ def test_the_components_add_up_to_it(spark, stored_forecast, data_dir):
 
 def test_chosen_dates_get_the_same_predictions(spark, stored_forecast, data_dir):
     predicted = forecasts.predict_forecast(spark, data_dir)
-    assert_matches_sql(predicted.select("ds", "is_future"), complete("FROM {future_dates}"), data_dir)
+    assert_matches_sql(
+        predicted.select("ds", "is_future"), complete("FROM {future_dates}"), data_dir
+    )
     both = by_day(predicted).merge(stored_forecast[0], on="day", suffixes=("", "_80"))
     assert np.allclose(both["yhat"], both["yhat_80"])
     widening = (both["yhat_upper"] - both["yhat"]) / (both["yhat_upper_80"] - both["yhat"])
     assert np.allclose(widening, 1.96 / Z_80, rtol=1e-3)
 
 
+def test_unusual_days_are_those_far_from_it(spark, stored_forecast, data_dir):
+    history = stored_forecast[0].dropna()
+    far = (history["y"] - history["yhat"]).abs() > 2.5758 * errors(history)[0]
+    unusual = by_day(forecasts.unusual_sales_days(spark, data_dir))
+    assert far.any()
+    assert unusual["ds"].tolist() == history["ds"][far].tolist()
+
+
 def test_long_range_intervals_start_equal_and_widen_every_day(spark, stored_forecast, data_dir):
     result, _ = stored_forecast
-    wide, past = by_day(forecasts.forecast_long_range_intervals(spark, data_dir)), result["y"].notna()
+    wide = by_day(forecasts.forecast_long_range_intervals(spark, data_dir))
+    past = result["y"].notna()
     assert np.allclose(wide["yhat"], result["yhat"])
     assert np.allclose(wide["yhat_upper"][past], result["yhat_upper"][past])
     assert (np.diff((wide["yhat_upper"] - wide["yhat_lower"])[~past]) > 0).all()
@@ -124,7 +136,12 @@ def test_long_range_intervals_cover_trends_that_keep_bending(spark):
     def coverage(trend_changes: bool) -> float:
         bounds = forecast.predict_forecast(model, horizon=400, trend_changes=trend_changes)
         ahead = rows_of(bounds.where(F.col("ds") >= START + timedelta(600)))
-        return np.mean([low <= values[int(shop), (ds - START).days] <= high for shop, ds, _, low, high in ahead])
+        return np.mean(
+            [
+                low <= values[int(shop), (ds - START).days] <= high
+                for shop, ds, _, low, high in ahead
+            ]
+        )
 
     assert coverage(False) < 0.3
     assert 0.7 < coverage(True) < 0.9
@@ -153,7 +170,8 @@ def test_each_category_has_its_own_good_fit(spark, data_dir):
         GROUP BY ALL
     """
     wanted = rows_of(run_sql(complete(sold), data_dir))
-    assert set(result[result["y"] > 0][["category", "ds", "y"]].itertuples(False, None)) == set(wanted)
+    observed = result[result["y"] > 0][["category", "ds", "y"]]
+    assert set(observed.itertuples(index=False, name=None)) == set(wanted)
     length = (max(row[1] for row in wanted) - min(row[1] for row in wanted)).days + 1
     assert np.isfinite(result["yhat"]).all()
     for _, days in result.groupby("category"):
@@ -165,12 +183,15 @@ def test_each_category_has_its_own_good_fit(spark, data_dir):
 def test_the_backtest_beats_a_constant(spark, supplied_dir):
     result = by_day(forecasts.forecast_backtest(spark, supplied_dir))
     assert len(result) == 90
-    assert (result["y"] - result["yhat"]).abs().mean() < (result["y"] - result["baseline"]).abs().mean()
+    mean_error = result[["yhat", "baseline"]].sub(result["y"], axis=0).abs().mean()
+    assert mean_error["yhat"] < mean_error["baseline"]
 
 
 def test_held_out_days_never_reach_the_model(spark):
     earlier = [3, 8, 4, 9, 6] * 20
-    calm, wild = (by_day(forecast.backtest(series_of(spark, shop=earlier + [y] * 90))) for y in (5, 5000))
+    calm, wild = (
+        by_day(forecast.backtest(series_of(spark, shop=earlier + [y] * 90))) for y in (5, 5000)
+    )
     assert np.allclose(calm["yhat"], wild["yhat"])
     assert set(wild["baseline"]) == {6.0}
     assert_rows(forecast.backtest(series_of(spark, shop=[1] * 91)), [])
@@ -192,7 +213,9 @@ def test_a_planted_signal_is_recovered_from_many_small_batches(spark, configure)
 def test_seasons_need_two_cycles_and_short_series_stay_straight(spark):
     chance = np.random.default_rng(1)
     lengths = {f"days_{length}": chance.poisson(20, length) for length in (1, 14, 15, 730, 731)}
-    model = forecast.fit_forecast(series_of(spark, **lengths, pair=[1, 3], flat=[0] * 400), ["shop"])
+    model = forecast.fit_forecast(
+        series_of(spark, **lengths, pair=[1, 3], flat=[0] * 400), ["shop"]
+    )
     used = model.coefficients().where("abs(coefficient) > 1e-9 AND term RLIKE 'sin_1$'")
     weekly = [(f"days_{length}", "weekly_sin_1") for length in (15, 730, 731)]
     assert_rows(used.drop("coefficient"), [*weekly, ("days_731", "yearly_sin_1")])
@@ -204,7 +227,9 @@ def test_seasons_need_two_cycles_and_short_series_stay_straight(spark):
 
 def test_without_bends_and_seasons_the_fit_is_the_regression_line(spark):
     values = np.random.default_rng(2).normal(50, 9, 80)
-    model = forecast.fit_forecast(series_of(spark, shop=values), terms=forecast.ForecastTerms(0, 0, 0))
+    model = forecast.fit_forecast(
+        series_of(spark, shop=values), terms=forecast.ForecastTerms(0, 0, 0)
+    )
     slope, intercept = np.polyfit(np.linspace(0, 1, 80), values, 1)
     stored = forecast.ForecastModel.from_table(model.to_table())
     assert_rows(stored.coefficients(), [("intercept", intercept), ("slope", slope)])

@@ -29,18 +29,18 @@ def evaluate(spark):
 
 def test_only_real_times_in_the_one_spelling_are_readable(evaluate):
     readable = ["2020-02-29 23:59:59", "0001-01-01 00:00:00", "9999-12-31 00:00:00"]
-    parsed = evaluate(lambda value: parse(value, TIME), [*readable, None, *BAD_TIMES])
+    parsed = evaluate(lambda _: parse("value", TIME), [*readable, None, *BAD_TIMES])
     assert parsed == [*map(datetime.fromisoformat, readable), *[None] * (len(BAD_TIMES) + 1)]
 
 
 def test_only_plain_decimals_are_readable(evaluate):
-    parsed = evaluate(lambda value: parse(value, NUMBER), ["5", "-007.50", *BAD_NUMBERS])
+    parsed = evaluate(lambda _: parse("value", NUMBER), ["5", "-007.50", *BAD_NUMBERS])
     assert parsed == [5.0, -7.5, *[None] * len(BAD_NUMBERS)]
 
 
 def test_money_takes_halves_away_from_zero(evaluate):
     amounts = ["1.005", "-1.005", "1.004" + "9" * 60, "999999999.999"]
-    parsed = evaluate(lambda value: parse(value, MONEY), amounts)
+    parsed = evaluate(lambda _: parse("value", MONEY), amounts)
     assert parsed == [*map(Decimal, ["1.01", "-1.01", "1.00", "1000000000.00"])]
 
 
@@ -56,7 +56,8 @@ def test_strict_parsing_names_column_and_value_but_accepts_null(spark):
 
 def test_review_classes(evaluate):
     scores = [5.0, 4.0, 3.0, 3.5, 1.0, None, float("nan")]
-    assert evaluate(classify_review, scores, "double") == ["Excelente!"] * 2 + ["Buena"] + ["Mala"] * 4
+    classes = evaluate(classify_review, scores, "double")
+    assert classes == ["Excelente!"] * 2 + ["Buena"] + ["Mala"] * 4
 
 
 def test_a_daypart_includes_its_last_hour(evaluate):
@@ -82,15 +83,17 @@ def test_calendar_features(spark):
 
 def test_times_in_a_daylight_saving_gap_are_taken_as_written(evaluate, configure):
     configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
-    skipped = ["2017-10-15 00:30:00"]
+    skipped, time = ["2017-10-15 00:30:00"], parse("value", TIME)
     day_before = F.lit("2017-10-14 00:30:00").cast(TIME)
-    assert evaluate(lambda time: F.hour(parse(time, TIME)), skipped) == [0]
-    assert evaluate(lambda time: dates.seconds_between(day_before, parse(time, TIME)), skipped) == [86_400]
+    assert evaluate(lambda _: F.hour(time), skipped) == [0]
+    assert evaluate(lambda _: dates.seconds_between(day_before, time), skipped) == [86_400]
 
 
 def test_a_later_year_starts_at_midnight(evaluate):
     times = [datetime(2016, 12, 31, 23, 59, 59), datetime(2017, 1, 1), None]
-    assert evaluate(lambda time: dates.is_after_year(time, 2016), times, TIME) == [False, True, None]
+    assert evaluate(lambda time: dates.is_after_year(time, 2016), times, TIME) == [
+        False, True, None
+    ]
 
 
 def test_only_ascii_punctuation_is_deleted(evaluate):
@@ -100,7 +103,7 @@ def test_only_ascii_punctuation_is_deleted(evaluate):
 
 def test_words_split_and_fold_as_python_does(evaluate):
     spaces = [chr(code) for code in range(0x3100) if chr(code).isspace()]
-    comments = ["x".join(spaces), "a​b ﻿c", "İSTANBUL ΟΔΟΣ ẞ", "", "Bom " * 20_000]
+    comments = ["x".join(spaces), "a\u200bb \ufeffc", "İSTANBUL ΟΔΟΣ ẞ", "", "Bom " * 20_000]
     assert evaluate(text.lower_words, comments) == [comment.lower().split() for comment in comments]
 
 

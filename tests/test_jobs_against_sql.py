@@ -18,6 +18,7 @@ NEED_TWO_DATES = [
     "forecast_components",
     "forecast_long_range_intervals",
     "day_of_month_forecast",
+    "unusual_sales_days",
 ]
 
 
@@ -44,7 +45,9 @@ def test_job_matches_its_sql_when_planned_for_large_tables(spark, awkward_dir, a
 
 @pytest.mark.parametrize("name", ["calendar_features", "delivery_time", "forecast_series"])
 def test_result_does_not_depend_on_session_zone_or_ansi_mode(spark, supplied_dir, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"})
+    configure(
+        {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}
+    )
     assert_matches_sql(JOBS[name](spark, supplied_dir), expected(name), supplied_dir)
 
 

@@ -33,7 +33,8 @@ def test_a_point_that_lacks_either_coordinate_is_dropped_whole(spark):
 @pytest.mark.parametrize(("descending", "order"), [(True, "dbca"), (False, "bcda")])
 def test_nulls_sort_last_and_ties_by_key(spark, descending, order):
     table = small_table(spark, [("a", None), ("c", 1), ("b", 1), ("d", 2)], "key string, n int")
-    assert "".join(key for key, _ in rows_of(ranking.sort_rows(table, "n", "key", descending))) == order
+    rows = rows_of(ranking.sort_rows(table, "n", "key", descending))
+    assert "".join(key for key, _ in rows) == order
 
 
 def test_a_whole_table_comes_out_in_order(spark, supplied_dir, as_if_large):
@@ -50,7 +51,11 @@ def test_a_tie_for_the_top_goes_to_the_smallest_keys(spark):
 def test_ranks_continue_across_partitions(spark, as_if_large):
     chance = random.Random(3)
     rows = [
-        (chance.choice(["hot"] * 8 + ["rare", None]), f"{chance.choice('aé😐～')}{n}", chance.choice([1, 1, 1, n]))
+        (
+            chance.choice(["hot"] * 8 + ["rare", None]),
+            f"{chance.choice('aé😐～')}{n}",
+            chance.choice([1, 1, 1, n]),
+        )
         for n in range(2000)
     ]
     seen, wanted = Counter(), []
@@ -77,7 +82,7 @@ def test_exact_quantiles_equal_numpy(spark, as_if_large):
         values, frequencies = np.array([row[1:] for row in rows if row[0] == shop]).T
         wanted.append((shop, *np.quantile(values.repeat(frequencies), list(fractions.values()))))
     histogram = small_table(spark, rows, "shop string, value bigint, frequency bigint")
-    assert_rows(exact_quantiles(histogram, "shop", fractions), wanted)
+    assert_rows(exact_quantiles(histogram, ["shop"], fractions), wanted)
 
 
 @pytest.mark.parametrize("largest_frequency", [1, 10**12])

@@ -11,7 +11,9 @@ from tests.interruptions import stopped_at_commit
 from tests.made_up import market_of, raw_table
 
 
-def test_scattered_deliveries_with_stops_and_repeats_give_the_whole_fact(spark, awkward, awkward_dir, tmp_path):
+def test_scattered_deliveries_with_stops_and_repeats_give_the_whole_fact(
+    spark, awkward, awkward_dir, tmp_path
+):
     def third(number: int):
         tables = awkward.raw_tables(DELIVERED_TABLES)
         return {name: rows.where(F.pmod(F.hash("*"), 3) == number) for name, rows in tables.items()}
@@ -37,7 +39,10 @@ def test_a_late_order_rewrites_only_the_orders_that_inherit_from_it(spark):
     statuses = {"a": "shipped", "c": None, "d": None, "e": "delivered", "f": None}
     market = market_of(
         spark,
-        market_orders=[{"order_id": name, "order_status": status, "file_row": ord(name)} for name, status in statuses.items()],
+        market_orders=[
+            {"order_id": name, "order_status": status, "file_row": ord(name)}
+            for name, status in statuses.items()
+        ],
         order_items=[{"order_id": name, "product_id": "p", "seller_id": "s"} for name in statuses],
         order_reviews=[{"order_id": name} for name in statuses],
         sellers=[{"seller_id": "s"}],
@@ -52,8 +57,12 @@ def test_a_late_order_rewrites_only_the_orders_that_inherit_from_it(spark):
         return spark.read.parquet(refresh.fact.folders()[-1]).select("order_id", "order_status")
 
     late = {"order_id": "b", "order_status": "canceled", "file_row": ord("b")}
-    assert_rows(written_by("late order", "market_orders", late), [("c", "canceled"), ("d", "canceled")])
-    assert_rows(written_by("late review", "order_reviews", {"order_id": "f"}), [("f", "delivered")] * 2)
+    assert_rows(
+        written_by("late order", "market_orders", late), [("c", "canceled"), ("d", "canceled")]
+    )
+    assert_rows(
+        written_by("late review", "order_reviews", {"order_id": "f"}), [("f", "delivered")] * 2
+    )
     assert_rows(written_by("nothing", "payments"), [])
     assert refresh.fact.read().count() == 6
     with pytest.raises(ValueError, match="sellers"):

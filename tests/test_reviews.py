@@ -34,7 +34,9 @@ def test_the_default_stop_list_is_portuguese(spark):
 
 
 def test_only_the_chosen_scores_and_real_comments_are_counted(spark):
-    given = [("5.0", "Bom, bom"), ("3", "bom"), ("4.5", "bom"), ("1", "No Comment"), ("1", "No Comment.")]
+    given = [
+        ("5.0", "Bom, bom"), ("3", "bom"), ("4.5", "bom"), ("1", "No Comment"), ("1", "No Comment.")
+    ]
     market = market_of(spark, order_reviews=[review(*pair) for pair in given])
     counts = words.word_counts_by_score(market.reviews, market.stop_words)
     assert_rows(counts, [(5, "bom", 2, 1), (1, "comment", 1, 1), (1, "no", 1, 2)])
@@ -49,16 +51,20 @@ def test_sentiment_beats_the_largest_class_on_held_out_reviews(spark, supplied_d
     assert len(held_out) >= 300
     assert (right - largest) / len(held_out) >= 0.08
 
-    market = Marketplace.from_parquet(spark, supplied_dir)
+    market = Marketplace.from_folder(spark, supplied_dir)
     model = reviews.load_sentiment_model(spark, str(tmp_path))
-    again = sentiment.predict_sentiment(model, words.tokenize_reviews(market.reviews, market.stop_words))
+    again = sentiment.predict_sentiment(
+        model, words.tokenize_reviews(market.reviews, market.stop_words)
+    )
     assert_rows(*(rows.select("review_id", "predicted_class") for rows in (again, classified)))
 
 
 def test_every_commented_review_gets_a_class(spark, awkward_dir):
     classified = reviews.review_sentiment(spark, awkward_dir)
     assert {row[-1] for row in rows_of(classified)} <= set(REVIEW_CLASSES)
-    assert_matches_sql(classified.drop("predicted_class"), expected("labelled_reviews"), awkward_dir)
+    assert_matches_sql(
+        classified.drop("predicted_class"), expected("labelled_reviews"), awkward_dir
+    )
 
 
 def test_nothing_is_learnt_from_held_out_or_unscored_reviews(spark):

@@ -49,7 +49,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
 
 
 def test_partitioned_tables_keep_their_columns_also_when_empty(table, rows):
-    assert_rows(table.replace(rows(("007", 1), (None, 2)), partition_by=["key"]), [("007", 1), (None, 2)])
+    assert_rows(
+        table.replace(rows(("007", 1), (None, 2)), partition_by=["key"]), [("007", 1), (None, 2)]
+    )
     assert table.replace(rows(), partition_by=["key"]).dtypes == rows().dtypes
     assert_rows(table.read(), [])
 

@@ -71,7 +71,9 @@ def test_only_changed_days_are_written_however_late_a_row_is(spark, inbox):
 
 
 def test_daypart_orders(inbox, awkward):
-    stored = inbox.run_with_stops("market_orders", lambda new: jobs.daypart_orders(new, inbox.output))
+    stored = inbox.run_with_stops(
+        "market_orders", lambda new: jobs.daypart_orders(new, inbox.output)
+    )
     assert_rows(stored, reports.daypart_orders(awkward.orders, purchase_date=F.to_date(PURCHASED)))
 
 
@@ -83,7 +85,9 @@ def test_word_counts(inbox, awkward):
 
 
 def test_order_heat(inbox, awkward):
-    stored = inbox.run_with_stops("market_orders", lambda new: jobs.order_heat(new, awkward, inbox.output))
+    stored = inbox.run_with_stops(
+        "market_orders", lambda new: jobs.order_heat(new, awkward, inbox.output)
+    )
     markers = locations.marker_points(awkward.orders, awkward.customers, awkward.geolocation)
     assert_rows(stored, locations.order_heat(markers))
 
@@ -94,11 +98,15 @@ def test_category_scores(inbox, awkward):
     )
     fact = facts.sales_fact(awkward).select(CATEGORY, "review_score")
     assert_rows(stored.drop("fact_rows"), reports.category_mean_score(fact))
-    assert_rows(stored.select("category", "fact_rows"), reports.category_sales_counts(fact).drop("rank_no"))
+    assert_rows(
+        stored.select("category", "fact_rows"), reports.category_sales_counts(fact).drop("rank_no")
+    )
 
 
 def test_latest_review(inbox, awkward):
-    stored = inbox.run_with_stops("order_reviews", lambda new: jobs.latest_review(new, inbox.output))
+    stored = inbox.run_with_stops(
+        "order_reviews", lambda new: jobs.latest_review(new, inbox.output)
+    )
     reviews = rows_of(awkward.reviews.select(*stored.columns[:4]).where("order_id IS NOT NULL"))
     reviews.sort(key=lambda row: float("-inf") if row[3] is None else row[3])
     reviews.sort(key=lambda row: row[1], reverse=True)
@@ -111,7 +119,9 @@ def test_orders_with_unreadable_times_keep_their_text_in_quarantine(spark, inbox
     for thirds in ((1,), (2, 0)):
         inbox.receive_thirds("market_orders", *thirds)
         stored = jobs.ingest_orders(inbox.stream("market_orders"), inbox.output).wait()
-    unreadable = [row for row in awkward_tables()["market_orders"] if set(row[3:8]) & set(BAD_TIMES)]
+    unreadable = [
+        row for row in awkward_tables()["market_orders"] if set(row[3:8]) & set(BAD_TIMES)
+    ]
     assert_rows(stored.drop("is_quarantined"), awkward.orders)
     assert_rows(stored.where("is_quarantined").select("order_id"), [row[:1] for row in unreadable])
     assert_rows(spark.read.parquet(f"{inbox.output.folder}/quarantined_orders"), unreadable)
@@ -131,7 +141,9 @@ def test_a_running_stream_picks_up_new_files(inbox):
     output = StreamOutput(inbox.output.folder, every="100 milliseconds")
     live = jobs.latest_review(inbox.stream("order_reviews"), output)
     try:
-        inbox.receive("order_reviews", "older", [("r1", "o", "5", None, None, "2018-01-01 00:00:00")])
+        inbox.receive(
+            "order_reviews", "older", [("r1", "o", "5", None, None, "2018-01-01 00:00:00")]
+        )
         live.queries[0].processAllAvailable()
         assert_rows(live.read(), [("o", "r2", datetime(2018, 2, 1), 1.0, 2)])
     finally:
