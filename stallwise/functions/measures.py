@@ -3,6 +3,8 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from stallwise.functions.parsing import quoted
+
 
 def money_total(amount: Column | str) -> Column:
     """The exact sum of the known amounts, and 0 without any."""
@@ -26,7 +28,8 @@ def money_mean(amount: Column | str) -> Column:
 
 def last_value_by(column: str, position: str) -> Column:
     """The non-null value of a column that has the greatest position."""
-    return F.max_by(column, F.when(F.isnotnull(column), F.col(position)))
+    value = quoted(column)
+    return F.expr(f"max_by({value}, {quoted(position)}) FILTER (WHERE {value} IS NOT NULL)")
 
 
 def share_of(measure: str, *within: str) -> Column:

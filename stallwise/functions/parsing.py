@@ -25,13 +25,12 @@ def quoted(name: str) -> str:
 
 def parse(column: str, data_type: str) -> Column:
     """The value of the text, or null. Money is taken to cents, with halves away from zero."""
-    text, form = quoted(column), _READABLE_FORM[data_type]
-    return F.expr(f"CASE WHEN {text} RLIKE r'{form}' THEN try_cast({text} AS {data_type}) END")
+    return F.expr(_parse_sql(column, data_type))
 
 
 def is_unreadable(column: str, data_type: str) -> Column:
     """Whether there is text that does not parse. Null is missing, not unreadable."""
-    return F.isnotnull(quoted(column)) & F.isnull(parse(column, data_type))
+    return F.expr(f"{quoted(column)} IS NOT NULL AND {_parse_sql(column, data_type)} IS NULL")
 
 
 def parse_or_fail(column: str, data_type: str) -> Column:
@@ -39,3 +38,8 @@ def parse_or_fail(column: str, data_type: str) -> Column:
     text = F.col(quoted(column))
     failure = F.raise_error(F.format_string("Unreadable value in %s: '%s'", F.lit(column), text))
     return F.coalesce(parse(column, data_type), F.when(text.isNotNull(), failure))
+
+
+def _parse_sql(column: str, data_type: str) -> str:
+    text, form = quoted(column), _READABLE_FORM[data_type]
+    return f"CASE WHEN {text} RLIKE r'{form}' THEN try_cast({text} AS {data_type}) END"

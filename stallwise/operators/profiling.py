@@ -8,30 +8,33 @@ from pyspark.sql import functions as F
 from stallwise.errors import UnreadableValueError
 from stallwise.functions.parsing import is_unreadable, quoted
 from stallwise.operators.conversion import unparsed_columns
-from stallwise.operators.relational import labels, union_all
+from stallwise.operators.relational import labels, small_table, union_all
 from stallwise.schemas import TABLES
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The position, type, rows and nulls of every column. Only null counts as missing."""
-    profile = union_all(_profile(name, table) for name, table in tables.items())
-    return profile.withColumn("null_count", F.col("row_count") - F.col("non_null_count"))
-
-
-def _profile(table_name: str, table: DataFrame) -> DataFrame:
-    filled = F.array(*(F.count(quoted(name)) for name in table.columns))
-    counts = table.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-    names, types = (F.lit(list(values)) for values in zip(*table.dtypes))
-    return counts.select(
-        "row_count", F.posexplode("filled").alias("column_no", "non_null_count")
-    ).select(
-        F.lit(table_name).alias("table_name"),
-        F.get(names, "column_no").alias("column_name"),
-        "column_no",
-        F.get(types, "column_no").alias("data_type"),
-        "row_count",
-        "non_null_count",
+    counts = union_all(_filled_cells(name, table) for name, table in tables.items())
+    columns = small_table(
+        counts.sparkSession,
+        [
+            (name, column, number, data_type)
+            for name, table in tables.items()
+            for number, (column, data_type) in enumerate(table.dtypes)
+        ],
+        "table_name string, column_name string, column_no int, data_type string",
     )
+    return columns.join(counts, ["table_name", "column_no"]).selectExpr(
+        *columns.columns, "row_count", "non_null_count", "row_count - non_null_count AS null_count"
+    )
+
+
+def _filled_cells(table_name: str, table: DataFrame) -> DataFrame:
+    filled = ", ".join(f"count({quoted(name)})" for name in table.columns)
+    counts = table.selectExpr(
+        "count(*) AS row_count", f"posexplode(array({filled})) AS (column_no, non_null_count)"
+    )
+    return counts.withColumn("table_name", F.lit(table_name))
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

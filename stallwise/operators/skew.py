@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.ranking import first_rows
 from stallwise.operators.relational import small_table, union_all
+from stallwise.session import shuffle_partitions
 
 # A key is cut into parts of about this many joined rows.
 ROWS_PER_PART = 10_000
@@ -92,7 +93,7 @@ def _hot_keys(key: str, details: Sequence[Detail]) -> list[_HotKey]:
         .where(F.col("rows") > ROWS_PER_PART)
     )
     # Parts beyond a few per task would only copy more rows.
-    most_parts = 4 * int(sampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_parts = 4 * shuffle_partitions(sampled.sparkSession)
     return [
         _HotKey(value, min(math.ceil(rows / ROWS_PER_PART), most_parts), seen.index(max(seen)))
         for value, rows, seen in first_rows(heavy, MAX_HOT_KEYS, [F.desc("rows")]).collect()

@@ -65,9 +65,8 @@ class SalesFactRefresh:
         else:
             orders, tables = clean_orders(history["market_orders"]), history
         tables |= {"market_orders": orders, "order_reviews": clean_reviews(tables["order_reviews"])}
-        self.fact.upsert(
-            facts.sales_fact(self._catalogue.replace(**tables)), ["order_id"], delivery_id
-        )
+        rebuilt = facts.sales_fact(self._catalogue.replace(**tables))
+        self.fact.upsert(rebuilt, ["order_id"], delivery_id)
 
     def _record(self, name: str, rows: DataFrame | None, delivery_id: str) -> DataFrame:
         """Add a delivery's rows to the history of one table, and return that history."""

@@ -69,6 +69,16 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[s
     return unset
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -79,7 +89,7 @@ def shared_dir(spark: SparkSession) -> str:
     with _shared_dir_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="stallwise-")
         if context.getCheckpointDir() is None:

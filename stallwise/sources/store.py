@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import union_all
-from stallwise.session import run_each, scratch_dir
+from stallwise.session import run_each, scratch_dir, shuffle_partitions
 from stallwise.sources.filesystem import FileSystem, literally
 
 # Upserts that a reader has to lay over each other before the smaller ones are merged.
@@ -124,10 +124,16 @@ class StoredTable:
             paths = [literally(self._data_path(name)) for name in names]
             return self.spark.read.schema(schema).parquet(*paths)
 
+        def keys_in(names: list[str]) -> DataFrame:
+            # Spark only splits a hot key if both sides of the join are shuffled for that join.
+            # The coalesce keeps it from reusing the shuffle of the distinct.
+            keys = scan(*names).select(*commit.key).distinct()
+            return keys.coalesce(shuffle_partitions(self.spark))
+
         if not commit.key:
             return scan(*folders).to(schema.toNullable())
         surviving = [
-            scan(name).join(scan(*folders[at + 1 :]), commit.key, "left_anti")
+            scan(name).join(keys_in(folders[at + 1 :]), commit.key, "left_anti")
             for at, name in enumerate(folders[:-1])
         ]
         return union_all([scan(folders[-1]), *surviving])

@@ -31,10 +31,9 @@ def ingest_orders(raw_orders: DataFrame, output: StreamOutput) -> LiveTable:
     quarantined = output.append("quarantined_orders", raw_orders.where(unreadable))
 
     def all_orders() -> DataFrame:
-        set_aside = typed(quarantined.read(), "market_orders").withColumn(
-            "is_quarantined", F.lit(True)
-        )
-        return accepted.read().withColumn("is_quarantined", F.lit(False)).unionByName(set_aside)
+        kept = accepted.read().withColumn("is_quarantined", F.lit(False))
+        set_aside = quarantined.read().withColumn("is_quarantined", F.lit(True))
+        return kept.unionByName(typed(set_aside, "market_orders"))
 
     return LiveTable(accepted.queries + quarantined.queries, all_orders)
 
@@ -62,9 +61,8 @@ def order_lines(
 
 def daily_items(items: DataFrame, output: StreamOutput) -> LiveTable:
     """Keep the units and revenue per shipping date in ``daily_items``."""
-    days = series.daily_items(
-        typed(items, "order_items"), (), money_total("price").alias("revenue")
-    )
+    revenue = money_total("price").alias("revenue")
+    days = series.daily_items(typed(items, "order_items"), (), revenue)
     return output.upsert("daily_items", days, ["ds"])
 
 
@@ -103,9 +101,8 @@ def order_heat(orders: DataFrame, market: Marketplace, output: StreamOutput) ->
     """Keep the markers per exact point in ``order_heat``. ``market`` has the addresses."""
 
     def heat(batch: DataFrame) -> DataFrame:
-        return locations.order_heat(
-            locations.counted_markers(batch, market.customers, market.geolocation)
-        )
+        markers = locations.counted_markers(batch, market.customers, market.geolocation)
+        return locations.order_heat(markers)
 
     return output.accumulate("order_heat", orders.select("customer_id"), heat, ["lat", "lng"])
 
@@ -120,18 +117,15 @@ def category_scores(reviews: DataFrame, market: Marketplace, output: StreamOutpu
     sales = Warehouse(reviews.sparkSession).store("counted_sales", weights)
 
     def totals(batch: DataFrame) -> DataFrame:
-        by_category = facts.count_reviews_in(sales, batch).groupBy(
-            F.col(CATEGORY).alias("category")
-        )
-        return by_category.agg(*(F.sum(name).alias(name) for name in facts.WEIGHTS))
+        fact = facts.count_reviews_in(sales, batch).withColumnRenamed(CATEGORY, "category")
+        return fact.groupBy("category").agg(*(F.sum(name).alias(name) for name in facts.WEIGHTS))
 
     scores = typed(reviews, "order_reviews").select("order_id", "review_score")
     stored = output.accumulate("category_scores", scores, totals, ["category"])
 
     def ranking() -> DataFrame:
         mean = F.try_divide("score_sum", "scored_rows").alias("mean_score")
-        return rank_report(
-            stored.read().select("category", "fact_rows", mean), "mean_score", "category"
-        )
+        means = stored.read().select("category", "fact_rows", mean)
+        return rank_report(means, "mean_score", "category")
 
     return LiveTable(stored.queries, ranking)

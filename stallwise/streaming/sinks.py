@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stallwise.session import default_settings, split_hot_join_keys
+from stallwise.session import default_settings, is_local, split_hot_join_keys
 from stallwise.sources.store import StoredTable
 
 # No row is ever dropped as late, so state grows with the keys and must not live on the heap.
@@ -102,13 +102,15 @@ class StreamOutput:
         return LiveTable((self._start(name, rows, writer),), table.read)
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        spark, settings = rows.sparkSession, dict(_STATE_ON_DISK)
+        if is_local(spark):
+            # Every partition opens state stores of its own, so 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option(
-            "checkpointLocation", f"{self.folder}/progress/{name}"
-        )
-        split_hot_join_keys(rows.sparkSession)
-        with default_settings(rows.sparkSession, _STATE_ON_DISK):
-            return writer.start()
+        progress = f"{self.folder}/progress/{name}"
+        split_hot_join_keys(spark)
+        with default_settings(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
 def _add_up(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -18,6 +18,8 @@ def spark():
             # Any join that has no key to match on fails its test.
             "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

@@ -11,6 +11,8 @@ from stallwise.operators.fill import forward_fill
 from stallwise.operators.ranking import rank_all
 from stallwise.plans import maps, reports, reviews
 from stallwise.schemas import EXPORTS
+from stallwise.session import cut_lineage
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -104,12 +106,36 @@ def test_the_identical_rows_of_a_hot_order_are_spread_over_tasks(
     assert largest_share_of_a_task(fact) < 0.3
 
 
-def test_a_hot_product_is_split_by_adaptive_execution(spark, as_if_large, configure, final_plan):
+@pytest.fixture
+def small_skew_limits(as_if_large, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_a_hot_product_is_split_by_adaptive_execution(spark, small_skew_limits, final_plan):
     fact = facts.counted_fact(with_hot_value(spark, "order_items", "product_id"))
     assert re.search(r"Join\(skew=true\) \[product_id", final_plan(fact.agg(F.sum("fact_rows"))))
+
+
+def test_a_hot_key_is_split_when_an_upserted_table_is_read(spark, small_skew_limits, final_plan):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS n")
+    table = Warehouse(spark).table("hot")
+    table.replace(rows)
+    table.upsert(rows.where("key < 100"), ["key"], "again")
+    assert "skew=true" in final_plan(table.read().agg(F.sum("n")))
+
+
+def test_a_task_that_is_run_again_deals_its_hot_rows_the_same_way(spark, as_if_large):
+    owners = spark.range(2).selectExpr("id AS key")
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("id DIV 49000 AS key", "id % 700 AS n", "id")
+
+    def placement(order):
+        detail = skew.Detail(cut_lineage(rows.sortWithinPartitions(order).drop("id")), source=rows)
+        joined = skew.join_details(owners, "key", [detail])
+        return joined.select("n", F.spark_partition_id())
+
+    assert_rows(placement(F.col("id")), placement(F.hash("id")))
