@@ -17,7 +17,9 @@ def strip_punctuation(text: Column) -> Column:
 
 def lower_words(text: Column) -> Column:
     """The lower-case words of a text, in order. Accents, digits and emoji stay as they are."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    # Without the collation, lower() follows the JVM's locale, and a Turkish one folds I to ı.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def comment_words(text: Column) -> Column:

@@ -11,12 +11,6 @@ from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
 
 
-def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All recorded points, under the column names that customers and map layers use."""
-    geolocation = Marketplace.from_folder(spark, data_dir).geolocation
-    return relational.rename_columns(geolocation, locations.POINT_NAMES)
-
-
 def order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its buyer and zip prefix."""
     market = Marketplace.from_folder(spark, data_dir)
@@ -28,6 +22,11 @@ def order_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.order_locations(*_marker_tables(spark, data_dir))
 
 
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order locations under the column names that map libraries expect, ``lat`` and ``lng``."""
+    return relational.rename_columns(order_locations(spark, data_dir), locations.POINT_NAMES)
+
+
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the location fact that a price map can use: with both coordinates and a price."""
     prices = location_fact(Marketplace.from_folder(spark, data_dir))

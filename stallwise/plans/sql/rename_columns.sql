@@ -1,3 +1 @@
-SELECT geolocation_zip_code_prefix AS customer_zip_code_prefix, geolocation_lat AS lat,
-       geolocation_lng AS lng, geolocation_city
-FROM typed_points
+SELECT * RENAME (geolocation_lat AS lat, geolocation_lng AS lng) FROM {order_locations}

@@ -16,7 +16,7 @@ from stallwise.errors import InputError, MissingInputError
 from stallwise.operators.conversion import parse_columns
 from stallwise.operators.ranking import running_total
 from stallwise.operators.relational import project, union_all
-from stallwise.schemas import EXPORTS
+from stallwise.schemas import EXPORTS, TEXT
 from stallwise.session import run_each
 from stallwise.sources.filesystem import FileSystem, literally
 
@@ -60,7 +60,10 @@ def read_csv_table(
     rows from 1 in the order of the file names and of the lines in each file.
     """
     schema = schema or {}
-    layouts = _files_by_header(spark, path)
+    roots = FileSystem(spark, path).resolve(path)
+    layouts = _files_by_header(spark, roots)
+    if not layouts:
+        raise MissingInputError(f"There is no CSV file with a header at {path}")
     scans = []
     for header, files in layouts.items():
         missing = [name for name in schema if name not in header.columns]
@@ -68,7 +71,7 @@ def read_csv_table(
             raise MissingInputError(f"{files[0]} lacks the column(s) {', '.join(missing)}")
         reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, lineSep=header.line_end)
         text = StructType([StructField(name, StringType()) for name in header.columns])
-        scan = reader.csv(path if len(layouts) == 1 else [*map(literally, files)], text)
+        scan = reader.csv(roots if len(layouts) == 1 else [*map(literally, files)], text)
         scans.append(_with_place(scan) if row_number else scan)
 
     rows = union_all(scans, allow_missing=True)
@@ -85,18 +88,14 @@ def _with_place(scan: DataFrame) -> DataFrame:
     return scan.withColumn("_place", F.struct(*split, F.monotonically_increasing_id()))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[_Header, list[str]]:
+def _files_by_header(spark: SparkSession, roots: list[str]) -> dict[_Header, list[str]]:
     """Group files by their first line. Spark alone would apply one file's header to them all."""
-    storage = FileSystem(spark, path)
-    if storage.last_match(path) is None:
-        raise MissingInputError(f"There is no CSV export at {path}")
-    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    storage = FileSystem(spark, roots[0])
+    files = sorted(map(unquote, spark.read.text(roots).inputFiles()))
     layouts = defaultdict(list)
     for file, header in run_each(spark, lambda file: _read_header(storage, file), files).items():
         if header:
             layouts[header].append(file)
-    if not layouts:
-        raise MissingInputError(f"There is no CSV file with a header at {path}")
     return layouts
 
 
@@ -138,6 +137,6 @@ class CsvExports:
 
     def _read_table(self, spark: SparkSession, table: str) -> DataFrame:
         derived = "file_row" if self.number_orders and table == "market_orders" else None
-        required = {name: "string" for name in EXPORTS[table] if name != derived}
+        required = {name: TEXT for name in EXPORTS[table] if name != derived}
         multiline = table not in self.single_line
         return read_csv_table(spark, self.path(table), required, multiline, row_number=derived)

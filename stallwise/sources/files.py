@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import MissingInputError
+from stallwise.sources.filesystem import FileSystem
 
 
 def list_files(
@@ -14,8 +15,9 @@ def list_files(
     Contents are never read. As in any Spark scan, empty files and those whose name starts with
     a dot or an underscore, such as checksums and markers, are left out.
     """
+    roots = FileSystem(spark, folder).resolve(folder)
     files = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive
+        roots, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive
     )
     return files.select(
         "path",

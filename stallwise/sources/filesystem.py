@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from stallwise.errors import MissingInputError
+
 
 def literally(path: str) -> str:
     """A pattern that matches only this path. Spark reads every path as a pattern."""
@@ -23,6 +25,13 @@ class FileSystem:
         """The names of the files and folders that match, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def resolve(self, pattern: str) -> list[str]:
+        """The full paths that match, escaped for Spark's readers. It is an error if none does."""
+        paths = [literally(status.getPath().toString()) for status in self._matches(pattern)]
+        if not paths:
+            raise MissingInputError(f"There is no file or folder at {pattern}")
+        return paths
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches, if any does."""
         matches = self._matches(pattern)

@@ -35,7 +35,7 @@ def test_a_job_runs_on_the_tables_that_a_load_has_stored(awkward, exported_dir,
 def test_a_missing_export_is_reported_without_a_traceback(awkward_dir, tmp_path, output, capsys):
     boundaries = ["--boundaries", f"{awkward_dir}/boundaries.parquet"]
     assert main(["analyse", "--input", str(tmp_path), "--output", output.folder, *boundaries]) == 2
-    assert "There is no CSV export at" in capsys.readouterr().err
+    assert f"There is no file or folder at {tmp_path}/market_orders" in capsys.readouterr().err
     assert not Path(output.folder).exists()
 
 

@@ -107,6 +107,16 @@ def test_words_split_and_fold_as_python_does(evaluate):
     assert evaluate(text.lower_words, comments) == [comment.lower().split() for comment in comments]
 
 
+def test_case_folds_the_same_under_any_locale(spark, evaluate):
+    locales = spark.sparkContext._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert evaluate(text.lower_words, ["ÓTIMO"]) == [["ótimo"]]
+    finally:
+        locales.setDefault(usual)
+
+
 def test_stop_words_go_and_repeats_stay(evaluate):
     def tokens(comment):
         return text.remove_stopwords(text.comment_words(comment), ["o"])
