@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions import dates
-from stallwise.functions.measures import pooled_mean
+from stallwise.functions.measures import money_mean, pooled_mean
 from stallwise.operators.ranking import first_rows
 from stallwise.operators.relational import drop_missing, rename_columns
 from stallwise.operators.reports import rows_per_state
@@ -61,7 +61,10 @@ def order_location_prices(
 
 
 def located_points(geolocation: DataFrame) -> DataFrame:
-    """The zip prefix, ``lat`` and ``lng`` of the points that have both coordinates."""
+    """The zip prefix, ``lat`` and ``lng`` of the points that have both coordinates.
+
+    Given :func:`order_locations` instead, this gives their markers.
+    """
     points = rename_columns(geolocation, POINT_NAMES).select(*POINT_NAMES.values())
     return drop_missing(points, ["lat", "lng"])
 
@@ -135,6 +138,12 @@ def price_heat(
     return points.agg(pooled_mean("total", "prices").alias("mean_price"))
 
 
+def location_price_heat(location_prices: DataFrame) -> DataFrame:
+    """:func:`price_heat` from the rows of a stored location fact, or from any part of them."""
+    points = drop_missing(rename_columns(location_prices, POINT_NAMES), ["lat", "lng", "price"])
+    return points.groupBy("lat", "lng").agg(money_mean("price").alias("mean_price"))
+
+
 def marker_sample(
     orders: DataFrame,
     customers: DataFrame,

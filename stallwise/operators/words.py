@@ -91,9 +91,8 @@ def word_counts_by_score(
     reviews: DataFrame, stop_words: DataFrame, scores: Sequence[int] = REPORTED_SCORES
 ) -> DataFrame:
     """:func:`word_counts` with each word's ``rank_no`` within its score. No word is cut off."""
-    return rank_all(
-        word_counts(reviews, stop_words, scores), "word_count", "word", ["review_score"]
-    )
+    counts = word_counts(reviews, stop_words, scores)
+    return rank_all(counts, "word_count", "word", ["review_score"])
 
 
 def approx_frequent_words(

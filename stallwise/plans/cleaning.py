@@ -39,9 +39,8 @@ def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that every product is filed under, and whether it is only the default."""
     products = Marketplace.from_folder(spark, data_dir).products
     was_missing = F.isnull("product_category_name").alias("is_filled")
-    return cleaning.with_default_category(
-        products.select("product_id", "product_category_name", was_missing)
-    )
+    marked = products.select("product_id", "product_category_name", was_missing)
+    return cleaning.with_default_category(marked)
 
 
 def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,8 @@ def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales forecast split into its trend, weekly and yearly contributions."""
-    return forecast.forecast_components(
-        forecast.fit_forecast(checked_sales(_items(spark, data_dir)))
-    )
+    model = forecast.fit_forecast(checked_sales(_items(spark, data_dir)))
+    return forecast.forecast_components(model)
 
 
 def forecast_long_range_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

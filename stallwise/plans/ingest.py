@@ -29,9 +29,8 @@ def load_csv_tables(
     for name, text in texts.items():
         if columns := conversion.unparsed_columns(text, EXPORTS[name]):
             watched[name] = Observation()
-            text = text.observe(
-                watched[name], *(F.count(column).alias(column) for column in columns)
-            )
+            counts = [F.count(column).alias(column) for column in columns]
+            text = text.observe(watched[name], *counts)
         typed[name] = conversion.parse_columns(text, EXPORTS[name])
     stored = Warehouse(spark, output_dir).store_all(typed)
 
@@ -64,6 +63,5 @@ def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's price and freight as exact amounts, null where the text is not a number."""
     amounts = {"price": MONEY, "freight_value": MONEY}
     items = Marketplace.from_folder(spark, data_dir).raw("order_items")
-    return conversion.cast_numeric(items, amounts, strict=False).select(
-        "order_id", "order_item_id", *amounts
-    )
+    priced = conversion.cast_numeric(items, amounts, strict=False)
+    return priced.select("order_id", "order_item_id", *amounts)

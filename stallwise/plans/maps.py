@@ -94,9 +94,7 @@ def marker_cluster_levels(
 ) -> DataFrame:
     """Store grid clusters for zoom levels 4 to 13, each level in a partition of its own."""
     levels = clusters.marker_cluster_levels(_counted_markers(spark, data_dir))
-    return Warehouse(spark, output_dir).store(
-        "marker_cluster_levels", levels, partition_by=["zoom"]
-    )
+    return Warehouse(spark, output_dir).store("marker_cluster_levels", levels, ["zoom"])
 
 
 def marker_radius_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

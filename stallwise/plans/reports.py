@@ -169,9 +169,8 @@ def _report_lines() -> dict[str, tuple[Column, str]]:
 
 
 def _fact_by(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return counted_fact(
-        with_filled_orders(Marketplace.from_folder(spark, data_dir), column), column
-    )
+    market = Marketplace.from_folder(spark, data_dir)
+    return counted_fact(with_filled_orders(market, column), column)
 
 
 def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:

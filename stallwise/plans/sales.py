@@ -39,10 +39,9 @@ def sales_after_year(
 
 def delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds from purchase to delivery of every fact row; negative for some filled times."""
-    market = facts.with_filled_orders(
-        Marketplace.from_folder(spark, data_dir), PURCHASED, DELIVERED
-    )
-    return fact_delivery_times(facts.sales_fact(market))
+    market = Marketplace.from_folder(spark, data_dir)
+    filled = facts.with_filled_orders(market, PURCHASED, DELIVERED)
+    return fact_delivery_times(facts.sales_fact(filled))
 
 
 def fact_delivery_times(fact: DataFrame) -> DataFrame:
@@ -52,9 +51,8 @@ def fact_delivery_times(fact: DataFrame) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar fields and the part of the day of every order's filled purchase time."""
-    return order_calendar(
-        clean_orders(Marketplace.from_folder(spark, data_dir).orders, [PURCHASED])
-    )
+    orders = Marketplace.from_folder(spark, data_dir).orders
+    return order_calendar(clean_orders(orders, [PURCHASED]))
 
 
 def order_calendar(orders: DataFrame) -> DataFrame:
@@ -91,16 +89,12 @@ def project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders from the slowest real delivery to the fastest, and then the undelivered ones."""
-    return ranking.sort_rows(_real_delivery_times(spark, data_dir), "delivery_seconds", "order_id")
+    orders = Marketplace.from_folder(spark, data_dir).orders
+    times = features.delivery_time(orders).select("order_id", "delivery_seconds")
+    return ranking.sort_rows(times, "delivery_seconds", "order_id")
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """A preview of the orders export: its first rows in file order."""
-    return ranking.first_rows(
-        Marketplace.from_folder(spark, data_dir).raw("market_orders"), n, ["file_row"]
-    )
-
-
-def _real_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = Marketplace.from_folder(spark, data_dir).orders
-    return features.delivery_time(orders).select("order_id", "delivery_seconds")
+    orders = Marketplace.from_folder(spark, data_dir).raw("market_orders")
+    return ranking.first_rows(orders, n, ["file_row"])

@@ -132,7 +132,7 @@ class CsvExports:
         return f"{literally(self.folder.rstrip('/'))}/{name}"
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Open all exports as text. A missing file or column fails here, before any row is read."""
+        """Open all exports as text. A missing file or column fails here, before any write."""
         return run_each(spark, lambda table: self._read_table(spark, table), EXPORTS)
 
     def _read_table(self, spark: SparkSession, table: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from stallwise import Warehouse
 from stallwise.cli import main
+from stallwise.plans.catalogue import table_jobs
 from stallwise.plans.sql import expected
 from stallwise.sources.exports import write_csv_table
 from tests.comparing import assert_matches_sql
@@ -51,3 +52,8 @@ def test_a_stream_works_off_the_files_that_are_there(awkward_dir, tmp_path, outp
     folders = ["--arrivals", str(tmp_path), "--data", awkward_dir, "--output", output.folder]
     assert main(["stream", "order_heat", *folders]) == 0
     assert_matches_sql(output.read("order_heat"), expected("order_heat"), awkward_dir)
+
+
+def test_every_job_is_described_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in table_jobs() if f"| `{name}`" not in catalogue] == []

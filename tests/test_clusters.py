@@ -38,6 +38,13 @@ def test_summaries_accept_spelled_out_or_counted_markers(awkward):
         )
 
 
+def test_heat_maps_can_be_drawn_from_spelled_out_locations(spark, awkward_dir):
+    markers = locations.located_points(maps.order_locations(spark, awkward_dir))
+    assert_rows(locations.order_heat(markers), maps.order_heat(spark, awkward_dir))
+    prices = maps.order_location_prices(spark, awkward_dir)
+    assert_rows(locations.location_price_heat(prices), maps.price_heat(spark, awkward_dir))
+
+
 def test_one_zoom_level_can_be_read_alone(spark, awkward_dir, tmp_path):
     levels = maps.marker_cluster_levels(spark, awkward_dir, str(tmp_path))
     (folder,) = Warehouse(spark, str(tmp_path)).table("marker_cluster_levels").folders()
