@@ -71,12 +71,19 @@ def running_total(
             {"_slice": F.spark_partition_id(), "_group": F.struct(*groups, F.lit(0))}
         )
     )
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count > 1:
+        offsets = F.broadcast(_amounts_elsewhere(sliced, amount))
+        with_offsets = sliced.join(offsets, ["_slice", "_group"], "left")
+        placed = with_offsets.repartitionById(slice_count, "_slice")
+    else:
+        # Adaptive execution has measured the rows and found that one slice holds them all.
+        placed = sliced.coalesce(1).withColumns({"_before": F.lit(0), "_elsewhere": F.lit(0)})
+
     own = Window.partitionBy("_slice", "_group")
     so_far = own.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.join(F.broadcast(_amounts_elsewhere(sliced, amount)), ["_slice", "_group"], "left")
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
-        .withColumn("running_total", F.sum(amount).over(so_far) + F.zeroifnull("_before"))
+        placed.withColumn("running_total", F.sum(amount).over(so_far) + F.zeroifnull("_before"))
         .withColumn("group_total", F.sum(amount).over(own) + F.zeroifnull("_elsewhere"))
         .drop("_slice", "_group", "_before", "_elsewhere")
     )

@@ -26,6 +26,8 @@ SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's size.
 MIN_SAMPLED_ROWS = 5
 
+_SALT = ("_dealt_table", "_part")
+
 
 @dataclass(frozen=True)
 class Detail:
@@ -61,7 +63,7 @@ def join_details(owners: DataFrame, key: str, details: Sequence[Detail]) -> Data
             owners = owners.join(detail.rows, key, "left" if detail.optional else "inner")
         return owners
 
-    salted_key = [key, "_dealt_table", "_part"]
+    salted_key = [key, *_SALT]
     joined = _salted(owners, key, hot)
     for table_no, detail in enumerate(details):
         rows = _salted(detail.rows, key, hot, table_no)
@@ -72,14 +74,14 @@ def join_details(owners: DataFrame, key: str, details: Sequence[Detail]) -> Data
             joined = matched.where(is_real).drop("_found")
         else:
             joined = joined.join(rows, salted_key)
-    return joined.drop("_dealt_table", "_part")
+    return joined.drop(*_SALT)
 
 
 def _hot_keys(key: str, details: Sequence[Detail]) -> list[_HotKey]:
     sampled = union_all(
         (detail.rows if detail.source is None else detail.source)
         .select(key, F.lit(table_no).alias("table_no"))
-        .sample(SAMPLE_FRACTION, seed=table_no)
+        .sample(fraction=SAMPLE_FRACTION, seed=table_no)
         for table_no, detail in enumerate(details)
     )
     hits = [F.count_if(F.col("table_no") == table_no) for table_no in range(len(details))]
@@ -115,4 +117,7 @@ def _salted(
         in_order = marked.sortWithinPartitions(F.when(is_dealt, F.xxhash64(*rows.columns)))
         marked = in_order.withColumn("_turn", F.monotonically_increasing_id())
         parts = F.when(is_dealt, F.array(F.pmod("_turn", "_parts").cast("int"))).otherwise(parts)
-    return marked.withColumn("_part", F.explode(parts)).drop("_parts", "_turn")
+    salted = marked.withColumn("_part", F.explode(parts)).drop("_parts", "_turn")
+    # This is the shuffle that the join needs anyway. Asking for it keeps Spark from broadcasting
+    # or merging small inputs, which would multiply a hot key's rows in one task after all.
+    return salted.repartition(shuffle_partitions(rows.sparkSession), key, *_SALT)

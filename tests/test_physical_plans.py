@@ -106,6 +106,13 @@ def test_the_identical_rows_of_a_hot_order_are_spread_over_tasks(
     assert largest_share_of_a_task(fact) < 0.3
 
 
+def test_small_tables_that_multiply_are_spread_too(spark):
+    copies = skew.Detail(cut_lineage(spark.range(0, 1_500, 1, 1).selectExpr("0L AS key")))
+    joined = skew.join_details(spark.range(2).toDF("key"), "key", [copies, copies])
+    assert joined.count() == 1_500**2
+    assert largest_share_of_a_task(joined) < 0.3
+
+
 @pytest.fixture
 def small_skew_limits(as_if_large, configure):
     configure(
