@@ -24,17 +24,15 @@ def connected_components(
     task at most, so no hub ever lands in one place.
     """
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    dealt = links.toDF("node", "component").repartition(tasks, "node", "component")
+    links, key = links.toDF("node", "component"), F.hash("node", "component")
     while True:
+        dealt = links.repartitionById(tasks, F.pmod(key, tasks))
         stars = store(dealt.mapInArrow(_shrink_to_stars, "node long, component long"))
-        if _are_disjoint(stars):
+        if tasks == 1 or _are_disjoint(stars):
             return stars
         parents = store(stars.groupBy("node").min("component").toDF("component", "beyond"))
-        dealt = (
-            stars.join(parents, "component", "left")
-            .select("node", F.coalesce("beyond", "component").alias("component"))
-            .repartition(tasks, "node")
-        )
+        skipped = F.coalesce("beyond", "component").alias("component")
+        links, key = stars.join(parents, "component", "left").select("node", skipped), F.hash("node")
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,8 @@
 The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 With shingles sorted from rare to common, two similar sets must share one among their first few.
 Documents are joined on these prefixes, thinned by length, position and suffix filters, and each
-remaining pair is verified once.
+remaining pair is verified once. Bit sketches (Sandes et al., "Bitmap Filter", 2020) rule out most
+near misses before any set is fetched.
 
 Thousands of near copies would give millions of pairs, though a few links per document connect
 them. So the documents under one prefix shingle take turns: a few *leaders* meet all the others and
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.components import connected_components
 from stallwise.llm.expressions import uniform, whole_text
-from stallwise.llm.shingles import shared_tokens, survey
-from stallwise.llm.tables import Store, one_row_per_id, stored, temporary_tables
+from stallwise.llm.shingles import SKETCH_FIELDS, shared_tokens, survey
+from stallwise.llm.tables import Store, broadcast_if_small, one_row_per_id, stored, temporary_tables
 
-_FIRST_LEADERS = 3
-_LEADER_GROWTH = 16
+_FIRST_LEADERS = 2
+_LEADER_GROWTH = 1024
 _SUFFIX_DEPTH = 3
 
 
@@ -53,7 +54,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
         )
         records = store(_records(shared_tokens(docs, width, total, repeated), firsts, percent))
 
-        classes = firsts.join(_connect(records, percent, store), "node", "left")
+        classes = firsts.join(broadcast_if_small(_connect(records, percent, store)), "node", "left")
         return stored(
             sets.join(classes, ["fingerprint", "size"], "left").select(
                 "doc_id",
@@ -69,15 +70,13 @@ def _enough(overlap, sizes, percent: int):
 
 
 def _records(tokens: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """The ``size`` and sorted shared ``tokens`` of each set that shares enough to be linked.
+    """The ``size``, shared ``tokens`` and ``sketch`` of each set that shares enough to be linked.
 
     Shingles that nobody else has come first in the order and match nothing, so they are left out.
     """
     return (
         tokens.withColumnRenamed("doc_id", "node")
         .join(firsts, "node")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
         .where(F.size("tokens").cast("long") * 100 >= F.col("size") * percent)
     )
 
@@ -89,21 +88,24 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
     verified = components.toDF("low", "high").withColumn("linked", F.lit(False))
     leaders = _FIRST_LEADERS
 
-    while not (lists := store(_open_lists(postings, percent))).isEmpty():
+    while True:
+        lists = store(_open_lists(postings, percent))
+        most_eligible = lists.agg(F.max(F.least("indexed", "outsiders"))).first()[0]
+        if most_eligible is None:
+            return components
         postings = store(_choose_leaders(postings, lists, leaders, percent))
         pairs = _candidate_pairs(postings, percent).join(verified, ["low", "high"], "left_anti")
-        verdicts = store(_verify(pairs, records, percent))
-        verified = verified.union(verdicts)
-        if not verdicts.where("linked").isEmpty():
-            components = connected_components(verified.where("linked").drop("linked"), store)
+        verified = verified.union(store(_verify(pairs, records, percent)))
+        components = connected_components(verified.where("linked").drop("linked"), store)
+        if most_eligible <= leaders:
+            return components
         postings = (
             postings.where("not leads")
             .drop("leads", "component")
-            .join(components, "node", "left")
+            .join(broadcast_if_small(components), "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )
         leaders *= _LEADER_GROWTH
-    return components
 
 
 def _prefix_postings(records: DataFrame, percent: int) -> DataFrame:
@@ -111,9 +113,11 @@ def _prefix_postings(records: DataFrame, percent: int) -> DataFrame:
     shared = F.size("tokens").cast("long")
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
     prefix = F.slice("tokens", 1, (shared - least_overlap + 1).cast("int"))
-    return records.select(
-        "node", "size", shared.alias("shared"), F.posexplode(prefix).alias("position", "token")
-    ).select("token", "node", "size", (F.col("shared") - F.col("position")).alias("rest"))
+    return (
+        records.select("*", shared.alias("shared"), F.posexplode(prefix).alias("position", "token"))
+        .withColumn("rest", F.col("shared") - F.col("position"))
+        .select("token", "node", "size", "shared", "rest", "sketch")
+    )
 
 
 def _is_indexed(percent: int) -> Column:
@@ -121,23 +125,29 @@ def _is_indexed(percent: int) -> Column:
     return _enough(F.col("rest"), F.col("size") * 2, percent)
 
 
+def _promise() -> Column:
+    """How typical a set is of those under a token: the earlier the token, the less is its own."""
+    return F.col("rest") / F.col("size") + uniform("node") * 1e-6
+
+
 def _open_lists(postings: DataFrame, percent: int) -> DataFrame:
     """Summarise the tokens under which two components could still be linked."""
     indexed = _is_indexed(percent)
-    promise = F.when(indexed, F.struct("size", (-F.col("rest")).alias("lateness"), "node"))
     return (
         postings.groupBy("token", "component")
         .agg(
             F.count("*").alias("members"),
             F.count_if(indexed).alias("indexed"),
-            F.min(promise).alias("smallest"),
+            F.min(F.when(indexed, F.col("size"))).alias("smallest"),
+            F.max(_promise()).alias("best_promise"),
         )
         .groupBy("token")
         .agg(
-            F.max(F.struct("members", "component"))["component"].alias("main"),
+            F.max_by("component", "members").alias("main"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
             F.sum("indexed").alias("indexed"),
             F.min("smallest").alias("smallest"),
+            F.max("best_promise").alias("best_promise"),
         )
         .where("outsiders > 0 and indexed > 0")
     )
@@ -148,23 +158,28 @@ def _choose_leaders(postings: DataFrame, lists: DataFrame, leaders: int, percent
 
     Every useful pair has an indexed member, and also one outside the token's largest component.
     Leaders are drawn from whichever kind is rarer, and by document, so that the same documents
-    lead under all the tokens of a group. The smallest indexed set always leads.
+    lead under all the tokens of a group. The most promising set always leads.
     """
     indexed, outsiders = F.col("indexed"), F.col("outsiders")
     is_outsider = F.col("component") != F.col("main")
     eligible = F.when(indexed <= outsiders, _is_indexed(percent)).otherwise(is_outsider)
     drawn = uniform("node", F.lit(leaders)) * F.least(indexed, outsiders) < leaders
-    leads = (eligible & drawn) | (F.col("node") == F.col("smallest.node"))
+    leads = (eligible & drawn) | (_promise() == F.col("best_promise"))
     return (
         postings.join(lists, "token")
-        .where(_enough(F.col("rest"), F.col("size") + F.col("smallest.size"), percent))
+        .where(_enough(F.col("rest"), F.col("size") + F.col("smallest"), percent))
         .select(*postings.columns, leads.alias("leads"))
     )
 
 
 def _candidate_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Join leaders and others on their prefixes, and apply the length and position filters."""
+    """Join leaders and others on their prefixes, and filter by length, position and sketch.
+
+    Each bit in which two sketches differ proves a token that only one of the sets has.
+    """
     sizes = F.col("a.size"), F.col("b.size")
+    differing = " + ".join(f"bit_count(a.sketch.{name} ^ b.sketch.{name})" for name in SKETCH_FIELDS)
+    sketched_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
     return (
         postings.where("leads")
         .alias("a")
@@ -172,6 +187,7 @@ def _candidate_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .where(F.col("a.component") != F.col("b.component"))
         .where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
         .where(_enough(F.least("a.rest", "b.rest"), sizes[0] + sizes[1], percent))
+        .where(_enough(sketched_overlap, sizes[0] + sizes[1], percent))
         .groupBy(
             F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")
         )
@@ -197,6 +213,7 @@ def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["low", "high"]).append_column("linked", pa.array(linked))
 
     other = F.when(F.col("leader") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    records = records.select("node", "size", "tokens")
     return (
         pairs.withColumn("node", other)
         .join(records, "node")

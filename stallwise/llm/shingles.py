@@ -27,6 +27,11 @@ _SHINGLES_PER_BUCKET = 2_000_000
 _HOT_SHARE = 1 / 16
 _MAX_HOT = 2**20
 
+# A sketch has one bit for the parity of each of 1,024 classes of tokens, in these 64-bit fields.
+SKETCH_FIELDS = [f"bits_{number}" for number in range(16)]
+
+_SKETCH = ", ".join(f"{name} long" for name in SKETCH_FIELDS)
+_PARCEL = "route int, doc_ids array<long>, counts array<int>, values array<long>"
 _SURVEY = "doc_id long, size long, fingerprint binary, shingle long, repeats long"
 
 
@@ -59,9 +64,9 @@ def survey(docs: DataFrame, width: int, store: Store) -> tuple[DataFrame, DataFr
 def shared_tokens(docs: DataFrame, width: int, total: int, repeated: DataFrame) -> DataFrame:
     """Count all ``total`` shingles, and give those that occur in several documents as tokens.
 
-    A ``doc_id`` has its ``tokens`` spread over several rows. Each shingle is counted in the bucket
-    that its hash selects. Hot shingles are dealt by document instead, and take the count that the
-    survey found, which is short by one per slice at most.
+    Each ``doc_id`` that has any gets its sorted ``tokens`` and their ``sketch``. A shingle is counted
+    in the bucket that its hash selects. Hot shingles are dealt by document instead, and take the
+    count that the survey found, which is short by one per slice at most.
     """
     spark = docs.sparkSession
     buckets = max(shuffle_partitions(spark), math.ceil(total / _SHINGLES_PER_BUCKET))
@@ -72,23 +77,32 @@ def shared_tokens(docs: DataFrame, width: int, total: int, repeated: DataFrame)
     )
     hot = spark.sparkContext.broadcast(hottest.toArrow())
 
+    def home(owners: np.ndarray) -> np.ndarray:
+        return scrambled(owners.view(np.uint64)) % buckets
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sliced_sets(batches, width):
             owners, shingles = np.repeat(ids, [len(own) for own in sets]), np.concatenate(sets)
             is_hot = np.isin(shingles, hot.value["shingle"].to_numpy())
             routes = shingles % buckets
-            routes[is_hot] = scrambled(owners[is_hot].view(np.uint64)) % buckets
-            yield _parcels(routes.astype(np.min_scalar_type(buckets)), owners, shingles)
+            routes[is_hot] = home(owners[is_hot])
+            yield _parcels(routes, owners, shingles)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parcels := list(batches):
-            yield _count_bucket(pa.Table.from_batches(parcels), hot.value)
+            owners, tokens = _count_bucket(*_unpacked(parcels), hot.value)
+            yield _parcels(home(owners), owners, tokens)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parcels := list(batches):
+            yield _by_document(*_unpacked(parcels))
 
-    parcel = "bucket int, doc_ids array<long>, counts array<int>, shingles array<long>"
     return (
-        docs.mapInArrow(send, parcel)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(count, "doc_id long, tokens array<long>")
+        docs.mapInArrow(send, _PARCEL)
+        .repartitionById(buckets, "route")
+        .mapInArrow(count, _PARCEL)
+        .repartitionById(buckets, "route")
+        .mapInArrow(gather, f"doc_id long, tokens array<long>, sketch struct<{_SKETCH}>")
     )
 
 
@@ -129,33 +143,55 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(np.flatnonzero(starts), len(values)), values)
 
 
-def _parcels(routes: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket: its shingles by document, and each document with its number of them."""
-    order = np.argsort(routes, kind="stable")
-    routes, owners, shingles = routes[order], owners[order], shingles[order]
-    new_bucket = _run_starts(routes)
-    new_owner = new_bucket | _run_starts(owners)
+def _parcels(routes: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per route: its values by document, and each document with its number of them."""
+    # NumPy sorts narrow integers in linear time.
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
+    routes, owners, values = routes[order], owners[order], values[order]
+    new_route = _run_starts(routes)
+    new_owner = new_route | _run_starts(owners)
     counts = np.diff(np.flatnonzero(new_owner), append=len(owners)).astype(np.int32)
     return pa.record_batch(
         {
-            "bucket": routes[new_bucket].astype(np.int32),
-            "doc_ids": _lists(owners[new_owner], new_bucket[new_owner]),
-            "counts": _lists(counts, new_bucket[new_owner]),
-            "shingles": _lists(shingles, new_bucket),
+            "route": routes[new_route].astype(np.int32),
+            "doc_ids": _lists(owners[new_owner], new_route[new_owner]),
+            "counts": _lists(counts, new_route[new_owner]),
+            "values": _lists(values, new_route),
         }
     )
 
 
-def _count_bucket(parcels: pa.Table, hot: pa.Table) -> pa.RecordBatch:
-    ids, counts = (pc.list_flatten(parcels[name]).to_numpy() for name in ("doc_ids", "counts"))
-    shingles = pc.list_flatten(parcels["shingles"]).combine_chunks().dictionary_encode()
-    distinct, which = shingles.dictionary, shingles.indices.to_numpy()
+def _unpacked(parcels: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The owner of every value in some parcels, and the values."""
+    lists = pa.Table.from_batches(parcels).select(["doc_ids", "counts", "values"])
+    ids, counts, values = (pc.list_flatten(column).to_numpy() for column in lists.columns)
+    return np.repeat(ids, counts), values
+
+
+def _count_bucket(
+    owners: np.ndarray, shingles: np.ndarray, hot: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and tokens of those shingles that occur more than once."""
+    encoded = pa.array(shingles).dictionary_encode()
+    distinct, which = encoded.dictionary, encoded.indices.to_numpy()
     surveyed = hot["repeats"].take(pc.index_in(distinct, hot["shingle"]))
-    frequencies = pc.coalesce(surveyed, np.bincount(which)).to_numpy()
+    frequencies = pc.coalesce(surveyed, np.bincount(which)).to_numpy()[which]
+    is_shared = frequencies > 1
+    classes = (np.log2(frequencies[is_shared]) * _CLASSES_PER_DOUBLING).astype(np.int64)
+    return owners[is_shared], classes << _HASH_BITS | shingles[is_shared]
 
-    is_shared = (frequencies > 1)[which]
-    owners, which = np.repeat(ids, counts)[is_shared], which[is_shared]
-    classes = (np.log2(frequencies[which]) * _CLASSES_PER_DOUBLING).astype(np.int64)
-    tokens = classes << _HASH_BITS | distinct.to_numpy()[which]
+
+def _by_document(owners: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort((tokens, owners))
+    owners, tokens = owners[order], tokens[order]
     new_owner = _run_starts(owners)
-    return pa.record_batch({"doc_id": owners[new_owner], "tokens": _lists(tokens, new_owner)})
+    sketches = np.zeros((len(SKETCH_FIELDS), new_owner.sum()), np.int64)
+    cells = (tokens >> 6) % len(SKETCH_FIELDS), np.cumsum(new_owner) - 1
+    np.bitwise_xor.at(sketches, cells, 1 << (tokens & 63))
+    return pa.record_batch(
+        {
+            "doc_id": owners[new_owner],
+            "tokens": _lists(tokens, new_owner),
+            "sketch": pa.StructArray.from_arrays(list(sketches), SKETCH_FIELDS),
+        }
+    )
