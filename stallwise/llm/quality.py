@@ -24,6 +24,8 @@ from stallwise.llm.tables import one_row_per_id, temporary_tables
 _BUCKET_BITS = 18
 _DIMENSIONS = 8
 _CHARACTER_GRAMS = (2, 3, 4)
+# A word has some twenty subwords but only one pair, which therefore counts several times.
+_PAIR_WEIGHT = 4
 _SLICE_BYTES = 2**22
 
 _ROWS_PER_SHARD = 2048
@@ -150,8 +152,8 @@ def _mean_per_text(features: _Features, table: np.ndarray) -> np.ndarray:
     """The mean of a table of one number per bucket, over the features of each text."""
     subwords, word_of_subword, words, pairs, counts = features
     text_of_word = np.repeat(np.arange(len(counts)), counts)
-    sums = np.bincount(word_of_subword, table[subwords])[words] + table[pairs]
-    terms = np.bincount(word_of_subword)[words] + 1
+    sums = np.bincount(word_of_subword, table[subwords])[words] + _PAIR_WEIGHT * table[pairs]
+    terms = np.bincount(word_of_subword)[words] + _PAIR_WEIGHT
     sums, terms = (np.bincount(text_of_word, each, len(counts)) for each in (sums, terms))
     return sums / np.maximum(terms, 1)
 
@@ -160,7 +162,7 @@ def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of one text, and the share of its features in each."""
     subwords, word_of_subword, words, pairs, _ = _features(text)
     buckets, which = np.unique(np.concatenate([subwords, pairs]), return_inverse=True)
-    uses = np.concatenate([np.bincount(words)[word_of_subword], np.ones(len(pairs))])
+    uses = np.concatenate([np.bincount(words)[word_of_subword], np.full(len(pairs), _PAIR_WEIGHT)])
     return buckets, (np.bincount(which, uses) / max(uses.sum(), 1)).astype(np.float32)
 
 
