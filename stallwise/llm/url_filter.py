@@ -128,10 +128,9 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _smoothed(parent: Column, settings: TreeSettings) -> Column:
+def _smoothed(counts: Column, parent: Column, settings: TreeSettings) -> Column:
     weight = settings.smoothing
-    own = F.try_divide(F.col("good") + parent * weight, F.col("labelled") + weight)
-    return F.coalesce(own, parent)
+    return F.coalesce(F.try_divide(counts.good + parent * weight, counts.labelled + weight), parent)
 
 
 def _grow_trees(shapes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
@@ -141,7 +140,8 @@ def _grow_trees(shapes: DataFrame, settings: TreeSettings, store: Store) -> Data
         F.try_divide(F.sum("good"), F.sum("labelled")), F.max(F.size(segments)) - 1
     ).first()
     prior = F.lit(1.0 if corpus_purity is None else corpus_purity)
-    roots = _totals(shapes, "host").select("host", _smoothed(prior, settings).alias("purity"))
+    purity = _smoothed(F.struct("labelled", "good"), prior, settings)
+    roots = _totals(shapes, "host").select("host", purity.alias("purity"))
     walking = shapes.join(store(roots), "host").withColumn("template", F.lit(""))
 
     result = ["host", "shape", "template", "purity"]
@@ -163,32 +163,37 @@ def _branches(walking: DataFrame, settings: TreeSettings, store: Store) -> DataF
     node = ["host", "template"]
     branch = F.when(F.col("pages") < settings.min_pages, "{rare}").otherwise(F.col("segment"))
     segments = store(_totals(walking, *node, "purity", "segment").withColumn("branch", branch))
-    branches = _totals(segments, *node, "purity", "branch")
 
-    largest = F.max(F.struct("labelled", "good", "branch")).alias("largest")
-    compared = store(branches).join(store(branches.groupBy(node).agg(largest)), node)
-    merges_into = F.when(_like_largest(settings.max_z), F.col("largest.branch"))
-    compared = compared.withColumn("merged", F.coalesce(merges_into, "branch"))
-
-    name = F.when(F.count("*") > 1, "*").otherwise(F.col("merged"))
-    children = compared.groupBy(*node, "purity", "merged").agg(
-        F.concat("template", F.lit("/"), name).alias("child"),
-        *(F.sum(count).alias(count) for count in _COUNTS),
+    counts = F.struct("labelled", "good")
+    is_rare = F.col("branch") == "{rare}"
+    siblings = store(
+        _totals(segments, *node, "branch")
+        .groupBy(node)
+        .agg(F.max(counts).alias("largest"), F.max(F.when(is_rare, counts)).alias("rare"))
     )
-    own = _smoothed(F.col("purity"), settings).alias("own")
-    children = store(children.select(*node, "merged", "child", own))
-    return (
-        segments.join(compared.select(*node, "branch", "merged"), [*node, "branch"])
-        .join(children, [*node, "merged"])
-        .select(*node, "segment", "child", "own")
+    compared = (
+        segments.join(siblings, node)
+        .withColumn("counts", F.when(is_rare, F.col("rare")).otherwise(counts))
+        .withColumn("merges", _alike(F.col("counts"), F.col("largest"), settings.max_z))
+    )
+    pooled = F.struct(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
+    stars = store(
+        compared.where("merges")
+        .groupBy(*node, "merges")
+        .agg(F.when(F.min("branch") != F.max("branch"), pooled).alias("star"))
+    )
+    name = F.when(F.isnull("star"), F.col("branch")).otherwise("*")
+    return compared.join(stars, [*node, "merges"], "left").select(
+        *node,
+        "segment",
+        F.concat("template", F.lit("/"), name).alias("child"),
+        _smoothed(F.coalesce("star", "counts"), F.col("purity"), settings).alias("own"),
     )
 
 
-def _like_largest(max_z: float) -> Column:
-    """A pooled two-proportion test against the largest sibling. Null without labels."""
-    labelled, good = F.col("labelled"), F.col("good")
-    other_labelled, other_good = F.col("largest.labelled"), F.col("largest.good")
-    pooled = (good + other_good) / (labelled + other_labelled)
-    variance = pooled * (1 - pooled) * (1 / labelled + 1 / other_labelled)
-    difference = good / labelled - other_good / other_labelled
-    return F.when(labelled > 0, difference**2 <= variance * max_z**2)
+def _alike(one: Column, other: Column, max_z: float) -> Column:
+    """A pooled two-proportion test on two counts of labels. Null if the first has none."""
+    pooled = (one.good + other.good) / (one.labelled + other.labelled)
+    variance = pooled * (1 - pooled) * (1 / one.labelled + 1 / other.labelled)
+    difference = one.good / one.labelled - other.good / other.labelled
+    return F.when(one.labelled > 0, difference**2 <= variance * max_z**2)
