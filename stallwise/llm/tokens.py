@@ -1,6 +1,13 @@
-"""Turning documents into pieces of token ids."""
+"""Turning documents into pieces of token ids.
 
+A byte-level tokenizer never merges across certain places, such as the space before a word. Texts
+are cut there, and each distinct word of a slice of the input is encoded only once.
+"""
+
+import re
+import string
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +23,12 @@ from stallwise.llm.expressions import whole_text
 # Ids are kept as binary values, as a trainer reads them: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 2**24
-_WORDS_PER_CALL = 2048
+_SLICE_BYTES = 2**23
+_WORDS_PER_CALL = 256
 # The first bytes of characters that are surely not white space, nor the "<" of a special token.
 _WORD_STARTS = [*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_LETTERS = list(string.ascii_letters.encode())
+_WORD_ENDS = list(b"\n!,.:;?")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -31,16 +40,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     one of the ``tokenizers`` library, and need only exist where the job is started.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    by_word = _encodes_words_alone(Tokenizer.from_str(definition))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast((definition, _bytes_per_id(definition)))
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or _load(shipped.value)
+            tokenizer, id_bytes = tokenizer or _load(shipped.value[0]), shipped.value[1]
             for rows in text_slices(batch["text"], _SLICE_BYTES):
-                encoded = (ids + end for ids in _encode(tokenizer, batch["text"][rows], by_word))
+                encoded = (ids + end for ids in _encode(tokenizer, batch["text"][rows], id_bytes))
                 pieces = [
                     (row, at // width, len(ids) // width, ids[at : at + max_length * width])
                     for row, ids in enumerate(encoded, rows.start)
@@ -65,44 +73,69 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a word always starts a new token, whatever surrounds the word."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+def _sure_starts(data: np.ndarray) -> np.ndarray:
+    """Where in UTF-8 text a byte-level tokenizer starts a new token, whatever else surrounds it."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = np.isin(data[spaces + 1], _WORD_STARTS)
+    before_marks = np.flatnonzero(np.isin(data[1:], _WORD_ENDS, kind="sort"))
+    starts[before_marks + 1] = np.isin(data[before_marks], _LETTERS)
+    return starts
+
+
+def _bytes_per_id(definition: str) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless :func:`_sure_starts` holds."""
+    tokenizer = _load(definition)
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
-        and all(token.content.startswith("<") and " " not in token.content for token in added)
-        and not any(token.lstrip or token.rstrip for token in added)
-    )
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> Iterator[bytes]:
-    """The ids of each text. Where that gives the same ids, each distinct word is encoded once."""
-    texts = pa.concat_arrays([texts]).cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    text_starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, text_starts[-1])
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_word:
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = np.isin(data[spaces + 1], _WORD_STARTS)
+        and not splitter.add_prefix_space
+        and all(byte in vocabulary for byte in ByteLevel.alphabet())
+        and all(re.fullmatch(r"<[\w|/]+>", token.content, re.ASCII) for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    ):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, id_bytes: np.ndarray | None) -> Iterator[bytes]:
+    """The ids of each text."""
+    if id_bytes is None:
+        return (_ids(tokenizer, text).tobytes() for text in texts.to_pylist())
+    text_starts, data = _buffers(pa.concat_arrays([texts]).cast(pa.large_string()))
+    is_cut = _sure_starts(data)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     words = words.dictionary_encode()
 
-    encoded = _encode_each(tokenizer, words.dictionary).take(words.indices)
+    encoded = _encode_words(tokenizer, words.dictionary, id_bytes).take(words.indices)
     ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
     return (own.tobytes() for own in np.split(ids, bounds[cuts.searchsorted(text_starts[1:-1])]))
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    lists = pa.list_(pa.from_numpy_dtype(ID_TYPE))
-    parts = [pa.array([], lists)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], lists))
-    return pa.concat_arrays(parts)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array, id_bytes: np.ndarray) -> pa.ListArray:
+    """Encode many words per call, where they cannot merge, and part the ids by their bytes."""
+    starts, data = _buffers(words)
+    follows_on = _sure_starts(data)[starts[:-1]] & (np.diff(starts) > 1)
+    follows_on[::_WORDS_PER_CALL] = False
+    calls = pairwise([*starts[:-1][~follows_on], len(data)])
+    parts = [_ids(tokenizer, data[start:stop].tobytes().decode()) for start, stop in calls]
+    ids = np.concatenate([np.empty(0, ID_TYPE), *parts])
+    return pa.ListArray.from_arrays(np.cumsum(id_bytes[ids]).searchsorted(starts, "right"), ids)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _buffers(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes of an array that is not a slice."""
+    _, offsets, content = strings.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(strings) + 1)
+    return starts, np.frombuffer(content, np.uint8, starts[-1])
