@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.batches import runs, whole_groups
 from stallwise.llm.components import spanning_stars
+from stallwise.llm.expressions import uniform
 from stallwise.llm.vectors import of_one_length, unit_rows
 from stallwise.operators.ranking import top_rows_per_group
 
@@ -82,11 +83,12 @@ def seed_pairs(points: DataFrame, search: Search, seed: int) -> DataFrame:
 def neighbours_of_neighbours(graph: DataFrame, points: DataFrame, search: Search) -> DataFrame:
     """Propose the pairs with a common neighbour that would improve a list.
 
-    Each pivot gathers its own list and the nearest of the points that list it. Only the vectors
-    travel, and not the far more numerous pairs. Points whose longest list is full of links rest.
+    Each pivot gathers its own list and some of the points that list it, the newest first. Only the
+    vectors travel, not the far more numerous pairs. Points whose longest list is full of links rest.
     """
     lists = graph.where(F.col("listed") & (F.col("links") < search.max_neighbours))
-    listing = top_rows_per_group(lists, "other", "cosine", "node", search.neighbours)
+    drawn = lists.withColumn("draw", F.col("fresh").cast("int") + uniform("node", "other"))
+    listing = top_rows_per_group(drawn, "other", "draw", "node", 2 * search.neighbours)
     is_full = F.count("*") >= search.neighbours
     floors = lists.groupBy("node").agg(
         F.when(is_full, F.min("cosine")).otherwise(_NO_FLOOR).alias("floor")
