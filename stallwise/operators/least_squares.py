@@ -1,11 +1,11 @@
 """Weighted least squares for many groups at once, keeping some terms at zero unless needed.
 
-Each task reduces its rows to a small triangular factor per group (a tall-skinny QR), and only
-those factors are shuffled and solved. A group's rows never have to meet in one place.
+A group is one daily series. The calendar bounds its rows, whatever the volume behind them, so each
+group is solved in one task, and the groups side by side.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,11 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PENALTIES = np.logspace(-2, -16, 57)
 _REWEIGHTINGS = 10
 _TINY = 1e-30
-# With this many rows, a penalty may raise the error over the best possible one by this factor.
-_WELL_SAMPLED_ROWS = 365
-_ERROR_ALLOWANCE = 1.02
 
-_FACTOR = "row_count bigint, total_weight double, factor array<double>"
 _SOLUTION = "coefficients array<double>, variances array<double>, rmse double"
 
 
@@ -39,29 +35,30 @@ def fit_least_squares(rows: DataFrame, groups: Sequence[str], sparse: Sequence[b
     groups, sparse = list(groups), np.array(sparse)
     group_fields = rows.select(*groups).schema.fields
 
-    def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = batch.groupby(groups, dropna=False, sort=False)
-            yield pd.DataFrame([(*group, *_factorise(part)) for group, part in parts])
-
-    def solve_group(group: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        stacked = np.concatenate(parts["factor"].to_list()).reshape(-1, len(sparse) + 1)
-        factor = np.linalg.qr(stacked, mode="r") / np.sqrt(parts["total_weight"].sum())
-        return pd.DataFrame([(*group, *_solve(factor, parts["row_count"].sum(), sparse))])
+    def solve_group(group: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*group, *_solve(_factorise(own), len(own), sparse))])
 
     return (
         rows.select(*groups, "terms", "y", "weight")
-        .mapInPandas(reduce_rows, StructType(group_fields + StructType.fromDDL(_FACTOR).fields))
         .groupBy(*groups)
         .applyInPandas(solve_group, StructType(group_fields + StructType.fromDDL(_SOLUTION).fields))
     )
 
 
-def _factorise(rows: pd.DataFrame) -> tuple[int, float, np.ndarray]:
+def _factorise(rows: pd.DataFrame) -> np.ndarray:
+    """A small triangular matrix on which any coefficients have the same mean error as on the rows."""
     weights = rows["weight"].to_numpy(float)
     matrix = np.column_stack([np.stack(rows["terms"].to_list()), rows["y"].to_numpy(float)])
-    factor = np.linalg.qr(matrix * np.sqrt(weights)[:, None], mode="r")
-    return len(rows), weights.sum(), factor.ravel()
+    return np.linalg.qr(matrix * np.sqrt(weights / weights.sum())[:, None], mode="r")
+
+
+def _error_allowance(row_count: int) -> float:
+    """The factor by which a penalty may raise the error over the least possible one.
+
+    On a few rows, that least error is mostly fitted noise, so the allowance is wide. It narrows
+    smoothly, and stays just under 3% from a year of days on.
+    """
+    return 1.028 + 0.0015 * (365 / row_count) ** 8
 
 
 def _solve(
@@ -87,8 +84,8 @@ def _fit_sparse(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ridge fits in which each term is penalised less, the more it mattered in the fit before.
 
-    One singular value decomposition gives the fits for all overall penalties at once. The one
-    with the greatest marginal likelihood is taken.
+    One singular value decomposition gives the fits for all overall penalties at once. Of those
+    within the error allowance, the one with the greatest marginal likelihood is taken.
     """
     scale = np.ones(terms.shape[1])
     penalties, least_error = _PENALTIES[:, None], np.inf
@@ -100,9 +97,9 @@ def _fit_sparse(
         loss = errors + _PENALTIES * np.square(fits).sum(axis=1) + _TINY
         complexity = np.log1p(singular**2 / penalties).sum(axis=1)
         deviance = max(row_count - free_count, 0) * np.log(loss) + complexity
-        if row_count >= _WELL_SAMPLED_ROWS:
-            least_error = min(least_error, errors.min())
-            deviance[errors > max(_ERROR_ALLOWANCE**2 * least_error, errors.min())] = np.inf
+        least_error = min(least_error, errors.min())
+        allowed = _error_allowance(row_count) ** 2 * least_error
+        deviance[errors > max(allowed, errors.min())] = np.inf
         best = deviance.argmin()
 
         coefficients = fits[best] * scale

@@ -225,6 +225,20 @@ def test_seasons_need_two_cycles_and_short_series_stay_straight(spark):
     assert np.allclose(ahead[ahead["shop"] == "pair"]["yhat"], [1, 3, 5, 7])
 
 
+def test_one_more_day_of_history_hardly_changes_the_distant_forecast(spark):
+    flat = np.random.default_rng(3).poisson(20, (200, 365))
+
+    def distant_error(days: int) -> float:
+        history = series_of(spark, **{f"s{n}": values[:days] for n, values in enumerate(flat)})
+        result = by_day(forecast.forecast_components(forecast.fit_forecast(history, ["shop"])))
+        for shop, own in result.groupby("shop"):
+            error, least = errors(own[:days].assign(y=flat[int(shop[1:]), :days]))
+            assert error <= 1.03 * least
+        return np.sqrt(np.mean(np.square(result["trend"][-200:] - 20)))
+
+    assert distant_error(365) == pytest.approx(distant_error(364), rel=0.15)
+
+
 def test_without_bends_and_seasons_the_fit_is_the_regression_line(spark):
     values = np.random.default_rng(2).normal(50, 9, 80)
     model = forecast.fit_forecast(
