@@ -22,10 +22,6 @@ ROWS_PER_PART = 10_000
 # Only so many of the heaviest keys are salted, which bounds the list that is broadcast.
 MAX_HOT_KEYS = 10_000
 
-SAMPLE_FRACTION = 0.01
-# Fewer sampled rows than this say nothing about a key's size.
-MIN_SAMPLED_ROWS = 5
-
 _SALT = ("_dealt_table", "_part")
 
 
@@ -36,7 +32,7 @@ class Detail:
     Attributes:
         rows: The table.
         optional: Keep the keys that have no row here, as a left join does.
-        source: The table that ``rows`` derives from, if that is cheaper to sample.
+        source: The table that ``rows`` derives from, if that is cheaper to count.
     """
 
     rows: DataFrame
@@ -53,9 +49,9 @@ class _HotKey(NamedTuple):
 def join_details(owners: DataFrame, key: str, details: Sequence[Detail]) -> DataFrame:
     """Join ``owners`` with each of the details in turn.
 
-    A sample, which is drawn now, finds the hot keys. The rows that such a key has in its largest
-    table are dealt out over several parts, and its rows in the other tables are copied to each.
-    The sample only decides where rows go; the result is the same with any sample.
+    The rows of every key are counted now. A key is hot if its counts multiply to many rows, even
+    where each is small. The rows that it has in its largest table are dealt out over several
+    parts, and its rows in the other tables are copied to each.
     """
     hot = _hot_keys(key, details)
     if not hot:
@@ -78,24 +74,22 @@ def join_details(owners: DataFrame, key: str, details: Sequence[Detail]) -> Data
 
 
 def _hot_keys(key: str, details: Sequence[Detail]) -> list[_HotKey]:
-    sampled = union_all(
-        (detail.rows if detail.source is None else detail.source)
-        .select(key, F.lit(table_no).alias("table_no"))
-        .sample(fraction=SAMPLE_FRACTION, seed=table_no)
+    keys = union_all(
+        (detail.rows if detail.source is None else detail.source).select(
+            key, F.lit(table_no).alias("table_no")
+        )
         for table_no, detail in enumerate(details)
     )
-    hits = [F.count_if(F.col("table_no") == table_no) for table_no in range(len(details))]
-    joined_rows = math.prod(
-        F.when(seen >= MIN_SAMPLED_ROWS, seen / SAMPLE_FRACTION).otherwise(1) for seen in hits
-    )
+    counts = [F.count_if(F.col("table_no") == table_no) for table_no in range(len(details))]
+    joined_rows = math.prod(F.greatest(count, F.lit(1.0)) for count in counts)
     heavy = (
-        sampled.dropna()
+        keys.dropna()
         .groupBy(key)
-        .agg(joined_rows.alias("rows"), F.array(*hits))
+        .agg(joined_rows.alias("rows"), F.array(*counts))
         .where(F.col("rows") > ROWS_PER_PART)
     )
     # Parts beyond a few per task would only copy more rows.
-    most_parts = 4 * shuffle_partitions(sampled.sparkSession)
+    most_parts = 4 * shuffle_partitions(keys.sparkSession)
     return [
         _HotKey(value, min(math.ceil(rows / ROWS_PER_PART), most_parts), seen.index(max(seen)))
         for value, rows, seen in first_rows(heavy, MAX_HOT_KEYS, [F.desc("rows")]).collect()

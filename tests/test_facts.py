@@ -99,8 +99,6 @@ def test_reports_accept_either_form_of_the_fact(awkward, spelled_out):
 
 
 def test_salting_changes_neither_fact(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
     monkeypatch.setattr(skew, "ROWS_PER_PART", 1)
     for job in (sales.sales_fact, maps.order_location_prices):
         assert_matches_sql(job(spark, awkward_dir), expected(job.__name__), awkward_dir)

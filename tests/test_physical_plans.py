@@ -113,6 +113,12 @@ def test_small_tables_that_multiply_are_spread_too(spark):
     assert largest_share_of_a_task(joined) < 0.3
 
 
+def test_every_order_that_is_huge_only_after_multiplying_is_found(spark):
+    rows = spark.range(50 * 300 + 5_000).selectExpr("if(id < 15000, id % 50, id) AS key")
+    hot = skew._hot_keys("key", [skew.Detail(rows)] * 3)
+    assert sorted(key.value for key in hot if key.parts > 8) == list(range(50))
+
+
 @pytest.fixture
 def small_skew_limits(as_if_large, configure):
     configure(
