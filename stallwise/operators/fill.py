@@ -9,9 +9,10 @@ from stallwise.functions.measures import last_value_by
 from stallwise.operators.quantiles import column_medians
 from stallwise.operators.relational import project
 
-# Positions are cut into blocks of 2^12, and those into runs of 2^20 blocks, which bounds the
-# windows within them. The one window across runs has a single row per four billion positions.
-BLOCK_BITS = (12, 20)
+# Positions are cut into blocks of 2^12, those into runs of 2^20 blocks, and so on. Only as many
+# levels are used as it takes for the one window across them to have at most 2^16 rows.
+BLOCK_BITS = (12, 20, 16)
+_TOP_BITS = 16
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, str | float]) -> DataFrame:
@@ -33,7 +34,7 @@ def forward_fill(
     columns: Sequence[str],
     order_by: str,
     partition_by: Sequence[str] = (),
-    block_bits: Sequence[int] = BLOCK_BITS,
+    block_bits: Sequence[int] | None = None,
 ) -> DataFrame:
     """Give each null the last value that its column has in the rows before. Leading nulls stay.
 
@@ -42,7 +43,8 @@ def forward_fill(
 
     One window over the table would run in a single task. Instead, blocks of neighbouring
     positions are filled in parallel, and each block takes its opening values from a summary that
-    has one row per block. That summary is filled in the same way.
+    has one row per block. That summary is filled in the same way. Unless ``block_bits`` gives the
+    levels, the range of the positions is measured now to choose them.
     """
     if not columns:
         return df
@@ -51,10 +53,25 @@ def forward_fill(
     position = F.coalesce(F.col(order_by).cast("bigint"), F.lit(-(2**63)))
     group = {"_group": F.struct(*partition_by)} if partition_by else {}
     rows = df.withColumns({"_position": position, **group})
+    if block_bits is None:
+        block_bits = _levels_needed(rows, list(group))
     filled = _last_values(rows, columns, "_position", list(group), block_bits, Window.currentRow)
     return project(filled, df.columns)
 
 
+def _levels_needed(rows: DataFrame, groups: list[str]) -> Sequence[int]:
+    """The levels for the widest range of positions in a group that is larger than one block."""
+    span = F.max("_position").cast("decimal(20,0)") - F.min("_position")
+    spans = rows.groupBy(*groups).agg(F.when(F.count("*") > 2 ** BLOCK_BITS[0], span).alias("span"))
+    widest = spans.agg(F.max("span")).first()[0]
+    if widest is None:
+        return ()
+    depth = 1
+    while int(widest) >> (sum(BLOCK_BITS[:depth]) + _TOP_BITS):
+        depth += 1
+    return BLOCK_BITS[:depth]
+
+
 def _last_values(
     rows: DataFrame,
     columns: Sequence[str],

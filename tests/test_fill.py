@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from stallwise.operators import audits, cleaning
+from stallwise.operators import audits, cleaning, fill
 from stallwise.operators.fill import BLOCK_BITS, fill_constants, fill_median, forward_fill
 from stallwise.operators.relational import small_table
 from stallwise.schemas import ORDER_DETAILS
@@ -54,6 +54,18 @@ def test_forward_fill_equals_one_pass_in_order(spark, as_if_large, reach, block_
     assert_rows(filled, filled_by_loop(rows))
 
 
+@pytest.mark.parametrize(("step", "levels"), [(1, 1), (2**20, 2), (2**32, 3), (2**46, 3)])
+def test_the_window_across_blocks_stays_small_at_any_spacing(spark, step, levels):
+    table = spark.range(-100_000, 100_000).selectExpr(
+        "id", f"id * {step} AS _position", "if(id % 5000 = 0, id, null) AS value"
+    )
+    block_bits = fill._levels_needed(table, [])
+    top_rows = table.select(F.shiftright("_position", sum(block_bits))).distinct().count()
+    assert len(block_bits) == levels and top_rows <= 2**16
+    filled = forward_fill(table.withColumnRenamed("_position", "place"), ["value"], "place")
+    assert filled.where("value = id - pmod(id, 5000)").count() == 200_000
+
+
 def test_groups_are_filled_on_their_own_and_null_is_a_group(spark):
     rows = sparse_rows(300)
     table = small_table(spark, rows, SCHEMA)
