@@ -13,5 +13,13 @@ class UnreadableValueError(InputError):
     """A time, number or amount cannot be parsed, and strict mode is on."""
 
 
+class BrokenRecordError(InputError):
+    """A CSV record has the wrong number of fields or an unclosed quote, and strict mode is on."""
+
+
+class RepeatedOrderError(InputError):
+    """A delivery holds an order that has been delivered already."""
+
+
 class ShortSeriesError(InputError):
     """A series has too few dates to fit a trend."""

@@ -2,22 +2,27 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.measures import last_value_by, money_total
+from stallwise.errors import RepeatedOrderError
+from stallwise.functions.measures import money_total
 from stallwise.operators import facts
-from stallwise.operators.cleaning import clean_orders, clean_products, clean_reviews
+from stallwise.operators.cleaning import clean_orders, clean_reviews
 from stallwise.operators.conversion import parse_columns
-from stallwise.operators.fill import forward_fill
-from stallwise.operators.relational import small_table, union_all
-from stallwise.schemas import DELIVERED, EXPORTS, ORDER_DETAILS, raw_schema
+from stallwise.operators.fill import fill_constants
+from stallwise.operators.quantiles import column_medians
+from stallwise.operators.ranking import top_rows_per_group
+from stallwise.operators.relational import union_all
+from stallwise.schemas import DELIVERED, EXPORTS, ORDER_DETAILS, PRODUCT_MEASURES, typed_schema
 from stallwise.session import run_each, split_hot_join_keys
+from stallwise.sources.history import OrderHistory
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
 
+_DETAIL_TABLES = ("order_items", "order_reviews", "payments")
 # The tables that a delivery may add rows to.
-DELIVERED_TABLES = ("market_orders", "order_items", "order_reviews", "payments")
+DELIVERED_TABLES = ("market_orders", *_DETAIL_TABLES)
 
 
 class SalesFactRefresh:
@@ -25,85 +30,119 @@ class SalesFactRefresh:
 
     Delivered rows are kept, typed, under ``history/``. A delivery then rebuilds the fact rows of
     just the orders it affects: new orders, older ones that gain items, reviews or payments, and
-    older ones that now inherit a cell from a late order.
+    older ones that now inherit a cell from a late order. It opens only the files of the history
+    that hold such orders, or orders that follow its own in the export.
 
     Every write is tagged with the delivery's id. Applying a delivery again therefore does only
     what an interrupted attempt left undone, and otherwise nothing.
 
-    ``catalogue`` supplies the sellers, products and translations. If these change for orders that
-    are already stored, rebuild the fact instead.
+    ``catalogue`` supplies the sellers, products and translations. The medians that fill its gaps
+    are those of the first delivery. If it changes for stored orders, rebuild the fact instead.
     """
 
     def __init__(self, spark: SparkSession, catalogue: Marketplace, output_dir: str | None = None):
         split_hot_join_keys(spark)
         warehouse = Warehouse(spark, output_dir)
+        history = warehouse.section("history")
         self.spark = spark
         self.fact = warehouse.table("sales_fact")
-        self._history = warehouse.section("history")
-        self._catalogue = catalogue.replace(products=clean_products(catalogue.products))
+        self._catalogue = catalogue
+        self._medians = history.table("product_medians")
+        self._history = {
+            name: OrderHistory(history.table(name), typed_schema(name)) for name in _DETAIL_TABLES
+        }
+        # An order is kept filled, beside the cells it was sent with. If a late order changes what
+        # it inherits, it is added again in a higher version.
+        sent = typed_schema("market_orders", ORDER_DETAILS)
+        schema = f"{typed_schema('market_orders')}, sent struct<{sent}>, version int"
+        self._history["market_orders"] = OrderHistory(
+            history.table("market_orders"), schema, ["file_row"]
+        )
 
     def apply(self, delivery_id: str, delivery: Mapping[str, DataFrame]) -> None:
-        """Merge a delivery: new rows, raw or typed, for any of ``DELIVERED_TABLES`` by name."""
+        """Merge a delivery: new rows, raw or typed, for any of ``DELIVERED_TABLES`` by name.
+
+        A delivery that holds an order twice, or one that was delivered before, is rejected whole.
+        """
         unknown = set(delivery) - set(DELIVERED_TABLES)
         if unknown:
             raise ValueError(f"A delivery cannot hold: {', '.join(sorted(unknown))}")
         if self.fact.has_applied(delivery_id):
             return
-        history = run_each(
-            self.spark,
-            lambda name: self._record(name, delivery.get(name), delivery_id),
-            DELIVERED_TABLES,
+        new = {
+            name: parse_columns(rows, EXPORTS[name]).select(*EXPORTS[name])
+            for name, rows in delivery.items()
+            if not self._history[name].directory.has_applied(delivery_id)
+        }
+        if "market_orders" in new:
+            self._reject_repeats(new["market_orders"])
+            new["market_orders"] = self._new_versions(new["market_orders"])
+        run_each(self.spark, lambda name: self._history[name].append(new[name], delivery_id), new)
+
+        tables = self._affected_rows(delivery_id)
+        market = self._catalogue.replace(
+            market_orders=_newest(tables["market_orders"]),
+            order_items=tables["order_items"],
+            order_reviews=clean_reviews(tables["order_reviews"]),
+            payments=tables["payments"],
+            products=self._filled_products(),
+        )
+        self.fact.upsert(facts.sales_fact(market), ["order_id"], delivery_id)
+
+    def _reject_repeats(self, orders: DataFrame) -> None:
+        ids = orders.select("order_id")
+        known = self._history["market_orders"].rows_of(ids).select("order_id")
+        if repeated := ids.union(known).groupBy("order_id").count().where("count > 1").first():
+            raise RepeatedOrderError(f"Order {repeated.order_id} is delivered more than once")
+
+    def _new_versions(self, orders: DataFrame) -> DataFrame:
+        """The new orders with their gaps filled, and the stored ones whose filling they change.
+
+        Filling starts from the stored order just before the first new one, which is filled already.
+        """
+        history, position = self._history["market_orders"], F.col("file_row")
+        entries, details = history.entries(), F.struct(*ORDER_DETAILS)
+        first_new = F.lit(orders.agg(F.min(position)).first()[0]).cast("bigint")
+        before = F.max(F.when(position < first_new, position))
+        is_near = position >= entries.agg(F.coalesce(before, first_new)).first()[0]
+
+        as_sent = {
+            name: F.when(position < first_new, F.col(name)).otherwise(F.col("sent")[name])
+            for name in ORDER_DETAILS
+        }
+        stored = _newest(history.files_of(entries.where(is_near)).where(is_near))
+        stored = stored.withColumn("stored", details).withColumns(as_sent)
+        both = union_all([orders.withColumn("sent", details), stored], allow_missing=True)
+        return (
+            clean_orders(both)
+            .where(~details.eqNullSafe(F.col("stored")))
+            .withColumn("version", F.lit(len(history.directory.folders())))
+            .repartitionByRange(position)
         )
-        if self.fact.exists():
-            # Once the affected orders are stored, Spark knows their size. If they are few, it
-            # picks their rows out of the history without shuffling the rest.
-            affected = _affected_orders(history, F.col("delivery_id") == delivery_id)
-            orders = Warehouse(self.spark).store("affected_orders", affected)
-            tables = {
-                name: rows.join(orders, "order_id", "left_semi") for name, rows in history.items()
-            }
-        else:
-            orders, tables = clean_orders(history["market_orders"]), history
-        tables |= {"market_orders": orders, "order_reviews": clean_reviews(tables["order_reviews"])}
-        rebuilt = facts.sales_fact(self._catalogue.replace(**tables))
-        self.fact.upsert(rebuilt, ["order_id"], delivery_id)
-
-    def _record(self, name: str, rows: DataFrame | None, delivery_id: str) -> DataFrame:
-        """Add a delivery's rows to the history of one table, and return that history."""
-        table = self._history.table(name)
-        if rows is None and not table.exists():
-            rows = small_table(self.spark, [], raw_schema(name).toDDL())
-        if rows is not None:
-            typed = parse_columns(rows, EXPORTS[name]).select(*EXPORTS[name])
-            table.append(typed.withColumn("delivery_id", F.lit(delivery_id)), delivery_id)
-        return table.read()
-
-
-def _affected_orders(history: Mapping[str, DataFrame], is_new: Column) -> DataFrame:
-    """The cleaned orders that new rows belong to, or that inherit a cell from a new order.
-
-    Gaps are only filled from the first such order on. All earlier ones shrink to one opening row.
-    """
-    orders = history["market_orders"]
-    named = union_all(rows.where(is_new).select("order_id") for rows in history.values()).distinct()
-    start = orders.join(named, "order_id", "left_semi").agg(F.min("file_row")).first()[0]
 
-    opening = orders.where(F.col("file_row") < start).agg(
-        F.max("file_row").alias("file_row"),
-        *(last_value_by(name, "file_row").alias(name) for name in ORDER_DETAILS),
-    )
-    origins = {f"new_{name}": F.when(F.isnotnull(name), is_new) for name in ORDER_DETAILS}
-    recent = orders.where(F.col("file_row") >= start).withColumns(origins)
-    filled = forward_fill(
-        recent.unionByName(opening, allowMissingColumns=True),
-        [*ORDER_DETAILS, *origins],
-        "file_row",
-    )
-    return (
-        filled.join(named.withColumn("is_named", F.lit(True)), "order_id", "left")
-        .where(F.greatest("is_named", *origins))
-        .select("order_id", *ORDER_DETAILS)
-    )
+    def _affected_rows(self, delivery_id: str) -> dict[str, DataFrame]:
+        """All rows of the orders that a delivery has added to, picked out of the history once."""
+        history, scratch = self._history, Warehouse(self.spark)
+        added = run_each(self.spark, lambda name: history[name].added_by(delivery_id), history)
+        directories = [table.directory for table in history.values()]
+        if all(len(own.folders()) == own.has_applied(delivery_id) for own in directories):
+            return added
+
+        ids = union_all(rows.select("order_id") for rows in added.values()).distinct()
+        affected = scratch.store("affected_orders", ids)
+        return run_each(
+            self.spark, lambda name: scratch.store(name, history[name].rows_of(affected)), history
+        )
+
+    def _filled_products(self) -> DataFrame:
+        products = self._catalogue.products
+        if not self._medians.exists():
+            self._medians.replace(column_medians(products, PRODUCT_MEASURES))
+        return fill_constants(products, dict(self._medians.read().collect()))
+
+
+def _newest(orders: DataFrame) -> DataFrame:
+    return top_rows_per_group(orders, "order_id", "version", "file_row", 1).drop("rank_no")
 
 
 def order_totals(fact: DataFrame) -> DataFrame:

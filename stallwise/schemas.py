@@ -3,6 +3,8 @@
 Exports hold text. A *raw* table keeps that text; a *typed* table has the types declared here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 TEXT = "string"
@@ -103,3 +105,8 @@ def raw_schema(table: str) -> StructType:
             for name, data_type in TABLES[table].items()
         ]
     )
+
+
+def typed_schema(table: str, columns: Sequence[str] = ()) -> str:
+    """The names and parsed types of some or all of a table's columns, as SQL writes them."""
+    return ", ".join(f"{name} {TABLES[table][name]}" for name in columns or TABLES[table])

@@ -1,0 +1,66 @@
+"""Rows that pile up over time, and of which only those of a few orders are needed again."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallwise.operators.relational import small_table
+from stallwise.sources.filesystem import literally
+from stallwise.sources.store import StoredTable
+
+
+class OrderHistory:
+    """Appended Parquet files, and a ``directory`` of the files in which each order occurs.
+
+    Order ids are random, so neither partitions nor file statistics could find them. But the rows of
+    one order arrive at about the same time. A lookup scans the directory, which has eight bytes per
+    order, and then opens only the files that it names. ``listed`` are further columns of the rows
+    by which the directory can be searched.
+    """
+
+    def __init__(self, directory: StoredTable, schema: str, listed: Sequence[str] = ()):
+        self.directory = directory
+        self._no_rows = small_table(directory.spark, [], schema)
+        self._listed = listed
+
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add ``rows``, once per tag. They count from the moment the directory is committed."""
+        if self.directory.has_applied(tag):
+            return
+        folder = uuid.uuid4().hex
+        rows.to(self._no_rows.schema).write.parquet(f"{self.directory.path}/rows/{folder}")
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        entries = self._as_entries(self._scan([folder]).withColumn("file", file), tag)
+        self.directory.append(entries.distinct().sortWithinPartitions("file"), tag)
+
+    def entries(self) -> DataFrame:
+        """The directory: ``order_hash``, ``file``, ``tag`` and the listed columns."""
+        if self.directory.exists():
+            return self.directory.read()
+        return self._as_entries(self._no_rows.withColumn("file", F.lit("")), "")
+
+    def files_of(self, entries: DataFrame) -> DataFrame:
+        """All rows of the files that some of the :meth:`entries` name."""
+        return self._scan([row.file for row in entries.select("file").distinct().collect()])
+
+    def added_by(self, tag: str) -> DataFrame:
+        """The rows that one append brought."""
+        return self.files_of(self.entries().where(F.col("tag") == tag))
+
+    def rows_of(self, orders: DataFrame) -> DataFrame:
+        """The rows whose ``order_id`` is among those of ``orders``."""
+        hashes = orders.select(F.xxhash64("order_id").alias("order_hash"))
+        files = self.files_of(self.entries().join(hashes, "order_hash", "left_semi"))
+        return files.join(orders, "order_id", "left_semi")
+
+    def _as_entries(self, rows: DataFrame, tag: str) -> DataFrame:
+        order_hash = F.xxhash64("order_id").alias("order_hash")
+        return rows.select(order_hash, "file", F.lit(tag).alias("tag"), *self._listed)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return self._no_rows
+        paths = [literally(f"{self.directory.path}/rows/{name}") for name in names]
+        return self.directory.spark.read.schema(self._no_rows.schema).parquet(*paths)

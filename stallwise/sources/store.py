@@ -44,20 +44,29 @@ class StoredTable:
 
     A write may carry a ``tag`` that names its input, such as a delivery or a stream batch. An
     append or upsert whose tag is already committed is skipped, so it is safe to repeat.
+
+    A handle that is the table's ``sole_writer`` for as long as it lives, as in a stream, lists the
+    commits only once and then keeps count itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
+        # The latest commit file of each tag, and of any tag under None.
+        self._known: dict[str | None, str] | None = None
+        if sole_writer:
+            self._known = {}
+            for name in self._files.glob(f"{literally(self.path)}/commits/*.json"):
+                self._remember(name)
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
-        return self._last_commit_file("*.json") is not None
+        return self._last_commit_file() is not None
 
     def has_applied(self, tag: str) -> bool:
         """Whether a write with this tag was ever committed."""
-        return self._last_commit_file(_commit_file("?" * 8, tag)) is not None
+        return self._last_commit_file(_commit_suffix(tag)) is not None
 
     def latest_tag(self) -> str | None:
         """The tag of the latest write; None before the first."""
@@ -148,12 +157,13 @@ class StoredTable:
     ) -> _Commit:
         number = latest.number + 1 if latest else 1
         commit = _Commit(number, tag, rows.schema.jsonValue(), key, folders)
-        path = f"{self.path}/commits/{_commit_file(f'{number:08d}', tag)}"
-        self._files.publish_text(path, json.dumps(asdict(commit)))
+        name = f"{number:08d}.{_commit_suffix(tag)}"
+        self._files.publish_text(f"{self.path}/commits/{name}", json.dumps(asdict(commit)))
+        self._remember(name)
         return commit
 
     def _latest(self) -> _Commit | None:
-        name = self._last_commit_file("*.json")
+        name = self._last_commit_file()
         if name is None:
             return None
         return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}")))
@@ -161,12 +171,19 @@ class StoredTable:
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _last_commit_file(self, pattern: str) -> str | None:
+    def _last_commit_file(self, suffix: str | None = None) -> str | None:
+        if self._known is not None:
+            return self._known.get(suffix)
+        pattern = f"{'?' * 8}.{suffix or '*.json'}"
         return self._files.last_match(f"{literally(self.path)}/commits/{pattern}")
 
+    def _remember(self, name: str) -> None:
+        if self._known is not None:
+            self._known[None] = self._known[name.partition(".")[2]] = name
+
 
-def _commit_file(number: str, tag: str) -> str:
-    return f"{number}.{quote(tag, safe='') or 'untagged'}.json"
+def _commit_suffix(tag: str) -> str:
+    return f"{quote(tag, safe='') or 'untagged'}.json"
 
 
 class Warehouse:

@@ -12,13 +12,18 @@ from stallwise.functions.measures import money_total
 from stallwise.operators import facts, locations, reports, series, words
 from stallwise.operators.profiling import has_unreadable_value
 from stallwise.operators.ranking import rank_report
-from stallwise.operators.relational import drop_missing
+from stallwise.operators.relational import drop_missing, union_all
+from stallwise.operators.skew import Detail, join_details
 from stallwise.schemas import CATEGORY, PURCHASED
+from stallwise.session import cut_lineage, run_each
 from stallwise.sources.marketplace import Marketplace
-from stallwise.sources.store import Warehouse
+from stallwise.sources.store import StoredTable
 from stallwise.streaming.arrivals import typed
 from stallwise.streaming.sinks import LiveTable, StreamOutput
 
+_LINE_ORDER = ("customer_id", "order_status", PURCHASED)
+_LINE_ITEM = ("product_id", "seller_id", "price")
+
 
 def ingest_orders(raw_orders: DataFrame, output: StreamOutput) -> LiveTable:
     """Append arriving orders, typed, to ``orders``, unless one of their times is unreadable.
@@ -38,25 +43,41 @@ def ingest_orders(raw_orders: DataFrame, output: StreamOutput) -> LiveTable:
     return LiveTable(accepted.queries + quarantined.queries, all_orders)
 
 
-def order_lines(
-    orders: DataFrame, items: DataFrame, output: StreamOutput, spread: int = 4
-) -> LiveTable:
+def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput) -> LiveTable:
     """Append each item to ``order_lines`` as soon as both it and its order have arrived.
 
-    Spark does not split hot keys in a join of two streams. So an order's items are dealt out over
-    ``spread`` keys, and the order is kept under each of them.
+    Spark does not split hot keys in a join of two streams. So each arrival is stored once, and a
+    batch is joined as an ordinary job with the earlier rows of its orders, in which a hot order is
+    spread over as many tasks as its size needs.
     """
-    order_columns = ("customer_id", "order_status", PURCHASED)
-    item_columns = ("product_id", "seller_id", "price")
-    copies = typed(orders, "market_orders").select(
-        "order_id", *order_columns, F.explode(F.lit(list(range(spread)))).alias("salt")
-    )
-    salt = F.pmod(F.hash(*items.columns, F.spark_partition_id()), spread)
-    salted = items.withColumn("salt", salt)
-    lines = typed(salted, "order_items").join(copies, ["order_id", "salt"])
-    return output.append(
-        "order_lines", lines.select("order_id", "order_item_id", *order_columns, *item_columns)
-    )
+    spark = orders.sparkSession
+    sides = {
+        "orders": typed(orders, "market_orders").select("order_id", *_LINE_ORDER),
+        "items": typed(items, "order_items").select("order_id", "order_item_id", *_LINE_ITEM),
+    }
+    history = {
+        side: output.history(spark, f"order_lines_{side}", rows.schema.toDDL())
+        for side, rows in sides.items()
+    }
+
+    def store(table: StoredTable, batch: DataFrame, tag: str) -> None:
+        new = {side: batch.where(batch.side == side).select(sides[side].columns) for side in sides}
+
+        def with_earlier(side: str) -> DataFrame:
+            wanted = batch.where(batch.side != side).select("order_id").distinct()
+            earlier = history[side].rows_of(cut_lineage(wanted))
+            return union_all([new[side].withColumn(f"new_{side}", F.lit(True)), earlier], True)
+
+        # The lines are committed first. Until then, no history holds any row of this batch.
+        if not table.has_applied(tag):
+            met = run_each(spark, with_earlier, sides)
+            lines = join_details(met["orders"], "order_id", [Detail(met["items"])])
+            columns = "order_id", "order_item_id", *_LINE_ORDER, *_LINE_ITEM
+            table.append(lines.where("new_orders OR new_items").select(*columns), tag)
+        run_each(spark, lambda side: history[side].append(new[side], tag), sides)
+
+    arrivals = [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()]
+    return output.each_batch("order_lines", union_all(arrivals, allow_missing=True), store)
 
 
 def daily_items(items: DataFrame, output: StreamOutput) -> LiveTable:
@@ -111,12 +132,18 @@ def category_scores(reviews: DataFrame, market: Marketplace, output: StreamOutpu
     """Keep each category's fact rows and score totals in ``category_scores``.
 
     Reading gives the mean scores and their ranking. The other tables of ``market`` stand still, so
-    what a review weighs in each category of its order is worked out once, at the start.
+    what a review weighs in each category of its order is worked out at the very first start, and
+    kept beside the progress. It lies in the order of the export, so that a batch of reviews, which
+    mostly concern recent orders, opens few files.
     """
-    weights = drop_missing(facts.counted_sales(market, CATEGORY), [CATEGORY])
-    sales = Warehouse(reviews.sparkSession).store("counted_sales", weights)
+    schema = f"order_id string, {CATEGORY} string, rows_per_review bigint"
+    weights = output.history(reviews.sparkSession, "category_weights", schema)
+    if not weights.directory.exists():
+        counted = drop_missing(facts.counted_sales(market, CATEGORY, "file_row"), [CATEGORY])
+        weights.append(counted.repartitionByRange("file_row"), "market")
 
     def totals(batch: DataFrame) -> DataFrame:
+        sales = weights.rows_of(batch.select("order_id").distinct())
         fact = facts.count_reviews_in(sales, batch).withColumnRenamed(CATEGORY, "category")
         return fact.groupBy("category").agg(*(F.sum(name).alias(name) for name in facts.WEIGHTS))
 

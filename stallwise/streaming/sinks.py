@@ -1,4 +1,4 @@
-"""Three ways to store a stream so that a restart neither loses nor doubles a row.
+"""Ways to store a stream so that a restart neither loses nor doubles a row.
 
 Spark replays the last batch after a stop. Its file sink recognises a replayed batch by itself; a
 stored table does so by the batch number that each write is tagged with.
@@ -7,11 +7,12 @@ stored table does so by the batch number that each write is tagged with.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallwise.session import default_settings, is_local, split_hot_join_keys
+from stallwise.sources.history import OrderHistory
 from stallwise.sources.store import StoredTable
 
 # No row is ever dropped as late, so state grows with the keys and must not live on the heap.
@@ -59,6 +60,25 @@ class StreamOutput:
     folder: str
     every: str | None = None
 
+    def table(self, spark: SparkSession, name: str) -> StoredTable:
+        """A stored table that only the stream which asks for it writes."""
+        return StoredTable(spark, f"{self.folder}/{name}", sole_writer=True)
+
+    def history(self, spark: SparkSession, name: str, schema: str) -> OrderHistory:
+        """Rows that a stream keeps beside its progress, to look them up by order in later batches."""
+        return OrderHistory(self.table(spark, f"progress/{name}"), schema)
+
+    def each_batch(
+        self, name: str, rows: DataFrame, store: Callable[[StoredTable, DataFrame, str], None]
+    ) -> LiveTable:
+        """Call ``store`` with the table, each batch of new or changed rows, and the batch's tag."""
+        table = self.table(rows.sparkSession, name)
+        writer = rows.writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_no: store(table, batch, f"batch-{batch_no}")
+        )
+        reader = StoredTable(table.spark, table.path)
+        return LiveTable((self._start(name, rows, writer),), reader.read)
+
     def append(self, name: str, rows: DataFrame) -> LiveTable:
         """Append every row to a Parquet folder."""
         spark, path = rows.sparkSession, f"{self.folder}/{name}"
@@ -67,17 +87,15 @@ class StreamOutput:
 
     def upsert(self, name: str, aggregates: DataFrame, key: Sequence[str]) -> LiveTable:
         """Keep a streaming aggregation in a stored table, writing only the groups that change."""
-        table = StoredTable(aggregates.sparkSession, f"{self.folder}/{name}")
 
-        def store(changed: DataFrame, batch_no: int) -> None:
-            if table.has_applied(f"batch-{batch_no}"):
+        def store(table: StoredTable, changed: DataFrame, tag: str) -> None:
+            if table.has_applied(tag):
                 # Spark only advances its own state when the batch is computed.
                 changed.write.format("noop").mode("append").save()
             else:
-                table.upsert(changed, key, f"batch-{batch_no}")
+                table.upsert(changed, key, tag)
 
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-        return LiveTable((self._start(name, aggregates, writer),), table.read)
+        return self.each_batch(name, aggregates, store)
 
     def accumulate(
         self,
@@ -91,15 +109,13 @@ class StreamOutput:
         This is for small summaries that join large tables. Unlike in a streaming aggregation, each
         batch is an ordinary job, which can aggregate before it joins and have its hot keys split.
         """
-        table = StoredTable(rows.sparkSession, f"{self.folder}/{name}")
 
-        def store(batch: DataFrame, batch_no: int) -> None:
+        def store(table: StoredTable, batch: DataFrame, tag: str) -> None:
             added = summarise(batch)
             totals = _add_up(table.read(), added, key) if table.exists() else added
-            table.upsert(totals, key, f"batch-{batch_no}")
+            table.upsert(totals, key, tag)
 
-        writer = rows.writeStream.foreachBatch(store)
-        return LiveTable((self._start(name, rows, writer),), table.read)
+        return self.each_batch(name, rows, store)
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark, settings = rows.sparkSession, dict(_STATE_ON_DISK)

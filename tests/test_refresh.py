@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stallwise.errors import RepeatedOrderError
 from stallwise.plans.refresh import DELIVERED_TABLES, SalesFactRefresh
 from stallwise.plans.sql import expected
-from stallwise.schemas import CATEGORY
+from stallwise.schemas import CATEGORY, EXPORTS
+from stallwise.sources.history import OrderHistory
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.interruptions import stopped_at_commit
 from tests.made_up import market_of, raw_table
@@ -67,3 +69,40 @@ def test_a_late_order_rewrites_only_the_orders_that_inherit_from_it(spark):
     assert refresh.fact.read().count() == 6
     with pytest.raises(ValueError, match="sellers"):
         refresh.apply("wrong", market.raw_tables(["sellers"]))
+
+
+def test_a_small_delivery_opens_few_files_and_no_order_counts_twice(spark, as_if_large, monkeypatch):
+    def orders(first: int, count: int, files: int = 1):
+        cells = {"order_id": "string(id)", "file_row": "id"}
+        return {
+            name: spark.range(first, first + count, 1, files).selectExpr(
+                *(f"{cells.get(column, repr('1'))} AS {column}" for column in EXPORTS[name])
+            )
+            for name in DELIVERED_TABLES
+        }
+
+    catalogue = market_of(
+        spark,
+        sellers=[{"seller_id": "1"}],
+        products=[{"product_id": "1"}],
+        product_translation=[{"product_category_name": "otros"}],
+    )
+    refresh = SalesFactRefresh(spark, catalogue)
+    refresh.apply("opening", orders(0, 20_000, files=20))
+    refresh.apply("recent", orders(20_000, 100))
+
+    opened, files_of = [], OrderHistory.files_of
+
+    def counting(history, entries):
+        rows = files_of(history, entries)
+        opened.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(OrderHistory, "files_of", counting)
+    refresh.apply("today", orders(20_100, 10) | {"payments": orders(5, 1)["payments"]})
+    assert sum(opened) < 4 * 20_100 / 10
+
+    with pytest.raises(RepeatedOrderError, match="Order 7 "):
+        refresh.apply("again", orders(7, 1))
+    refresh.apply("after", {"payments": orders(7, 1)["payments"]})
+    assert refresh.fact.read().count() == 20_110 + 2
