@@ -7,10 +7,11 @@ time or account would falsify them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.operators import insights
+from stallwise.operators import delivery, insights, segments
 from stallwise.operators.facts import counted_fact, counted_sales, with_filled_orders
 from stallwise.schemas import CATEGORY, DELIVERED, PURCHASED
 from stallwise.sources.marketplace import Marketplace
+from stallwise.sources.store import Warehouse
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +96,29 @@ def category_score_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fact's repeats move each category's mean score."""
     market = Marketplace.from_folder(spark, data_dir)
     return insights.category_score_bias(counted_sales(market, CATEGORY), market.reviews)
+
+
+def buyer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store how recently, how often and how much each buyer bought, scored against all others."""
+    market = Marketplace.from_folder(spark, data_dir)
+    scored = segments.buyer_segments(market.orders, market.customers, market.items)
+    return Warehouse(spark, output_dir).store("buyer_segments", scored)
+
+
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn delivery times, store the model, and give every order an estimate and a promise.
+
+    The promise is meant to hold nine times in ten. Orders from March 2019 on are held out, so their
+    rows show how well it does. Without any earlier delivery to learn from, there are no rows.
+    """
+    described = delivery.describe_orders(Marketplace.from_folder(spark, data_dir))
+    orders = Warehouse(spark).store("orders", described)
+    fitted = delivery.fit_delivery_times(orders)
+    model = Warehouse(spark, output_dir).store("delivery_time_model", fitted)
+    return (
+        delivery.predict_delivery_times(model, orders)
+        .where("predicted_days IS NOT NULL")
+        .select("order_id", "is_held_out", "actual_days", "predicted_days", "promised_days")
+    )

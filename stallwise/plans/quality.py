@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.operators import audits, locations, profiling
+from stallwise.operators import audits, locations, outlines, profiling
+from stallwise.plans import ingest
 from stallwise.schemas import EXPORTS, TEXT
 from stallwise.session import run_each
 from stallwise.sources.marketplace import Marketplace
@@ -65,3 +66,10 @@ def stray_points(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Marketplace.from_folder(spark, data_dir)
     markers = locations.counted_markers(market.orders, market.customers, market.geolocation)
     return audits.stray_points(markers)
+
+
+def marker_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many markers of each customer state lie within the outline of each state, or of none."""
+    market = Marketplace.from_folder(spark, data_dir)
+    states = ingest.read_boundaries(spark, data_dir)
+    return outlines.marker_state_check(market.orders, market.customers, market.geolocation, states)
