@@ -1,21 +1,23 @@
 """Telling a review's satisfaction class from the words of its comment.
 
-The model is naive Bayes over the presence of words. Fitting is counting, with no iterations, and
-predicting needs no shuffle, because the model's size is bounded by its vocabulary.
+The model is naive Bayes over the presence of words. It is a table with a row per word, so fitting
+is counting, predicting is a join, and the vocabulary may be of any size.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.dates import label_at
 from stallwise.functions.scores import REVIEW_CLASSES, classify_review
-from stallwise.operators.relational import labels
+from stallwise.session import cut_lineage
 
 HELD_OUT_FROM = "2019-03-01 00:00:00"
-VOCABULARY_SIZE = 2**18
+
+# No comment has an empty word. Giving it to all of them makes its row the prior of the classes.
+_EVERY_COMMENT = ""
+# Log probabilities are whole multiples of a billionth, so their sums don't depend on row order.
+_WEIGHT_UNITS = 1e9
+_CLASS_NUMBERS = range(len(REVIEW_CLASSES))
 
 
 def label_reviews(reviews: DataFrame, held_out_from: str = HELD_OUT_FROM) -> DataFrame:
@@ -33,21 +35,38 @@ def label_reviews(reviews: DataFrame, held_out_from: str = HELD_OUT_FROM) -> Dat
     )
 
 
-def fit_sentiment(labelled: DataFrame) -> PipelineModel:
-    """Learn from the ``tokens`` of the labelled reviews that have a class and aren't held out."""
-    examples = labelled.where(F.isnotnull("review_class") & ~F.col("is_held_out"))
-    # One example per class, of a word that no comment has, keeps the model defined on any input.
-    neutral = labels(labelled.sparkSession, "review_class", REVIEW_CLASSES)
-    training = examples.select("review_class", "tokens").union(neutral.select("*", F.lit([""])))
-    label = F.array_position(F.lit(list(REVIEW_CLASSES)), F.col("review_class")) - 1
-    words = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=3, vocabSize=VOCABULARY_SIZE
+def fit_sentiment(labelled: DataFrame) -> DataFrame:
+    """Learn from the ``tokens`` of the labelled reviews that have a class and aren't held out.
+
+    Gives every ``word``, however rare, with its ``weights`` for the three classes.
+    """
+    smoothed = F.array(*(F.count_if(F.col("review_class") == name) + 1 for name in REVIEW_CLASSES))
+    counts = cut_lineage(
+        labelled.where(F.isnotnull("review_class") & ~F.col("is_held_out"))
+        .select("review_class", _each_word())
+        .groupBy("word")
+        .agg(smoothed.alias("counts"))
+    )
+    is_prior, count = F.col("word") == _EVERY_COMMENT, F.col("counts")
+    totals = counts.where(~is_prior).agg(*(F.sum(count[at]) for at in _CLASS_NUMBERS)).first()
+    shares = (count[at] / F.when(is_prior, 1).otherwise(totals[at]) for at in _CLASS_NUMBERS)
+    weights = F.array(*(F.floor(F.log(share) * _WEIGHT_UNITS) for share in shares))
+    return counts.select("word", weights.alias("weights"))
+
+
+def predict_sentiment(model: DataFrame, tokenized: DataFrame) -> DataFrame:
+    """Add the ``predicted_class`` of every row's ``tokens``. A tie goes to the better class."""
+    numbered = cut_lineage(tokenized.withColumn("_row", F.monotonically_increasing_id()))
+    sums = F.array(*(F.sum(F.col("weights")[at]) for at in _CLASS_NUMBERS))
+    winners = (
+        numbered.select("_row", _each_word())
+        .join(model, "word")
+        .groupBy("_row")
+        .agg((F.array_position(sums, F.array_max(sums)) - 1).cast("int").alias("_winner"))
     )
-    bayes = NaiveBayes(rawPredictionCol="", probabilityCol="")
-    return Pipeline(stages=[words, bayes]).fit(training.withColumn("label", label))
+    predicted = label_at(F.zeroifnull("_winner"), REVIEW_CLASSES).alias("predicted_class")
+    return numbered.join(winners, "_row", "left").select(*tokenized.columns, predicted)
 
 
-def predict_sentiment(model: PipelineModel, tokenized: DataFrame) -> DataFrame:
-    """Add the ``predicted_class`` of every row's ``tokens``."""
-    predicted = label_at(F.col("prediction").cast("int"), REVIEW_CLASSES)
-    return model.transform(tokenized).select(*tokenized.columns, predicted.alias("predicted_class"))
+def _each_word() -> Column:
+    return F.explode(F.array_union("tokens", F.lit([_EVERY_COMMENT]))).alias("word")

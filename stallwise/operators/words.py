@@ -1,15 +1,15 @@
 """The words of review comments.
 
 A comment's words are what is left after deleting ASCII punctuation, lower-casing, splitting on
-white space and dropping stop words. ``stop_words`` is a table with a ``word`` column. Every
-occurrence counts, also within one comment and in repeated rows.
+white space and dropping stop words. ``stop_words`` is a table with a ``word`` column; without
+one, a built-in Portuguese list is used. Every occurrence counts, also within one comment and in
+repeated rows.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import comment_words, remove_stopwords
@@ -21,6 +21,7 @@ from stallwise.operators.reports import TOP_N
 from stallwise.schemas import MESSAGE
 from stallwise.session import cut_lineage
 from stallwise.sources.marketplace import Marketplace
+from stallwise.sources.stop_words import default_stop_words
 
 PRAISE_SCORES = (5, 4)
 COMPLAINT_SCORES = (1,)
@@ -33,11 +34,6 @@ MAX_INLINE_STOP_WORDS = 5_000
 _SKETCH_MERGE_GROUPS = 64
 
 
-def default_stop_words(spark: SparkSession, language: str = "portuguese") -> DataFrame:
-    """The stop list that ships with Spark, for marketplaces that have none of their own."""
-    return labels(spark, "word", StopWordsRemover.loadDefaultStopWords(language))
-
-
 def commented_reviews(reviews: DataFrame) -> DataFrame:
     """Keep the reviews whose message is neither null nor the text that cleaning fills in."""
     return reviews.where(F.col(MESSAGE) != NO_COMMENT)
@@ -48,9 +44,10 @@ def reviews_with_score(reviews: DataFrame, scores: Sequence[float] = REPORTED_SC
     return reviews.where(F.col("review_score").isin(list(scores)))
 
 
-def tokenize_reviews(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+def tokenize_reviews(reviews: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """The commented reviews with their words, in order, as ``tokens``."""
     commented = commented_reviews(reviews).withColumn("tokens", comment_words(F.col(MESSAGE)))
+    stop_words = stop_words or default_stop_words(reviews.sparkSession)
     return without_stop_words(commented, "tokens", stop_words)
 
 
@@ -73,14 +70,38 @@ def without_stop_words(
     return numbered.join(kept, "_row", "left").withColumn(column, words).drop("_row", "_kept")
 
 
-def word_occurrences(reviews: DataFrame, stop_words: DataFrame, *keep: Column | str) -> DataFrame:
+def word_occurrences(
+    reviews: DataFrame, stop_words: DataFrame | None, *keep: Column | str
+) -> DataFrame:
     """One row per occurrence of a ``word``, with the columns to ``keep``. Works on streams too."""
     words = F.explode(comment_words(F.col(MESSAGE))).alias("word")
+    stop_words = stop_words or default_stop_words(reviews.sparkSession)
     return commented_reviews(reviews).select(*keep, words).join(stop_words, "word", "left_anti")
 
 
+def vocabulary(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``word_count``, its ``review_count`` and ``is_stop_word``."""
+    word, words = F.col("word"), F.sort_array(comment_words(F.col(MESSAGE)))
+    # In sorted order, a word is new to its review unless it equals the one before.
+    before = F.array_prepend("words", "").alias("before")
+    listed = stop_words.select("word", F.lit(True).alias("is_stop_word")).distinct()
+    return (
+        commented_reviews(reviews)
+        .select(words.alias("words"))
+        .select(F.inline(F.arrays_zip("words", before)).alias("word", "before"))
+        .where(word.isNotNull())
+        .groupBy(word)
+        .agg(
+            F.count("*").alias("word_count"),
+            F.count_if(word != F.col("before")).alias("review_count"),
+        )
+        .join(listed, "word", "left")
+        .na.fill({"is_stop_word": False})
+    )
+
+
 def word_counts(
-    reviews: DataFrame, stop_words: DataFrame, scores: Sequence[int] = REPORTED_SCORES
+    reviews: DataFrame, stop_words: DataFrame | None = None, scores: Sequence[int] = REPORTED_SCORES
 ) -> DataFrame:
     """The ``word_count`` per whole ``review_score`` and ``word``. Works on streams too."""
     words = _scored_words(reviews, stop_words, scores)
@@ -88,7 +109,7 @@ def word_counts(
 
 
 def word_counts_by_score(
-    reviews: DataFrame, stop_words: DataFrame, scores: Sequence[int] = REPORTED_SCORES
+    reviews: DataFrame, stop_words: DataFrame | None = None, scores: Sequence[int] = REPORTED_SCORES
 ) -> DataFrame:
     """:func:`word_counts` with each word's ``rank_no`` within its score. No word is cut off."""
     counts = word_counts(reviews, stop_words, scores)
@@ -97,7 +118,7 @@ def word_counts_by_score(
 
 def approx_frequent_words(
     reviews: DataFrame,
-    stop_words: DataFrame,
+    stop_words: DataFrame | None = None,
     scores: Sequence[int] = REPORTED_SCORES,
     support: float = 0.005,
 ) -> DataFrame:
@@ -128,7 +149,7 @@ def approx_frequent_words(
     )
 
 
-def word_polarity(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+def word_polarity(reviews: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """Each word's count in praise and in complaints, and the ``lift`` of the first over the second.
 
     The lift compares the word's shares of both, each count raised by one so that none is zero.
@@ -160,7 +181,9 @@ def category_complaint_words(market: Marketplace, n: int = TOP_N) -> DataFrame:
     return top_rows_per_group(counts, "category", "word_count", "word", n)
 
 
-def _scored_words(reviews: DataFrame, stop_words: DataFrame, scores: Sequence[int]) -> DataFrame:
+def _scored_words(
+    reviews: DataFrame, stop_words: DataFrame | None, scores: Sequence[int]
+) -> DataFrame:
     scored = reviews_with_score(reviews, scores)
     whole = scored.withColumn("review_score", F.col("review_score").cast("int"))
     return word_occurrences(whole, stop_words, "review_score")

@@ -1,16 +1,13 @@
 """What customers write in their reviews."""
 
-import uuid
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions import scores, text
 from stallwise.operators import sentiment, words
-from stallwise.operators.relational import labels
 from stallwise.schemas import MESSAGE
 from stallwise.sources.marketplace import Marketplace
+from stallwise.sources.stop_words import default_stop_words
 from stallwise.sources.store import Warehouse
 
 _REVIEW = ("review_id", "order_id", "review_score")
@@ -64,6 +61,15 @@ def word_counts_by_score(
     return Warehouse(spark, output_dir).store("word_counts_by_score", counts, ["review_score"])
 
 
+def review_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every word of the comments, and mark those that the built-in stop list removes."""
+    reviews = Marketplace.from_folder(spark, data_dir).reviews
+    vocabulary = words.vocabulary(reviews, default_stop_words(spark))
+    return Warehouse(spark, output_dir).store("review_vocabulary", vocabulary)
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words above half a percent of each score's comments, without counting the vocabulary."""
     market = Marketplace.from_folder(spark, data_dir)
@@ -95,15 +101,10 @@ def review_sentiment(
         "examples",
         labelled.select("review_id", "order_id", "review_class", "is_held_out", "tokens"),
     )
-    model = sentiment.fit_sentiment(examples)
-
-    warehouse = Warehouse(spark, output_dir)
-    path = f"{warehouse.folder}/sentiment_model/versions/{uuid.uuid4().hex}"
-    model.save(path)
-    warehouse.store("sentiment_model", labels(spark, "path", [path]))
+    model = Warehouse(spark, output_dir).store("sentiment_model", sentiment.fit_sentiment(examples))
     return sentiment.predict_sentiment(model, examples).drop("tokens")
 
 
-def load_sentiment_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+def load_sentiment_model(spark: SparkSession, output_dir: str) -> DataFrame:
     """The model that :func:`review_sentiment` stored last."""
-    return PipelineModel.load(Warehouse(spark, output_dir).read("sentiment_model").first().path)
+    return Warehouse(spark, output_dir).read("sentiment_model")

@@ -12,7 +12,7 @@ from stallwise.plans import reviews
 from stallwise.plans.sql import expected
 from stallwise.schemas import MESSAGE
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import market_of
+from tests.made_up import market_of, write_rows
 
 
 def review(score, message, day="2018-01-01"):
@@ -29,7 +29,7 @@ def test_an_inlined_and_a_joined_stop_list_agree(spark, max_inline):
 
 def test_the_default_stop_list_is_portuguese(spark):
     market = market_of(spark, order_reviews=[review("5", "Não gostei da caixa")])
-    tokenized = words.tokenize_reviews(market.reviews, words.default_stop_words(spark))
+    tokenized = words.tokenize_reviews(market.reviews)
     assert_rows(tokenized.select("tokens"), [(["gostei", "caixa"],)])
 
 
@@ -77,3 +77,31 @@ def test_nothing_is_learnt_from_held_out_or_unscored_reviews(spark):
         predicted.select(MESSAGE, "predicted_class").distinct(),
         [("lindo", "Excelente!"), ("LINDO!", "Excelente!"), ("quebrado", "Mala")],
     )
+
+
+def test_a_word_that_was_seen_once_decides_a_class(spark):
+    given = [review("5", "caixa"), review("1", "caixa")] * 4
+    market = market_of(spark, order_reviews=[*given, review("5", "lindo"), review("1", "mofado")])
+    labelled = sentiment.label_reviews(words.tokenize_reviews(market.reviews))
+    predicted = sentiment.predict_sentiment(sentiment.fit_sentiment(labelled), labelled)
+    assert_rows(
+        predicted.select(MESSAGE, "predicted_class").distinct(),
+        [("caixa", "Excelente!"), ("lindo", "Excelente!"), ("mofado", "Mala")],
+    )
+
+
+def test_the_vocabulary_has_every_word(spark, data_dir):
+    counts = reviews.review_vocabulary(spark, data_dir).drop("is_stop_word")
+    assert_matches_sql(counts, expected("vocabulary_counts"), data_dir)
+
+
+def test_word_jobs_need_no_stop_list_of_their_own(spark, tmp_path):
+    function_words = "a o e de da do em no um que com para muito não".split()
+    others = "produto entrega bom ruim ótimo recomendo 10".split()
+    row = ("r", "o", "5", None, " ".join(function_words + others), None)
+    write_rows(tmp_path / "order_reviews.parquet", "order_reviews", [row])
+    assert_rows(reviews.tokenize_reviews(spark, str(tmp_path)).select("tokens"), [(others,)])
+    assert_rows(
+        reviews.review_vocabulary(spark, str(tmp_path)),
+        [(word, 1, 1, word in function_words) for word in function_words + others],
+    )
