@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.errors import InputError
-from stallwise.operators.words import default_stop_words
 from stallwise.plans.analysis import full_analysis_run
 from stallwise.plans.catalogue import table_jobs
 from stallwise.plans.ingest import load_csv_tables
@@ -60,8 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """run the whole analysis on CSV exports; running it again resumes it"""
     boundaries = read_boundaries(spark, options.boundaries, options.boundaries_key)
-    own_list = options.stop_words
-    stop_words = spark.read.parquet(own_list) if own_list else default_stop_words(spark)
+    stop_words = spark.read.parquet(options.stop_words) if options.stop_words else None
     return full_analysis_run(spark, _exports(options), options.output, boundaries, stop_words)
 
 
@@ -97,7 +95,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     def arrivals(table: str) -> DataFrame:
         folder = f"{options.arrivals}/{table}"
-        return raw_arrivals(spark, folder, table, options.format, options.files_per_batch)
+        return raw_arrivals(
+            spark, folder, table, options.format, options.files_per_batch, not options.single_line
+        )
 
     market = Marketplace.from_folder(spark, options.data or options.arrivals)
     return _STREAMS[options.job](
@@ -106,7 +106,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _exports(options: argparse.Namespace) -> CsvExports:
-    return CsvExports(options.input, dict(options.file), options.single_line, options.number_orders)
+    return CsvExports(options.input, dict(options.file), options.number_orders)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,18 +133,11 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("TABLE", "NAME"),
             help="file name or pattern of an export that isn't called <table>.csv",
         )
-        option(
-            "--single-line",
-            nargs="+",
-            default=[],
-            metavar="TABLE",
-            help="exports without line breaks in values, whose files may be split",
-        )
         option("--number-orders", action="store_true", help="derive file_row from the files")
     analyse("--boundaries", required=True, help="Parquet table of state outlines")
     analyse("--boundaries-key", default="sigla", help="its column with the state code")
     analyse("--stop-words", help="Parquet table of words; default: Spark's Portuguese list")
-    load("--strict", action="store_true", help="fail on text that does not parse")
+    load("--strict", action="store_true", help="fail on broken records or unreadable text")
 
     run = command("run", _run, output_required=False)
     run("job", choices=table_jobs(), metavar="JOB", help="a name from 'list'")
@@ -160,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     stream("--arrivals", required=True, help="folder in whose <table>/ subfolders files arrive")
     stream("--data", help="folder of the tables that stand still; default: the same folder")
     stream("--format", choices=["parquet", "csv"], default="parquet")
+    stream("--single-line", action="store_true", help="split CSV files; no value has a line break")
     stream("--files-per-batch", type=int, metavar="N")
     stream("--every", help="such as '1 minute'; default: work off what is there and end")
     return parser

@@ -8,6 +8,8 @@ Only the payment is optional.
 a report needs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,21 @@ from stallwise.operators.cleaning import (
     clean_reviews,
     with_default_category,
 )
+from stallwise.operators.relational import project, rename_columns
 from stallwise.operators.skew import Detail, join_details
-from stallwise.schemas import CATEGORY, MESSAGE, ORDER_DETAILS, PRODUCT_MEASURES
+from stallwise.schemas import CATEGORY, EXPORTS, MESSAGE, ORDER_DETAILS, PRODUCT_MEASURES
 from stallwise.sources.marketplace import Marketplace
 
+FACT_TABLES = (
+    "market_orders",
+    "order_items",
+    "sellers",
+    "products",
+    "order_reviews",
+    "product_translation",
+    "payments",
+)
+
 FACT_COLUMNS = (
     "order_id",
     *ORDER_DETAILS,
@@ -80,8 +93,8 @@ def with_category(items: DataFrame, market: Marketplace) -> DataFrame:
     return named.select(*items.columns, F.col(CATEGORY).alias("category"))
 
 
-def sales_fact(market: Marketplace) -> DataFrame:
-    """Join the tables, as they are given, into the wide fact.
+def sales_fact(market: Marketplace, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Join the tables, as they are given, into the wide fact, followed by any ``extra_columns``.
 
     Items meet their seller and product first, while they are still narrow and not yet repeated.
     The remaining joins all share one shuffle on ``order_id``, in which huge orders are salted.
@@ -91,7 +104,27 @@ def sales_fact(market: Marketplace) -> DataFrame:
         Detail(_classified_reviews(market)),
         Detail(market.payments, optional=True),
     ]
-    return join_details(market.orders, "order_id", details).select(*FACT_COLUMNS)
+    joined = join_details(market.orders, "order_id", details)
+    return project(joined, [*FACT_COLUMNS, *extra_columns])
+
+
+def with_undeclared_columns(market: Marketplace) -> tuple[Marketplace, list[str]]:
+    """Find the columns that the fact's tables have gained, and make their names unique.
+
+    A name that another of the tables or the fact also uses becomes ``<table>_<name>``.
+    """
+    tables = market.raw_tables(FACT_TABLES)
+    used = [*FACT_COLUMNS, *(name.lower() for rows in tables.values() for name in rows.columns)]
+    extras = []
+    for table, rows in tables.items():
+        names = {
+            name: f"{table}_{name}" if used.count(name.lower()) > 1 else name
+            for name in rows.columns
+            if name not in EXPORTS[table]
+        }
+        tables[table] = rename_columns(rows, names)
+        extras += names.values()
+    return market.replace(**tables), extras
 
 
 def counted_fact(market: Marketplace, *columns: str) -> DataFrame:

@@ -16,6 +16,7 @@ from stallwise.session import run_each, split_hot_join_keys
 from stallwise.sources.exports import CsvExports
 from stallwise.sources.files import list_files
 from stallwise.sources.marketplace import Marketplace
+from stallwise.sources.stop_words import default_stop_words
 from stallwise.sources.store import Warehouse
 
 Builders = Mapping[str, Callable[[], DataFrame]]
@@ -28,7 +29,7 @@ def full_analysis_run(
     exports: CsvExports | str,
     output_dir: str,
     boundaries: DataFrame,
-    stop_words: DataFrame,
+    stop_words: DataFrame | None = None,
 ) -> DataFrame:
     """Store the profile, cleaned tables, facts, reports, map layers, word counts and forecast.
 
@@ -41,6 +42,7 @@ def full_analysis_run(
     """
     split_hot_join_keys(spark)
     exports = CsvExports(exports) if isinstance(exports, str) else exports
+    stop_words = stop_words or default_stop_words(spark)
     texts = exports.read(spark)
     run = _Run(Warehouse(spark, output_dir), _fingerprint(spark, exports, [boundaries, stop_words]))
 
@@ -131,5 +133,5 @@ def _fingerprint(spark: SparkSession, exports: CsvExports, lookups: Iterable[Dat
         for number, rows in enumerate([*listings, *lookups])
     )
     content = hashes.agg(F.sum("hash")).first()[0]
-    summary = f"{content} {sorted(exports.single_line)} {exports.number_orders}"
+    summary = f"{content} {exports.number_orders}"
     return hashlib.sha256(summary.encode()).hexdigest()[:16]

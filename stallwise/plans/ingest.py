@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.functions.parsing import quoted
 from stallwise.operators import conversion, profiling
-from stallwise.operators.relational import small_table
+from stallwise.operators.relational import small_table, union_all
 from stallwise.schemas import EXPORTS, MONEY, ORDER_TIMES
+from stallwise.session import run_each
 from stallwise.sources import files
-from stallwise.sources.exports import CsvExports
+from stallwise.sources.exports import FAULT, CsvExports, broken_records, checked_rows
 from stallwise.sources.marketplace import Marketplace, table_path
 from stallwise.sources.store import Warehouse
 
+_QUARANTINE = "quarantine/broken_records"
+
 
 def load_csv_tables(
     spark: SparkSession, exports: CsvExports, output_dir: str | None = None, strict: bool = False
@@ -18,9 +22,11 @@ def load_csv_tables(
     """Store the nine CSV exports as typed tables, and describe every column as it was written.
 
     No row is dropped. Text that does not parse becomes null and is counted in
-    ``unreadable_count``; if ``strict``, it fails the load before any table is replaced.
+    ``unreadable_count``; broken records are kept as far as they go, and copied to
+    ``quarantine/broken_records``. If ``strict``, either fails the load before any table is replaced.
     """
-    texts = exports.read(spark)
+    records = run_each(spark, lambda name: exports.records(spark, name), EXPORTS)
+    texts = run_each(spark, lambda name: checked_rows(records[name], strict), EXPORTS)
     if strict:
         profiling.require_readable(texts)
 
@@ -32,7 +38,9 @@ def load_csv_tables(
             counts = [F.count(column).alias(column) for column in columns]
             text = text.observe(watched[name], *counts)
         typed[name] = conversion.parse_columns(text, EXPORTS[name])
-    stored = Warehouse(spark, output_dir).store_all(typed)
+    broken = union_all(map(broken_records, records.values()))
+    stored = Warehouse(spark, output_dir).store_all({**typed, _QUARANTINE: broken})
+    del stored[_QUARANTINE]
 
     text_counts = small_table(
         spark,
@@ -48,6 +56,33 @@ def load_csv_tables(
     )
 
 
+def quarantine_broken_records(
+    spark: SparkSession,
+    exports: CsvExports,
+    table: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Store the sound records of one export as text, and set the broken ones aside.
+
+    These go to ``quarantine/<table>_records`` with their raw text, file and verdict; if ``strict``,
+    they fail the job before any write. Returns every record with its ``verdict``. Of a broken one
+    only the first column is shown, since the later fields may have shifted.
+    """
+    records = exports.records(spark, table)
+    columns = checked_rows(records, strict).columns
+    is_sound = F.isnull(FAULT)
+    Warehouse(spark, output_dir).store_all(
+        {
+            table: records.where(is_sound).drop(FAULT),
+            f"quarantine/{table}_records": broken_records(records),
+        }
+    )
+    trusted = [F.when(is_sound, F.col(quoted(name))).alias(name) for name in columns[1:]]
+    verdict = F.coalesce(f"{FAULT}.verdict", F.lit("sound")).alias("verdict")
+    return records.select(columns[0], verdict, *trusted)
+
+
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outline of every state, keyed by its code."""
     return files.read_boundaries(spark, table_path(data_dir, "boundaries"))

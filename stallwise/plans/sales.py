@@ -8,6 +8,7 @@ from stallwise.operators import facts, features, ranking, relational
 from stallwise.operators.cleaning import clean_orders
 from stallwise.operators.reports import TOP_N
 from stallwise.schemas import CATEGORY, DELIVERED, PURCHASED
+from stallwise.sources.exports import CsvExports
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
 
@@ -17,7 +18,25 @@ _FACT_ROW = ("order_id", "order_item_id", "review_id", "payment_sequential")
 def sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw tables and store the wide fact, one row per item, review and payment."""
     market = facts.cleaned(Marketplace.from_folder(spark, data_dir))
-    return Warehouse(spark, output_dir).store("sales_fact", facts.sales_fact(market))
+    return _store_fact(facts.sales_fact(market), output_dir)
+
+
+def sales_fact_from_exports(
+    spark: SparkSession, exports: CsvExports, output_dir: str | None = None
+) -> DataFrame:
+    """Store the fact straight from CSV exports, with the text of any undeclared columns at its end.
+
+    The files are parsed once, into scratch tables.
+    """
+    texts = Warehouse(spark).store_all(exports.read(spark, facts.FACT_TABLES))
+    market, extras = facts.with_undeclared_columns(Marketplace.from_frames(texts))
+    return _store_fact(facts.sales_fact(facts.cleaned(market), extras), output_dir)
+
+
+def _store_fact(fact: DataFrame, output_dir: str | None) -> DataFrame:
+    """Each file is sorted by purchase time, so that a filter on it skips row groups and pages."""
+    in_order = fact.sortWithinPartitions(PURCHASED)
+    return Warehouse(fact.sparkSession, output_dir).store("sales_fact", in_order)
 
 
 def sales_after_year(

@@ -1,23 +1,22 @@
 """CSV exports: UTF-8, a header line, and double quotes that are escaped by doubling them."""
 
 import csv
-import re
-from collections import defaultdict
+import warnings
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stallwise.errors import InputError, MissingInputError
+from stallwise.errors import BrokenRecordError, InputError, MissingInputError
 from stallwise.operators.conversion import parse_columns
 from stallwise.operators.ranking import running_total
 from stallwise.operators.relational import project, union_all
-from stallwise.schemas import EXPORTS, TEXT
+from stallwise.schemas import EXPORTS
 from stallwise.session import run_each
+from stallwise.sources.csv_lines import assemble_records, file_order, survey_files
 from stallwise.sources.filesystem import FileSystem, literally
 
 CSV_DIALECT = {
@@ -28,12 +27,9 @@ CSV_DIALECT = {
     "emptyValue": "",
 }
 
-_MAX_HEADER_BYTES = 16_384
-
-
-class _Header(NamedTuple):
-    columns: tuple[str, ...]
-    line_end: str
+# The column that tells what is wrong with a record. It is null for a sound one.
+FAULT = "_fault"
+_FAULT_TYPE = "struct<file_name string, verdict string, raw_text string>"
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -45,69 +41,101 @@ def read_csv_table(
     spark: SparkSession,
     path: str,
     schema: Mapping[str, str] | None = None,
-    multiline: bool = True,
     strict: bool = False,
     row_number: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder or pattern of them. Empty text is null; other text is exact.
 
-    Columns are matched by name, so each file may order them differently. Those in ``schema``
-    must be in every file; they come first and are parsed, failing on unreadable text if
-    ``strict``. Any others follow as text.
+    The columns in ``schema`` are parsed, and any others follow as text. If ``strict``, unreadable
+    text and broken records are errors. :func:`read_csv_records` has the details.
+    """
+    records = read_csv_records(spark, path, schema or (), row_number)
+    return parse_columns(checked_rows(records, strict), schema or {}, strict)
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Turn it off
-    for large files that have none. ``row_number`` adds a column of that name, which numbers the
-    rows from 1 in the order of the file names and of the lines in each file.
+
+def read_csv_records(
+    spark: SparkSession, path: str, required: Collection[str] = (), row_number: str | None = None
+) -> DataFrame:
+    """Every record of the files as text, with its ``FAULT``. Large files are read by many tasks.
+
+    Each file is read by its own header. The ``required`` columns must be in all of them and come
+    first; any other column is null where a file lacks it. A fault has the ``file_name``, the
+    ``raw_text`` and a ``verdict``: ``unclosed_quote``, ``too_few_fields`` or ``too_many_fields``.
+    The columns of a broken record hold its fields as far as they go.
+
+    ``row_number`` adds a column of that name, which numbers the records from 1 in the order of the
+    file names and of the lines in each file.
     """
-    schema = schema or {}
     roots = FileSystem(spark, path).resolve(path)
-    layouts = _files_by_header(spark, roots)
+    layout = ["header", "line_end", "is_plain"]
+    # Only names come back, which Spark's own listing of the files holds anyway.
+    names = F.sort_array(F.collect_list("file")).alias("files")
+    layouts = survey_files(spark, roots).groupBy(layout).agg(names).collect()
     if not layouts:
         raise MissingInputError(f"There is no CSV file with a header at {path}")
+
     scans = []
-    for header, files in layouts.items():
-        missing = [name for name in schema if name not in header.columns]
-        if missing:
-            raise MissingInputError(f"{files[0]} lacks the column(s) {', '.join(missing)}")
-        reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, lineSep=header.line_end)
-        text = StructType([StructField(name, StringType()) for name in header.columns])
-        scan = reader.csv(roots if len(layouts) == 1 else [*map(literally, files)], text)
-        scans.append(_with_place(scan) if row_number else scan)
-
-    rows = union_all(scans, allow_missing=True)
+    for header, line_end, is_plain, files in sorted(layouts, key=lambda each: each.files):
+        columns = _header_columns(header, unquote(files[0]), required)
+        paths = roots if len(layouts) == 1 else [literally(unquote(file)) for file in files]
+        if is_plain:
+            scans.append(_plain_records(spark, paths, columns))
+        else:
+            scans.append(_judged_records(assemble_records(spark, paths, line_end), columns))
+
+    records = union_all(scans, allow_missing=True)
     if row_number:
-        numbered = running_total(rows, F.lit(1), ["_place"]).drop("_place", "group_total")
-        rows = numbered.withColumnRenamed("running_total", row_number)
-    extras = [name for name in rows.columns if name not in schema]
-    return parse_columns(project(rows, [*schema, *extras]), schema, strict)
-
-
-def _with_place(scan: DataFrame) -> DataFrame:
-    """Add a sort key for file order. A split of a file is always read from start to end."""
-    split = ("_metadata.file_path", "_metadata.file_block_start")
-    return scan.withColumn("_place", F.struct(*split, F.monotonically_increasing_id()))
-
-
-def _files_by_header(spark: SparkSession, roots: list[str]) -> dict[_Header, list[str]]:
-    """Group files by their first line. Spark alone would apply one file's header to them all."""
-    storage = FileSystem(spark, roots[0])
-    files = sorted(map(unquote, spark.read.text(roots).inputFiles()))
-    layouts = defaultdict(list)
-    for file, header in run_each(spark, lambda file: _read_header(storage, file), files).items():
-        if header:
-            layouts[header].append(file)
-    return layouts
-
-
-def _read_header(storage: FileSystem, file: str) -> _Header | None:
-    start = storage.head(file, _MAX_HEADER_BYTES)
-    line, line_end = re.match(rb"[\r\n]*([^\r\n]*)(\r?\n?)", start).groups()
-    if not line:
-        return None
-    columns = tuple(next(csv.reader([line.decode("utf-8-sig", errors="replace")])))
-    if len(line) == _MAX_HEADER_BYTES or len(set(columns)) < len(columns):
+        numbered = running_total(records, F.lit(1), ["_place"]).drop("group_total")
+        records = numbered.withColumnRenamed("running_total", row_number)
+    others = [name for name in records.columns if name not in (*required, "_place")]
+    return project(records, [*required, *others])
+
+
+def broken_records(records: DataFrame) -> DataFrame:
+    """The ``file_name``, ``verdict`` and ``raw_text`` of the records that have a fault."""
+    return records.where(F.isnotnull(FAULT)).select(f"{FAULT}.*")
+
+
+def checked_rows(records: DataFrame, strict: bool) -> DataFrame:
+    """All records as plain rows. Broken ones fail if ``strict``, and else are counted in a warning."""
+    examples = broken_records(records).select("file_name", "verdict")
+    if not examples.isEmpty():
+        count, (file, verdict) = examples.agg(F.count("*"), F.min(F.struct("*"))).first()
+        problem = f"{count} broken CSV record(s), such as one with {verdict} in {file}"
+        if strict:
+            raise BrokenRecordError(problem)
+        warnings.warn(problem, stacklevel=2)
+    return records.drop(FAULT)
+
+
+def _header_columns(header: str, file: str, required: Collection[str]) -> list[str]:
+    columns = next(csv.reader([header]))
+    if not columns or len(set(columns)) < len(columns):
         raise InputError(f"The first line of {file} is not a header of distinct column names")
-    return _Header(columns, line_end.decode() or "\n")
+    if missing := [name for name in required if name not in columns]:
+        raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)}")
+    return columns
+
+
+def _plain_records(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    text = StructType([StructField(name, StringType()) for name in columns])
+    scan = spark.read.options(**CSV_DIALECT).csv(paths, text)
+    return scan.withColumns({"_place": F.struct(file_order()), FAULT: F.lit(None).cast(_FAULT_TYPE)})
+
+
+def _judged_records(assembled: DataFrame, columns: list[str]) -> DataFrame:
+    verdict = (
+        F.when(F.col("is_unclosed"), "unclosed_quote")
+        .when(F.size("fields") < len(columns), "too_few_fields")
+        .when(F.size("fields") > len(columns), "too_many_fields")
+    )
+    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    fault = F.struct(file_name, verdict, "raw_text").cast(_FAULT_TYPE)
+    return assembled.select(
+        *(F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(columns)),
+        F.struct("file", "split", "place").alias("_place"),
+        F.when(verdict.isNotNull(), fault).alias(FAULT),
+    )
 
 
 @dataclass(frozen=True)
@@ -117,13 +145,11 @@ class CsvExports:
     Attributes:
         folder: Where the exports are.
         file_names: The name or pattern of each export that is called something else.
-        single_line: Tables without line breaks in their values, whose files Spark may split.
         number_orders: Derive ``file_row`` from the files, for order exports that lack it.
     """
 
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    single_line: Collection[str] = ()
     number_orders: bool = False
 
     def path(self, table: str) -> str:
@@ -131,12 +157,12 @@ class CsvExports:
         name = self.file_names.get(table, f"{table}{{,.csv,.csv.gz,.csv.bz2}}")
         return f"{literally(self.folder.rstrip('/'))}/{name}"
 
-    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Open all exports as text. A missing file or column fails here, before any write."""
-        return run_each(spark, lambda table: self._read_table(spark, table), EXPORTS)
+    def read(self, spark: SparkSession, tables: Collection[str] = EXPORTS) -> dict[str, DataFrame]:
+        """Open exports as text. A missing file or column fails here, before any write."""
+        return run_each(spark, lambda name: checked_rows(self.records(spark, name), False), tables)
 
-    def _read_table(self, spark: SparkSession, table: str) -> DataFrame:
+    def records(self, spark: SparkSession, table: str) -> DataFrame:
+        """One export as :func:`read_csv_records` gives it."""
         derived = "file_row" if self.number_orders and table == "market_orders" else None
-        required = {name: TEXT for name in EXPORTS[table] if name != derived}
-        multiline = table not in self.single_line
-        return read_csv_table(spark, self.path(table), required, multiline, row_number=derived)
+        required = [name for name in EXPORTS[table] if name != derived]
+        return read_csv_records(spark, self.path(table), required, derived)

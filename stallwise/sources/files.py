@@ -1,36 +1,63 @@
-"""Folder listings and state outlines."""
+"""Folder listings, raw Parquet tables and state outlines."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import MissingInputError
+from stallwise.operators.relational import small_table
+from stallwise.schemas import raw_schema
 from stallwise.sources.filesystem import FileSystem
 
+# The names of the markers and checksums that writers leave beside their data.
+_BOOKKEEPING = r"^(_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc)$"
+
 
 def list_files(
     spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False
 ) -> DataFrame:
     """The ``path``, ``file_name``, ``size_bytes`` and ``modified_at`` of the matching files.
 
-    Contents are never read. As in any Spark scan, empty files and those whose name starts with
-    a dot or an underscore, such as checksums and markers, are left out.
+    Contents are never read. Empty files are listed too; only markers and checksums are not.
     """
-    roots = FileSystem(spark, folder).resolve(folder)
-    files = spark.read.load(
-        roots, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive
+    storage = FileSystem(spark, folder)
+    found = (
+        file for root in storage.resolve(folder) for file in storage.walk(root, pattern, recursive)
     )
-    return files.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
+    return (
+        small_table(spark, found, "path string, size_bytes bigint, modified_ms bigint")
+        .select(
+            "path",
+            F.substring_index("path", "/", -1).alias("file_name"),
+            "size_bytes",
+            F.timestamp_millis("modified_ms").alias("modified_at"),
+        )
+        .where(~F.col("file_name").rlike(_BOOKKEEPING))
     )
 
 
+def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet table with its declared schema.
+
+    Spark would fill a column that the files lack with nulls, so the first and the last file are
+    checked. A column may also come from the names of partition folders.
+    """
+    storage = FileSystem(spark, path)
+    rows = spark.read.schema(raw_schema(table)).parquet(*storage.resolve(path))
+    files = sorted(rows.inputFiles())
+    for file in map(unquote, {*files[:1], *files[-1:]}):
+        held = {name.lower() for name in storage.parquet_columns(file)}
+        missing = [name for name in rows.columns if name not in held and f"/{name}=" not in file]
+        if missing:
+            raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)}")
+    return rows
+
+
 def read_boundaries(spark: SparkSession, path: str, key: str = "sigla") -> DataFrame:
     """One ``state`` and its ``geometry`` per row of a Parquet table whose state code is ``key``.
 
-    The outline may be WKT text or WKB bytes. It is carried along and never interpreted.
+    The outline may be WKT text or WKB bytes. The maps only carry it along.
     """
     outlines = spark.read.parquet(path)
     missing = [name for name in (key, "geometry") if name not in outlines.columns]

@@ -1,6 +1,8 @@
 """Small file operations on whatever storage Spark is set up for: local, HDFS or object store."""
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +14,16 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+class FileEntry(NamedTuple):
+    """What a listing knows of a file."""
+
+    path: str
+    size_bytes: int
+    modified_ms: int
+
+
 class FileSystem:
-    """The Hadoop file system behind a path. For markers and headers, never for table data."""
+    """The Hadoop file system behind a path. For listings and markers, never for table data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -41,22 +51,37 @@ class FileSystem:
         """The bytes in a file, or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def head(self, path: str, size: int) -> bytes:
-        """The first bytes of a file, decompressed if its name says that it is compressed."""
-        file = self._path(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._conf).getCodec(file)
-        stream = self._fs.open(file)
+    def walk(self, root: str, name_pattern: str, recursive: bool) -> Iterator[FileEntry]:
+        """The files at a resolved path whose names match. Writers' work folders are passed over."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
+        pending = [status.getPath() for status in self._matches(root)]
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    if recursive and path.getName() not in ("_temporary", "_spark_metadata"):
+                        pending.append(path)
+                elif wanted.accept(path):
+                    yield FileEntry(path.toString(), status.getLen(), status.getModificationTime())
+
+    def parquet_columns(self, path: str) -> list[str]:
+        """The column names in the footer of one Parquet file. Unlike Spark, this starts no job."""
+        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        opener = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = opener.open(file.fromPath(self._path(path), self._conf))
         try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(size))
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
         finally:
-            stream.close()
+            reader.close()
 
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
-        return self.head(path, self.size(path)).decode()
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""

@@ -6,9 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.operators.conversion import parse_columns
-from stallwise.schemas import EXPORTS, TABLES, raw_schema
+from stallwise.schemas import EXPORTS, TABLES
 from stallwise.session import split_hot_join_keys
+from stallwise.sources.files import read_raw_table
 from stallwise.sources.filesystem import FileSystem, literally
+from stallwise.sources.stop_words import default_stop_words
 from stallwise.sources.store import Warehouse
 
 
@@ -49,18 +51,21 @@ class Marketplace:
     ) -> "Marketplace":
         """The tables in a folder: raw ``<table>.parquet``, or those that a CSV load has stored.
 
-        Raw tables are read with their declared schemas, which saves a Spark job for each. With
-        ``infer_schemas`` they show the columns that they really have.
+        Raw tables must have their declared columns. With ``infer_schemas`` they show the columns
+        that they really have instead. Without ``stop_words``, the built-in list stands in.
         """
         split_hot_join_keys(spark)
         any_table = f"{literally(data_dir)}/{{{','.join(TABLES)}}}"
-        stored = FileSystem(spark, data_dir).glob(any_table)
+        storage = FileSystem(spark, data_dir)
+        stored = storage.glob(any_table)
 
         def open_table(name: str) -> DataFrame:
             if name in stored and (table := Warehouse(spark, data_dir).table(name)).exists():
                 return table.read()
-            reader = spark.read if infer_schemas else spark.read.schema(raw_schema(name))
-            return reader.parquet(table_path(data_dir, name))
+            path = table_path(data_dir, name)
+            if name == "stop_words" and not storage.glob(path):
+                return default_stop_words(spark)
+            return spark.read.parquet(path) if infer_schemas else read_raw_table(spark, path, name)
 
         return cls(open_table)
 

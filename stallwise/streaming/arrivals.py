@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.operators.conversion import parse_columns
 from stallwise.schemas import EXPORTS, raw_schema
 from stallwise.sources.exports import CSV_DIALECT
+from stallwise.sources.files import read_raw_table
 
 
 def raw_arrivals(
@@ -13,15 +14,21 @@ def raw_arrivals(
     table: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """The rows of the files that land in a folder, with the raw schema of an export.
 
     A stream has one schema, so CSV files must have exactly the declared columns in their declared
-    order. Any other header stops the stream instead of shifting values into the wrong columns.
+    order. Any other header, or a record with another number of fields, stops the stream.
+    A CSV file is read by one task, unless ``multiline`` is off because no value has a line break.
+    Parquet files that are there at the start are checked for the declared columns.
     """
     reader = spark.readStream.format(file_format).schema(raw_schema(table))
     if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+        reader = reader.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+        reader = reader.option("mode", "FAILFAST").option("columnPruning", False)
+    elif file_format == "parquet":
+        read_raw_table(spark, folder, table)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)

@@ -1,6 +1,8 @@
 """Reading CSV exports, listings and boundaries. The garbled text here is made up for the tests."""
 
+import csv
 import gzip
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,13 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise import Warehouse
-from stallwise.errors import InputError, MissingInputError, UnreadableValueError
-from stallwise.operators.relational import small_table
-from stallwise.plans.ingest import load_csv_tables
+from stallwise.errors import BrokenRecordError, InputError, MissingInputError, UnreadableValueError
+from stallwise.operators.facts import FACT_COLUMNS
+from stallwise.operators.relational import project, small_table
+from stallwise.plans.ingest import load_csv_tables, quarantine_broken_records
 from stallwise.plans.quality import unreadable_values
+from stallwise.plans.reports import payment_type_counts
+from stallwise.plans.sales import sales_fact_from_exports
 from stallwise.schemas import EXPORTS, MONEY, TEXT
 from stallwise.sources.exports import CsvExports, read_csv_table, write_csv_table
 from stallwise.sources.files import list_files, read_boundaries
+from stallwise.streaming.arrivals import raw_arrivals
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import BAD_NUMBERS, awkward_tables
 
@@ -54,13 +60,94 @@ def test_files_may_differ_in_column_order_line_ends_and_compression(spark, tmp_p
     )
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_rows_are_numbered_in_file_order(spark, tmp_path, configure, as_if_large, multiline):
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_rows_are_numbered_in_file_order(spark, tmp_path, configure, as_if_large, note):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     for name, numbers in (("a", range(1, 50)), ("b", range(50, 900)), ("c", range(900, 1000))):
-        (tmp_path / f"{name}.csv").write_text("id\n" + "".join(f"{number}\n" for number in numbers))
-    numbered = read_csv_table(spark, str(tmp_path), multiline=multiline, row_number="file_row")
-    assert_rows(numbered, [(str(number), number) for number in range(1, 1000)])
+        lines = "".join(f'{number},"{note}"\n' for number in numbers)
+        (tmp_path / f"{name}.csv").write_text(f"id,note\n{lines}")
+    numbered = read_csv_table(spark, str(tmp_path), row_number="file_row")
+    assert_rows(numbered, [(str(number), note, number) for number in range(1, 1000)])
+
+
+def test_one_plain_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "items.csv").write_bytes(b"\r\nid,note\r\n" + b'1,"a, ""b"""\r\n' * 2000)
+    items = read_csv_table(spark, str(tmp_path))
+    assert_rows(items, [("1", 'a, "b"')] * 2000)
+    assert items.select(F.spark_partition_id()).distinct().count() >= 10
+    items.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_survive_wherever_a_file_is_split(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    chance, parts = random.Random(1), ['"', '"', ",", "\n", "\n", "\r\n", "é", "left,right"]
+    rows = [
+        ["".join(chance.choices(parts, k=chance.randrange(7))) or None for _ in "ab"]
+        for _ in range(400)
+    ]
+    rows[200:200] = [["left", "right"], ["many splits long", "no quote\n" * 150]]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["left", "right"], *rows])
+    assert_rows(read_csv_table(spark, str(tmp_path), strict=True), rows)
+
+
+def test_broken_records_are_quarantined_and_change_no_other(spark, tmp_path):
+    lines = ["1,2,3", "4", '5,"open', "6,7", '8,"two\nlines"', "9,", 'a,5" disk', 'b,"cut']
+    exports = header_only_exports(tmp_path, sellers="\n".join(["seller_id,seller_state", *lines]))
+    output = Warehouse(spark, str(tmp_path / "out"))
+    with pytest.raises(BrokenRecordError, match="4 broken .*sellers.csv"):
+        quarantine_broken_records(spark, exports, "sellers", output.folder, strict=True)
+    with pytest.raises(BrokenRecordError):
+        load_csv_tables(spark, exports, output.folder, strict=True)
+    assert not Path(output.folder).exists()
+
+    with pytest.warns(UserWarning, match="4 broken"):
+        assert quarantine_broken_records(spark, exports, "sellers", output.folder).count() == 8
+    sound = [("6", "7"), ("8", "two\nlines"), ("9", None), ("a", '5" disk')]
+    verdicts = {0: "too_many_fields", 1: "too_few_fields", 2: "unclosed_quote", 7: "unclosed_quote"}
+    broken = [(f"file:{tmp_path}/sellers.csv", verdicts[at], lines[at]) for at in verdicts]
+    assert_rows(output.read("sellers"), sound)
+    assert_rows(output.read("quarantine/sellers_records"), broken)
+
+    with pytest.warns(UserWarning, match="4 broken"):
+        load_csv_tables(spark, exports, output.folder)
+    assert output.read("sellers").count() == 8
+    assert_rows(output.read("quarantine/broken_records"), broken)
+
+
+def test_undeclared_columns_reach_the_fact_also_from_some_files_only(spark, tmp_path):
+    def export(table: str, extra: str, row: str) -> str:
+        return f"{','.join(EXPORTS[table])}{extra}\n{row}\n"
+
+    header_only_exports(
+        tmp_path,
+        market_orders=export("market_orders", ",price", "o,,,,,,,,1,sum"),
+        order_items=export("order_items", "", "o,1,p,s,,1.50,"),
+        order_reviews=export("order_reviews", ",note", "r,o,5,,,,late"),
+        sellers=export("sellers", ",note", "s,AA,new"),
+        products=export("products", "", "p,velas,,,,,,,"),
+        product_translation=export("product_translation", "", "velas,candles"),
+    )
+    (tmp_path / "order_items_2.csv").write_text(export("order_items", ",tax.id", "o,2,p,s,,2,,007"))
+    fact = sales_fact_from_exports(spark, CsvExports(str(tmp_path), {"order_items": "order_items*"}))
+    extras = ["market_orders_price", "tax.id", "sellers_note", "order_reviews_note"]
+    assert fact.columns == [*FACT_COLUMNS, *extras]
+    assert_rows(
+        project(fact, ["price", *extras]),
+        [(Decimal("1.50"), "sum", None, "new", "late"), (Decimal("2.00"), "sum", "007", "new", "late")],
+    )
+
+
+def test_a_column_that_a_parquet_table_lacks_is_an_error(spark, awkward, tmp_path):
+    folder = str(tmp_path / "payments.parquet")
+    awkward.raw("payments").drop("payment_type").write.parquet(folder)
+    with pytest.raises(MissingInputError, match="lacks .* payment_type"):
+        payment_type_counts(spark, str(tmp_path))
+    with pytest.raises(MissingInputError, match="lacks .* payment_type"):
+        raw_arrivals(spark, folder, "payments")
 
 
 def test_a_missing_file_or_column_is_named(spark, tmp_path):
@@ -116,13 +203,14 @@ def test_rows_with_unreadable_values_are_quarantined_unchanged(spark, awkward_di
     assert_rows(Warehouse(spark, str(tmp_path)).read("quarantine/payments"), wanted)
 
 
-def test_listing_matches_the_pattern_and_skips_markers(spark, tmp_path):
+def test_listing_matches_the_pattern_and_skips_only_markers(spark, tmp_path):
     (tmp_path / "old").mkdir()
-    for name in ("são paulo.wkt", "notes.txt", "_marker.wkt", ".hidden.wkt", "old/b.wkt"):
+    for name in ("são paulo.wkt", "notes.txt", "_new.wkt", "_SUCCESS", ".a.wkt.crc", "old/b.wkt"):
         (tmp_path / name).write_text("é\n", "utf-8")
-    found = list_files(spark, str(tmp_path), "*.wkt")
-    assert_rows(found.select("file_name", "size_bytes"), [("são paulo.wkt", 3)])
-    assert list_files(spark, str(tmp_path), "*.wkt", recursive=True).count() == 2
+    (tmp_path / "empty.wkt").touch()
+    found = list_files(spark, str(tmp_path), "*.wkt").select("file_name", "size_bytes")
+    assert_rows(found, [("são paulo.wkt", 3), ("_new.wkt", 3), ("empty.wkt", 0)])
+    assert list_files(spark, str(tmp_path), recursive=True).count() == 5
 
 
 def test_boundaries_may_have_another_key_and_binary_outlines(spark, tmp_path):

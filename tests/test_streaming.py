@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from stallwise import StoredTable
+from stallwise import Marketplace, StoredTable
 from stallwise.functions.measures import money_total
-from stallwise.operators import facts, locations, reports, series, words
+from stallwise.operators import facts, locations, reports, series, skew, words
 from stallwise.schemas import CATEGORY, EXPORTS, PURCHASED
 from stallwise.streaming import jobs
 from stallwise.streaming.arrivals import raw_arrivals
@@ -127,14 +127,44 @@ def test_orders_with_unreadable_times_keep_their_text_in_quarantine(spark, inbox
     assert_rows(spark.read.parquet(f"{inbox.output.folder}/quarantined_orders"), unreadable)
 
 
-def test_items_meet_their_orders_whichever_arrives_first(inbox, awkward):
-    for order_thirds, item_thirds in (((0,), (2, 1)), ((2, 1), (0,))):
-        inbox.receive_thirds("market_orders", *order_thirds)
-        inbox.receive_thirds("order_items", *item_thirds)
+def test_items_meet_their_orders_whichever_arrives_first_and_despite_stops(spark, inbox, awkward):
+    def run():
         streams = inbox.stream("market_orders"), inbox.stream("order_items")
-        stored = jobs.order_lines(*streams, inbox.output).wait()
+        return jobs.order_lines(*streams, inbox.output).wait()
+
+    inbox.receive_thirds("market_orders", 0)
+    inbox.receive_thirds("order_items", 2, 1)
+    for commit in ("order_lines_items/commits/00000001", "order_lines/commits/00000002"):
+        with stopped_at_commit(commit):
+            run()
+    inbox.receive_thirds("market_orders", 2, 1)
+    inbox.receive_thirds("order_items", 0)
+    with stopped_at_commit("order_lines/commits/00000003", after=True):
+        run()
+    stored = run()
     assert_rows(stored, awkward.items.join(awkward.orders, "order_id").select(*stored.columns))
 
+    history = inbox.output.history(spark, "order_lines_orders", "order_id string")
+    assert_rows(history.files_of(history.entries()), awkward.orders.select("order_id"))
+
+
+def test_the_lines_of_a_hot_order_are_written_by_many_tasks(inbox, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 100)
+    inbox.receive("market_orders", "one", [("o", *[None] * 7, 1)])
+    inbox.receive("order_items", "many", [("o", "1", *[None] * 5)] * 5_000)
+    streams = inbox.stream("market_orders"), inbox.stream("order_items")
+    stored = jobs.order_lines(*streams, inbox.output).wait()
+    assert stored.count() == 5_000 and len(stored.inputFiles()) > 8
+
+
+def test_category_weights_are_not_worked_out_again_at_a_restart(spark, inbox, awkward):
+    inbox.receive_thirds("order_reviews", 0)
+    first = rows_of(jobs.category_scores(inbox.stream("order_reviews"), awkward, inbox.output).wait())
+    no_tables = Marketplace.from_frames({})
+    again = jobs.category_scores(inbox.stream("order_reviews"), no_tables, inbox.output).wait()
+    assert_rows(again, first)
+
 
 def test_a_running_stream_picks_up_new_files(inbox):
     inbox.receive("order_reviews", "first", [("r2", "o", "1", None, None, "2018-02-01 00:00:00")])
@@ -150,7 +180,8 @@ def test_a_running_stream_picks_up_new_files(inbox):
         live.stop()
 
 
-def test_a_csv_file_with_shifted_columns_stops_the_stream(spark, inbox):
+@pytest.mark.parametrize(("order", "record"), [(-1, ",,,5,o,r"), (1, "r,o,5,,,,extra")])
+def test_a_csv_file_with_shifted_columns_stops_the_stream(spark, inbox, order, record):
     folder, columns = inbox.folder / "csv", list(EXPORTS["order_reviews"])
     folder.mkdir()
 
@@ -160,6 +191,6 @@ def test_a_csv_file_with_shifted_columns_stops_the_stream(spark, inbox):
 
     (folder / "good.csv").write_text(",".join(columns) + '\nr,o,5,,"two\nlines",\n')
     assert_rows(run(), [("o", "r", None, 5.0, 1)])
-    (folder / "shifted.csv").write_text(",".join(reversed(columns)) + "\n,,,5,o,r\n")
+    (folder / "shifted.csv").write_text(",".join(columns[::order]) + f"\n{record}\n")
     with pytest.raises(StreamingQueryException):
         run()
