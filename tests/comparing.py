@@ -2,19 +2,18 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallwise.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that sees the raw tables as views."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return database.sql(statement).to_arrow_table()
 
 
