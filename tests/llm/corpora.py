@@ -3,12 +3,10 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.operators.relational import small_table
-from tests.comparing import assert_rows, rows_of
 
 # Names that the operators use for their own columns.
 CLASHING = """
@@ -58,13 +56,3 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
-
-
-def assert_matches_corpus_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns and rows as a statement over the corpus tables gives."""
-    with duckdb.connect() as database:
-        for name in ("documents", "conversations"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        wanted = database.sql(statement).to_arrow_table()
-    assert result.columns == wanted.column_names
-    assert_rows(result, rows_of(wanted))

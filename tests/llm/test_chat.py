@@ -5,15 +5,15 @@ import random
 from stallwise.llm import queries
 from stallwise.llm.chat import ChatTemplate, collapse_snapshots, render_conversations
 from stallwise.llm.sql import MAXIMAL_CONVERSATIONS
-from tests.comparing import assert_rows
-from tests.llm.corpora import assert_matches_corpus_sql, table
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.corpora import table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def test_the_job_matches_its_sql(spark, supplied_dir):
     result = queries.chat_formatting(spark, supplied_dir)
-    assert_matches_corpus_sql(result, MAXIMAL_CONVERSATIONS, supplied_dir)
+    assert_matches_sql(result, MAXIMAL_CONVERSATIONS, supplied_dir)
 
 
 def test_only_maximal_conversations_stay_however_long_they_are(spark, as_if_large):

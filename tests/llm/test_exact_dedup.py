@@ -3,12 +3,12 @@
 from stallwise.llm import exact_dedup, queries
 from stallwise.llm.exact_dedup import find_exact_copies
 from stallwise.llm.sql import EXACT_COPIES
-from tests.comparing import assert_rows
-from tests.llm.corpora import assert_matches_corpus_sql, documents
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.corpora import documents
 
 
 def test_the_job_matches_its_sql(spark, supplied_dir):
-    assert_matches_corpus_sql(queries.exact_dedup(spark, supplied_dir), EXACT_COPIES, supplied_dir)
+    assert_matches_sql(queries.exact_dedup(spark, supplied_dir), EXACT_COPIES, supplied_dir)
 
 
 def test_odd_rows_and_texts_that_differ_at_each_step(spark, as_if_large):

@@ -9,8 +9,8 @@ import pytest
 from stallwise.llm import jaccard, queries, shingles
 from stallwise.llm.jaccard import jaccard_components
 from stallwise.llm.sql import JACCARD_COMPONENTS
-from tests.comparing import assert_rows
-from tests.llm.corpora import assert_matches_corpus_sql, documents, prose, smallest_reachable
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.corpora import documents, prose, smallest_reachable
 
 
 def by_brute_force(texts: dict, percent: int = 80, width: int = 5) -> list[tuple]:
@@ -37,7 +37,7 @@ def edited(text: str, chance: random.Random, edits: int) -> str:
 
 def test_the_job_matches_its_sql(spark, supplied_dir):
     result = queries.jaccard_join(spark, supplied_dir)
-    assert_matches_corpus_sql(result, JACCARD_COMPONENTS, supplied_dir)
+    assert_matches_sql(result, JACCARD_COMPONENTS, supplied_dir)
 
 
 def test_odd_rows_and_pairs_at_the_threshold(spark):
