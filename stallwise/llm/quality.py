@@ -35,6 +35,9 @@ _MIN_STEPS = 4000
 _LEARNING_RATE = 30.0
 # The output layer takes part in every step at full weight, a vector only by its share of a text.
 _OUTPUT_RATE = 0.05
+# The shards are averaged by the cluster, in this many parts, and only their mean is collected.
+_PARTS = 64
+_PART_SCHEMA = "part long, parameters binary"
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,8 @@ def fit_quality_model(
             for row, label in enumerate(batch["label"].to_pylist())
         ]
         if examples:
-            yield pa.record_batch({"parameters": [_descend(examples, seed).tobytes()]})
+            parts = [part.tobytes() for part in np.array_split(_descend(examples, seed), _PARTS)]
+            yield pa.record_batch({"part": range(_PARTS), "parameters": parts})
 
     with temporary_tables(docs.sparkSession) as store:
         chosen = known.orderBy(draw, "doc_id").limit(max_rows)
@@ -101,11 +105,19 @@ def fit_quality_model(
         trained = (
             sample.repartitionById(shards, F.pmod(draw, shards).cast("int"))
             .sortWithinPartitions("doc_id")
-            .mapInArrow(train_shard, "parameters binary")
+            .mapInArrow(train_shard, _PART_SCHEMA)
+            .groupBy("part")
+            .applyInArrow(_average, _PART_SCHEMA)
             .collect()
         )
-    fits = [np.frombuffer(row.parameters, np.float32) for row in trained]
-    return QualityModel(*_layers(np.mean(fits or [_initial_parameters(seed)], axis=0)))
+    parts = [np.frombuffer(row.parameters, np.float32) for row in sorted(trained)]
+    return QualityModel(*_layers(np.concatenate(parts or [_initial_parameters(seed)])))
+
+
+def _average(shards: pa.Table) -> pa.Table:
+    """One part of the parameters, averaged in an order that does not depend on the shuffle."""
+    fits = [np.frombuffer(fit, np.float32) for fit in sorted(shards["parameters"].to_pylist())]
+    return pa.table({"part": shards["part"][:1], "parameters": [np.mean(fits, axis=0).tobytes()]})
 
 
 class _Features(NamedTuple):
