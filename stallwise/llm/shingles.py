@@ -172,10 +172,9 @@ def _count_bucket(
     owners: np.ndarray, shingles: np.ndarray, hot: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:
     """The owners and tokens of those shingles that occur more than once."""
-    encoded = pa.array(shingles).dictionary_encode()
-    distinct, which = encoded.dictionary, encoded.indices.to_numpy()
+    distinct, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     surveyed = hot["repeats"].take(pc.index_in(distinct, hot["shingle"]))
-    frequencies = pc.coalesce(surveyed, np.bincount(which)).to_numpy()[which]
+    frequencies = pc.coalesce(surveyed, counts).to_numpy()[which]
     is_shared = frequencies > 1
     classes = (np.log2(frequencies[is_shared]) * _CLASSES_PER_DOUBLING).astype(np.int64)
     return owners[is_shared], classes << _HASH_BITS | shingles[is_shared]
