@@ -32,7 +32,8 @@ def connected_components(
             return stars
         parents = store(stars.groupBy("node").min("component").toDF("component", "beyond"))
         skipped = F.coalesce("beyond", "component").alias("component")
-        links, key = stars.join(parents, "component", "left").select("node", skipped), F.hash("node")
+        links = stars.join(parents, "component", "left").select("node", skipped)
+        key = F.hash("node")
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

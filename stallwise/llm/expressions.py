@@ -26,7 +26,7 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
     def all_passes(values: Column) -> Column:
         last_step = F.log2(F.size(values) + 1).cast("int")

@@ -178,7 +178,7 @@ def _candidate_pairs(postings: DataFrame, percent: int) -> DataFrame:
     Each bit in which two sketches differ proves a token that only one of the sets has.
     """
     sizes = F.col("a.size"), F.col("b.size")
-    differing = " + ".join(f"bit_count(a.sketch.{name} ^ b.sketch.{name})" for name in SKETCH_FIELDS)
+    differing = " + ".join(f"bit_count(a.sketch.{own} ^ b.sketch.{own})" for own in SKETCH_FIELDS)
     sketched_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
     return (
         postings.where("leads")

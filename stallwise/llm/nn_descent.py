@@ -84,7 +84,7 @@ def neighbours_of_neighbours(graph: DataFrame, points: DataFrame, search: Search
     """Propose the pairs with a common neighbour that would improve a list.
 
     Each pivot gathers its own list and some of the points that list it, the newest first. Only the
-    vectors travel, not the far more numerous pairs. Points whose longest list is full of links rest.
+    vectors travel, not the far more numerous pairs. Points that are saturated with links rest.
     """
     lists = graph.where(F.col("listed") & (F.col("links") < search.max_neighbours))
     drawn = lists.withColumn("draw", F.col("fresh").cast("int") + uniform("node", "other"))
@@ -129,7 +129,8 @@ def improved(graph: DataFrame | None, pairs: DataFrame, search: Search) -> DataF
         pairs.repartition("node")
         .groupBy("node", "other")
         .agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
-        .withColumns({"links": F.count_if(is_link).over(all_own), "place": F.row_number().over(own)})
+        .withColumn("links", F.count_if(is_link).over(all_own))
+        .withColumn("place", F.row_number().over(own))
         .withColumn("listed", F.col("cosine").isNotNull() & (F.col("place") <= places))
         .where(F.col("listed") | F.col("cosine").isNull() | is_link)
         .drop("place")

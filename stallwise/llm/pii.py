@@ -61,7 +61,7 @@ def fit_span_models(docs: DataFrame) -> dict[str, SpanModel]:
     for kind, (_, _, labelers) in DOUBTFUL.items():
         rows = sorted([*evidence, count] for own, evidence, count in seen if own == kind)
         table = np.array(rows, float).reshape(-1, len(labelers) + len(_TRAITS) + 1)
-        votes, traits, counts = table[:, : len(labelers)], table[:, len(labelers) : -1], table[:, -1]
+        (votes, traits), counts = np.hsplit(table[:, :-1], [len(labelers)]), table[:, -1]
         trust = np.array([labeler.trust for labeler in labelers])
         reliabilities = estimate_reliabilities(votes, counts, trust)
         weights = train_span_classifier(votes, traits, counts, reliabilities)

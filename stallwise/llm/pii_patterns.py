@@ -114,8 +114,8 @@ _SURNAMES = """
 # Capitalised words that make a phrase the name of a thing or a place.
 _NOT_PERSONS = """
     Airport Association Avenue Bank City College Commons Company Corporation County Department
-    Foundation General Hospital Hotel Inc Institute International Island Lake License Museum National
-    New Public Republic River Road School Software States Street The United University
+    Foundation General Hospital Hotel Inc Institute International Island Lake License Museum
+    National New Public Republic River Road School Software States Street The United University
 """
 _NAME_CUES = "Contact Dear Dr Frau Hello Herr Hi Miss Mme Mr Mrs Ms Name Prof Regards Signed Sr Sra"
 _STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way"

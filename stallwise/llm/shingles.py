@@ -64,9 +64,9 @@ def survey(docs: DataFrame, width: int, store: Store) -> tuple[DataFrame, DataFr
 def shared_tokens(docs: DataFrame, width: int, total: int, repeated: DataFrame) -> DataFrame:
     """Count all ``total`` shingles, and give those that occur in several documents as tokens.
 
-    Each ``doc_id`` that has any gets its sorted ``tokens`` and their ``sketch``. A shingle is counted
-    in the bucket that its hash selects. Hot shingles are dealt by document instead, and take the
-    count that the survey found, which is short by one per slice at most.
+    Each ``doc_id`` that has any gets its sorted ``tokens`` and their ``sketch``. A shingle is
+    counted in the bucket that its hash selects. Hot shingles are dealt by document instead, and
+    take the count that the survey found, which is short by one per slice at most.
     """
     spark = docs.sparkSession
     buckets = max(shuffle_partitions(spark), math.ceil(total / _SHINGLES_PER_BUCKET))

@@ -56,7 +56,7 @@ def filter_urls(
     ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``purity``.
 
     A URL that is null or lacks ``://`` has an empty host and path; a URL may be of any length. Null
-    labels are ignored, a page labelled both ways is bad, and without labels no template is rejected.
+    labels are ignored, a page labelled both ways is bad, and without labels all templates pass.
     Repeated rows and null ids are judged like any other row, other columns are ignored, and an
     empty table gives no rows.
     """
@@ -134,7 +134,7 @@ def _smoothed(counts: Column, parent: Column, settings: TreeSettings) -> Column:
 
 
 def _grow_trees(shapes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
-    """Walk all path shapes down their host's tree, and give each its ``template`` and ``purity``."""
+    """Walk the path shapes down their host's tree, giving each its ``template`` and ``purity``."""
     segments = F.split("shape", "/", settings.levels + 1)
     corpus_purity, deepest = shapes.agg(
         F.try_divide(F.sum("good"), F.sum("labelled")), F.max(F.size(segments)) - 1
@@ -159,7 +159,7 @@ def _grow_trees(shapes: DataFrame, settings: TreeSettings, store: Store) -> Data
 
 
 def _branches(walking: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
-    """For each segment below a node, the ``child`` that it leads to and that one's ``own`` purity."""
+    """For each segment below a node, the ``child`` it leads to and that one's ``own`` purity."""
     node = ["host", "template"]
     branch = F.when(F.col("pages") < settings.min_pages, "{rare}").otherwise(F.col("segment"))
     segments = store(_totals(walking, *node, "purity", "segment").withColumn("branch", branch))

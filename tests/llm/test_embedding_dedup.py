@@ -78,7 +78,8 @@ def test_a_crowd_is_counted_exactly_in_small_blocks(spark):
     vectors = clusters([(150, 0.17)])
     weights = np.arange(150) % 3 + 1
     rows = [(7, node, int(weights[node]), vector) for node, vector in enumerate(vectors.tolist())]
-    members = small_table(spark, rows, "component long, node long, weight long, vector array<double>")
+    schema = "component long, node long, weight long, vector array<double>"
+    members = small_table(spark, rows, schema)
     partners = count_partners(members, 0.95, stored, block_size=16).groupBy("node").sum("partners")
     assert_rows(partners, enumerate((link_matrix(vectors) @ weights).tolist()))
 

@@ -25,7 +25,7 @@ def test_odd_rows_and_texts_that_differ_at_each_step(spark, as_if_large):
 
 def test_a_hot_group_and_a_full_bitmap_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_BITMAP_WORDS", 1)
-    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', if(id % 3 = 0, 0, id)) AS text")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', id * sign(id % 3)) AS text")
     wanted = [(n, n, 1, True) if n % 3 else (n, 0, 1000, n == 0) for n in range(3000)]
     assert_rows(find_exact_copies(docs), wanted)
 

@@ -69,8 +69,8 @@ def test_families_of_edits_around_the_threshold(spark, monkeypatch, percent, wid
 
 def test_sets_from_a_tiny_vocabulary_need_many_turns(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard, "_LEADER_GROWTH", 8)
-    chance = random.Random(3)
-    texts = {n: " ".join(chance.sample("abcdefghijklmnopq", chance.randint(5, 9))) for n in range(500)}
+    chance, words = random.Random(3), "abcdefghijklmnopq"
+    texts = {n: " ".join(chance.sample(words, chance.randint(5, 9))) for n in range(500)}
     result = jaccard_components(documents(spark, texts.items()), width=1)
     assert_rows(result, by_brute_force(texts, width=1))
 

@@ -42,7 +42,8 @@ def assert_sound(mix, rows) -> None:
     for source, target in exact_targets(totals).items():
         own = members[source]
         assert own[0].target == pytest.approx(float(target))
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        missed = abs(sum(row.taken for row in own) - target)
+        assert missed <= max(row.size for row in own) / 2 + 1e-6
 
 
 def test_the_job_meets_its_targets(spark, supplied_dir):
@@ -64,7 +65,8 @@ def test_a_hot_source_full_sources_and_odd_rows_in_a_deep_tree(spark, as_if_larg
     assert_sound(mix, rows)
     corpus = repeat_documents(docs, mix)
     assert corpus.columns == docs.columns
-    assert_rows(corpus.groupBy("doc_id").count(), mix.where("copies > 0").select("doc_id", "copies"))
+    taken = mix.where("copies > 0").select("doc_id", "copies")
+    assert_rows(corpus.groupBy("doc_id").count(), taken)
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     assert_rows(mixed(rows[::-1])[1], mix)
 

@@ -112,7 +112,8 @@ def test_reliabilities_are_recovered_without_labels():
     chance, accuracy = np.random.default_rng(0), np.array([0.95, 0.8, 0.6, 0.7])
     truth = chance.choice([-1, 1], (200_000, 1))
     votes = np.where(chance.random((200_000, 4)) < accuracy, truth, -truth)
-    patterns, counts = np.unique(votes * chance.integers(2, size=votes.shape), False, False, True, 0)
+    votes *= chance.integers(2, size=votes.shape)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimates = estimate_reliabilities(patterns, counts, np.full(4, 0.75))
     assert estimates == pytest.approx(accuracy, abs=0.02)
 

@@ -59,8 +59,8 @@ def test_the_job_fills_forty_shards_evenly(spark, supplied_dir):
     result = queries.document_sharding(spark, supplied_dir)
     loads = checked_loads(result, texts)
     assert sorted(loads) == list(range(40))
-    largest_group = max(n * (len(text.encode()) + 16) for text, n in Counter(texts.values()).items())
-    assert max(loads.values()) <= max(largest_group, 1.02 * min(loads.values()))
+    largest = max(n * (len(text.encode()) + 16) for text, n in Counter(texts.values()).items())
+    assert max(loads.values()) <= max(largest, 1.02 * min(loads.values()))
     assert_rows(
         result.select("doc_id", "text_crc32", "law", "grown_shard"),
         [(doc_id, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts.items()],
