@@ -1,6 +1,6 @@
 """Predicting how long a delivery takes, and what can be promised.
 
-Delivery times are skewed, and regions stretch them by a factor, so the model works on log(1 + days).
+Delivery times are skewed, and regions stretch them by a factor, so the model uses log(1 + days).
 It holds the mean of each route from a seller's state to a customer's. A route with few orders
 leans on its destination, and a destination on the whole market. Exact quantiles of what the means
 leave unexplained then give the typical time and the promise.
@@ -74,8 +74,8 @@ def fit_delivery_times(orders: DataFrame, promise_kept: float = PROMISE_KEPT) ->
     anywhere = small_table(orders.sparkSession, [(overall,)], "mean double").dropna()
     means = union_all([by_route.agg(leaning_on(F.max("mean"))), destinations, anywhere], True)
 
-    surprise = (F.col("log_days") - F.col("mean")).alias("value")
-    histogram = _look_up(known, means, "mean").groupBy(surprise).agg(F.count("*").alias("frequency"))
+    surprise = F.col("log_days") - F.col("mean")
+    histogram = _look_up(known, means, "mean").groupBy(surprise).count().toDF("value", "frequency")
     fractions = {"predicted_days": 0.5, "promised_days": promise_kept}
     margins = exact_quantiles(histogram, [], fractions).first().asDict()
     days = [F.expm1(F.col("mean") + margin).alias(name) for name, margin in margins.items()]

@@ -46,7 +46,7 @@ def fit_least_squares(rows: DataFrame, groups: Sequence[str], sparse: Sequence[b
 
 
 def _factorise(rows: pd.DataFrame) -> np.ndarray:
-    """A small triangular matrix on which any coefficients have the same mean error as on the rows."""
+    """A small triangular matrix on which any coefficients have the same error as on the rows."""
     weights = rows["weight"].to_numpy(float)
     matrix = np.column_stack([np.stack(rows["terms"].to_list()), rows["y"].to_numpy(float)])
     return np.linalg.qr(matrix * np.sqrt(weights / weights.sum())[:, None], mode="r")

@@ -9,6 +9,8 @@ from stallwise.schemas import PURCHASED
 from stallwise.session import cut_lineage
 
 _TOP_SCORE = 5
+# The score of each measure. In all three, more is better.
+_SCORES = {"last_day": "recency_score", "order_count": "frequency_score", "revenue": "value_score"}
 
 
 def buyer_segments(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -30,9 +32,7 @@ def buyer_segments(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
             money_total("revenue").alias("revenue"),
         )
     )
-    # In each of these, more is better.
-    scores = {"last_day": "recency_score", "order_count": "frequency_score", "revenue": "value_score"}
-    histogram = buyers.unpivot([], list(scores), "measure", "value").groupBy("measure", "value")
+    histogram = buyers.unpivot([], list(_SCORES), "measure", "value").groupBy("measure", "value")
     steps = (
         running_total(histogram.count(), F.col("count"), ["value"], ["measure"])
         .withColumn("score", F.expr(f"1 + {_TOP_SCORE} * (running_total - count) DIV group_total"))
@@ -41,9 +41,9 @@ def buyer_segments(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
         .collect()
     )
 
-    scored = dict.fromkeys(scores.values(), F.lit(1))
+    scored = dict.fromkeys(_SCORES.values(), F.lit(1))
     for measure, score, least in sorted(steps):
-        name = scores[measure]
+        name = _SCORES[measure]
         scored[name] = F.when(F.col(measure) >= least, score).otherwise(scored[name])
     recency = buyers.agg(F.max("last_day")).scalar() - F.col("last_day")
     return buyers.withColumns(scored).select(

@@ -23,7 +23,7 @@ def load_csv_tables(
 
     No row is dropped. Text that does not parse becomes null and is counted in
     ``unreadable_count``; broken records are kept as far as they go, and copied to
-    ``quarantine/broken_records``. If ``strict``, either fails the load before any table is replaced.
+    ``quarantine/broken_records``. If ``strict``, either fails the load before any write.
     """
     records = run_each(spark, lambda name: exports.records(spark, name), EXPORTS)
     texts = run_each(spark, lambda name: checked_rows(records[name], strict), EXPORTS)

@@ -21,7 +21,7 @@ _PLAIN_QUOTED_FIELD = rf'(?<![^,]){_OPEN_FIELD}"(?![^,])'
 
 
 def survey_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``header`` line, the ``line_end`` and ``is_plain`` of every ``file`` that has a header."""
+    """The ``header`` line, the ``line_end`` and ``is_plain`` of every ``file`` with content."""
     line = F.col("line")
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _PLAIN_QUOTED_FIELD, ""))
     bare = F.col("bare")

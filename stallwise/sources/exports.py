@@ -97,7 +97,7 @@ def broken_records(records: DataFrame) -> DataFrame:
 
 
 def checked_rows(records: DataFrame, strict: bool) -> DataFrame:
-    """All records as plain rows. Broken ones fail if ``strict``, and else are counted in a warning."""
+    """All records as plain rows. Broken ones fail if ``strict``, else a warning counts them."""
     examples = broken_records(records).select("file_name", "verdict")
     if not examples.isEmpty():
         count, (file, verdict) = examples.agg(F.count("*"), F.min(F.struct("*"))).first()
@@ -120,7 +120,8 @@ def _header_columns(header: str, file: str, required: Collection[str]) -> list[s
 def _plain_records(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
     text = StructType([StructField(name, StringType()) for name in columns])
     scan = spark.read.options(**CSV_DIALECT).csv(paths, text)
-    return scan.withColumns({"_place": F.struct(file_order()), FAULT: F.lit(None).cast(_FAULT_TYPE)})
+    no_fault = F.lit(None).cast(_FAULT_TYPE)
+    return scan.withColumns({"_place": F.struct(file_order()), FAULT: no_fault})
 
 
 def _judged_records(assembled: DataFrame, columns: list[str]) -> DataFrame:

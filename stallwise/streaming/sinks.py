@@ -65,7 +65,7 @@ class StreamOutput:
         return StoredTable(spark, f"{self.folder}/{name}", sole_writer=True)
 
     def history(self, spark: SparkSession, name: str, schema: str) -> OrderHistory:
-        """Rows that a stream keeps beside its progress, to look them up by order in later batches."""
+        """Rows that a stream keeps beside its progress, to look them up by order later."""
         return OrderHistory(self.table(spark, f"progress/{name}"), schema)
 
     def each_batch(

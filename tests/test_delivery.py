@@ -17,7 +17,8 @@ def test_it_beats_the_median_and_keeps_nine_promises_in_ten(spark, supplied_dir,
     held_out = result.where("is_held_out AND actual_days IS NOT NULL").toArrow().to_pandas()
     actual = held_out["actual_days"]
     assert 0.85 <= (actual <= held_out["promised_days"]).mean() <= 0.95
-    assert (actual - held_out["predicted_days"]).abs().mean() <= 0.98 * (actual - median).abs().mean()
+    error = (actual - held_out["predicted_days"]).abs().mean()
+    assert error <= 0.98 * (actual - median).abs().mean()
 
     model = Warehouse(spark, str(tmp_path)).read("delivery_time_model")
     assert_rows(delivery.predict_delivery_times(model, orders).select(result.columns), result)

@@ -132,12 +132,16 @@ def test_undeclared_columns_reach_the_fact_also_from_some_files_only(spark, tmp_
         product_translation=export("product_translation", "", "velas,candles"),
     )
     (tmp_path / "order_items_2.csv").write_text(export("order_items", ",tax.id", "o,2,p,s,,2,,007"))
-    fact = sales_fact_from_exports(spark, CsvExports(str(tmp_path), {"order_items": "order_items*"}))
+    exports = CsvExports(str(tmp_path), {"order_items": "order_items*"})
+    fact = sales_fact_from_exports(spark, exports)
     extras = ["market_orders_price", "tax.id", "sellers_note", "order_reviews_note"]
     assert fact.columns == [*FACT_COLUMNS, *extras]
     assert_rows(
         project(fact, ["price", *extras]),
-        [(Decimal("1.50"), "sum", None, "new", "late"), (Decimal("2.00"), "sum", "007", "new", "late")],
+        [
+            (Decimal("1.50"), "sum", None, "new", "late"),
+            (Decimal("2.00"), "sum", "007", "new", "late"),
+        ],
     )
 
 

@@ -57,7 +57,9 @@ def test_edges_holes_overlaps_and_malformed_outlines(spark):
     }
     inside = [(1, 1), (0, 0), (4, 8), (2, 3), (6, 6), (4, 4), (1, 2), (8, 4)]
     outside = [(3, 3), (-1, 0), (-1, 4), (9, 8), (12.5, 4), (4, 500)]
-    points = small_table(spark, [*inside, *outside, (10, 2), (9, 4), (9, 4)], "lng double, lat double")
-    found = locate_points(points, small_table(spark, outlines.items(), "state string, geometry string"))
+    found = locate_points(
+        small_table(spark, [*inside, *outside, (10, 2), (9, 4), (9, 4)], "lng double, lat double"),
+        small_table(spark, outlines.items(), "state string, geometry string"),
+    )
     wanted = [(*point, "B") for point in inside] + [(10, 2, "C"), (9, 4, "C")]
     assert_rows(found, [(float(lat), float(lng), state) for lng, lat, state in wanted])

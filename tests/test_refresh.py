@@ -71,7 +71,9 @@ def test_a_late_order_rewrites_only_the_orders_that_inherit_from_it(spark):
         refresh.apply("wrong", market.raw_tables(["sellers"]))
 
 
-def test_a_small_delivery_opens_few_files_and_no_order_counts_twice(spark, as_if_large, monkeypatch):
+def test_a_small_delivery_opens_few_files_and_no_order_counts_twice(
+    spark, as_if_large, monkeypatch
+):
     def orders(first: int, count: int, files: int = 1):
         cells = {"order_id": "string(id)", "file_row": "id"}
         return {

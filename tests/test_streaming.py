@@ -158,12 +158,13 @@ def test_the_lines_of_a_hot_order_are_written_by_many_tasks(inbox, configure, mo
     assert stored.count() == 5_000 and len(stored.inputFiles()) > 8
 
 
-def test_category_weights_are_not_worked_out_again_at_a_restart(spark, inbox, awkward):
+def test_category_weights_are_not_worked_out_again_at_a_restart(inbox, awkward):
+    def run(market: Marketplace):
+        return jobs.category_scores(inbox.stream("order_reviews"), market, inbox.output).wait()
+
     inbox.receive_thirds("order_reviews", 0)
-    first = rows_of(jobs.category_scores(inbox.stream("order_reviews"), awkward, inbox.output).wait())
-    no_tables = Marketplace.from_frames({})
-    again = jobs.category_scores(inbox.stream("order_reviews"), no_tables, inbox.output).wait()
-    assert_rows(again, first)
+    first = rows_of(run(awkward))
+    assert_rows(run(Marketplace.from_frames({})), first)
 
 
 def test_a_running_stream_picks_up_new_files(inbox):
