@@ -82,9 +82,9 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_score(docs: DataFrame, data_dir: str) -> Column:
-    """Train on four fifths of the labelled ``docs``, and give the column that scores any text."""
-    spark = docs.sparkSession
+def quality_score(spark: SparkSession, data_dir: str) -> Column:
+    """Train on four fifths of the labelled documents, and give the column that scores any text."""
+    docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
     return fit_quality_model(docs, labels).score(spark)
 
@@ -93,7 +93,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, and mark the fifth whose labels the model has never seen."""
     docs = read_table(spark, data_dir, "documents")
     return docs.select(
-        "doc_id", _is_held_out().alias("held_out"), quality_score(docs, data_dir).alias("score")
+        "doc_id", _is_held_out().alias("held_out"), quality_score(spark, data_dir).alias("score")
     ).withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 

@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from stallwise.llm.tables import stored
 from stallwise.operators.relational import small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import junk, prose, table
