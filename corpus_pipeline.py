@@ -23,9 +23,10 @@ from stallwise.llm.tables import broadcast_if_small, one_row_per_id, stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects, judging each by its text alone.
 
-    Rows with a null or repeated id are judged like any other. Without labels, all rows stay.
+    It learns from the labelled documents in ``sf_dir``; without any, all rows stay. Rows with a
+    null or repeated id are judged like any other.
     """
-    return docs.where(quality_score(docs, sf_dir) >= MIN_QUALITY)
+    return docs.where(quality_score(spark, sf_dir) >= MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
