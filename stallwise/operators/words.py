@@ -16,7 +16,6 @@ from stallwise.functions.text import comment_words, remove_stopwords
 from stallwise.operators.cleaning import NO_COMMENT
 from stallwise.operators.facts import with_category
 from stallwise.operators.ranking import rank_all, top_rows_per_group
-from stallwise.operators.relational import labels
 from stallwise.operators.reports import TOP_N
 from stallwise.schemas import MESSAGE
 from stallwise.session import cut_lineage

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from stallwise.functions.dates import month_label
 from stallwise.operators import reports
 from stallwise.operators.cleaning import clean_orders
-from stallwise.operators.facts import counted_fact, with_filled_orders
+from stallwise.operators.facts import WEIGHTS, as_counted, counted_fact, with_filled_orders
 from stallwise.operators.relational import union_all
 from stallwise.schemas import CATEGORY, PURCHASED
+from stallwise.session import cut_lineage
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
 
@@ -126,15 +127,18 @@ def sales_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def summary_reports(market: Marketplace, fact: DataFrame) -> dict[str, DataFrame]:
     """The fifteen reports by name, from a marketplace with cleaned orders and from its fact."""
+    # One row per category is itself a counted fact, and serves four of the reports.
+    totals = [F.sum(name).alias(name) for name in WEIGHTS]
+    categories = cut_lineage(as_counted(fact).groupBy(CATEGORY).agg(*totals))
     return {
         "top_customers": reports.top_customers(fact),
         "top_sellers": reports.top_sellers(fact),
         "order_status_counts": reports.order_status_counts(fact),
         "review_class_counts": reports.review_class_counts(fact),
-        "category_mean_score": reports.category_mean_score(fact),
-        "top_rated_categories": reports.top_rated_categories(fact),
-        "category_sales_counts": reports.category_sales_counts(fact),
-        "top_selling_categories": reports.top_selling_categories(fact),
+        "category_mean_score": reports.category_mean_score(categories),
+        "top_rated_categories": reports.top_rated_categories(categories),
+        "category_sales_counts": reports.category_sales_counts(categories),
+        "top_selling_categories": reports.top_selling_categories(categories),
         "monthly_sales": reports.monthly_sales(fact),
         "weekday_sales": reports.weekday_sales(fact),
         "weekday_orders": reports.weekday_orders(market.orders),
