@@ -48,13 +48,13 @@ def build_session(
 
 def split_hot_join_keys(spark: SparkSession) -> None:
     """Let Spark split hot keys in chains of joins, unless the session has decided otherwise."""
-    _set_where_unset(spark, _SKEW_DEFAULTS)
+    set_where_unset(spark, _SKEW_DEFAULTS)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not made itself."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -62,7 +62,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not made itself, and give their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
