@@ -7,11 +7,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from stallwise.session import set_where_unset
 
 # An odd 64-bit multiplier for rolling hashes: 2^64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Send tasks 8 MB at a time, unless the session has decided otherwise.
+
+    A batch is held several times over outside the JVM's heap, and the default allows 64 MB.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """Make every bit of a 64-bit hash depend on all the others (the SplitMix64 finaliser)."""
     hashes = (hashes ^ (hashes >> 30)) * 0xBF58476D1CE4E5B9
@@ -25,10 +36,13 @@ def runs(keys: np.ndarray) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *changes.tolist(), len(keys)]) if len(keys)]
 
 
-def text_slices(texts: pa.Array, max_bytes: int) -> list[slice]:
+def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a batch between texts, so that a slice exceeds ``max_bytes`` by its last text at most."""
     sizes = pc.binary_length(texts).to_numpy()
-    return runs((np.cumsum(sizes) - sizes) // max_bytes)
+    for rows in runs((np.cumsum(sizes) - sizes) // max_bytes):
+        yield rows
+        # Arrow would hold on to what it has freed, beside what NumPy needs for the next slice.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

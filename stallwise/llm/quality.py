@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import MULTIPLIER, scrambled, split_words, text_slices, word_hashes
+from stallwise.llm.batches import (
+    MULTIPLIER,
+    limit_batch_bytes,
+    scrambled,
+    split_words,
+    text_slices,
+    word_hashes,
+)
 from stallwise.llm.expressions import whole_text
 from stallwise.llm.tables import one_row_per_id, temporary_tables
 
@@ -26,7 +33,7 @@ _DIMENSIONS = 8
 _CHARACTER_GRAMS = (2, 3, 4)
 # A word has some twenty subwords but only one pair, which therefore counts several times.
 _PAIR_WEIGHT = 4
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**20
 
 _ROWS_PER_SHARD = 2048
 _EPOCHS = 8
@@ -65,6 +72,7 @@ class QualityModel:
                 margin[rows] += _mean_per_text(_features(texts[rows]), shipped.value)
             return pa.array(np.exp(-np.logaddexp(0, -margin)))
 
+        limit_batch_bytes(spark)
         return quality_score(whole_text())
 
 

@@ -21,8 +21,8 @@ from stallwise.session import shuffle_partitions
 
 _HASH_BITS = 56
 _CLASSES_PER_DOUBLING = 3
-_SLICE_BYTES = 2**22
-_SHINGLES_PER_BUCKET = 2_000_000
+_SLICE_BYTES = 2**21
+_SHINGLES_PER_BUCKET = 1_000_000
 # A shingle is hot if it could fill this share of a bucket. Only so many are broadcast.
 _HOT_SHARE = 1 / 16
 _MAX_HOT = 2**20

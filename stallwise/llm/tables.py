@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.llm.batches import limit_batch_bytes
 from stallwise.session import default_settings, scratch_dir, split_hot_join_keys
 from stallwise.sources.filesystem import literally
 
@@ -45,6 +46,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     split_hot_join_keys(spark)
+    limit_batch_bytes(spark)
     with default_settings(spark, _DROP_SHUFFLE_FILES):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(literally(path))

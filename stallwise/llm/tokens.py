@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stallwise.llm.batches import text_slices
+from stallwise.llm.batches import limit_batch_bytes, text_slices
 from stallwise.llm.expressions import whole_text
 
 # Ids are kept as binary values, as a trainer reads them: unsigned, 32 bits, little-endian.
@@ -58,6 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
                 names = ["doc_id", "start", "doc_tokens", "ids"]
                 yield pa.record_batch([batch["doc_id"].take(owners), *columns], names)
 
+    limit_batch_bytes(docs.sparkSession)
     length = (F.octet_length("ids") / width).cast("long").alias("length")
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
