@@ -52,7 +52,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
         firsts = store(
             sets.where("size > 0").groupBy("fingerprint", "size").agg(F.min("doc_id").alias("node"))
         )
-        records = store(_records(shared_tokens(docs, width, total, repeated), firsts, percent))
+        tokens = shared_tokens(docs, width, total, repeated, store)
+        records = store(_records(tokens, firsts, percent))
 
         classes = firsts.join(broadcast_if_small(_connect(records, percent, store)), "node", "left")
         return stored(

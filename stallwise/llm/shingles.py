@@ -2,7 +2,7 @@
 
 A shingle is known by a 56-bit hash. Its *token* carries its frequency class in the bits above the
 hash, so that sorting tokens puts the rarest first. Shingles travel in arrays, not one per row,
-which costs 8 bytes each in the one large shuffle.
+which keeps the one large shuffle small.
 """
 
 import math
@@ -61,7 +61,9 @@ def survey(docs: DataFrame, width: int, store: Store) -> tuple[DataFrame, DataFr
     )
 
 
-def shared_tokens(docs: DataFrame, width: int, total: int, repeated: DataFrame) -> DataFrame:
+def shared_tokens(
+    docs: DataFrame, width: int, total: int, repeated: DataFrame, store: Store
+) -> DataFrame:
     """Count all ``total`` shingles, and give those that occur in several documents as tokens.
 
     Each ``doc_id`` that has any gets its sorted ``tokens`` and their ``sketch``. A shingle is
@@ -97,13 +99,10 @@ def shared_tokens(docs: DataFrame, width: int, total: int, repeated: DataFrame)
         if parcels := list(batches):
             yield _by_document(*_unpacked(parcels))
 
-    return (
-        docs.mapInArrow(send, _PARCEL)
-        .repartitionById(buckets, "route")
-        .mapInArrow(count, _PARCEL)
-        .repartitionById(buckets, "route")
-        .mapInArrow(gather, f"doc_id long, tokens array<long>, sketch struct<{_SKETCH}>")
-    )
+    # Storing the tokens frees the shuffle of all shingles before the next one begins.
+    sent = docs.mapInArrow(send, _PARCEL).repartitionById(buckets, "route")
+    returned = store(sent.mapInArrow(count, _PARCEL)).repartitionById(buckets, "route")
+    return returned.mapInArrow(gather, f"doc_id long, tokens array<long>, sketch struct<{_SKETCH}>")
 
 
 def _sliced_sets(
