@@ -43,8 +43,8 @@ def full_analysis_run(
     split_hot_join_keys(spark)
     exports = CsvExports(exports) if isinstance(exports, str) else exports
     stop_words = stop_words or default_stop_words(spark)
-    texts = exports.read(spark)
     run = _Run(Warehouse(spark, output_dir), _fingerprint(spark, exports, [boundaries, stop_words]))
+    texts = exports.read(spark, [name for name in EXPORTS if not run.has(_STAGING + name)])
 
     def stage(name: str) -> Callable[[], DataFrame]:
         return lambda: parse_columns(texts[name], {"file_row": INTEGER})
@@ -109,12 +109,16 @@ class _Run:
         self._fingerprint = fingerprint
         self.tables: dict[str, DataFrame] = {}
 
+    def has(self, name: str) -> bool:
+        """Whether a table is up to date."""
+        return self._warehouse.table(name).latest_tag() == self._fingerprint
+
     def store(self, builders: Builders) -> None:
         """Build and store, side by side, those of the tables that are not up to date."""
 
         def ensure(name: str) -> DataFrame:
             table = self._warehouse.table(name)
-            if table.latest_tag() == self._fingerprint:
+            if self.has(name):
                 return table.read()
             return table.replace(builders[name](), self._fingerprint)
 

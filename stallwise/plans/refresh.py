@@ -116,7 +116,7 @@ class SalesFactRefresh:
         return (
             clean_orders(both)
             .where(~details.eqNullSafe(F.col("stored")))
-            .withColumn("version", F.lit(len(history.directory.folders())))
+            .withColumn("version", F.lit(history.directory.commit_count()))
             .repartitionByRange(position)
         )
 
@@ -125,7 +125,8 @@ class SalesFactRefresh:
         history, scratch = self._history, Warehouse(self.spark)
         added = run_each(self.spark, lambda name: history[name].added_by(delivery_id), history)
         directories = [table.directory for table in history.values()]
-        if all(len(own.folders()) == own.has_applied(delivery_id) for own in directories):
+        if all(own.commit_count() == int(own.has_applied(delivery_id)) for own in directories):
+            # The first delivery is the whole history.
             return added
 
         ids = union_all(rows.select("order_id") for rows in added.values()).distinct()

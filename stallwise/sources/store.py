@@ -26,8 +26,8 @@ from stallwise.operators.relational import union_all
 from stallwise.session import run_each, scratch_dir, shuffle_partitions
 from stallwise.sources.filesystem import FileSystem, literally
 
-# Upserts that a reader has to lay over each other before the smaller ones are merged.
-MAX_UPSERT_FOLDERS = 8
+# A table has at most this many folders. Beyond that, the smaller ones are merged.
+MAX_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,11 @@ class StoredTable:
         """Whether a write with this tag was ever committed."""
         return self._last_commit_file(_commit_suffix(tag)) is not None
 
+    def commit_count(self) -> int:
+        """How many writes were committed so far."""
+        latest = self._latest()
+        return latest.number if latest else 0
+
     def latest_tag(self) -> str | None:
         """The tag of the latest write; None before the first."""
         latest = self._latest()
@@ -115,7 +120,7 @@ class StoredTable:
         folders = latest.folders if latest else []
         if len(folders) > 1 and key != latest.key:
             raise ValueError(f"{self.path} is keyed by {latest.key}, not by {key}")
-        if key and len(folders) >= MAX_UPSERT_FOLDERS:
+        if len(folders) >= MAX_FOLDERS:
             folders = self._merge_recent(latest)
         self._commit(latest, tag, rows, key, [*folders, self._write(rows)])
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stallwise import StoredTable
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import small_table
-from stallwise.sources.store import MAX_UPSERT_FOLDERS
+from stallwise.sources.filesystem import FileSystem
+from stallwise.sources.store import MAX_FOLDERS
 from tests.comparing import assert_rows
 
 
@@ -76,10 +77,21 @@ def test_many_upserts_are_merged_without_rewriting_a_large_table(table, rows):
     wanted = {f"k{number}": chance.randrange(10**9) for number in range(20_000)}
     table.replace(rows(*wanted.items()))
     (large,) = table.folders()
-    for batch in range(2 * MAX_UPSERT_FOLDERS):
+    for batch in range(2 * MAX_FOLDERS):
         changes = {f"k{chance.randrange(-5, 20)}": batch for _ in range(4)}
         table.upsert(rows(*changes.items()), ["key"], f"batch-{batch}")
         wanted |= changes
-        assert len(table.folders()) <= MAX_UPSERT_FOLDERS
+        assert len(table.folders()) <= MAX_FOLDERS
     assert table.folders()[0] == large
     assert_rows(table.read(), wanted.items())
+
+
+def test_a_sole_writer_lists_its_commits_once_and_keeps_few_folders(spark, table, rows):
+    table.append(rows(("a", 0)), "batch-0")
+    writer = StoredTable(spark, table.path, sole_writer=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(FileSystem, "_matches")
+        for batch in [*range(MAX_FOLDERS + 2), 3]:
+            writer.append(rows(("a", batch)), f"batch-{batch}")
+    assert table.commit_count() == MAX_FOLDERS + 2 and len(table.folders()) <= MAX_FOLDERS
+    assert_rows(table.read(), [("a", batch) for batch in range(MAX_FOLDERS + 2)])
