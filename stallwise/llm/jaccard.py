@@ -95,17 +95,20 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
         if most_eligible is None:
             return components
         postings = store(_choose_leaders(postings, lists, leaders, percent))
-        pairs = _candidate_pairs(postings, percent).join(verified, ["low", "high"], "left_anti")
-        verified = verified.union(store(_verify(pairs, records, percent)))
-        components = connected_components(verified.where("linked").drop("linked"), store)
+        # Many leaders first try their best hope in each component, which settles most of them.
+        for only_best in (True, False) if leaders > _FIRST_LEADERS else (False,):
+            candidates = _candidate_pairs(postings, percent, only_best)
+            pairs = candidates.join(verified, ["low", "high"], "left_anti")
+            verified = verified.union(store(_verify(pairs, records, percent)))
+            components = connected_components(verified.where("linked").drop("linked"), store)
+            postings = (
+                postings.drop("component")
+                .join(broadcast_if_small(components), "node", "left")
+                .withColumn("component", F.coalesce("component", "node"))
+            )
         if most_eligible <= leaders:
             return components
-        postings = (
-            postings.where("not leads")
-            .drop("leads", "component")
-            .join(broadcast_if_small(components), "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
+        postings = postings.where("not leads").drop("leads")
         leaders *= _LEADER_GROWTH
 
 
@@ -173,7 +176,7 @@ def _choose_leaders(postings: DataFrame, lists: DataFrame, leaders: int, percent
     )
 
 
-def _candidate_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def _candidate_pairs(postings: DataFrame, percent: int, only_best: bool) -> DataFrame:
     """Join leaders and others on their prefixes, and filter by length, position and sketch.
 
     Each bit in which two sketches differ proves a token that only one of the sets has.
@@ -181,7 +184,8 @@ def _candidate_pairs(postings: DataFrame, percent: int) -> DataFrame:
     sizes = F.col("a.size"), F.col("b.size")
     differing = " + ".join(f"bit_count(a.sketch.{own} ^ b.sketch.{own})" for own in SKETCH_FIELDS)
     sketched_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
-    return (
+    hope = (sketched_overlap / (sizes[0] + sizes[1])).alias("hope")
+    matches = (
         postings.where("leads")
         .alias("a")
         .join(postings.alias("b"), "token")
@@ -189,11 +193,14 @@ def _candidate_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
         .where(_enough(F.least("a.rest", "b.rest"), sizes[0] + sizes[1], percent))
         .where(_enough(sketched_overlap, sizes[0] + sizes[1], percent))
-        .groupBy(
-            F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high")
-        )
-        .agg(F.min("token").alias("token"), F.min("a.node").alias("leader"))
+        .select(F.col("a.node").alias("leader"), "b.node", "b.component", "token", hope)
     )
+    first_token = F.min("token").alias("token")
+    if only_best:
+        best = F.max_by("node", "hope").alias("node")
+        matches = matches.groupBy("leader", "component").agg(best, first_token)
+    pair = F.least("leader", "node").alias("low"), F.greatest("leader", "node").alias("high")
+    return matches.groupBy(*pair).agg(first_token, F.min("leader").alias("leader"))
 
 
 def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:

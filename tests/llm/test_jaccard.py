@@ -75,14 +75,26 @@ def test_sets_from_a_tiny_vocabulary_need_many_turns(spark, as_if_large, monkeyp
     assert_rows(result, by_brute_force(texts, width=1))
 
 
-def test_a_large_group_of_near_copies_costs_few_pairs_and_each_only_once(spark, monkeypatch):
-    verified, verify = [], jaccard._verify
+@pytest.fixture
+def verified(monkeypatch) -> list:
+    seen, verify = [], jaccard._verify
 
     def recording(pairs, *others):
-        verified.extend(pairs.select("low", "high").collect())
+        seen.extend(pairs.select("low", "high").collect())
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verify", recording)
+    return seen
+
+
+def test_a_group_of_barely_similar_copies_costs_few_pairs_too(spark, verified):
+    chance, original = random.Random(7), prose(7, 150)
+    texts = {n: edited(original, chance, chance.randint(1, 4)) for n in range(1200)}
+    assert_rows(jaccard_components(documents(spark, texts.items())), by_brute_force(texts))
+    assert len(set(verified)) == len(verified) < 10 * len(texts)
+
+
+def test_a_large_group_of_near_copies_costs_few_pairs_and_each_only_once(spark, verified):
     chance, original, passage = random.Random(5), prose(5, 200), prose(6, 170)
     rows = [(n, edited(original, chance, 1)) for n in range(1000)]
     rows += [(n, f"{passage} {prose(n, 30)}") for n in range(1000, 2000)]
