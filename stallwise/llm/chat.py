@@ -58,7 +58,8 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
         .join(continued, beginning, "left_anti")
         .select("conv_id", "copies")
     )
-    texts = logged.select("conv_id", "digest", "text").distinct()
+    # Grouping by just the keys of the join lets both share one shuffle of the texts.
+    texts = logged.groupBy("conv_id", "digest").agg(F.first("text").alias("text"))
     return (
         rolled.join(maximal, "conv_id")
         .join(texts, ["conv_id", "digest"])
