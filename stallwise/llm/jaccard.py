@@ -9,10 +9,12 @@ near misses before any set is fetched.
 Thousands of near copies would give millions of pairs, though a few links per document connect
 them. So the documents under one prefix shingle take turns: a few *leaders* meet all the others and
 then leave. Documents that are connected by then need not meet, which usually ends the matter.
-Every pair that could still join two components is examined sooner or later.
+Every pair that could still join two components is examined sooner or later. That is enough for
+:func:`jaccard_components`; :func:`jaccard_links` lets all lead at once, to list every link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,17 @@ from stallwise.llm.tables import Store, broadcast_if_small, one_row_per_id, stor
 _FIRST_LEADERS = 2
 _LEADER_GROWTH = 1024
 _SUFFIX_DEPTH = 3
+# When all links are listed, a leader meets the sets under a common token in blocks of this many.
+_BLOCK_SIZE = 1024
+
+
+class JaccardLinks(NamedTuple):
+    """All links of a corpus. The smallest id represents the documents that have the same set."""
+
+    # Each ``doc_id`` with ``n_shingles``, its ``representative`` and ``n_links``, copies included.
+    members: DataFrame
+    # Each two linked representatives, ``low`` and ``high``, with their ``similarity``.
+    pairs: DataFrame
 
 
 def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -40,21 +53,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     Rows without an id are left out, rows that share one count once, other columns are ignored, and
     an empty table gives no rows.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must lie in 1..100, and width must be positive")
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    docs = docs.withColumn("text", whole_text())
-
     with temporary_tables(docs.sparkSession) as store:
-        sets, repeated = survey(docs, width, store)
-        total = sets.agg(F.sum("size")).first()[0] or 0
-        # Of documents with the same set, only the first takes part in the join.
-        firsts = store(
-            sets.where("size > 0").groupBy("fingerprint", "size").agg(F.min("doc_id").alias("node"))
-        )
-        tokens = shared_tokens(docs, width, total, repeated, store)
-        records = store(_records(tokens, firsts, percent))
-
+        sets, firsts, records = _prepare(docs, percent, width, store)
         classes = firsts.join(broadcast_if_small(_connect(records, percent, store)), "node", "left")
         return stored(
             sets.join(classes, ["fingerprint", "size"], "left").select(
@@ -65,6 +65,50 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
         )
 
 
+def jaccard_links(docs: DataFrame, percent: int = 80, width: int = 5) -> JaccardLinks:
+    """List every link between different sets, to see why documents were grouped or pick a cut-off.
+
+    Links and odd rows are as in :func:`jaccard_components`. Prefer that function for dropping near
+    copies: a group of them has links by the square of its size, and this one verifies them all.
+    """
+    with temporary_tables(docs.sparkSession) as store:
+        sets, firsts, records = _prepare(docs, percent, width, store)
+        candidates = store(_all_candidates(records, percent, store))
+        pairs = stored(_verify(candidates, records, percent).dropna())
+
+        ends = pairs.select("low", "high").union(pairs.select("high", "low")).toDF("own", "node")
+        partners = ends.join(firsts, "node").groupBy("own").sum("copies").toDF("node", "partners")
+        classes = store(firsts.join(partners, "node", "left"))
+        members = sets.join(classes, ["fingerprint", "size"], "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("node", "doc_id").alias("representative"),
+            (F.zeroifnull("partners") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        )
+        return JaccardLinks(stored(members), pairs)
+
+
+def _prepare(
+    docs: DataFrame, percent: int, width: int, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Describe the set of each document, each distinct set, and the sets that could be linked."""
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must lie in 1..100, and width must be positive")
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    docs = docs.withColumn("text", whole_text())
+
+    sets, repeated = survey(docs, width, store)
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    # Of documents with the same set, only the first takes part in the join.
+    firsts = store(
+        sets.where("size > 0")
+        .groupBy("fingerprint", "size")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    )
+    tokens = shared_tokens(docs, width, total, repeated, store)
+    return sets, firsts, store(_records(tokens, firsts.select("node", "size"), percent))
+
+
 def _enough(overlap, sizes, percent: int):
     """Whether an overlap links two sets whose sizes add up to ``sizes``; on columns or numbers."""
     return overlap * (100 + percent) >= sizes * percent
@@ -86,7 +130,7 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
     """Let more and more leaders meet the others, until no prefix token spans two components."""
     postings = _prefix_postings(records, percent).withColumn("component", F.col("node"))
     components = postings.select("node", "component").limit(0)
-    verified = components.toDF("low", "high").withColumn("linked", F.lit(False))
+    verified = components.toDF("low", "high").withColumn("similarity", F.lit(1.0))
     leaders = _FIRST_LEADERS
 
     while True:
@@ -97,10 +141,10 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
         postings = store(_choose_leaders(postings, lists, leaders, percent))
         # Many leaders first try their best hope in each component, which settles most of them.
         for only_best in (True, False) if leaders > _FIRST_LEADERS else (False,):
-            candidates = _candidate_pairs(postings, percent, only_best)
+            candidates = _candidate_pairs(postings.where("leads"), postings, percent, only_best)
             pairs = candidates.join(verified, ["low", "high"], "left_anti")
             verified = verified.union(store(_verify(pairs, records, percent)))
-            components = connected_components(verified.where("linked").drop("linked"), store)
+            components = connected_components(verified.dropna().drop("similarity"), store)
             postings = (
                 postings.drop("component")
                 .join(broadcast_if_small(components), "node", "left")
@@ -112,6 +156,18 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
         leaders *= _LEADER_GROWTH
 
 
+def _all_candidates(records: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Let every indexed posting lead. A common token's blocks are joined by different tasks."""
+    postings = _prefix_postings(records, percent).withColumn("component", F.col("node"))
+    lists = postings.groupBy("token").count().where("count > 1")
+    blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
+    postings = store(postings.join(store(lists), "token"))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    leaders = postings.where(_is_indexed(percent)).withColumn("block", every_block)
+    others = postings.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    return _candidate_pairs(leaders, others, percent, keys=["token", "block"])
+
+
 def _prefix_postings(records: DataFrame, percent: int) -> DataFrame:
     """One row per prefix ``token``, with the number of tokens from it to the end as ``rest``."""
     shared = F.size("tokens").cast("long")
@@ -176,7 +232,13 @@ def _choose_leaders(postings: DataFrame, lists: DataFrame, leaders: int, percent
     )
 
 
-def _candidate_pairs(postings: DataFrame, percent: int, only_best: bool) -> DataFrame:
+def _candidate_pairs(
+    leaders: DataFrame,
+    others: DataFrame,
+    percent: int,
+    only_best: bool = False,
+    keys: Sequence[str] = ("token",),
+) -> DataFrame:
     """Join leaders and others on their prefixes, and filter by length, position and sketch.
 
     Each bit in which two sketches differ proves a token that only one of the sets has.
@@ -186,9 +248,8 @@ def _candidate_pairs(postings: DataFrame, percent: int, only_best: bool) -> Data
     sketched_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
     hope = (sketched_overlap / (sizes[0] + sizes[1])).alias("hope")
     matches = (
-        postings.where("leads")
-        .alias("a")
-        .join(postings.alias("b"), "token")
+        leaders.alias("a")
+        .join(others.alias("b"), list(keys))
         .where(F.col("a.component") != F.col("b.component"))
         .where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
         .where(_enough(F.least("a.rest", "b.rest"), sizes[0] + sizes[1], percent))
@@ -204,7 +265,7 @@ def _candidate_pairs(postings: DataFrame, percent: int, only_best: bool) -> Data
 
 
 def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
-    """Say whether each pair is ``linked``.
+    """Give each pair its ``similarity``, or null if it is not linked.
 
     A leader may have very many pairs. Its set is fetched last, when the rows are heavy enough for
     adaptive execution to notice and split them.
@@ -214,11 +275,12 @@ def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             sizes = batch["size"].to_numpy() + batch["leader_size"].to_numpy()
             rows = zip(batch["tokens"], batch["leader_tokens"], batch["token"].to_numpy(), sizes)
-            linked = [
-                _is_linked(left.values.to_numpy(), right.values.to_numpy(), token, both, percent)
+            found = [
+                _similarity(left.values.to_numpy(), right.values.to_numpy(), token, both, percent)
                 for left, right, token, both in rows
             ]
-            yield batch.select(["low", "high"]).append_column("linked", pa.array(linked))
+            similarities = pa.array(found, pa.float64())
+            yield batch.select(["low", "high"]).append_column("similarity", similarities)
 
     other = F.when(F.col("leader") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     records = records.select("node", "size", "tokens")
@@ -226,17 +288,20 @@ def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
         pairs.withColumn("node", other)
         .join(records, "node")
         .join(records.toDF("leader", "leader_size", "leader_tokens"), "leader")
-        .mapInArrow(verify_batches, "low long, high long, linked boolean")
+        .mapInArrow(verify_batches, "low long, high long, similarity double")
     )
 
 
-def _is_linked(left: np.ndarray, right: np.ndarray, token: int, sizes: int, percent: int) -> bool:
+def _similarity(
+    left: np.ndarray, right: np.ndarray, token: int, sizes: int, percent: int
+) -> float | None:
     """Count the matches before ``token``; count the rest only if the suffix filter leaves hope."""
     i, j = left.searchsorted(token), right.searchsorted(token)
     before = _overlap(left[:i], right[:j])
     if not _enough(before + _overlap_bound(left[i:], right[j:], _SUFFIX_DEPTH), sizes, percent):
-        return False
-    return bool(_enough(before + _overlap(left[i:], right[j:]), sizes, percent))
+        return None
+    overlap = before + _overlap(left[i:], right[j:])
+    return overlap / (sizes - overlap) if _enough(overlap, sizes, percent) else None
 
 
 def _overlap(left: np.ndarray, right: np.ndarray) -> int:

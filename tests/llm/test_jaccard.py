@@ -1,19 +1,20 @@
 """The Jaccard join, against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from stallwise.llm import jaccard, queries, shingles
-from stallwise.llm.jaccard import jaccard_components
+from stallwise.llm.jaccard import jaccard_components, jaccard_links
 from stallwise.llm.sql import JACCARD_COMPONENTS
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, prose, smallest_reachable
 
 
-def by_brute_force(texts: dict, percent: int = 80, width: int = 5) -> list[tuple]:
+def sets_and_links(texts: dict, percent: int, width: int) -> tuple[dict, list[tuple]]:
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
@@ -24,6 +25,11 @@ def by_brute_force(texts: dict, percent: int = 80, width: int = 5) -> list[tuple
         for a, b in combinations(sets, 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
+    return sets, links
+
+
+def by_brute_force(texts: dict, percent: int = 80, width: int = 5) -> list[tuple]:
+    sets, links = sets_and_links(texts, percent, width)
     return [(own, len(sets[own]), root) for own, root in smallest_reachable(sets, links).items()]
 
 
@@ -103,6 +109,31 @@ def test_a_large_group_of_near_copies_costs_few_pairs_and_each_only_once(spark,
     assert len(set(verified)) == len(verified) < 15_000
 
 
+def test_every_link_is_listed_once_with_its_similarity(spark, as_if_large, monkeypatch, verified):
+    monkeypatch.setattr(jaccard, "_BLOCK_SIZE", 8)
+    chance, long = random.Random(9), prose(9, 60_000)
+    texts = [prose(seed, 70) for seed in range(3)]
+    for _ in range(300):
+        texts.append(edited(chance.choice(texts[:40]), chance, chance.randrange(4)))
+    texts = dict(enumerate([*texts, None, "", " ", "Hi there", "hi\nTHERE", long, long + " end"]))
+    sets, links = sets_and_links(texts, 80, 5)
+    first = {own: min(other for other in sets if sets[other] == sets[own]) for own in sets}
+    degree = Counter(end for link in links for end in link)
+
+    members, pairs = jaccard_links(documents(spark, [*texts.items(), (0, texts[0]), (None, long)]))
+    assert_rows(
+        members,
+        [(own, len(held), first[own] if held else own, degree[own]) for own, held in sets.items()],
+    )
+    wanted = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if (a, b) == (first[a], first[b])
+    ]
+    assert_rows(pairs, wanted)
+    assert 100 < len(wanted) <= len(verified) == len(set(verified))
+
+
 def test_the_suffix_filter_never_underestimates():
     chance = np.random.default_rng(0)
     for _ in range(500):
@@ -114,3 +145,6 @@ def test_the_suffix_filter_never_underestimates():
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_join(spark, rows):
     assert_rows(jaccard_components(documents(spark, rows)), by_brute_force(dict(rows)))
+    members, pairs = jaccard_links(documents(spark, rows))
+    assert_rows(members, [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
+    assert_rows(pairs, [])
