@@ -3,17 +3,22 @@
 A chat service logs the whole history with every request, so a conversation of ten turns may also
 be there with two, four, six and eight. Every beginning of a conversation gets a rolling hash of
 its turns. A conversation whose full hash is a beginning of another is such a snapshot.
+
+All this is decided on digests. The texts are shuffled once, into the rows that are rendered.
 """
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.llm.expressions import running_sums, whole_text
-from stallwise.llm.tables import stored
+from stallwise.llm.tables import Store, broadcast_if_small, stored, temporary_tables
 from stallwise.operators.ranking import running_total
 
+_DIGEST_BYTES = 16
+
 
 class ChatTemplate(NamedTuple):
     """What stands before the role of a turn, between role and text, and after the text."""
@@ -26,102 +31,128 @@ class ChatTemplate(NamedTuple):
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 
 
-def collapse_snapshots(turns: DataFrame) -> DataFrame:
-    """Keep the turns of those conversations that no other conversation begins with.
+def collapse_snapshots(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+    """Keep those conversations that no other conversation begins with.
 
-    Gives ``conv_id``, ``position`` from 1, ``role``, ``text`` and ``copies``, the number of logged
-    conversations with just these turns, of which the smallest id stays. Turns are equal if role
-    and whole text are; ``turn`` only orders them. Branches of one beginning all stay.
+    Gives ``conv_id``, ``part``, the ``turns`` in order, each with ``role`` and ``text``, and
+    ``copies``, the number of logged conversations with just these turns, of which the smallest id
+    stays. A conversation of more than ``turns_per_part`` turns goes on in further parts, counted
+    from 0. Turns are equal if role and whole text are; ``turn`` only orders them. Branches of one
+    beginning all stay.
 
     A null text is empty, a null role is ``unknown``, and a null ``turn`` comes last. Turns with the
     same number go by role and then by a digest of their text. Repeated rows count once, rows
     without ``conv_id`` are left out, other columns are ignored, and an empty table gives no rows.
     """
-    logged = (
-        turns.select(
-            "conv_id",
-            "turn",
-            F.coalesce("role", F.lit("unknown")).alias("role"),
-            whole_text().alias("text"),
-        )
-        .where(F.col("conv_id").isNotNull())
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    place = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, _DIGEST_BYTES).alias("digest"),
+    )
+    logged = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", place.alias("place"), whole_text().alias("text")
     )
-    rolled = stored(_with_prefix_hashes(logged.drop("text").distinct()))
 
-    beginning = ["position", "prefix"]
-    continued = rolled.where("position < length").select(beginning).distinct()
-    maximal = (
-        rolled.where("position = length")
-        .groupBy(beginning)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        .join(continued, beginning, "left_anti")
-        .select("conv_id", "copies")
+    part = F.expr(f"(position - 1) div {turns_per_part}")
+    with temporary_tables(turns.sparkSession) as store:
+        rolled = _rolled(logged.drop("text"), turns_per_part, store)
+        rolled = store(rolled.withColumn("place", F.when(part > 0, F.col("place"))))
+        overflow = stored(rolled.where(part > 0).select("conv_id", "place", part.alias("part")))
+        all_parts = F.explode(F.sequence(F.lit(0), part)).alias("part")
+        kept = stored(_maximal(rolled).select("conv_id", all_parts, "copies"))
+
+    in_order = F.sort_array(F.collect_set(F.struct("place", "text")))
+    said = F.transform(
+        in_order, lambda own: F.struct(own.place.role.alias("role"), own.text.alias("text"))
     )
-    # Grouping by just the keys of the join lets both share one shuffle of the texts.
-    texts = logged.groupBy("conv_id", "digest").agg(F.first("text").alias("text"))
     return (
-        rolled.join(maximal, "conv_id")
-        .join(texts, ["conv_id", "digest"])
-        .select("conv_id", "position", "role", "text", "copies")
+        logged.join(broadcast_if_small(overflow), ["conv_id", "place"], "left")
+        .withColumn("part", F.zeroifnull("part"))
+        .groupBy("conv_id", "part")
+        .agg(said.alias("turns"))
+        .join(kept, ["conv_id", "part"])
     )
 
 
 def render_conversations(
-    turns: DataFrame,
-    template: ChatTemplate = CHATML,
-    learned_role: str = "assistant",
-    turns_per_part: int = 1024,
+    conversations: DataFrame, template: ChatTemplate = CHATML, learned_role: str = "assistant"
 ) -> DataFrame:
-    """Render the result of :func:`collapse_snapshots` as one ``text`` per ``conv_id`` and ``part``.
+    """Render each row of :func:`collapse_snapshots` as one ``text`` of ``n_turns`` turns.
 
-    A conversation of more than ``turns_per_part`` turns goes on in further parts, counted from 0.
     ``loss_spans`` are the code point ranges, end exclusive, of what ``learned_role`` says,
     including the end of its turn. Texts are not escaped, so trust the spans rather than markers.
     """
-    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    said = F.concat("text", F.lit(template.after_text))
-    turn = F.struct(
-        "position",
-        F.concat(opening, said).alias("rendered"),
-        F.when(F.col("role") == learned_role, F.length(said)).alias("learned"),
+    before_role, after_role, after_text = map(F.lit, template)
+    rendered = F.transform(
+        "turns", lambda turn: F.concat(before_role, turn.role, after_role, turn.text, after_text)
+    )
+
+    def span(turn: Column, end: Column) -> Column:
+        start = end - F.length(turn.text) - len(template.after_text)
+        return F.when(turn.role == learned_role, F.struct(start.alias("start"), end.alias("end")))
+
+    ends = running_sums(F.transform("rendered", lambda text: F.length(text).cast("long")))
+    return conversations.withColumn("rendered", rendered).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        "copies",
+        F.array_join("rendered", "").alias("text"),
+        F.array_compact(F.zip_with("turns", ends, span)).alias("loss_spans"),
     )
 
-    def span(end: Column, learned: Column) -> Column:
-        return F.struct((end - learned).alias("start"), end.alias("end"))
 
-    ends = running_sums(F.transform("turns.rendered", lambda text: F.length(text).cast("long")))
-    spans = F.filter(F.zip_with(ends, "turns.learned", span), lambda own: own["start"].isNotNull())
-    part = F.expr(f"(position - 1) div {turns_per_part}").alias("part")
+def _maximal(rolled: DataFrame) -> DataFrame:
+    """The first ``conv_id``, last ``position`` and ``copies`` of each log that none continues."""
+    beginning = ["position", "prefix"]
+    continued = rolled.where("position < length").select(beginning).distinct()
     return (
-        turns.groupBy("conv_id", part, "copies")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.count("*").alias("n_turns"))
-        .select(
-            "conv_id",
-            "part",
-            "n_turns",
-            "copies",
-            F.array_join("turns.rendered", "").alias("text"),
-            spans.alias("loss_spans"),
-        )
+        rolled.where("position = length")
+        .groupBy(beginning)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .join(continued, beginning, "left_anti")
     )
 
 
-def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
+def _rolled(turns: DataFrame, turns_per_task: int, store: Store) -> DataFrame:
+    """Hash ordinary conversations in a window each, and spread longer ones over many tasks."""
+    lengths = turns.groupBy("conv_id").count()
+    long_ids = broadcast_if_small(store(lengths.where(F.col("count") > turns_per_task)))
+    ordinary = turns.join(long_ids, "conv_id", "left_anti").repartition("conv_id").distinct()
+    rolled = _with_prefix_hashes(ordinary, _windowed_total)
+    if long_ids.isEmpty():
+        return rolled
+    long = turns.join(long_ids, "conv_id", "left_semi").distinct()
+    return rolled.union(_with_prefix_hashes(long, running_total))
+
+
+def _windowed_total(
+    df: DataFrame, amount: Column, order_by: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
+    """Like :func:`~stallwise.operators.ranking.running_total`, for groups of a bounded size."""
+    whole = Window.partitionBy(*groups)
+    so_far = whole.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(amount)
+    return df.withColumns({"running_total": total.over(so_far), "group_total": total.over(whole)})
+
+
+def _with_prefix_hashes(turns: DataFrame, add_up: Callable[..., DataFrame]) -> DataFrame:
     """Add each turn's ``position``, its conversation's ``length`` and the ``prefix`` hash up to it.
 
     The hash is a running sum of 92-bit terms that depend on a turn and its position. Unlike a
     chain of hashes, a sum can be split over many tasks, however long the conversation is.
     """
-    order = [F.asc_nulls_last("turn"), "role", "digest"]
-    placed = running_total(turns, F.lit(1), order, ["conv_id"]).withColumnsRenamed(
+    placed = add_up(turns, F.lit(1), ["place"], ["conv_id"]).withColumnsRenamed(
         {"running_total": "position", "group_total": "length"}
     )
+    turn = "position", "place.role", "place.digest"
     high, low = (
-        F.shiftrightunsigned(F.xxhash64(F.lit(bits), "position", "role", "digest"), 64 - bits)
-        for bits in (62, 30)
+        F.shiftrightunsigned(F.xxhash64(F.lit(bits), *turn), 64 - bits) for bits in (62, 30)
     )
     term = (high.cast("decimal(19,0)") * 2**30 + low + 1).cast("decimal(28,0)")
-    return running_total(placed, term, ["position"], ["conv_id"]).select(
+    return add_up(placed, term, ["position"], ["conv_id"]).select(
         *placed.columns, F.col("running_total").alias("prefix")
     )

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from stallwise.llm import queries
 from stallwise.llm.chat import ChatTemplate, collapse_snapshots, render_conversations
 from stallwise.llm.sql import MAXIMAL_CONVERSATIONS
@@ -16,7 +18,8 @@ def test_the_job_matches_its_sql(spark, supplied_dir):
     assert_matches_sql(result, MAXIMAL_CONVERSATIONS, supplied_dir)
 
 
-def test_only_maximal_conversations_stay_however_long_they_are(spark, as_if_large):
+@pytest.mark.parametrize("per_part", [1024, 2])
+def test_only_maximal_conversations_stay_however_long_they_are(spark, as_if_large, per_part):
     chance = random.Random(0)
     sayings = [("user", "yes"), ("user", "no"), ("assistant", "yes"), ("use", "ryes")]
     logs = [chance.choices(sayings, k=chance.randint(1, 4)) for _ in range(200)]
@@ -34,7 +37,17 @@ def test_only_maximal_conversations_stay_however_long_they_are(spark, as_if_larg
         and not any(other != log and other[: len(log)] == log for other in logs)
         for position, said in enumerate(log, 1)
     ]
-    assert_rows(collapse_snapshots(table(spark, rows, SCHEMA)), wanted)
+    kept = collapse_snapshots(table(spark, rows, SCHEMA), per_part)
+    turns = kept.selectExpr("*", "posexplode(turns)")
+    assert_rows(
+        turns.selectExpr("conv_id", f"part * {per_part} + pos + 1", "col.*", "copies"), wanted
+    )
+
+
+def test_the_texts_are_shuffled_once(spark, as_if_large, supplied_dir):
+    plan = queries.chat_formatting(spark, supplied_dir)._jdf.queryExecution().executedPlan()
+    # The second exchange brings the ids of the kept conversations to the texts.
+    assert plan.toString().count("Exchange hashpartitioning") == 2
 
 
 def test_odd_turns_are_rendered_in_parts_with_their_loss_spans(spark):
@@ -44,9 +57,9 @@ def test_odd_turns_are_rendered_in_parts_with_their_loss_spans(spark):
         *[(1, 5, "user", "😐"), (1, 5, "user", "😐"), (1, 5, "assistant", "Hi")],
         *[(2, 7, "unknown", ""), (None, 0, "user", "nobody's")],
     ]
-    kept = collapse_snapshots(table(spark, rows, SCHEMA))
+    kept = collapse_snapshots(table(spark, rows, SCHEMA), turns_per_part=3)
     assert_rows(
-        render_conversations(kept, ChatTemplate("<", ">", ";"), turns_per_part=3),
+        render_conversations(kept, ChatTemplate("<", ">", ";")),
         [
             (1, 0, 3, 1, "<unknown>;<assistant>Hi;<user>😐;", [{"start": 21, "end": 24}]),
             (1, 1, 1, 1, f"<assistant>{long};", [{"start": 11, "end": 500_012}]),
