@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids.
 
 A byte-level tokenizer never merges across certain places, such as the space before a word. Texts
-are cut there, and each distinct word of a slice of the input is encoded only once.
+are cut there, and a task looks up the ids of a word that it has met instead of encoding it again.
 """
 
 import re
@@ -25,6 +25,8 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2**23
 _WORDS_PER_CALL = 256
+# The words that a task meets first are mostly common ones. It remembers this many bytes of them.
+_REMEMBERED_BYTES = 2**22
 # The first bytes of characters that are surely not white space, nor the "<" of a special token.
 _WORD_STARTS = [*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _LETTERS = list(string.ascii_letters.encode())
@@ -44,11 +46,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer, id_bytes = tokenizer or _load(shipped.value[0]), shipped.value[1]
+            encoder = encoder or _Encoder(*shipped.value)
             for rows in text_slices(batch["text"], _SLICE_BYTES):
-                encoded = (ids + end for ids in _encode(tokenizer, batch["text"][rows], id_bytes))
+                encoded = (ids + end for ids in encoder.encode(batch["text"][rows]))
                 pieces = [
                     (row, at // width, len(ids) // width, ids[at : at + max_length * width])
                     for row, ids in enumerate(encoded, rows.start)
@@ -104,20 +106,40 @@ def _bytes_per_id(definition: str) -> np.ndarray | None:
     return lengths
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, id_bytes: np.ndarray | None) -> Iterator[bytes]:
-    """The ids of each text."""
-    if id_bytes is None:
-        return (_ids(tokenizer, text).tobytes() for text in texts.to_pylist())
-    text_starts, data = _buffers(pa.concat_arrays([texts]).cast(pa.large_string()))
-    is_cut = _sure_starts(data)
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-
-    encoded = _encode_words(tokenizer, words.dictionary, id_bytes).take(words.indices)
-    ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-    return (own.tobytes() for own in np.split(ids, bounds[cuts.searchsorted(text_starts[1:-1])]))
+class _Encoder:
+    """A tokenizer, with the ids of the words that it has already encoded."""
+
+    def __init__(self, definition: str, id_bytes: np.ndarray | None):
+        self._tokenizer, self._id_bytes = _load(definition), id_bytes
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(ID_TYPE)))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text."""
+        if self._id_bytes is None:
+            return (_ids(self._tokenizer, text).tobytes() for text in texts.to_pylist())
+        text_starts, data = _buffers(pa.concat_arrays([texts]).cast(pa.large_string()))
+        is_cut = _sure_starts(data)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+
+        encoded = self._look_up(words)
+        text_ends = encoded.offsets.to_numpy()[cuts.searchsorted(text_starts[1:-1])]
+        return (own.tobytes() for own in np.split(encoded.values.to_numpy(), text_ends))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A dictionary keeps the order of arrival, so new words come last."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids = _encode_words(
+            self._tokenizer, pa.concat_arrays([numbered.dictionary[known:]]), self._id_bytes
+        )
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+
+        remembered = _buffers(numbered.dictionary)[0].searchsorted(_REMEMBERED_BYTES, "right") - 1
+        self._words, self._word_ids = numbered.dictionary[:remembered], word_ids[:remembered]
+        return word_ids.take(numbered.indices[known:])
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array, id_bytes: np.ndarray) -> pa.ListArray:
