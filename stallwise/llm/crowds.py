@@ -1,8 +1,11 @@
-"""Counting links exactly inside components that are too dense for neighbour lists.
+"""Finding exactly all links of components that are too dense for neighbour lists.
 
 Two vectors within half the threshold angle of one centre are linked, by the triangle inequality.
 The *core* of a crowd of near copies is therefore counted without any comparison. Only the *fringe*
 is compared with the other members, block by block, and only counts leave the tasks.
+
+By the same inequality, an outside vector can only link with a member if its angle to the centre is
+at most the crowd's radius plus the threshold angle. Every such *visitor* meets all the members.
 """
 
 import math
@@ -10,34 +13,80 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.tables import Store
 from stallwise.llm.vectors import of_one_length, unit_rows
+from stallwise.operators.relational import union_all
 
 BLOCK_SIZE = 1024
-# Keeps rounding errors from admitting a vector at the very edge of the core.
-_MARGIN = 1e-9
+# An angle that keeps rounding errors from admitting a vector to the core or turning a visitor away.
+_MARGIN = 1e-6
+
+
+def explore_crowds(
+    points: DataFrame, crowds: DataFrame, threshold: float, store: Store
+) -> DataFrame:
+    """Apply :func:`count_partners` to the components in ``crowds``, and to all that they reach.
+
+    A component that turns out to be linked with a crowd is explored in its turn. So every point of
+    a crowd's true component gets rows, and each of its links is counted once.
+    """
+    counts = []
+    joining = crowds.select("component", F.col("component").alias("crowd"))
+    while not joining.isEmpty():
+        marked = store(points.join(joining, "component", "left"))
+        points = marked.where("crowd is null").drop("crowd")
+        members = marked.where("crowd is not null").withColumn("component", F.col("crowd"))
+        found = store(count_partners(members.drop("crowd"), threshold, store, outsiders=points))
+        counts.append(found)
+        joining = store(
+            found.where("home != component")
+            .join(points, "node", "left_semi")
+            .groupBy(F.col("home").alias("component"))
+            .agg(F.min("component").alias("crowd"))
+        )
+    return union_all(counts)
 
 
 def count_partners(
-    members: DataFrame, threshold: float, store: Store, block_size: int = BLOCK_SIZE
+    members: DataFrame,
+    threshold: float,
+    store: Store,
+    block_size: int = BLOCK_SIZE,
+    outsiders: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum the ``weight`` of the members of its ``component`` that each ``node`` is linked with.
+    """Sum the ``weight`` of each ``node``'s partners, over all links that touch one of ``members``.
 
-    A node's sum may be spread over several rows of ``partners``.
+    The other end may be in the same ``component``, in another, or among the ``outsiders``. A node's
+    sum may be spread over several rows of ``partners``. Each names the node's own component as
+    ``home``, and a ``component`` that this is connected with.
     """
-    members = store(_mark_cores(members, threshold, store))
-    core = F.col("core")
+    centres = store(_centres(members))
+    members = store(_with_angles(members, centres))
+    radii = members.groupBy("component").agg(F.max("angle").alias("radius"))
+    reach = F.col("radius") + math.acos(threshold) + _MARGIN
+    zones = centres.join(radii, "component").select("component", "vector", reach.alias("reach"))
+
+    own = ["node", "weight", "vector", F.col("component").alias("home")]
+    candidates = members.select(*own, F.lit(True).alias("crowded"))
+    if outsiders is not None:
+        candidates = candidates.union(outsiders.select(*own, F.lit(False)))
+    visitors = _visitors(candidates, store(zones), block_size).withColumn("core", F.lit(False))
+    is_core = F.col("angle") <= math.acos(threshold) / 2 - _MARGIN
+    present = store(members.select(*own, "component", is_core.alias("core")).unionByName(visitors))
+
+    core, visitor = F.col("core"), F.col("home") != F.col("component")
     crowds = store(
-        members.groupBy("component").agg(
+        present.groupBy("component").agg(
             F.sum(F.when(core, F.col("weight"))).alias("core_weight"),
             F.ceil(F.count_if(core) / block_size).alias("core_blocks"),
-            F.ceil(F.count_if(~core) / block_size).alias("fringe_blocks"),
+            F.ceil(F.count_if(~core & ~visitor) / block_size).alias("fringe_blocks"),
+            F.ceil(F.count_if(visitor) / block_size).alias("visitor_blocks"),
         )
     )
-    members = members.join(crowds, "component")
+    present = present.join(crowds, "component")
 
     def compare_blocks(tile: pa.Table) -> pa.Table:
         nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
@@ -46,39 +95,88 @@ def count_partners(
         linked = (units[low] @ units[high].T >= threshold) & (nodes[low, None] != nodes[high])
         partners = np.zeros(len(nodes), np.int64)
         partners[low], partners[high] = linked @ weights[high], weights[low] @ linked
-        return pa.table({"node": nodes, "partners": partners})
+        return tile.select(["node", "home", "component"]).append_column("partners", [partners])
 
-    # The fringe has the first block numbers. It meets every block, and the core only the fringe.
-    fringe_blocks, core_blocks, draw = F.col("fringe_blocks"), F.col("core_blocks"), F.hash("node")
-    block = F.when(core, fringe_blocks + F.pmod(draw, core_blocks))
-    blocks_met = fringe_blocks + F.when(core, 0).otherwise(core_blocks)
+    # Blocks are numbered from the core over the fringe to the visitors. The fringe meets every
+    # block, and the other two every block but those of their own kind.
+    first_fringe, draw = F.col("core_blocks"), F.hash("node")
+    first_visitor = first_fringe + F.col("fringe_blocks")
+    block = (
+        F.when(core, F.pmod(draw, "core_blocks"))
+        .when(visitor, first_visitor + F.pmod(draw, "visitor_blocks"))
+        .otherwise(first_fringe + F.pmod(draw, "fringe_blocks"))
+    )
+    start = F.when(core, first_fringe).otherwise(0)
+    stop = first_visitor + F.when(visitor, 0).otherwise(F.col("visitor_blocks"))
     compared = (
-        members.where(fringe_blocks > 0)
-        .withColumn("block", block.otherwise(F.pmod(draw, fringe_blocks)))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+        present.where(start < stop)
+        .withColumn("block", block)
+        .withColumn("met", F.explode(F.sequence(start, stop - 1)))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
         .groupBy("component", "low", "high")
-        .applyInArrow(compare_blocks, "node long, partners long")
+        .applyInArrow(compare_blocks, "node long, home long, component long, partners long")
+        .where(~visitor | (F.col("partners") > 0))
     )
-    implied = members.where(core).select("node", F.col("core_weight") - F.col("weight"))
-    return compared.union(implied)
+    implied = F.col("core_weight") - F.col("weight")
+    return compared.union(present.where(core).select("node", "home", "component", implied))
 
 
-def _mark_cores(members: DataFrame, threshold: float, store: Store) -> DataFrame:
-    centres = store(
+def _centres(members: DataFrame) -> DataFrame:
+    return (
         members.select("component", F.posexplode("vector").alias("axis", "value"))
         .groupBy("component", "axis")
         .agg(F.avg("value").alias("mean"))
         .groupBy("component")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("vector"))
     )
-    least_cosine = math.cos(math.acos(threshold) / 2) + _MARGIN
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_angles(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each member's ``angle`` to its centre, or pi if the centre has no direction."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in of_one_length(batches):
             cosines = (unit_rows(batch["vector"]) * unit_rows(batch["centre"])).sum(axis=1)
-            is_core = pa.array(cosines >= least_cosine)
-            yield batch.drop_columns("centre").append_column("core", is_core)
+            yield batch.drop_columns("centre").append_column("angle", pa.array(_angles(cosines)))
+
+    centred = members.join(centres.withColumnRenamed("vector", "centre"), "component")
+    schema = centred.drop("centre").withColumn("angle", F.lit(0.0)).schema
+    return centred.mapInArrow(measure, schema)
+
+
+def _visitors(points: DataFrame, zones: DataFrame, block_size: int) -> DataFrame:
+    """A row for each point and foreign ``component`` whose ``reach`` it is in.
+
+    Every block of points meets every block of centres, so neither need fit in one place.
+    """
+    point_blocks, zone_blocks = (df.count() // block_size + 1 for df in (points, zones))
+
+    def each(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def admit(tile: pa.Table) -> pa.Table:
+        centres, near = tile.filter(tile["node"].is_null()), tile.filter(tile["node"].is_valid())
+        point = zone = np.empty(0, np.int64)
+        if len(centres) and len(near):
+            angles = _angles(unit_rows(near["vector"]) @ unit_rows(centres["vector"]).T)
+            # Of two crowds, one visits the other, so that their links are counted once.
+            is_host = near["home"].to_numpy()[:, None] <= centres["component"].to_numpy()
+            stays = near["crowded"].to_numpy()[:, None] & is_host
+            point, zone = np.nonzero((angles <= centres["reach"].to_numpy()) & ~stays)
+        admitted = near.select(["node", "weight", "vector", "home"]).take(point)
+        return admitted.append_column("component", centres["component"].take(zone))
+
+    points = points.withColumn("row", F.pmod(F.hash("node"), F.lit(point_blocks)))
+    zones = zones.withColumn("column", F.pmod(F.hash("component"), F.lit(zone_blocks)))
+    tiles = points.withColumn("column", each(zone_blocks)).unionByName(
+        zones.withColumn("row", each(point_blocks)), allowMissingColumns=True
+    )
+    return (
+        tiles.withColumn("length", F.size("vector"))
+        .groupBy("length", "row", "column")
+        .applyInArrow(admit, tiles.select("node", "weight", "vector", "home", "component").schema)
+    )
+
 
-    centred = members.join(centres, "component")
-    return centred.mapInArrow(mark, centred.drop("centre").withColumn("core", F.lit(True)).schema)
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.nan_to_num(cosines, nan=-1).clip(-1, 1))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.components import connected_components
-from stallwise.llm.crowds import BLOCK_SIZE, count_partners
+from stallwise.llm.crowds import BLOCK_SIZE, explore_crowds
 from stallwise.llm.nn_descent import Search, improved, neighbours_of_neighbours, seed_pairs
 from stallwise.llm.tables import Store, one_row_per_id, stored, temporary_tables
 from stallwise.llm.vectors import of_one_length, unit_rows
@@ -116,18 +116,30 @@ def _summarise(graph: DataFrame, points: DataFrame, search: Search, store: Store
     crowds = store(points.join(saturated, "node").select("component").distinct())
 
     links = graph.where(is_link).select("node", "other")
-    sparse = points.join(crowds, "component", "left_anti")
-    partners = (
+    totals = (
         links.union(links.select("other", "node"))
         .distinct()
-        .join(sparse.select(F.col("node").alias("other"), "weight"), "other")
-        .select("node", F.col("weight").alias("partners"))
+        .join(points.select(F.col("node").alias("other"), "weight"), "other")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("partners"))
+    )
+    found = points.drop("vector").join(totals, "node", "left").fillna({"partners": 0})
+    if crowds.isEmpty():
+        return found
+
+    counts = explore_crowds(points, crowds, search.threshold, store)
+    bridges = store(counts.where("home != component").select("home", "component").distinct())
+    exact = counts.groupBy("node").agg(F.sum("partners").alias("exact"))
+    return (
+        found.join(exact, "node", "left")
+        .join(connected_components(bridges, store).toDF("component", "merged"), "component", "left")
+        .select(
+            "node",
+            "weight",
+            F.coalesce("merged", "component").alias("component"),
+            F.coalesce("exact", "partners").alias("partners"),
+        )
     )
-    if not crowds.isEmpty():
-        members = store(points.join(crowds, "component", "left_semi"))
-        partners = partners.union(count_partners(members, search.threshold, store))
-    totals = partners.groupBy("node").agg(F.sum("partners").alias("partners"))
-    return points.drop("vector").join(totals, "node", "left").fillna({"partners": 0})
 
 
 def _audit(found: DataFrame, points: DataFrame, threshold: float, size: int, seed: int) -> float:

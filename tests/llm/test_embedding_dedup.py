@@ -84,6 +84,49 @@ def test_a_crowd_is_counted_exactly_in_small_blocks(spark):
     assert_rows(partners, enumerate((link_matrix(vectors) @ weights).tolist()))
 
 
+def around(centre: np.ndarray, angle: float, size: int, seed: int) -> np.ndarray:
+    """Unit vectors at one angle to a centre in the plane of the first two axes."""
+    aside = np.random.default_rng(seed).normal(size=(size, len(centre)))
+    aside[:, :2] = 0
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.cos(angle) * centre + np.sin(angle) * aside
+
+
+def direction(angle: float) -> np.ndarray:
+    return np.pad([np.cos(angle), np.sin(angle)], (0, 62))
+
+
+def assert_one_exact_component(result, vectors: np.ndarray) -> None:
+    due = np.concatenate([(own @ vectors.T >= 0.95).sum(1) for own in np.array_split(vectors, 20)])
+    rows = sorted(result.collect())
+    miscounted = sum(row.n_links != links - 1 for row, links in zip(rows, due, strict=True))
+    assert (miscounted, sum(row.kept for row in rows)) == (0, 1)
+    assert {row.component_id for row in rows} == {0}
+
+
+def test_edge_vectors_join_a_large_crowd(spark):
+    # The same seed puts each edge vector straight beyond one member, the only one that it reaches.
+    vectors = np.vstack([around(direction(0), 0.1, 10_000, 0), around(direction(0), 0.41, 60, 0)])
+    assert_one_exact_component(find_near_vectors(embeddings(spark, vectors)), vectors)
+
+
+def hide_pairs(monkeypatch, condition: str) -> None:
+    """Keep the descent from ever seeing some pairs."""
+
+    def improved(graph, pairs, search):
+        return nn_descent.improved(graph, pairs.where(f"not ({condition})"), search)
+
+    monkeypatch.setattr(embedding_dedup, "improved", improved)
+
+
+def test_touching_crowds_and_a_trail_are_joined_without_the_descent(spark, monkeypatch):
+    one = [*around(direction(0), 0.05, 299, 0), direction(0.1)]
+    other = [*around(direction(0.51), 0.05, 299, 1), direction(0.41)]
+    vectors = np.array([*one, *other, direction(-0.3), direction(-0.6)])
+    hide_pairs(monkeypatch, "node div 300 != other div 300 or node >= 600")
+    assert_one_exact_component(find_near_vectors(embeddings(spark, vectors)), vectors)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
