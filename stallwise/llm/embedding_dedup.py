@@ -8,6 +8,7 @@ goes on from further random projections.
 
 import warnings
 from collections.abc import Iterator
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,10 @@ _MAX_STEPS = 20
 # The descent ends after this many steps in a row that each added less than this share of links.
 _PATIENCE = 2
 _LEAST_GAIN = 0.001
+# With this many linked points in a sample, a recall of 98% has a standard error of about 0.6%.
+_ENOUGH_LINKED = 500
+# A sample grows in portions, each of which is sent to all tasks.
+_LARGEST_PORTION = 16_000
 
 
 def find_near_vectors(
@@ -35,9 +40,10 @@ def find_near_vectors(
     """Give every ``vec_id`` its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors link if their cosine in double precision reaches the threshold; a link may be missed,
-    but none is false. The smallest id of a component stays. ``audited_recall`` is the mean share of
-    links found for ``audit_size`` sampled vectors. If it is still below ``min_recall`` after
-    ``max_attempts`` searches, a warning says so.
+    but none is false. The smallest id of a component stays. Members of crowds and other vectors are
+    audited apart, each by a sample that starts at ``audit_size`` and grows until it holds enough
+    linked vectors. ``audited_recall`` is the lower of their mean shares of links found. If it is
+    still below ``min_recall`` after ``max_attempts`` searches, a warning says so.
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite number, links with
     nothing, nor do vectors of different lengths. Equal vectors are searched as one. Rows without an
@@ -104,7 +110,10 @@ def _descend(graph: DataFrame, points: DataFrame, search: Search, store: Store)
 
 
 def _summarise(graph: DataFrame, points: DataFrame, search: Search, store: Store) -> DataFrame:
-    """Each point's ``weight``, its ``component`` and the summed weight of its ``partners``."""
+    """Each point's ``weight``, its ``component`` and the summed weight of its ``partners``.
+
+    A point is ``crowded`` if its component holds a crowd, and was therefore counted exactly.
+    """
     is_link = F.col("cosine") >= search.threshold
     connections = graph.where(is_link | F.col("cosine").isNull()).select("node", "other")
     points = store(
@@ -125,7 +134,7 @@ def _summarise(graph: DataFrame, points: DataFrame, search: Search, store: Store
     )
     found = points.drop("vector").join(totals, "node", "left").fillna({"partners": 0})
     if crowds.isEmpty():
-        return found
+        return found.withColumn("crowded", F.lit(False))
 
     counts = explore_crowds(points, crowds, search.threshold, store)
     bridges = store(counts.where("home != component").select("home", "component").distinct())
@@ -138,16 +147,41 @@ def _summarise(graph: DataFrame, points: DataFrame, search: Search, store: Store
             "weight",
             F.coalesce("merged", "component").alias("component"),
             F.coalesce("exact", "partners").alias("partners"),
+            F.col("exact").isNotNull().alias("crowded"),
         )
     )
 
 
 def _audit(found: DataFrame, points: DataFrame, threshold: float, size: int, seed: int) -> float:
-    """The mean recall of the sampled points that have links, or 1 if none has.
+    """The mean recall of the crowded points or of all others, whichever is lower.
 
-    Averaging over points rather than links keeps one large crowd from hiding missed pairs.
+    Crowds are counted exactly, so in a common mean they would hide the pairs missed elsewhere.
     """
-    sample = points.orderBy(F.xxhash64("node", F.lit(seed))).limit(size).toArrow()
+    drawn = found.withColumn("draw", F.xxhash64("node", F.lit(seed)))
+    kinds = drawn.where("crowded"), drawn.where("not crowded")
+    return min(_mean_recall(kind, points, threshold, size) for kind in kinds)
+
+
+def _mean_recall(drawn: DataFrame, points: DataFrame, threshold: float, size: int) -> float:
+    """The mean recall of enough linked points, taken by their ``draw``; 1 if none has a link."""
+    waiting, recalls = drawn, []
+    while len(recalls) < _ENOUGH_LINKED:
+        portion = waiting.orderBy("draw").limit(size).select("node", "draw", "partners")
+        sample = points.join(F.broadcast(portion), "node").toArrow()
+        if not len(sample):
+            break
+        partners = dict(zip(sample["node"].to_pylist(), sample["partners"].to_pylist()))
+        truth = _true_partners(sample, points, threshold).collect()
+        recalls += [partners[node] / due for node, due in truth]
+        if len(sample) < size:
+            break
+        waiting = drawn.where(F.col("draw") > max(sample["draw"].to_pylist()))
+        size = min(4 * size, _LARGEST_PORTION)
+    return fmean(recalls) if recalls else 1.0
+
+
+def _true_partners(sample: pa.Table, points: DataFrame, threshold: float) -> DataFrame:
+    """The summed weight of the partners of each sampled point that has any, by brute force."""
     shipped = points.sparkSession.sparkContext.broadcast(
         {
             len(batch["vector"][0]): (batch["node"].to_numpy(), unit_rows(batch["vector"]))
@@ -165,10 +199,11 @@ def _audit(found: DataFrame, points: DataFrame, threshold: float, size: int, see
         for block in blocks:
             units = unit_rows(block["vector"])
             nodes, queries = shipped.value[units.shape[1]]
-            linked = (queries @ units.T >= threshold) & (nodes[:, None] != block["node"].to_numpy())
-            due = linked @ block["weight"].to_numpy()
-            yield pa.record_batch({"node": nodes[due > 0], "due": due[due > 0]})
-
-    truth = points.mapInArrow(count_links, "node long, due long").groupBy("node").sum("due")
-    recall = F.avg(F.col("partners") / F.col("sum(due)"))
-    return truth.join(found, "node").agg(F.coalesce(recall, F.lit(1.0))).first()[0]
+            others, weights = block["node"].to_numpy(), block["weight"].to_numpy()
+            for start in range(0, len(nodes), BLOCK_SIZE):
+                own = slice(start, start + BLOCK_SIZE)
+                linked = (queries[own] @ units.T >= threshold) & (nodes[own, None] != others)
+                due = linked @ weights
+                yield pa.record_batch({"node": nodes[own][due > 0], "due": due[due > 0]})
+
+    return points.mapInArrow(count_links, "node long, due long").groupBy("node").sum("due")

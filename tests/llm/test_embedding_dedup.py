@@ -127,6 +127,28 @@ def test_touching_crowds_and_a_trail_are_joined_without_the_descent(spark, monke
     assert_one_exact_component(find_near_vectors(embeddings(spark, vectors)), vectors)
 
 
+def audit(spark, vectors: np.ndarray, partners: np.ndarray, size: int) -> float:
+    """The audit's figure for a search that found so many partners of each vector."""
+    counts = partners.tolist()
+    rows = [(at, 1, own, counts[at], counts[at] >= 64) for at, own in enumerate(vectors.tolist())]
+    schema = "node long, weight long, vector array<double>, partners long, crowded boolean"
+    both = small_table(spark, rows, schema).coalesce(2)
+    points = both.select("node", "weight", "vector")
+    return embedding_dedup._audit(both.drop("vector"), points, 0.95, size, seed=0)
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    vectors = clusters([(1000, 0.01), *[(2, 0.01)] * 15])
+    partners = link_matrix(vectors).sum(axis=1)
+    partners[np.flatnonzero(partners == 1)[:10]] = 0
+    assert audit(spark, vectors, partners, size=2000) == pytest.approx(2 / 3)
+
+
+def test_the_audit_grows_until_it_meets_rare_links(spark):
+    vectors = clusters([(400, 9.0), (2, 0.01)])
+    assert audit(spark, vectors, np.zeros(len(vectors), int), size=20) == 0
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
