@@ -13,7 +13,7 @@ from stallwise.llm.mixing import cyclic_weights, mix_sources, repeat_documents
 from stallwise.llm.queries import (
     MIN_QUALITY,
     SOURCE_WEIGHTS,
-    packing_index,
+    packed_tokens,
     quality_score,
     read_table,
 )
@@ -57,8 +57,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences, also those of repeated rows and null ids."""
-    return packing_index(docs)
+    """Place the tokens of every row in sequences, also those of repeated rows and null ids.
+
+    Each piece comes with its ``ids``, ``sequence_id`` and ``offset``.
+    :func:`~stallwise.llm.packing.assemble_sequences` joins them into one padded row per sequence.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

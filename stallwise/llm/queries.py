@@ -65,12 +65,19 @@ def packing_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_LENGTH)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`packing_index` together with the token ``ids`` of each piece."""
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH)
+
+
+def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(
-        pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_LENGTH
-    )
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

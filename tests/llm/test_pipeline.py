@@ -1,8 +1,15 @@
 """The pipeline, on a made-up corpus in which every stage has something to do."""
 
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from stallwise.llm.packing import assemble_sequences
+from stallwise.llm.queries import END_ID, SEQUENCE_LENGTH, TOKENIZER_NAME, packing_index
+from stallwise.llm.tokens import ID_TYPE
 from stallwise.operators.relational import small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import junk, prose, table
@@ -58,5 +65,21 @@ def test_every_decision_takes_effect(spark, tmp_path, stage_inputs):
     assert_rows(packed.where("start = 0").select("doc_id"), mixed.select("doc_id"))
 
 
+def test_the_last_stage_keeps_the_tokens(spark, tmp_path):
+    texts = [prose(0, 1500), prose(1, 100), ""]
+    docs = table(spark, [row(n, texts[n]) for n in (0, 1, 1, 2)], SCHEMA)
+    packed = corpus_pipeline.pack(spark, docs, str(tmp_path))
+    sequences = assemble_sequences(packed, SEQUENCE_LENGTH, pad_id=0).collect()
+    held = {own.sequence_id: np.frombuffer(own.ids, ID_TYPE).tolist() for own in sequences}
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    wanted = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    pieces = packing_index(docs).collect()
+    assert sum(piece.length for piece in pieces) == sum(len(wanted[n]) for n in (0, 1, 1, 2))
+    for piece in pieces:
+        placed = held[piece.sequence_id][piece.offset :][: piece.length]
+        assert placed == wanted[piece.doc_id][piece.start :][: piece.length]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert_rows(run_on(spark, tmp_path, [], [])[1], [])
