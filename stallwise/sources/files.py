@@ -1,17 +1,23 @@
 """Folder listings, raw Parquet tables and state outlines."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import small_table
 from stallwise.schemas import raw_schema
-from stallwise.sources.filesystem import FileSystem
+from stallwise.session import shuffle_partitions
+from stallwise.sources.filesystem import FileSystem, arrow_location, tasks_can_open
 
 # The names of the markers and checksums that writers leave beside their data.
 _BOOKKEEPING = r"^(_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc)$"
+# Up to this many footers are read sooner than a job is started.
+_FEW_FILES = 32
 
 
 def list_files(
@@ -40,20 +46,43 @@ def list_files(
 def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet table with its declared schema.
 
-    Spark would fill a column that the files lack with nulls, so the first and the last file are
-    checked. A column may also come from the names of partition folders.
+    Spark would fill a column that a file lacks with nulls, so the footer of every file is checked:
+    by tasks, if the files are many and tasks can open them. A column may also come from the names
+    of partition folders. Files of no bytes are passed over, as Spark does.
     """
     storage = FileSystem(spark, path)
     rows = spark.read.schema(raw_schema(table)).parquet(*storage.resolve(path))
-    files = sorted(rows.inputFiles())
-    for file in map(unquote, {*files[:1], *files[-1:]}):
-        held = {name.lower() for name in storage.parquet_columns(file)}
-        missing = [name for name in rows.columns if name not in held and f"/{name}=" not in file]
-        if missing:
-            raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)}")
+    files = sorted(map(unquote, rows.inputFiles()))
+    if len(files) > _FEW_FILES and tasks_can_open(files[0]):
+        faults = (row.fault for row in _footer_faults(spark, files, rows.columns).take(1))
+    else:
+        held = ((file, storage.parquet_columns(file)) for file in files if storage.size(file))
+        faults = (_fault(file, columns, rows.columns) for file, columns in held)
+    if fault := next(filter(None, faults), None):
+        raise MissingInputError(fault)
     return rows
 
 
+def _footer_faults(spark: SparkSession, files: list[str], declared: list[str]) -> DataFrame:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            storage, own = arrow_location(file)
+            with storage.open_input_file(own) as source:
+                fault = source.size() and _fault(file, pq.read_schema(source).names, declared)
+            if fault:
+                yield pa.record_batch({"fault": [fault]})
+
+    names = small_table(spark, zip(files), "path string")
+    tasks = min(len(files) // _FEW_FILES, shuffle_partitions(spark))
+    return names.repartition(tasks).mapInArrow(check, "fault string").orderBy("fault")
+
+
+def _fault(file: str, columns: list[str], declared: list[str]) -> str | None:
+    held = {name.lower() for name in columns}
+    missing = [name for name in declared if name not in held and f"/{name}=" not in file]
+    return f"{file} lacks the column(s) {', '.join(missing)}" if missing else None
+
+
 def read_boundaries(spark: SparkSession, path: str, key: str = "sigla") -> DataFrame:
     """One ``state`` and its ``geometry`` per row of a Parquet table whose state code is ``key``.
 

@@ -4,6 +4,8 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 from stallwise.errors import MissingInputError
@@ -14,6 +16,22 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """A full Hadoop path as Arrow opens it. Python tasks have no access to Hadoop's own classes."""
+    scheme, host, rest = re.fullmatch(r"([^:/]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    storage, top = arrow_fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return storage, top.rstrip("/") + rest
+
+
+def tasks_can_open(path: str) -> bool:
+    """Whether Arrow finds a path that Hadoop has found. Some stores only Hadoop can reach."""
+    try:
+        storage, own = arrow_location(path)
+        return storage.get_file_info(own).type != arrow_fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 class FileEntry(NamedTuple):
     """What a listing knows of a file."""
 

@@ -6,6 +6,8 @@ import random
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from stallwise.plans.reports import payment_type_counts
 from stallwise.plans.sales import sales_fact_from_exports
 from stallwise.schemas import EXPORTS, MONEY, TEXT
 from stallwise.sources.exports import CsvExports, read_csv_table, write_csv_table
-from stallwise.sources.files import list_files, read_boundaries
+from stallwise.sources.files import list_files, read_boundaries, read_raw_table
 from stallwise.streaming.arrivals import raw_arrivals
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import BAD_NUMBERS, awkward_tables
@@ -217,6 +219,21 @@ def test_listing_matches_the_pattern_and_skips_only_markers(spark, tmp_path):
     assert list_files(spark, str(tmp_path), recursive=True).count() == 5
 
 
+@pytest.mark.parametrize("count", [3, 70])
+def test_a_column_is_missed_in_any_parquet_file(spark, tmp_path, count):
+    folder = tmp_path / "são paulo" / "payments.parquet"
+    folder.mkdir(parents=True)
+    rows = pa.table({name: ["1"] for name in EXPORTS["payments"]})
+    for number in range(count):
+        pq.write_table(rows, folder / f"{number:02d}.parquet")
+    (folder / "01-empty.parquet").touch()
+    assert read_raw_table(spark, str(folder), "payments").count() == count
+
+    pq.write_table(rows.drop_columns("payment_type"), folder / "01.parquet")
+    with pytest.raises(MissingInputError, match=r"01\.parquet lacks .* payment_type"):
+        payment_type_counts(spark, str(folder.parent))
+
+
 def test_boundaries_may_have_another_key_and_binary_outlines(spark, tmp_path):
     path = str(tmp_path / "states")
     schema = "name string, geometry binary, uf string"
