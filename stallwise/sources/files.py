@@ -1,23 +1,30 @@
 """Folder listings, raw Parquet tables and state outlines."""
 
+import sys
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import MissingInputError
-from stallwise.operators.relational import small_table
+from stallwise.operators.relational import small_table, union_all
 from stallwise.schemas import raw_schema
-from stallwise.session import shuffle_partitions
-from stallwise.sources.filesystem import FileSystem, arrow_location, tasks_can_open
+from stallwise.session import cut_lineage, shuffle_partitions
+from stallwise.sources.filesystem import WORK_FOLDERS, FileSystem, arrow_location, tasks_can_open
+
+# Tasks get this module's code with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The names of the markers and checksums that writers leave beside their data.
 _BOOKKEEPING = r"^(_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc)$"
 # Up to this many footers are read sooner than a job is started.
 _FEW_FILES = 32
+_STATUS = "path string, size_bytes bigint, modified_ms bigint"
 
 
 def list_files(
@@ -26,13 +33,17 @@ def list_files(
     """The ``path``, ``file_name``, ``size_bytes`` and ``modified_at`` of the matching files.
 
     Contents are never read. Empty files are listed too; only markers and checksums are not.
+    Tasks list the folders, level by level. A store that only Hadoop can reach is walked serially.
     """
     storage = FileSystem(spark, folder)
-    found = (
-        file for root in storage.resolve(folder) for file in storage.walk(root, pattern, recursive)
-    )
+    roots = storage.locate(folder)
+    if tasks_can_open(roots[0]):
+        found = _listed_by_tasks(spark, roots, recursive)
+    else:
+        walks = (storage.walk(root, pattern, recursive) for root in storage.resolve(folder))
+        found = small_table(spark, (file for walk in walks for file in walk), _STATUS)
     return (
-        small_table(spark, found, "path string, size_bytes bigint, modified_ms bigint")
+        found.where(F.substring_index("path", "/", -1).rlike(storage.name_regex(pattern)))
         .select(
             "path",
             F.substring_index("path", "/", -1).alias("file_name"),
@@ -43,6 +54,39 @@ def list_files(
     )
 
 
+def _listed_by_tasks(spark: SparkSession, roots: list[str], recursive: bool) -> DataFrame:
+    levels, folders, count = [], small_table(spark, zip(roots), "path string"), len(roots)
+    while count:
+        dealt = folders.repartition(min(count, shuffle_partitions(spark)))
+        entries = dealt.mapInArrow(_list_folders, f"{_STATUS}, is_file boolean")
+        levels.append(cut_lineage(entries) if recursive else entries)
+        folders = levels[-1].where("not is_file").select("path")
+        count = folders.count() if recursive else 0
+    return union_all(levels).where("is_file").drop("is_file")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder. A path that is a file stands for itself."""
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        storage, own = arrow_location(path)
+        found = {path: storage.get_file_info(own)}
+        if not found[path].is_file:
+            found = {
+                f"{path.rstrip('/')}/{entry.base_name}": entry
+                for entry in storage.get_file_info(FileSelector(own))
+                if entry.is_file
+                or (entry.type == FileType.Directory and entry.base_name not in WORK_FOLDERS)
+            }
+        columns = {
+            "path": list(found),
+            "size_bytes": [entry.size or 0 for entry in found.values()],
+            "modified_ms": [(entry.mtime_ns or 0) // 10**6 for entry in found.values()],
+            "is_file": [entry.is_file for entry in found.values()],
+        }
+        if found:
+            yield pa.record_batch(columns)
+
+
 def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet table with its declared schema.
 

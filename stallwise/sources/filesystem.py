@@ -1,15 +1,22 @@
 """Small file operations on whatever storage Spark is set up for: local, HDFS or object store."""
 
 import re
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from stallwise.errors import MissingInputError
 
+# Tasks get this module's code with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+WORK_FOLDERS = ("_temporary", "_spark_metadata")
+
 
 def literally(path: str) -> str:
     """A pattern that matches only this path. Spark reads every path as a pattern."""
@@ -55,7 +62,11 @@ class FileSystem:
 
     def resolve(self, pattern: str) -> list[str]:
         """The full paths that match, escaped for Spark's readers. It is an error if none does."""
-        paths = [literally(status.getPath().toString()) for status in self._matches(pattern)]
+        return [literally(path) for path in self.locate(pattern)]
+
+    def locate(self, pattern: str) -> list[str]:
+        """The full paths that match, as they are. It is an error if none does."""
+        paths = [status.getPath().toString() for status in self._matches(pattern)]
         if not paths:
             raise MissingInputError(f"There is no file or folder at {pattern}")
         return paths
@@ -69,6 +80,11 @@ class FileSystem:
         """The bytes in a file, or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def name_regex(self, name_pattern: str) -> str:
+        """A regular expression for the whole names that a pattern matches."""
+        compiled = getattr(self._jvm, "org.apache.hadoop.fs.GlobPattern").compile(name_pattern)
+        return rf"(?s)\A(?:{compiled.pattern()})\z"
+
     def walk(self, root: str, name_pattern: str, recursive: bool) -> Iterator[FileEntry]:
         """The files at a resolved path whose names match. Writers' work folders are passed over."""
         wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
@@ -77,7 +93,7 @@ class FileSystem:
             for status in self._fs.listStatus(pending.pop()):
                 path = status.getPath()
                 if status.isDirectory():
-                    if recursive and path.getName() not in ("_temporary", "_spark_metadata"):
+                    if recursive and path.getName() not in WORK_FOLDERS:
                         pending.append(path)
                 elif wanted.accept(path):
                     yield FileEntry(path.toString(), status.getLen(), status.getModificationTime())

@@ -22,6 +22,7 @@ from stallwise.plans.sales import sales_fact_from_exports
 from stallwise.schemas import EXPORTS, MONEY, TEXT
 from stallwise.sources.exports import CsvExports, read_csv_table, write_csv_table
 from stallwise.sources.files import list_files, read_boundaries, read_raw_table
+from stallwise.sources.filesystem import FileSystem
 from stallwise.streaming.arrivals import raw_arrivals
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import BAD_NUMBERS, awkward_tables
@@ -219,6 +220,31 @@ def test_listing_matches_the_pattern_and_skips_only_markers(spark, tmp_path):
     assert list_files(spark, str(tmp_path), recursive=True).count() == 5
 
 
+def test_tasks_list_a_tree_as_hadoop_does(spark, tmp_path, monkeypatch):
+    names = ("a.wkt", "b.txt", "x/_c.csv", "x/[1] 5%/é.wkt", "y/z/d.wkt", "y/_temporary/e.wkt")
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    (tmp_path / "bare").mkdir()
+    root, pattern = str(tmp_path), "*.{wkt,csv}"
+    wanted = list(FileSystem(spark, root).walk(root, pattern, recursive=True))
+    assert len(wanted) == 4
+
+    monkeypatch.delattr(FileSystem, "walk")
+    found = list_files(spark, root, pattern, recursive=True)
+    found = found.select("path", "size_bytes", F.unix_millis("modified_at"))
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+    assert_rows(list_files(spark, f"{root}/b.txt").select("file_name"), [("b.txt",)])
+
+
+def test_a_store_that_only_hadoop_reaches_is_listed(spark, tmp_path):
+    (tmp_path / "empty.wkt").touch()
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.listing.link./in", tmp_path.as_uri())
+    found = list_files(spark, "viewfs://listing/in").select("file_name", "size_bytes")
+    assert_rows(found, [("empty.wkt", 0)])
+
+
 @pytest.mark.parametrize("count", [3, 70])
 def test_a_column_is_missed_in_any_parquet_file(spark, tmp_path, count):
     folder = tmp_path / "são paulo" / "payments.parquet"
