@@ -45,6 +45,13 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit offsets and the bytes of an array that is not a slice."""
+    _, offsets, content = texts.cast(pa.large_string()).buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return starts, np.frombuffer(content, np.uint8, starts[-1])
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, so that no group straddles two of them."""
     held: list[pa.RecordBatch] = []

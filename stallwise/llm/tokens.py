@@ -6,22 +6,24 @@ are cut there, and a task looks up the ids of a word that it has met instead of
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stallwise.llm.batches import limit_batch_bytes, text_slices
+from stallwise.llm.batches import limit_batch_bytes, text_buffers, text_slices
 from stallwise.llm.expressions import whole_text
 
 # Ids are kept as binary values, as a trainer reads them: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
+# Some rows, and the ids of each.
+Encoded = tuple[pa.RecordBatch, list[bytes]]
 
 _SLICE_BYTES = 2**23
 _WORDS_PER_CALL = 256
@@ -41,26 +43,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     documents on purpose. Other columns are ignored, and an empty table gives no rows. The file is
     one of the ``tokenizers`` library, and need only exist where the job is started.
     """
-    definition = Path(tokenizer_file).read_text("utf-8")
-    shipped = docs.sparkSession.sparkContext.broadcast((definition, _bytes_per_id(definition)))
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    encode, width = batch_encoder(docs.sparkSession, tokenizer_file, end_id), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or _Encoder(*shipped.value)
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
-                encoded = (ids + end for ids in encoder.encode(batch["text"][rows]))
-                pieces = [
-                    (row, at // width, len(ids) // width, ids[at : at + max_length * width])
-                    for row, ids in enumerate(encoded, rows.start)
-                    for at in range(0, len(ids), max_length * width)
-                ]
-                owners, *columns = map(pa.array, zip(*pieces))
-                names = ["doc_id", "start", "doc_tokens", "ids"]
-                yield pa.record_batch([batch["doc_id"].take(owners), *columns], names)
-
-    limit_batch_bytes(docs.sparkSession)
+        for rows, encoded in encode(batches):
+            pieces = [
+                (row, at // width, len(ids) // width, ids[at : at + max_length * width])
+                for row, ids in enumerate(encoded)
+                for at in range(0, len(ids), max_length * width)
+            ]
+            owners, *columns = map(pa.array, zip(*pieces))
+            names = ["doc_id", "start", "doc_tokens", "ids"]
+            yield pa.record_batch([rows["doc_id"].take(owners), *columns], names)
+
     length = (F.octet_length("ids") / width).cast("long").alias("length")
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -69,6 +64,28 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     )
 
 
+def batch_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+    """Ship a tokenizer, and give the function with which a task encodes the ``text`` of its rows.
+
+    It goes through the rows in slices of bounded size, and ends each text's ids with ``end_id``.
+    """
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shipped = spark.sparkContext.broadcast((definition, _bytes_per_id(definition)))
+    end = np.array(end_id, ID_TYPE).tobytes()
+    limit_batch_bytes(spark)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or _Encoder(*shipped.value)
+            for rows in text_slices(batch["text"], _SLICE_BYTES):
+                yield batch[rows], [ids + end for ids in encoder.encode(batch["text"][rows])]
+
+    return encode
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -118,7 +135,7 @@ class _Encoder:
         """The ids of each text."""
         if self._id_bytes is None:
             return (_ids(self._tokenizer, text).tobytes() for text in texts.to_pylist())
-        text_starts, data = _buffers(pa.concat_arrays([texts]).cast(pa.large_string()))
+        text_starts, data = text_buffers(pa.concat_arrays([texts]))
         is_cut = _sure_starts(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
@@ -137,14 +154,14 @@ class _Encoder:
         )
         word_ids = pa.concat_arrays([self._word_ids, new_ids])
 
-        remembered = _buffers(numbered.dictionary)[0].searchsorted(_REMEMBERED_BYTES, "right") - 1
+        remembered = text_buffers(numbered.dictionary)[0].searchsorted(_REMEMBERED_BYTES, "right") - 1
         self._words, self._word_ids = numbered.dictionary[:remembered], word_ids[:remembered]
         return word_ids.take(numbered.indices[known:])
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array, id_bytes: np.ndarray) -> pa.ListArray:
     """Encode many words per call, where they cannot merge, and part the ids by their bytes."""
-    starts, data = _buffers(words)
+    starts, data = text_buffers(words)
     follows_on = _sure_starts(data)[starts[:-1]] & (np.diff(starts) > 1)
     follows_on[::_WORDS_PER_CALL] = False
     calls = pairwise([*starts[:-1][~follows_on], len(data)])
@@ -155,10 +172,3 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array, id_bytes: np.ndarray) -
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-
-def _buffers(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and the bytes of an array that is not a slice."""
-    _, offsets, content = strings.buffers()
-    starts = np.frombuffer(offsets, np.int64, len(strings) + 1)
-    return starts, np.frombuffer(content, np.uint8, starts[-1])

@@ -1,18 +1,25 @@
 """Small corpora that are made up for the tests, including their deliberately garbled text."""
 
+import os
 import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from stallwise.llm.queries import TOKENIZER_NAME
 from stallwise.operators.relational import small_table
 
+TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
+
 # Names that the operators use for their own columns.
 CLASHING = """
     size length prefix digest word bits node component tokens row piece offset sequence_id copies
     mass weight target origin group shard slot label score kept keep_id spans clues position host
-    path shape good rule verdict template purity vector fresh
+    path shape good rule verdict template purity vector fresh place part count step term segment
+    block rank ids n_tokens start rest lot
 """.split()
 
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi zo ção ñé".split()
