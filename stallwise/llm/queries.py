@@ -1,11 +1,14 @@
 """Ready-made jobs: each operator with its production settings, on a folder of corpus tables.
 
-The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations`` as
-Parquet. Results name documents by id, and carry digests of what was read instead of the texts.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings``, ``benchmark`` and
+``conversations`` as Parquet. Results name documents by id, and carry digests of what was read
+instead of the texts.
 """
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,13 @@ from stallwise.llm.packing import pack_pieces
 from stallwise.llm.pii import find_personal_data
 from stallwise.llm.pii_patterns import FORMATS
 from stallwise.llm.quality import fit_quality_model
+from stallwise.llm.search import build_index, search_index
 from stallwise.llm.sharding import assign_shards
-from stallwise.llm.tables import one_row_per_id
-from stallwise.llm.tokens import token_pieces
+from stallwise.llm.tables import one_row_per_id, temporary_tables
+from stallwise.llm.token_files import read_token_files, write_token_files
+from stallwise.llm.tokens import ID_TYPE, token_pieces
 from stallwise.llm.url_filter import filter_urls, rule_table
+from stallwise.session import scratch_dir
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -35,7 +41,9 @@ MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
+# What follows each document in a packed sequence, and in a token file.
 END_ID = 1
+FILE_END_ID = 0
 SHARDS = 40
 
 
@@ -73,9 +81,12 @@ def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pack_pieces(_checked_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH)
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_ID)
+    pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_LENGTH, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
@@ -160,3 +171,29 @@ def document_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot")
         .withColumn("grown_shard", F.lit(None).cast("int"))
     )
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    with temporary_tables(spark) as store:
+        index = build_index(read_table(spark, data_dir, "documents"), store)
+        return search_index(index, read_table(spark, data_dir, "benchmark"))
+
+
+def token_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the ids of all documents to a new folder of ORC files, and check what they hold."""
+
+    @F.arrow_udf("long")
+    def checksums(lists: pa.Array) -> pa.Array:
+        starts, ids = lists.offsets.to_numpy(), lists.values.to_numpy().astype(ID_TYPE)
+        documents = (ids[start:stop] for start, stop in zip(starts, starts[1:]))
+        return pa.array(map(zlib.crc32, documents), pa.int64())
+
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or scratch_dir(spark)
+    write_token_files(docs, folder, _tokenizer_file(tokenizer_dir), FILE_END_ID)
+    return read_token_files(spark, folder).withColumn("ids_crc32", checksums("ids")).drop("ids")

@@ -1,4 +1,4 @@
-"""Exact results of three jobs, stated a second time as plain DuckDB SQL.
+"""Exact results of four jobs, stated a second time as plain DuckDB SQL.
 
 The statements compare whole texts and spell out all pairs, which makes them an independent check
 of the hashes and filters in the operators.
@@ -78,3 +78,34 @@ SELECT conv_id, part, count(*) AS n_turns, copies, string_agg(rendered, '' ORDER
 FROM parts
 GROUP BY conv_id, part, copies
 """
+
+BEST_MATCHES = r"""
+WITH
+terms AS (
+    SELECT is_query, id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_query, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_query GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS occurrences FROM postings),
+weighted AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+           25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * documents // occurrences AS m
+    FROM postings, corpus
+),
+scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM terms JOIN weighted USING (term)
+    WHERE is_query
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
