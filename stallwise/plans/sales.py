@@ -15,10 +15,17 @@ from stallwise.sources.store import Warehouse
 _FACT_ROW = ("order_id", "order_item_id", "review_id", "payment_sequential")
 
 
-def sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the raw tables and store the wide fact, one row per item, review and payment."""
-    market = facts.cleaned(Marketplace.from_folder(spark, data_dir))
-    return _store_fact(facts.sales_fact(market), output_dir)
+def sales_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, undeclared: bool = False
+) -> DataFrame:
+    """Clean the raw tables and store the wide fact, one row per item, review and payment.
+
+    With ``undeclared``, all other columns that the tables have follow the fact's own.
+    """
+    market, extras = Marketplace.from_folder(spark, data_dir, undeclared=undeclared), []
+    if undeclared:
+        market, extras = facts.with_undeclared_columns(market)
+    return _store_fact(facts.sales_fact(facts.cleaned(market), extras), output_dir)
 
 
 def sales_fact_from_exports(

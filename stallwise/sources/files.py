@@ -2,29 +2,35 @@
 
 import sys
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import small_table, union_all
 from stallwise.schemas import raw_schema
 from stallwise.session import cut_lineage, shuffle_partitions
-from stallwise.sources.filesystem import WORK_FOLDERS, FileSystem, arrow_location, tasks_can_open
+from stallwise.sources.filesystem import (
+    WORK_FOLDERS,
+    FileSystem,
+    arrow_location,
+    input_files,
+    literally,
+    tasks_can_open,
+)
 
 # Tasks get this module's code with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The names of the markers and checksums that writers leave beside their data.
 _BOOKKEEPING = r"^(_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc)$"
-# Up to this many footers are read sooner than a job is started.
-_FEW_FILES = 32
 _STATUS = "path string, size_bytes bigint, modified_ms bigint"
+# For each raw type, a value in SQL that lies beyond the range of any real column.
+_IMPOSSIBLE = {"string": "'\U0010ffff absent'", "bigint": "9223372036854775783L"}
 
 
 def list_files(
@@ -33,15 +39,19 @@ def list_files(
     """The ``path``, ``file_name``, ``size_bytes`` and ``modified_at`` of the matching files.
 
     Contents are never read. Empty files are listed too; only markers and checksums are not.
-    Tasks list the folders, level by level. A store that only Hadoop can reach is walked serially.
+    Tasks list the folders level by level, also behind a mount table such as ``viewfs``.
+
+    A store that only Hadoop's drivers can reach is left to Spark's own parallel listing. That one
+    passes over names that begin with ``_`` or ``.``, and gives no time for an empty file.
     """
     storage = FileSystem(spark, folder)
     roots = storage.locate(folder)
     if tasks_can_open(roots[0]):
-        found = _listed_by_tasks(spark, roots, recursive)
+        found = _listed_by_arrow(spark, roots, roots, recursive)
+    elif len(roots) == 1 and tasks_can_open(mounted := storage.behind_mounts(roots[0])):
+        found = _listed_by_arrow(spark, roots, [mounted], recursive)
     else:
-        walks = (storage.walk(root, pattern, recursive) for root in storage.resolve(folder))
-        found = small_table(spark, (file for walk in walks for file in walk), _STATUS)
+        found = _listed_by_spark(spark, roots, recursive)
     return (
         found.where(F.substring_index("path", "/", -1).rlike(storage.name_regex(pattern)))
         .select(
@@ -54,77 +64,116 @@ def list_files(
     )
 
 
-def _listed_by_tasks(spark: SparkSession, roots: list[str], recursive: bool) -> DataFrame:
-    levels, folders, count = [], small_table(spark, zip(roots), "path string"), len(roots)
+def decoded_path(url: Column | str) -> Column:
+    """A path as Hadoop writes it, from the URL under which Spark knows a file."""
+    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^([^/]*:)///", "$1/")
+
+
+def _listed_by_spark(spark: SparkSession, roots: list[str], recursive: bool) -> DataFrame:
+    """A scan gives no row for an empty file, but its listing has the name."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scan = reader.load([literally(root) for root in roots])
+    modified = F.unix_millis("modificationTime").alias("modified_ms")
+    found = (
+        input_files(scan)
+        .select(decoded_path("url").alias("path"))
+        .join(scan, "path", "left")
+        .select("path", F.zeroifnull("length").alias("size_bytes"), modified)
+    )
+    is_direct = F.col("path").isin(roots) | F.regexp_replace("path", "/[^/]*$", "").isin(
+        [root.rstrip("/") for root in roots]
+    )
+    return found if recursive else found.where(is_direct)
+
+
+def _listed_by_arrow(
+    spark: SparkSession, roots: list[str], locations: list[str], recursive: bool
+) -> DataFrame:
+    folders = small_table(spark, zip(roots, locations), "path string, location string")
+    levels, count = [], len(roots)
     while count:
         dealt = folders.repartition(min(count, shuffle_partitions(spark)))
-        entries = dealt.mapInArrow(_list_folders, f"{_STATUS}, is_file boolean")
+        entries = dealt.mapInArrow(_list_folders, f"{_STATUS}, location string, is_file boolean")
         levels.append(cut_lineage(entries) if recursive else entries)
-        folders = levels[-1].where("not is_file").select("path")
+        folders = levels[-1].where("not is_file").select("path", "location")
         count = folders.count() if recursive else 0
-    return union_all(levels).where("is_file").drop("is_file")
+    return union_all(levels).where("is_file")
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What lies directly in each folder. A path that is a file stands for itself."""
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        storage, own = arrow_location(path)
-        found = {path: storage.get_file_info(own)}
-        if not found[path].is_file:
+    for folder in (folder for batch in batches for folder in batch.to_pylist()):
+        storage, own = arrow_location(folder["location"])
+        found = {"": storage.get_file_info(own)}
+        if not found[""].is_file:
             found = {
-                f"{path.rstrip('/')}/{entry.base_name}": entry
+                f"/{entry.base_name}": entry
                 for entry in storage.get_file_info(FileSelector(own))
                 if entry.is_file
                 or (entry.type == FileType.Directory and entry.base_name not in WORK_FOLDERS)
             }
         columns = {
-            "path": list(found),
+            "path": [folder["path"].rstrip("/") + name for name in found],
             "size_bytes": [entry.size or 0 for entry in found.values()],
             "modified_ms": [(entry.mtime_ns or 0) // 10**6 for entry in found.values()],
+            "location": [folder["location"].rstrip("/") + name for name in found],
             "is_file": [entry.is_file for entry in found.values()],
         }
         if found:
             yield pa.record_batch(columns)
 
 
-def read_raw_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A Parquet table with its declared schema.
+def read_raw_table(
+    spark: SparkSession, path: str, table: str, undeclared: bool = False
+) -> DataFrame:
+    """A Parquet table with its declared schema and, if asked, the ``undeclared`` columns of any file.
 
-    Spark would fill a column that a file lacks with nulls, so the footer of every file is checked:
-    by tasks, if the files are many and tasks can open them. A column may also come from the names
-    of partition folders. Files of no bytes are passed over, as Spark does.
+    Spark would fill a declared column that a file lacks with nulls, so every file is checked first.
+    A column may also come from the names of partition folders. Among several files, those without
+    rows are passed over.
     """
-    storage = FileSystem(spark, path)
-    rows = spark.read.schema(raw_schema(table)).parquet(*storage.resolve(path))
-    files = sorted(map(unquote, rows.inputFiles()))
-    if len(files) > _FEW_FILES and tasks_can_open(files[0]):
-        faults = (row.fault for row in _footer_faults(spark, files, rows.columns).take(1))
+    storage, schema = FileSystem(spark, path), raw_schema(table)
+    roots = storage.locate(path)
+    patterns = [literally(root) for root in roots]
+    if len(roots) == 1 and storage.is_file(roots[0]) and storage.size(roots[0]):
+        # One footer is read sooner than a job is started.
+        held = {name.lower() for name in storage.parquet_columns(roots[0])}
+        file, missing = roots[0], [name for name in schema.names if name not in held]
     else:
-        held = ((file, storage.parquet_columns(file)) for file in files if storage.size(file))
-        faults = (_fault(file, columns, rows.columns) for file, columns in held)
-    if fault := next(filter(None, faults), None):
-        raise MissingInputError(fault)
-    return rows
-
-
-def _footer_faults(spark: SparkSession, files: list[str], declared: list[str]) -> DataFrame:
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["path"].to_pylist()):
-            storage, own = arrow_location(file)
-            with storage.open_input_file(own) as source:
-                fault = source.size() and _fault(file, pq.read_schema(source).names, declared)
-            if fault:
-                yield pa.record_batch({"fault": [fault]})
-
-    names = small_table(spark, zip(files), "path string")
-    tasks = min(len(files) // _FEW_FILES, shuffle_partitions(spark))
-    return names.repartition(tasks).mapInArrow(check, "fault string").orderBy("fault")
-
-
-def _fault(file: str, columns: list[str], declared: list[str]) -> str | None:
-    held = {name.lower() for name in columns}
-    missing = [name for name in declared if name not in held and f"/{name}=" not in file]
-    return f"{file} lacks the column(s) {', '.join(missing)}" if missing else None
+        file, missing = _first_incomplete_file(spark, patterns, schema) or (None, [])
+    if missing:
+        raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)}")
+    if undeclared:
+        found = spark.read.option("mergeSchema", True).parquet(*patterns).schema
+        schema = StructType([*schema, *(own for own in found if own.name.lower() not in schema.names)])
+    return spark.read.schema(schema).parquet(*patterns)
+
+
+def _first_incomplete_file(
+    spark: SparkSession, patterns: list[str], declared: StructType
+) -> tuple[str, list[str]] | None:
+    """Let Spark's own reader find a file that lacks columns, in its tasks and on any store.
+
+    Each column gets an impossible default, which shows only where a file lacks it. The search for
+    these values is pushed down, so the statistics in a complete file's footer rule out all its rows.
+    """
+    defaults = {field.name: _IMPOSSIBLE[field.dataType.simpleString()] for field in declared}
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": defaults[field.name]})
+        for field in declared
+    ]
+    # Spark moves the columns that come from folder names behind all others.
+    scan = spark.read.schema(StructType(fields).add("_last", "boolean")).parquet(*patterns)
+    in_files = scan.columns[: scan.columns.index("_last")]
+    tests = {name: f"{name} = {defaults[name]}" for name in in_files}
+    missing = F.array_compact(F.array(*(F.when(F.expr(tests[name]), name) for name in tests)))
+    return (
+        scan.where(" OR ".join(tests.values()) or "false")
+        .select(decoded_path("_metadata.file_path").alias("file"), missing)
+        .orderBy("file")
+        .first()
+    )
 
 
 def read_boundaries(spark: SparkSession, path: str, key: str = "sigla") -> DataFrame:

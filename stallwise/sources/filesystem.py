@@ -2,13 +2,11 @@
 
 import re
 import sys
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.errors import MissingInputError
 
@@ -39,12 +37,13 @@ def tasks_can_open(path: str) -> bool:
         return False
 
 
-class FileEntry(NamedTuple):
-    """What a listing knows of a file."""
-
-    path: str
-    size_bytes: int
-    modified_ms: int
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file that Spark has listed for a scan. The names stay in the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    urls = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, text).toDF(), spark).toDF("url")
 
 
 class FileSystem:
@@ -85,18 +84,13 @@ class FileSystem:
         compiled = getattr(self._jvm, "org.apache.hadoop.fs.GlobPattern").compile(name_pattern)
         return rf"(?s)\A(?:{compiled.pattern()})\z"
 
-    def walk(self, root: str, name_pattern: str, recursive: bool) -> Iterator[FileEntry]:
-        """The files at a resolved path whose names match. Writers' work folders are passed over."""
-        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
-        pending = [status.getPath() for status in self._matches(root)]
-        while pending:
-            for status in self._fs.listStatus(pending.pop()):
-                path = status.getPath()
-                if status.isDirectory():
-                    if recursive and path.getName() not in WORK_FOLDERS:
-                        pending.append(path)
-                elif wanted.accept(path):
-                    yield FileEntry(path.toString(), status.getLen(), status.getModificationTime())
+    def is_file(self, path: str) -> bool:
+        """Whether a path is that of a single file."""
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
+    def behind_mounts(self, path: str) -> str:
+        """The full path in the store that really holds it, which differs under a mount table."""
+        return self._fs.resolvePath(self._path(path)).toString()
 
     def parquet_columns(self, path: str) -> list[str]:
         """The column names in the footer of one Parquet file. Unlike Spark, this starts no job."""
@@ -128,5 +122,9 @@ class FileSystem:
         if not self._fs.rename(draft, self._path(path)):
             raise OSError(f"Could not create {path}")
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder that the caller has created in this run, with all that it holds."""
+        self._fs.delete(self._path(path), True)
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []

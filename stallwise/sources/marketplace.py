@@ -47,12 +47,13 @@ class Marketplace:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, data_dir: str, infer_schemas: bool = False
+        cls, spark: SparkSession, data_dir: str, infer_schemas: bool = False, undeclared: bool = False
     ) -> "Marketplace":
         """The tables in a folder: raw ``<table>.parquet``, or those that a CSV load has stored.
 
-        Raw tables must have their declared columns. With ``infer_schemas`` they show the columns
-        that they really have instead. Without ``stop_words``, the built-in list stands in.
+        Raw tables must have their declared columns, which any ``undeclared`` ones follow if asked.
+        With ``infer_schemas`` they show the columns that they really have instead, unchecked.
+        Without ``stop_words``, the built-in list stands in.
         """
         split_hot_join_keys(spark)
         any_table = f"{literally(data_dir)}/{{{','.join(TABLES)}}}"
@@ -65,7 +66,9 @@ class Marketplace:
             path = table_path(data_dir, name)
             if name == "stop_words" and not storage.glob(path):
                 return default_stop_words(spark)
-            return spark.read.parquet(path) if infer_schemas else read_raw_table(spark, path, name)
+            if infer_schemas:
+                return spark.read.parquet(path)
+            return read_raw_table(spark, path, name, undeclared)
 
         return cls(open_table)
 
