@@ -21,5 +21,17 @@ class RepeatedOrderError(InputError):
     """A delivery holds an order that has been delivered already."""
 
 
+class ChangedTypeError(InputError):
+    """A delivery gives an undeclared column another type than an earlier one did."""
+
+
 class ShortSeriesError(InputError):
     """A series has too few dates to fit a trend."""
+
+
+class UnfinishedErasureError(InputError):
+    """The tables are erased, but ``folders`` that other runs have written still hold old rows."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["To finish the erasure, remove these folders:", *folders]))
+        self.folders = folders

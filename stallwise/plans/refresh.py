@@ -13,16 +13,18 @@ from stallwise.operators.conversion import parse_columns
 from stallwise.operators.fill import fill_constants
 from stallwise.operators.quantiles import column_medians
 from stallwise.operators.ranking import top_rows_per_group
-from stallwise.operators.relational import union_all
+from stallwise.operators.relational import rename_columns, union_all
 from stallwise.schemas import DELIVERED, EXPORTS, ORDER_DETAILS, PRODUCT_MEASURES, typed_schema
-from stallwise.session import run_each, split_hot_join_keys
-from stallwise.sources.history import OrderHistory
+from stallwise.session import cut_lineage, run_each, split_hot_join_keys
+from stallwise.sources.deliveries import DeliveredRows
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
+from stallwise.sources.undeclared import UndeclaredColumns
 
-_DETAIL_TABLES = ("order_items", "order_reviews", "payments")
+_ORDERS = "market_orders"
 # The tables that a delivery may add rows to.
-DELIVERED_TABLES = ("market_orders", *_DETAIL_TABLES)
+DELIVERED_TABLES = (_ORDERS, "order_items", "order_reviews", "payments")
+_CATALOGUE_TABLES = ("sellers", "products", "product_translation")
 
 
 class SalesFactRefresh:
@@ -30,11 +32,15 @@ class SalesFactRefresh:
 
     Delivered rows are kept, typed, under ``history/``. A delivery then rebuilds the fact rows of
     just the orders it affects: new orders, older ones that gain items, reviews or payments, and
-    older ones that now inherit a cell from a late order. It opens only the files of the history
-    that hold such orders, or orders that follow its own in the export.
+    older ones that now inherit a cell from a late order. Spark reads only the partitions of the
+    history that hold such orders, or orders that follow the new ones in the export.
 
-    Every write is tagged with the delivery's id. Applying a delivery again therefore does only
-    what an interrupted attempt left undone, and otherwise nothing.
+    Every write is tagged with the delivery's id, so applying a delivery again changes nothing. If
+    a run is interrupted, the next one first completes what it has left undone.
+
+    Undeclared columns of any table follow the fact's own, with their values and types unchanged.
+    A delivery may add such a column or lack one; it is null for the rows that came without it.
+    ``history/undeclared_columns`` lists where each comes from.
 
     ``catalogue`` supplies the sellers, products and translations. The medians that fill its gaps
     are those of the first delivery. If it changes for stored orders, rebuild the fact instead.
@@ -48,95 +54,110 @@ class SalesFactRefresh:
         self.fact = warehouse.table("sales_fact")
         self._catalogue = catalogue
         self._medians = history.table("product_medians")
-        self._history = {
-            name: OrderHistory(history.table(name), typed_schema(name)) for name in _DETAIL_TABLES
-        }
-        # An order is kept filled, beside the cells it was sent with. If a late order changes what
-        # it inherits, it is added again in a higher version.
-        sent = typed_schema("market_orders", ORDER_DETAILS)
-        schema = f"{typed_schema('market_orders')}, sent struct<{sent}>, version int"
-        self._history["market_orders"] = OrderHistory(
-            history.table("market_orders"), schema, ["file_row"]
-        )
+        self._placements = history.table("deliveries")
+        self._lot_ends = history.table("last_order_per_lot")
+        self._columns = UndeclaredColumns(history.table("undeclared_columns"), facts.FACT_COLUMNS)
+        if self.fact.exists() and not self._placements.exists():
+            raise ValueError(f"No deliveries are kept for {self.fact.path}; choose a new folder")
 
     def apply(self, delivery_id: str, delivery: Mapping[str, DataFrame]) -> None:
         """Merge a delivery: new rows, raw or typed, for any of ``DELIVERED_TABLES`` by name.
 
-        A delivery that holds an order twice, or one that was delivered before, is rejected whole.
+        It is rejected whole if it holds an order twice or one that was delivered before, or if an
+        undeclared column has another type than it had.
         """
         unknown = set(delivery) - set(DELIVERED_TABLES)
         if unknown:
             raise ValueError(f"A delivery cannot hold: {', '.join(sorted(unknown))}")
-        if self.fact.has_applied(delivery_id):
+        self._merge_latest()
+        if self._placements.has_applied(delivery_id):
             return
-        new = {
-            name: parse_columns(rows, EXPORTS[name]).select(*EXPORTS[name])
-            for name, rows in delivery.items()
-            if not self._history[name].directory.has_applied(delivery_id)
-        }
-        if "market_orders" in new:
-            self._reject_repeats(new["market_orders"])
-            new["market_orders"] = self._new_versions(new["market_orders"])
-        run_each(self.spark, lambda name: self._history[name].append(new[name], delivery_id), new)
-
-        tables = self._affected_rows(delivery_id)
-        market = self._catalogue.replace(
-            market_orders=_newest(tables["market_orders"]),
-            order_items=tables["order_items"],
-            order_reviews=clean_reviews(tables["order_reviews"]),
-            payments=tables["payments"],
-            products=self._filled_products(),
-        )
-        self.fact.upsert(facts.sales_fact(market), ["order_id"], delivery_id)
+        if _ORDERS in delivery:
+            self._reject_repeats(delivery[_ORDERS].select("order_id"))
+        self._columns.learn({**self._catalogue.raw_tables(_CATALOGUE_TABLES), **delivery})
+
+        new = {name: self._typed(name, rows) for name, rows in delivery.items()}
+        if _ORDERS in new:
+            new[_ORDERS] = self._new_versions(new[_ORDERS])
+        self._history().add(new, delivery_id)
+        self._merge_latest()
+
+    def _history(self) -> DeliveredRows:
+        fields = {own: [typed_schema(own), *self._columns.fields(own)] for own in DELIVERED_TABLES}
+        # An order is kept filled, beside the cells it was sent with. If a late order changes what
+        # it inherits, it is added again in a higher version.
+        fields[_ORDERS] += [f"sent struct<{typed_schema(_ORDERS, ORDER_DETAILS)}>", "version int"]
+        return DeliveredRows(self._placements, {own: ", ".join(fields[own]) for own in fields})
 
-    def _reject_repeats(self, orders: DataFrame) -> None:
-        ids = orders.select("order_id")
-        known = self._history["market_orders"].rows_of(ids).select("order_id")
+    def _typed(self, name: str, rows: DataFrame) -> DataFrame:
+        return parse_columns(self._columns.aliased(name, rows), EXPORTS[name])
+
+    def _reject_repeats(self, ids: DataFrame) -> None:
+        known = self._history().placements_of({_ORDERS: ids}).select("order_id")
         if repeated := ids.union(known).groupBy("order_id").count().where("count > 1").first():
             raise RepeatedOrderError(f"Order {repeated.order_id} is delivered more than once")
 
     def _new_versions(self, orders: DataFrame) -> DataFrame:
-        """The new orders with their gaps filled, and the stored ones whose filling they change.
+        """The new orders with their gaps filled, and the stored ones whose filling they change."""
+        details = F.struct(*ORDER_DETAILS)
+        both = orders.withColumns({"sent": details, "stored": F.when(F.lit(False), details)})
+        first_new = orders.agg(F.min("file_row")).first()[0] if self._lot_ends.exists() else None
+        if first_new is not None:
+            both = union_all([both, cut_lineage(self._stored_orders_from(first_new))], True)
+        return (
+            clean_orders(both)
+            .where(~details.eqNullSafe(F.col("stored")))
+            .withColumn("version", F.lit(self._placements.commit_count()))
+            .repartitionByRange("file_row")
+        )
 
-        Filling starts from the stored order just before the first new one, which is filled already.
-        """
-        history, position = self._history["market_orders"], F.col("file_row")
-        entries, details = history.entries(), F.struct(*ORDER_DETAILS)
-        first_new = F.lit(orders.agg(F.min(position)).first()[0]).cast("bigint")
-        before = F.max(F.when(position < first_new, position))
-        is_near = position >= entries.agg(F.coalesce(before, first_new)).first()[0]
+    def _stored_orders_from(self, first_new: int) -> DataFrame:
+        """The stored orders from a position on, as they were sent, and some filled ones before.
 
+        These begin with the last order of the nearest lot that ends before the position, so the
+        order from which the filling has to start is among them.
+        """
+        ends, position = self._lot_ends.read(), F.col("file_row")
+        start = ends.where(position < first_new).agg(F.max(position)).first()[0]
+        is_near = F.lit(True) if start is None else position >= start
         as_sent = {
             name: F.when(position < first_new, F.col(name)).otherwise(F.col("sent")[name])
             for name in ORDER_DETAILS
         }
-        stored = _newest(history.files_of(entries.where(is_near)).where(is_near))
-        stored = stored.withColumn("stored", details).withColumns(as_sent)
-        both = union_all([orders.withColumn("sent", details), stored], allow_missing=True)
-        return (
-            clean_orders(both)
-            .where(~details.eqNullSafe(F.col("stored")))
-            .withColumn("version", F.lit(history.directory.commit_count()))
-            .repartitionByRange(position)
-        )
-
-    def _affected_rows(self, delivery_id: str) -> dict[str, DataFrame]:
-        """All rows of the orders that a delivery has added to, picked out of the history once."""
-        history, scratch = self._history, Warehouse(self.spark)
-        added = run_each(self.spark, lambda name: history[name].added_by(delivery_id), history)
-        directories = [table.directory for table in history.values()]
-        if all(own.commit_count() == int(own.has_applied(delivery_id)) for own in directories):
-            # The first delivery is the whole history.
-            return added
+        near = self._history().in_lots(_ORDERS, ends.where(is_near)).where(is_near)
+        return _newest(near).withColumn("stored", F.struct(*ORDER_DETAILS)).withColumns(as_sent)
 
-        ids = union_all(rows.select("order_id") for rows in added.values()).distinct()
-        affected = scratch.store("affected_orders", ids)
-        return run_each(
-            self.spark, lambda name: scratch.store(name, history[name].rows_of(affected)), history
+    def _merge_latest(self) -> None:
+        """Rebuild the orders that the latest delivery affects, unless that is done already."""
+        delivery_id = self._placements.latest_tag()
+        if delivery_id is None or self.fact.has_applied(delivery_id):
+            return
+        placed = self._placements.latest_rows()
+        ends = self._history().in_lots(_ORDERS, placed).groupBy("lot")
+        self._lot_ends.append(ends.agg(F.max("file_row").alias("file_row")), delivery_id)
+
+        catalogue = self._catalogue.raw_tables(_CATALOGUE_TABLES)
+        tables = {name: self._typed(name, rows) for name, rows in catalogue.items()}
+        tables |= self._affected_rows(placed)
+        market = Marketplace.from_frames(tables).replace(
+            market_orders=_newest(tables[_ORDERS]),
+            order_reviews=clean_reviews(tables["order_reviews"]),
+            products=self._filled(tables["products"]),
         )
+        names = self._columns.fact_names()
+        rebuilt = rename_columns(facts.sales_fact(market, list(names)), names)
+        self.fact.upsert(rebuilt, ["order_id"], delivery_id)
+
+    def _affected_rows(self, placed: DataFrame) -> dict[str, DataFrame]:
+        """All rows of the orders in some placements, picked out of the history once."""
+        history, scratch = self._history(), Warehouse(self.spark)
+        if self._placements.commit_count() == 1:
+            # The first delivery is the whole history.
+            return {name: history.in_lots(name, placed).drop("lot") for name in DELIVERED_TABLES}
+        affected = scratch.store("affected_orders", placed.select("order_id").distinct())
+        return scratch.store_all(history.rows_of(dict.fromkeys(DELIVERED_TABLES, affected)))
 
-    def _filled_products(self) -> DataFrame:
-        products = self._catalogue.products
+    def _filled(self, products: DataFrame) -> DataFrame:
         if not self._medians.exists():
             self._medians.replace(column_medians(products, PRODUCT_MEASURES))
         return fill_constants(products, dict(self._medians.read().collect()))

@@ -8,8 +8,9 @@ folders that make up the table::
         data/<id>/part-*.parquet
         commits/00000002.<tag>.json
 
-Readers follow the latest commit. Nothing is ever deleted here; :meth:`StoredTable.unused_folders`
-tells a retention job what may go. A table has one writer at a time.
+Readers follow the latest commit. No write deletes anything, and a run never removes another run's
+files; :meth:`StoredTable.unused_folders` tells a retention job what may go. A table has one writer
+at a time.
 """
 
 import json
@@ -29,6 +30,9 @@ from stallwise.sources.filesystem import FileSystem, literally
 # A table has at most this many folders. Beyond that, the smaller ones are merged.
 MAX_FOLDERS = 8
 
+# The folders that this run has created. Only these may be removed by it.
+_own_folders: set[str] = set()
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -37,6 +41,7 @@ class _Commit:
     schema: dict
     key: list[str]
     folders: list[str]
+    partition_by: Sequence[str] = ()
 
 
 class StoredTable:
@@ -80,28 +85,32 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
-        latest = self._latest()
-        if latest is None:
-            raise MissingInputError(f"No table has been stored at {self.path}")
+        latest = self._required()
         return self._rows(latest, latest.folders)
 
+    def latest_rows(self) -> DataFrame:
+        """The rows that the latest write has brought."""
+        latest = self._required()
+        return self._rows(latest, latest.folders[-1:])
+
     def replace(
         self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folders = [self._write(rows, partition_by)]
-        return self._rows(self._commit(self._latest(), tag, rows, [], folders), folders)
+        commit = self._commit(self._latest(), tag, rows, [], [], partition_by)
+        return self._rows(commit, commit.folders)
 
-    def append(self, rows: DataFrame, tag: str) -> None:
+    def append(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, once per tag."""
-        self._add(rows, [], tag)
+        self._add(rows, [], tag, partition_by)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], tag: str) -> None:
         """Put ``rows`` in place of all stored rows with the same non-null key, once per tag.
 
-        Only ``rows`` are written, so the cost follows the change and not the table.
+        Only ``rows`` are written, so the cost follows the change and not the table. The table
+        takes their columns; one that is new is null in the rows that stay.
         """
-        self._add(rows, list(key), tag)
+        self._add(rows, list(key), tag, ())
 
     def folders(self) -> list[str]:
         """The Parquet folders in use, oldest first. After :meth:`replace` there is exactly one."""
@@ -113,7 +122,15 @@ class StoredTable:
         present = map(self._data_path, self._files.glob(f"{literally(self.path)}/data/*"))
         return sorted(set(present) - set(self.folders()))
 
-    def _add(self, rows: DataFrame, key: list[str], tag: str) -> None:
+    def purge(self) -> list[str]:
+        """Remove the unused folders that this run has written, and give those of other runs.
+
+        DataFrames that were read from an earlier version stop working.
+        """
+        _remove_own_folders(self._files, f"{self.path}/data", spared=self.folders())
+        return self.unused_folders()
+
+    def _add(self, rows: DataFrame, key: list[str], tag: str, partition_by: Sequence[str]) -> None:
         if self.has_applied(tag):
             return
         latest = self._latest()
@@ -122,14 +139,17 @@ class StoredTable:
             raise ValueError(f"{self.path} is keyed by {latest.key}, not by {key}")
         if len(folders) >= MAX_FOLDERS:
             folders = self._merge_recent(latest)
-        self._commit(latest, tag, rows, key, [*folders, self._write(rows)])
+        self._commit(latest, tag, rows, key, folders, partition_by)
 
     def _merge_recent(self, commit: _Commit) -> list[str]:
         """Merge the newest folders. A large one joins only once the newer ones outweigh it."""
         sizes = [self._files.size(self._data_path(name)) for name in commit.folders]
         outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
         start = next(outweighed, len(sizes) - 2)
-        return [*commit.folders[:start], self._write(self._rows(commit, commit.folders[start:]))]
+        merged = self._rows(commit, commit.folders[start:])
+        if commit.partition_by:
+            merged = merged.hint("rebalance", *commit.partition_by)
+        return [*commit.folders[:start], self._write(merged, commit.partition_by)]
 
     def _rows(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -144,6 +164,9 @@ class StoredTable:
             keys = scan(*names).select(*commit.key).distinct()
             return keys.coalesce(shuffle_partitions(self.spark))
 
+        if commit.partition_by:
+            # Spark discovers partitions below one folder at a time.
+            return union_all(map(scan, folders)).to(schema.toNullable())
         if not commit.key:
             return scan(*folders).to(schema.toNullable())
         surviving = [
@@ -152,16 +175,25 @@ class StoredTable:
         ]
         return union_all([scan(folders[-1]), *surviving])
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         name = uuid.uuid4().hex
+        _own_folders.add(self._data_path(name))
         rows.write.partitionBy(*partition_by).parquet(self._data_path(name))
         return name
 
     def _commit(
-        self, latest: _Commit | None, tag: str, rows: DataFrame, key: list[str], folders: list[str]
+        self,
+        latest: _Commit | None,
+        tag: str,
+        rows: DataFrame,
+        key: list[str],
+        kept: list[str],
+        partition_by: Sequence[str],
     ) -> _Commit:
+        """Write ``rows``, and make them the table together with the ``kept`` folders."""
         number = latest.number + 1 if latest else 1
-        commit = _Commit(number, tag, rows.schema.jsonValue(), key, folders)
+        folders = [*kept, self._write(rows, partition_by)]
+        commit = _Commit(number, tag, rows.schema.jsonValue(), key, folders, partition_by)
         name = f"{number:08d}.{_commit_suffix(tag)}"
         self._files.publish_text(f"{self.path}/commits/{name}", json.dumps(asdict(commit)))
         self._remember(name)
@@ -173,6 +205,12 @@ class StoredTable:
             return None
         return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}")))
 
+    def _required(self) -> _Commit:
+        latest = self._latest()
+        if latest is None:
+            raise MissingInputError(f"No table has been stored at {self.path}")
+        return latest
+
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
@@ -191,6 +229,13 @@ def _commit_suffix(tag: str) -> str:
     return f"{quote(tag, safe='') or 'untagged'}.json"
 
 
+def _remove_own_folders(files: FileSystem, below: str, spared: Sequence[str] = ()) -> None:
+    for folder in _own_folders.difference(spared):
+        if folder.startswith(f"{below}/"):
+            files.remove_folder(folder)
+            _own_folders.discard(folder)
+
+
 class Warehouse:
     """A folder of stored tables. Without a folder, a new one below the shared folder is used."""
 
@@ -217,3 +262,7 @@ class Warehouse:
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
         return run_each(self.spark, lambda name: self.store(name, tables[name]), tables)
+
+    def remove_own_folders(self) -> None:
+        """Remove all rows that this run has stored here, as of scratch tables that have served."""
+        _remove_own_folders(FileSystem(self.spark, self.folder), self.folder)

@@ -15,7 +15,7 @@ from stallwise.operators.ranking import rank_report
 from stallwise.operators.relational import drop_missing, union_all
 from stallwise.operators.skew import Detail, join_details
 from stallwise.schemas import CATEGORY, PURCHASED
-from stallwise.session import cut_lineage, run_each
+from stallwise.session import cut_lineage
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import StoredTable
 from stallwise.streaming.arrivals import typed
@@ -55,26 +55,23 @@ def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput) -> Li
         "orders": typed(orders, "market_orders").select("order_id", *_LINE_ORDER),
         "items": typed(items, "order_items").select("order_id", "order_item_id", *_LINE_ITEM),
     }
-    history = {
-        side: output.history(spark, f"order_lines_{side}", rows.schema.toDDL())
-        for side, rows in sides.items()
-    }
+    schemas = {side: rows.schema.toDDL() for side, rows in sides.items()}
+    arrived = output.kept_rows(spark, "order_lines_arrivals", schemas)
 
     def store(table: StoredTable, batch: DataFrame, tag: str) -> None:
         new = {side: batch.where(batch.side == side).select(sides[side].columns) for side in sides}
-
-        def with_earlier(side: str) -> DataFrame:
-            wanted = batch.where(batch.side != side).select("order_id").distinct()
-            earlier = history[side].rows_of(cut_lineage(wanted))
-            return union_all([new[side].withColumn(f"new_{side}", F.lit(True)), earlier], True)
-
-        # The lines are committed first. Until then, no history holds any row of this batch.
+        # The lines are committed first. Until then, no row of this batch counts as an earlier one.
         if not table.has_applied(tag):
-            met = run_each(spark, with_earlier, sides)
+            ids = cut_lineage(batch.select("side", "order_id").distinct())
+            earlier = arrived.rows_of({side: ids.where(ids.side != side) for side in sides})
+            met = {
+                side: union_all([rows.withColumn(f"new_{side}", F.lit(True)), earlier[side]], True)
+                for side, rows in new.items()
+            }
             lines = join_details(met["orders"], "order_id", [Detail(met["items"])])
             columns = "order_id", "order_item_id", *_LINE_ORDER, *_LINE_ITEM
             table.append(lines.where("new_orders OR new_items").select(*columns), tag)
-        run_each(spark, lambda side: history[side].append(new[side], tag), sides)
+        arrived.add(new, tag)
 
     arrivals = [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()]
     return output.each_batch("order_lines", union_all(arrivals, allow_missing=True), store)
@@ -134,16 +131,16 @@ def category_scores(reviews: DataFrame, market: Marketplace, output: StreamOutpu
     Reading gives the mean scores and their ranking. The other tables of ``market`` stand still, so
     what a review weighs in each category of its order is worked out at the very first start, and
     kept beside the progress. It lies in the order of the export, so that a batch of reviews, which
-    mostly concern recent orders, opens few files.
+    mostly concern recent orders, reads few partitions.
     """
     schema = f"order_id string, {CATEGORY} string, rows_per_review bigint"
-    weights = output.history(reviews.sparkSession, "category_weights", schema)
-    if not weights.directory.exists():
+    kept = output.kept_rows(reviews.sparkSession, "review_weights", {"weights": schema})
+    if not kept.placements.exists():
         counted = drop_missing(facts.counted_sales(market, CATEGORY, "file_row"), [CATEGORY])
-        weights.append(counted.repartitionByRange("file_row"), "market")
+        kept.add({"weights": counted.repartitionByRange("file_row")}, "market")
 
     def totals(batch: DataFrame) -> DataFrame:
-        sales = weights.rows_of(batch.select("order_id").distinct())
+        sales = kept.rows_of({"weights": cut_lineage(batch.select("order_id").distinct())})["weights"]
         fact = facts.count_reviews_in(sales, batch).withColumnRenamed(CATEGORY, "category")
         return fact.groupBy("category").agg(*(F.sum(name).alias(name) for name in facts.WEIGHTS))
 

@@ -4,7 +4,7 @@ Spark replays the last batch after a stop. Its file sink recognises a replayed b
 stored table does so by the batch number that each write is tagged with.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallwise.session import default_settings, is_local, split_hot_join_keys
-from stallwise.sources.history import OrderHistory
+from stallwise.sources.deliveries import DeliveredRows
 from stallwise.sources.store import StoredTable
 
 # No row is ever dropped as late, so state grows with the keys and must not live on the heap.
@@ -64,9 +64,9 @@ class StreamOutput:
         """A stored table that only the stream which asks for it writes."""
         return StoredTable(spark, f"{self.folder}/{name}", sole_writer=True)
 
-    def history(self, spark: SparkSession, name: str, schema: str) -> OrderHistory:
-        """Rows that a stream keeps beside its progress, to look them up by order later."""
-        return OrderHistory(self.table(spark, f"progress/{name}"), schema)
+    def kept_rows(self, spark: SparkSession, name: str, schemas: Mapping[str, str]) -> DeliveredRows:
+        """Tables that a stream keeps beside its progress, to join them by order later."""
+        return DeliveredRows(self.table(spark, f"progress/{name}"), schemas)
 
     def each_batch(
         self, name: str, rows: DataFrame, store: Callable[[StoredTable, DataFrame, str], None]

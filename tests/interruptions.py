@@ -1,7 +1,8 @@
-"""Stopping a job at a chosen moment, as a lost machine would."""
+"""Making a job fail at a chosen moment, as a lost machine would, or on reading chosen files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -23,3 +24,16 @@ def stopped_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
         patch.setattr(FileSystem, "publish_text", publish_or_stop)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank out a test's own files for the length of the block, to prove that none is opened."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

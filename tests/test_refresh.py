@@ -1,18 +1,48 @@
 """A refreshed sales fact equals one that is built from scratch."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stallwise.errors import RepeatedOrderError
+from stallwise.errors import ChangedTypeError, RepeatedOrderError
+from stallwise.operators.facts import FACT_COLUMNS
+from stallwise.operators.relational import project
 from stallwise.plans.refresh import DELIVERED_TABLES, SalesFactRefresh
 from stallwise.plans.sql import expected
 from stallwise.schemas import CATEGORY, EXPORTS
-from stallwise.sources.history import OrderHistory
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.interruptions import stopped_at_commit
+from tests.interruptions import stopped_at_commit, unreadable
 from tests.made_up import market_of, raw_table
 
 
+@pytest.fixture
+def catalogue(spark):
+    return market_of(
+        spark,
+        sellers=[{"seller_id": "1"}],
+        products=[{"product_id": "1"}],
+        product_translation=[{"product_category_name": "otros"}],
+    )
+
+
+@pytest.fixture
+def orders(spark):
+    """A function that delivers numbered orders, each with one item, review and payment."""
+
+    def delivery(first: int, count: int, files: int = 1):
+        cells = {"order_id": "string(id)", "file_row": "id"}
+        return {
+            name: spark.range(first, first + count, 1, files).selectExpr(
+                *(f"{cells.get(column, repr('1'))} AS {column}" for column in EXPORTS[name])
+            )
+            for name in DELIVERED_TABLES
+        }
+
+    return delivery
+
+
 def test_scattered_deliveries_with_stops_and_repeats_give_the_whole_fact(
     spark, awkward, awkward_dir, tmp_path
 ):
@@ -22,7 +52,7 @@ def test_scattered_deliveries_with_stops_and_repeats_give_the_whole_fact(
 
     refresh = SalesFactRefresh(spark, awkward, str(tmp_path))
     refresh.apply("monday", third(0))
-    with stopped_at_commit("history/order_items/commits"):
+    with stopped_at_commit("history/deliveries/commits"):
         refresh.apply("tuesday", third(1))
     with stopped_at_commit("sales_fact/commits"):
         refresh.apply("tuesday", third(1))
@@ -71,40 +101,77 @@ def test_a_late_order_rewrites_only_the_orders_that_inherit_from_it(spark):
         refresh.apply("wrong", market.raw_tables(["sellers"]))
 
 
-def test_a_small_delivery_opens_few_files_and_no_order_counts_twice(
-    spark, as_if_large, monkeypatch
+def test_a_small_delivery_reads_few_partitions_and_no_order_counts_twice(
+    spark, as_if_large, configure, catalogue, orders, tmp_path
 ):
-    def orders(first: int, count: int, files: int = 1):
-        cells = {"order_id": "string(id)", "file_row": "id"}
-        return {
-            name: spark.range(first, first + count, 1, files).selectExpr(
-                *(f"{cells.get(column, repr('1'))} AS {column}" for column in EXPORTS[name])
-            )
-            for name in DELIVERED_TABLES
-        }
-
-    catalogue = market_of(
-        spark,
-        sellers=[{"seller_id": "1"}],
-        products=[{"product_id": "1"}],
-        product_translation=[{"product_category_name": "otros"}],
-    )
-    refresh = SalesFactRefresh(spark, catalogue)
+    configure({"spark.sql.shuffle.partitions": "12"})
+    refresh = SalesFactRefresh(spark, catalogue, str(tmp_path))
     refresh.apply("opening", orders(0, 20_000, files=20))
     refresh.apply("recent", orders(20_000, 100))
 
-    opened, files_of = [], OrderHistory.files_of
+    def rows_in(files: list[Path]) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in files)
 
-    def counting(history, entries):
-        rows = files_of(history, entries)
-        opened.append(rows.count())
-        return rows
+    def is_needed(file: Path) -> bool:
+        ids = pq.ParquetFile(file).read(["order_id"])["order_id"].to_pylist()
+        return not {"5", "20099"}.isdisjoint(ids)
 
-    monkeypatch.setattr(OrderHistory, "files_of", counting)
-    refresh.apply("today", orders(20_100, 10) | {"payments": orders(5, 1)["payments"]})
-    assert sum(opened) < 4 * 20_100 / 10
+    history = tmp_path / "history" / "deliveries"
+    idle = [file for file in history.glob("rows/**/*.parquet") if not is_needed(file)]
+    assert rows_in(idle) > 0.9 * 4 * 20_100
+    with unreadable(idle):
+        refresh.apply("today", orders(20_100, 10) | {"payments": orders(5, 1)["payments"]})
 
     with pytest.raises(RepeatedOrderError, match="Order 7 "):
         refresh.apply("again", orders(7, 1))
-    refresh.apply("after", {"payments": orders(7, 1)["payments"]})
+
+    placements = list(history.glob("data/*/bucket=*/*.parquet"))
+    needed = {file.parent.name for file in placements if is_needed(file)}
+    idle = [file for file in placements if file.parent.name not in needed]
+    assert rows_in(idle) > 0.9 * rows_in(placements)
+    with unreadable(idle):
+        refresh.apply("after", {"payments": orders(5, 1)["payments"]})
     assert refresh.fact.read().count() == 20_110 + 2
+
+
+def test_the_next_delivery_completes_an_interrupted_one(spark, catalogue, orders):
+    refresh, late = SalesFactRefresh(spark, catalogue), orders(2, 1)
+    late["market_orders"] = late["market_orders"].replace("1", None, "order_status")
+    with stopped_at_commit("history/deliveries/commits", after=True):
+        refresh.apply("first", orders(0, 2))
+    refresh.apply("second", late)
+    assert_rows(refresh.fact.read().select("order_id", "order_status"), zip("012", "111"))
+
+
+def test_undeclared_columns_may_come_and_go(spark, catalogue, orders, tmp_path):
+    def apply(delivery_id: str, delivery: dict, **added: list[str]):
+        coded = catalogue.replace(products=catalogue.products.withColumn("code", F.lit("007")))
+        refresh = SalesFactRefresh(spark, coded, str(tmp_path))
+        tables = {name: rows.selectExpr("*", *added.get(name, [])) for name, rows in delivery.items()}
+        refresh.apply(delivery_id, tables)
+        return refresh.fact
+
+    apply(
+        "first",
+        orders(0, 2),
+        market_orders=["'v' || order_id AS version"],
+        order_reviews=["array(1, 2) AS `lot.no`", "NULL AS note"],
+    )
+    second = orders(2, 1) | {"order_items": orders(1, 2)["order_items"]}
+    with pytest.raises(ChangedTypeError, match="market_orders.VERSION was STRING and is now INT"):
+        apply("second", second, market_orders=["1 AS refused", "1 AS VERSION"])
+    added = {"order_items": ["'' AS Version", "'12,5' AS review_class"]}
+    folders = apply("second", second, **added).folders()
+    fact = apply("second", second, payments=["1 AS too_late"], **added)
+
+    extras = ["code", "version", "lot.no", "order_items_Version", "order_items_review_class"]
+    assert (fact.folders(), fact.read().columns) == (folders, [*FACT_COLUMNS, *extras])
+    assert_rows(
+        project(fact.read(), ["order_id", *extras]),
+        [
+            ("0", "007", "v0", [1, 2], None, None),
+            ("1", "007", "v1", [1, 2], None, None),
+            ("1", "007", "v1", [1, 2], "", "12,5"),
+            ("2", "007", None, None, "", "12,5"),
+        ],
+    )

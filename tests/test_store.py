@@ -95,3 +95,11 @@ def test_a_sole_writer_lists_its_commits_once_and_keeps_few_folders(spark, table
             writer.append(rows(("a", batch)), f"batch-{batch}")
     assert table.commit_count() == MAX_FOLDERS + 2 and len(table.folders()) <= MAX_FOLDERS
     assert_rows(table.read(), [("a", batch) for batch in range(MAX_FOLDERS + 2)])
+
+
+def test_appended_partitions_stay_partitions_when_they_are_merged(table, rows):
+    for batch in range(MAX_FOLDERS + 1):
+        table.append(rows(("a", batch), ("007", batch)), f"batch-{batch}", ["key"])
+    assert all((Path(folder) / "key=007").is_dir() for folder in table.folders())
+    assert table.read().count() == 2 * (MAX_FOLDERS + 1)
+    assert_rows(table.latest_rows(), [("a", MAX_FOLDERS), ("007", MAX_FOLDERS)])

@@ -15,7 +15,7 @@ from stallwise.streaming import jobs
 from stallwise.streaming.arrivals import raw_arrivals
 from stallwise.streaming.sinks import StreamOutput
 from tests.comparing import assert_rows, rows_of
-from tests.interruptions import stopped_at_commit
+from tests.interruptions import stopped_at_commit, unreadable
 from tests.made_up import BAD_TIMES, awkward_tables, write_rows
 
 
@@ -134,7 +134,7 @@ def test_items_meet_their_orders_whichever_arrives_first_and_despite_stops(spark
 
     inbox.receive_thirds("market_orders", 0)
     inbox.receive_thirds("order_items", 2, 1)
-    for commit in ("order_lines_items/commits/00000001", "order_lines/commits/00000002"):
+    for commit in ("order_lines_arrivals/commits/00000001", "order_lines/commits/00000002"):
         with stopped_at_commit(commit):
             run()
     inbox.receive_thirds("market_orders", 2, 1)
@@ -144,8 +144,27 @@ def test_items_meet_their_orders_whichever_arrives_first_and_despite_stops(spark
     stored = run()
     assert_rows(stored, awkward.items.join(awkward.orders, "order_id").select(*stored.columns))
 
-    history = inbox.output.history(spark, "order_lines_orders", "order_id string")
-    assert_rows(history.files_of(history.entries()), awkward.orders.select("order_id"))
+    kept = inbox.output.kept_rows(spark, "order_lines_arrivals", {"orders": "order_id string"})
+    stored_orders = kept.in_lots("orders", kept.placements.read()).drop("lot")
+    assert_rows(stored_orders, awkward.orders.select("order_id"))
+
+
+def test_a_batch_reads_only_the_earlier_batches_of_its_orders(inbox):
+    def run():
+        streams = inbox.stream("market_orders"), inbox.stream("order_items")
+        return jobs.order_lines(*streams, inbox.output).wait()
+
+    inbox.receive("market_orders", "old", [("old", *[None] * 7, 1)])
+    inbox.receive("order_items", "old", [("old", "1", *[None] * 5)])
+    run()
+    inbox.receive("market_orders", "new", [("new", *[None] * 7, 2)])
+    for item in "12":
+        inbox.receive("order_items", f"new {item}", [("new", item, *[None] * 5)])
+    old_files = list(inbox.folder.glob("out/progress/order_lines_arrivals/rows/**/*.parquet"))
+    assert len(old_files) == 2
+    with unreadable(old_files):
+        lines = run().select("order_id", "order_item_id")
+    assert_rows(lines, [("old", "1"), ("new", "1"), ("new", "2")])
 
 
 def test_the_lines_of_a_hot_order_are_written_by_many_tasks(inbox, configure, monkeypatch):
