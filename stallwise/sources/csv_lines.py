@@ -4,6 +4,10 @@ Spark's own reader must choose: it either splits a file or allows line breaks in
 pads, cuts or merges damaged records without a word. So :func:`survey_files` first finds the *plain*
 files, in which every line is one sound record and which that reader can safely split. For the
 others, :func:`assemble_records` works out which lines belong together.
+
+Reading from the top would let one unclosed quote turn every later opening quote into a closing one.
+Instead, each line is read twice, by itself and as if a quote were open. A *span* is a stretch of
+lines that could be one record, and spans that claim the same line are settled by their fields.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,10 +18,12 @@ from stallwise.session import cut_lineage
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 # A quote only opens a field at its start. Elsewhere in a bare field it is ordinary text.
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
-_ENDS_CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_ENDS_CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ENDS_OPEN = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 _ANY_FIELD = rf'({_OPEN_FIELD}"|[^,]*+),'
 _PLAIN_QUOTED_FIELD = rf'(?<![^,]){_OPEN_FIELD}"(?![^,])'
+_QUOTED_OR_OPEN_FIELD = rf'(?<![^,]){_OPEN_FIELD}(?:"(?![^,])|\z)'
+_SPLIT = ["file", "split"]
 
 
 def survey_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -26,14 +32,13 @@ def survey_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _PLAIN_QUOTED_FIELD, ""))
     bare = F.col("bare")
     is_odd = bare.contains('"') | line.contains("\r") | line.rlike(r"\A[\x00-\x20]++\z")
-    commas = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(",")))
     first = F.min_by(line, F.struct("split", "place"))
     return (
         _lines(spark, paths, "\n")
         .withColumn("line", _without_return(line))
         .where(line != "")
         .withColumn("bare", unquoted.otherwise(line))
-        .withColumn("commas", F.when(is_odd, -1).otherwise(commas))
+        .withColumn("commas", F.when(is_odd, -1).otherwise(_occurrences(bare, ",")))
         .groupBy("file")
         .agg(
             F.substring_index(first, "\r", 1).alias("header"),
@@ -43,32 +48,39 @@ def survey_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def assemble_records(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
+def assemble_records(spark: SparkSession, paths: list[str], line_end: str, width: int) -> DataFrame:
     """The records after each header, with their ``raw_text``, ``fields`` and ``is_unclosed``.
 
     ``file``, ``split`` and ``place`` give their order. Lines are only joined if a quote that they
-    leave open is properly closed. Otherwise each is a record, so that damage never spreads.
+    leave open is properly closed, and not by a quote that opens a field of a later, sound record:
+    one with ``width`` fields. Every other line is a record, so that damage never spreads.
     """
-    lines = cut_lineage(_numbered_by_record(_lines(spark, paths, line_end)))
-    record, begins, is_open = ["file", "record"], F.col("begins"), F.col("is_open")
-    endings = lines.where(~begins & ~is_open).select(record)
-    spanning = lines.where(~begins | is_open)
+    lines = cut_lineage(_with_readings(_lines(spark, paths, line_end)))
+    spans = _settled(cut_lineage(_possible_spans(lines, width)))
+
+    # Each span is announced just behind its last line, from where its other lines can see it.
+    announced = spans.select("file", "last.*", F.struct("first", "last").alias("span"))
+    rows = lines.select(*_SPLIT, "place", "line").unionByName(announced, allowMissingColumns=True)
+    is_filled = ~F.col("line").isin("", "\r")
+    header = F.min(F.when(is_filled, F.col("place"))).over(Window.partitionBy(_SPLIT))
+    body = (
+        _with_next(rows, F.col("span"))
+        .withColumn("header", header)
+        .where("line is not null and (split > 0 or place > header)")
+        .withColumn("first", F.when(F.col("next.first") <= _position(), F.col("next.first")))
+    )
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
     joined = (
-        spanning.join(endings, record, "left_semi")
-        .groupBy(record)
-        .agg(
-            in_order[0]["split"].alias("split"),
-            in_order[0]["place"].alias("place"),
-            F.array_join(in_order["line"], line_end).alias("line"),
-        )
+        body.where("first is not null")
+        .groupBy("file", "first")
+        .agg(F.array_join(in_order["line"], line_end).alias("line"))
+        .select("file", "first.*", "line")
     )
-    alone = lines.where(begins & ~is_open).unionByName(spanning.join(endings, record, "left_anti"))
     text = F.col("raw_text")
     return (
-        joined.union(alone.select(joined.columns))
-        .select("file", "split", "place", _without_return(F.col("line")).alias("raw_text"))
+        joined.union(body.where("first is null").select(joined.columns))
+        .select(*_SPLIT, "place", _without_return(F.col("line")).alias("raw_text"))
         .where(text != "")
         .withColumns({"fields": _fields(text), "is_unclosed": _ends_open(text)})
     )
@@ -105,62 +117,107 @@ def _fields(text: Column) -> Column:
     return F.when(text.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(text, ","))
 
 
-def _numbered_by_record(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record``, whether it ``begins`` it, and whether a quote ``is_open`` after.
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def _position() -> Column:
+    return F.struct("split", "place")
+
+
+def _with_readings(lines: DataFrame) -> DataFrame:
+    """Read each line by itself, and as the continuation of a quoted value.
 
-    A split cannot know whether it starts inside quotes, so its lines are traced for both cases.
-    The last lines of a file's splits then settle which case holds for each.
+    By itself it has ``own_fields``, and perhaps ``opens`` a quote. As a continuation it brings
+    ``more_fields``, and perhaps ``stays_open``. It is none, and has a null there, if that reading
+    is malformed or leaves more stray quotes in bare fields than the other.
     """
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    in_file = Window.partitionBy("file").orderBy("split")
-    line = F.col("line")
-    resumed = F.concat(F.lit('"'), line)
-
-    traced = (
-        lines.withColumn("seen", F.count_if(~line.isin("", "\r")).over(_before(in_split)))
-        .where("split > 0 or seen > 0")
-        .withColumns({"open_0": _ends_open(line), "stays_open": resumed.rlike(_ENDS_OPEN)})
-        .withColumn("continues", F.col("stays_open") | resumed.rlike(_ENDS_CLOSED))
-        .withColumn("open_1", F.expr("if(continues, stays_open, open_0)"))
+    text, alone, inside = _without_return(F.col("line")), F.col("alone"), F.col("inside")
+    has_quote, resumed = F.col("line").contains('"'), F.concat(F.lit('"'), text)
+
+    def bare(reading: Column) -> Column:
+        return F.when(has_quote, F.regexp_replace(reading, _QUOTED_OR_OPEN_FIELD, ""))
+
+    fits = _occurrences(inside, '"') <= _occurrences(alone, '"')
+    continues = F.col("stays_open") | (fits & resumed.rlike(_ENDS_CLOSED))
+    return (
+        lines.withColumns({"alone": bare(text).otherwise(text), "inside": bare(resumed).otherwise("")})
+        .withColumn("stays_open", ~has_quote | (fits & resumed.rlike(_ENDS_OPEN)))
+        .withColumn("more_fields", F.when(continues, _occurrences(inside, ",")))
+        .withColumns({"own_fields": _occurrences(alone, ",") + 1, "opens": _ends_open(text)})
+        .drop("alone", "inside")
     )
-    traced = _chained(traced, in_split)
-    for case in (0, 1):
-        begins = ~(F.lag(f"open_{case}", 1, bool(case)).over(in_split) & F.col("continues"))
-        traced = traced.withColumn(f"begins_{case}", begins)
-    counts = {f"count_{case}": F.count_if(f"begins_{case}").over(in_split) for case in (0, 1)}
-    traced = traced.withColumns({**counts, "is_last": F.lead("place").over(in_split).isNull()})
-
-    def actual(name: str) -> Column:
-        return F.expr(f"if(starts_open, {name}_1, {name}_0)")
-
-    splits = (
-        _chained(traced.where("is_last"), in_file)
-        .withColumn("starts_open", F.lag("open_0", 1, False).over(in_file))
-        .withColumn("earlier", F.zeroifnull(F.sum(actual("count")).over(_before(in_file))))
-        .select("file", "split", "starts_open", "earlier")
+
+
+def _possible_spans(lines: DataFrame, width: int) -> DataFrame:
+    """Each ``first`` line whose quote a ``last`` line can close, and whether the span ``is_sound``.
+
+    A span with another number of fields may be one broken record. It is not taken for that if most
+    of its lines are sound records by themselves.
+    """
+    is_edge = ~F.col("stays_open")
+    vote = (
+        F.when(F.col("line").isin("", "\r"), 0)
+        .when((F.col("own_fields") == width) & ~F.col("opens"), 1)
+        .otherwise(-1)
     )
-    return traced.join(splits, ["file", "split"]).select(
-        *lines.columns,
-        (F.col("earlier") + actual("count")).alias("record"),
-        actual("begins").alias("begins"),
-        actual("open").alias("is_open"),
+    edge = F.when(is_edge, F.struct(_position().alias("last"), "more_fields", "vote"))
+    is_sound = F.col("fields") + F.col("next.more_fields") == width
+    return (
+        _with_next(lines.withColumn("vote", vote).drop("line"), edge)
+        .where("next.more_fields is not null")
+        .groupBy("file", "next")
+        .agg(
+            F.min(F.when(is_edge & F.col("opens"), _position())).alias("first"),
+            F.sum(F.expr("if(stays_open, more_fields, own_fields)")).alias("fields"),
+            F.sum("vote").alias("votes"),
+        )
+        .where(F.isnotnull("first") & (is_sound | (F.col("votes") + F.col("next.vote") <= 0)))
+        .select("file", "first", "next.last", is_sound.alias("is_sound"))
     )
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _settled(spans: DataFrame) -> DataFrame:
+    """Choose among spans of which one begins in the line where another ends.
 
+    A broken span gives way to a sound one before it. What is left are chains, of which the last
+    span and every second one before it are records. In an undamaged file, that includes the first.
+    Otherwise the chain has begun with an unclosed quote, and only that line is lost.
+    """
+    before = spans.select("file", F.col("last").alias("first"), F.col("is_sound").alias("follows"))
+    gives_way = (F.col("follows") & ~F.col("is_sound")).eqNullSafe(True)
+    linked = spans.join(before, ["file", "first"], "left").select("*", "first.*")
+    breaks = F.when(F.isnull("follows") | gives_way, F.col("first"))
+    # The spans of a chain have the same next break. Inside a struct, a null one joins as well.
+    chains = _with_next(linked, breaks).where(~gives_way).withColumn("chain", F.struct("next"))
+
+    piece = [*_SPLIT, "chain"]
+    later_pieces = _before(Window.partitionBy("file", "chain").orderBy(F.desc("split")))
+    beyond = chains.groupBy(piece).count().withColumn("count", F.sum("count").over(later_pieces))
+    from_end = F.row_number().over(Window.partitionBy(piece).orderBy(F.desc("place")))
+    return (
+        chains.withColumn("from_end", from_end)
+        .join(beyond.where("count > 0"), piece, "left")
+        .where((F.col("from_end") + F.zeroifnull("count")) % 2 == 1)
+    )
 
-def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn the effect of each row into the effect of all rows up to it.
 
-    ``open_0`` and ``open_1`` say whether a quote is open afterwards, if none or one was before. A
-    row either decides that regardless, or flips it, or leaves it as it was.
+def _with_next(rows: DataFrame, value: Column) -> DataFrame:
+    """Add as ``next`` the first ``value`` that a later row of the file has. Values must ascend.
+
+    Each split is searched by a task of its own, and takes what lies beyond from one row per split.
     """
-    flips = F.count_if(F.col("open_0") & ~F.col("open_1")).over(window) % 2 == 1
-    decided = F.last(F.expr("if(open_0 = open_1, open_0 != flipped, null)"), True).over(window)
-    outcomes = {
-        f"open_{case}": F.coalesce("decided", F.lit(bool(case))) != F.col("flipped")
-        for case in (0, 1)
-    }
-    return steps.withColumn("flipped", flips).withColumn("decided", decided).withColumns(outcomes)
+    later_rows = _before(Window.partitionBy(_SPLIT).orderBy(F.desc("place"), F.isnull("next")))
+    later_splits = _before(Window.partitionBy("file").orderBy(F.desc("split")))
+    rows = rows.withColumn("next", value)
+    beyond = rows.groupBy(_SPLIT).agg(F.min("next").alias("beyond"))
+    return (
+        rows.withColumn("next", F.last("next", True).over(later_rows))
+        .join(beyond.withColumn("beyond", F.last("beyond", True).over(later_splits)), _SPLIT)
+        .withColumn("next", F.coalesce("next", "beyond"))
+        .drop("beyond")
+    )
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

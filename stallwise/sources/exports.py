@@ -15,8 +15,9 @@ from stallwise.operators.conversion import parse_columns
 from stallwise.operators.ranking import running_total
 from stallwise.operators.relational import project, union_all
 from stallwise.schemas import EXPORTS
-from stallwise.session import run_each
+from stallwise.session import cut_lineage, run_each
 from stallwise.sources.csv_lines import assemble_records, file_order, survey_files
+from stallwise.sources.files import decoded_path
 from stallwise.sources.filesystem import FileSystem, literally
 
 CSV_DIALECT = {
@@ -81,7 +82,8 @@ def read_csv_records(
         if is_plain:
             scans.append(_plain_records(spark, paths, columns))
         else:
-            scans.append(_judged_records(assemble_records(spark, paths, line_end), columns))
+            assembled = assemble_records(spark, paths, line_end, len(columns))
+            scans.append(cut_lineage(_judged_records(assembled, columns)))
 
     records = union_all(scans, allow_missing=True)
     if row_number:
@@ -130,8 +132,7 @@ def _judged_records(assembled: DataFrame, columns: list[str]) -> DataFrame:
         .when(F.size("fields") < len(columns), "too_few_fields")
         .when(F.size("fields") > len(columns), "too_many_fields")
     )
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    fault = F.struct(file_name, verdict, "raw_text").cast(_FAULT_TYPE)
+    fault = F.struct(decoded_path("file"), verdict, "raw_text").cast(_FAULT_TYPE)
     return assembled.select(
         *(F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(columns)),
         F.struct("file", "split", "place").alias("_place"),

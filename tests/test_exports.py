@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -18,14 +19,21 @@ from stallwise.operators.relational import project, small_table
 from stallwise.plans.ingest import load_csv_tables, quarantine_broken_records
 from stallwise.plans.quality import unreadable_values
 from stallwise.plans.reports import payment_type_counts
-from stallwise.plans.sales import sales_fact_from_exports
+from stallwise.plans.sales import sales_fact, sales_fact_from_exports
 from stallwise.schemas import EXPORTS, MONEY, TEXT
-from stallwise.sources.exports import CsvExports, read_csv_table, write_csv_table
+from stallwise.sources import files
+from stallwise.sources.exports import (
+    FAULT,
+    CsvExports,
+    broken_records,
+    read_csv_records,
+    read_csv_table,
+    write_csv_table,
+)
 from stallwise.sources.files import list_files, read_boundaries, read_raw_table
-from stallwise.sources.filesystem import FileSystem
 from stallwise.streaming.arrivals import raw_arrivals
 from tests.comparing import assert_rows, rows_of
-from tests.made_up import BAD_NUMBERS, awkward_tables
+from tests.made_up import BAD_NUMBERS, awkward_tables, write_rows, write_tables
 
 TRICKY_TEXTS = (
     *("a\r\nb", "a\nb", "\r", "\n", '"', '""', '" ', ' "', 'a"\nb', "a,b", "\\", '\\"', "x\\"),
@@ -121,6 +129,77 @@ def test_broken_records_are_quarantined_and_change_no_other(spark, tmp_path):
     assert_rows(output.read("quarantine/broken_records"), broken)
 
 
+def assert_judged(spark, file: Path, records: list[str], verdicts: dict[int, str]) -> None:
+    """Records under the header a,b,c come back as they are; those with a verdict as broken."""
+    file.write_bytes("\n".join(["a,b,c", *records]).encode())
+    judged = read_csv_records(spark, str(file))
+    sound = [record for at, record in enumerate(records) if at not in verdicts]
+    wanted = [[cell or None for cell in next(csv.reader([record]))] for record in sound]
+    assert_rows(judged.where(F.isnull(FAULT)).drop(FAULT), wanted)
+    broken = [(verdict, records[at]) for at, verdict in verdicts.items()]
+    assert_rows(broken_records(judged).drop("file_name"), broken)
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "40", "1m"])
+def test_an_unclosed_quote_swallows_no_sound_record(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    followers = [
+        '4,", fine",z',
+        '4,y,", fine"',
+        '4,",",""',
+        '4,"\nfine",z',
+        '4,y,"\nfine"',
+        '4,y,",\n"',
+        '"\n",",\n","\n,"',
+        '4",y,z',
+    ]
+    records = [
+        record
+        for unclosed in ('1,"open,x', '1,x,"open')
+        for follower in followers
+        for record in (unclosed, "2,y,z", "3,y,z", follower, "5,y,z")
+    ]
+    verdicts = dict.fromkeys(range(0, len(records), 5), "unclosed_quote")
+    assert_judged(spark, tmp_path / "open.csv", records, verdicts)
+
+
+def test_a_broken_record_of_several_lines_stays_one(spark, tmp_path):
+    short = ['1,"two\nlines"', '1,"\n"', '1,"looks\nlike,a,record\n"', '1,"ends\nlike,a,record"']
+    long = ['1,"two\nlines",y,z', '1,y,z,"\n,"']
+    records = [*short, '2,y,"\n"', *long, '3,"\n",z']
+    verdicts = dict.fromkeys(range(4), "too_few_fields") | dict.fromkeys((5, 6), "too_many_fields")
+    assert_judged(spark, tmp_path / "short.csv", records, verdicts)
+
+
+def test_random_records_survive_unclosed_quotes_among_them(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    chance, records, verdicts = random.Random(2), [], {}
+    for at in range(3000):
+        cells = ["".join(chance.choices('",\nx', k=chance.randrange(4))) for _ in "bc"]
+        csv.writer(text := io.StringIO()).writerow([at, *cells])
+        records.append(text.getvalue().removesuffix("\r\n"))
+        if chance.random() < 0.1:
+            records[at] = chance.choice(['"open', '1,"open', '1,"open,x', '1,"x","open'])
+            verdicts[at] = "unclosed_quote"
+    assert_judged(spark, tmp_path / "random.csv", records, verdicts)
+
+
+def test_a_file_in_which_every_quote_could_open_or_close(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    values = [f"\n{number}\n" for number in range(200)]
+    (tmp_path / "notes.csv").write_text("note\n" + "".join(f'"{value}"\n' for value in values))
+    assert_rows(read_csv_table(spark, str(tmp_path), strict=True), zip(values))
+
+
+def test_undeclared_parquet_columns_reach_the_fact_on_request(spark, tmp_path):
+    folder = write_tables(tmp_path, awkward_tables())
+    sellers = pq.read_table(tmp_path / "sellers.parquet")
+    pq.write_table(sellers.append_column("price", sellers["seller_id"]), tmp_path / "sellers.parquet")
+    fact = sales_fact(spark, folder, undeclared=True)
+    assert fact.columns == [*FACT_COLUMNS, "sellers_price"]
+    assert_rows(fact.selectExpr("sellers_price = seller_id").distinct(), [(True,)])
+
+
 def test_undeclared_columns_reach_the_fact_also_from_some_files_only(spark, tmp_path):
     def export(table: str, extra: str, row: str) -> str:
         return f"{','.join(EXPORTS[table])}{extra}\n{row}\n"
@@ -220,29 +299,79 @@ def test_listing_matches_the_pattern_and_skips_only_markers(spark, tmp_path):
     assert list_files(spark, str(tmp_path), recursive=True).count() == 5
 
 
-def test_tasks_list_a_tree_as_hadoop_does(spark, tmp_path, monkeypatch):
-    names = ("a.wkt", "b.txt", "x/_c.csv", "x/[1] 5%/é.wkt", "y/z/d.wkt", "y/_temporary/e.wkt")
+def mounted(spark, folder: Path) -> str:
+    """The folder as a path of a mount table, which only Hadoop understands."""
+    table = f"table{abs(hash(folder))}"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./in", folder.as_uri())
+    return f"viewfs://{table}/in"
+
+
+@pytest.fixture
+def calls_to_the_jvm(spark, monkeypatch) -> list:
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *others, **named):
+        calls.extend([command] * command.startswith("c"))
+        return send(command, *others, **named)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    return calls
+
+
+@pytest.mark.parametrize("store", ["local", "mounted", "only Hadoop's"])
+def test_a_tree_is_listed_on_any_store(spark, tmp_path, monkeypatch, store):
+    names = ("a.wkt", "x/[1] 5%+/é.wkt", "y/z/d.wkt", "x/_c.csv", "b.txt", "y/_temporary/e.wkt")
     for size, name in enumerate(names):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(b"x" * size)
     (tmp_path / "bare").mkdir()
-    root, pattern = str(tmp_path), "*.{wkt,csv}"
-    wanted = list(FileSystem(spark, root).walk(root, pattern, recursive=True))
-    assert len(wanted) == 4
-
-    monkeypatch.delattr(FileSystem, "walk")
-    found = list_files(spark, root, pattern, recursive=True)
-    found = found.select("path", "size_bytes", F.unix_millis("modified_at"))
-    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+    root = f"file:{tmp_path}" if store == "local" else mounted(spark, tmp_path)
+    wanted = [
+        (f"{root}/{name}", size, (tmp_path / name).stat().st_mtime_ns // 10**6)
+        for size, name in enumerate(names[:4])
+    ]
+    if store == "only Hadoop's":
+        monkeypatch.setattr(files, "tasks_can_open", lambda path: False)
+        wanted = [(f"{root}/a.wkt", 0, None), *wanted[1:3]]
+
+    found = list_files(spark, root, "*.{wkt,csv}", recursive=True)
+    assert_rows(found.select("path", "size_bytes", F.unix_millis("modified_at")), wanted)
+    assert_rows(list_files(spark, root).select("file_name"), [("a.wkt",), ("b.txt",)])
     assert_rows(list_files(spark, f"{root}/b.txt").select("file_name"), [("b.txt",)])
 
 
-def test_a_store_that_only_hadoop_reaches_is_listed(spark, tmp_path):
-    (tmp_path / "empty.wkt").touch()
-    settings = spark.sparkContext._jsc.hadoopConfiguration()
-    settings.set("fs.viewfs.mounttable.listing.link./in", tmp_path.as_uri())
-    found = list_files(spark, "viewfs://listing/in").select("file_name", "size_bytes")
-    assert_rows(found, [("empty.wkt", 0)])
+def test_no_call_is_made_per_file(spark, tmp_path, monkeypatch, calls_to_the_jvm):
+    monkeypatch.setattr(files, "tasks_can_open", lambda path: False)
+    root, calls = mounted(spark, tmp_path), []
+    for count in (2, 150):
+        for number in range(count):
+            write_rows(tmp_path / f"{number}.parquet", "sellers", [("s", "AA")])
+        calls_to_the_jvm.clear()
+        assert read_raw_table(spark, root, "sellers").count() == count
+        assert list_files(spark, root).count() == count
+        calls.append(len(calls_to_the_jvm))
+    assert calls[1] <= calls[0]
+
+    pq.write_table(pa.table({"seller_id": ["s"]}), tmp_path / "77.parquet")
+    with pytest.raises(MissingInputError, match=r"/in/77\.parquet lacks .* seller_state"):
+        read_raw_table(spark, root, "sellers")
+
+
+def test_columns_are_checked_by_footers_and_folder_names_alone(spark, tmp_path):
+    file = tmp_path / "order_status=new" / "orders.parquet"
+    write_rows(file, "market_orders", [("o", None, None, "2018", None, None, None, None, 1)])
+    orders = pq.ParquetFile(file).read().drop_columns("order_status")
+    pq.write_table(orders, file)
+    content = file.read_bytes()
+    footer_bytes = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[-footer_bytes:].rjust(len(content), b"\0"))
+    assert "order_status" in read_raw_table(spark, str(tmp_path), "market_orders").columns
+
+    pq.write_table(orders.drop_columns(["customer_id", "file_row"]), file)
+    with pytest.raises(MissingInputError, match="lacks .* customer_id, file_row"):
+        read_raw_table(spark, str(tmp_path), "market_orders")
 
 
 @pytest.mark.parametrize("count", [3, 70])
