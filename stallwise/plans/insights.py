@@ -7,8 +7,8 @@ time or account would falsify them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.operators import delivery, insights, segments
-from stallwise.operators.facts import counted_fact, counted_sales, with_filled_orders
+from stallwise.operators import backlog, baskets, delivery, insights, segments
+from stallwise.operators.facts import counted_fact, counted_sales, with_category, with_filled_orders
 from stallwise.schemas import CATEGORY, DELIVERED, PURCHASED
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import Warehouse
@@ -122,3 +122,15 @@ def delivery_time_model(
         .where("predicted_days IS NOT NULL")
         .select("order_id", "is_held_out", "actual_days", "predicted_days", "promised_days")
     )
+
+
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every past day and customer state: the open and overdue orders, and the longest wait."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return backlog.order_backlog(market.orders, market.customers)
+
+
+def category_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that are often bought in one order, and how strongly they point to another."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return baskets.basket_rules(with_category(market.items, market), "category")

@@ -68,6 +68,8 @@ def test_result_does_not_depend_on_session_zone_or_ansi_mode(spark, supplied_dir
         "word_polarity",
         "forecast_series",
         "future_dates",
+        "order_backlog",
+        "category_basket_rules",
     ],
 )
 def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
