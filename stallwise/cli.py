@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.errors import InputError
 from stallwise.plans.analysis import full_analysis_run
 from stallwise.plans.catalogue import table_jobs
+from stallwise.plans.erasure import erase_buyers, order_inventory, store_marketplace
 from stallwise.plans.ingest import load_csv_tables
 from stallwise.plans.refresh import DELIVERED_TABLES, SalesFactRefresh
 from stallwise.session import build_session
@@ -85,11 +86,29 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ]
     if not present:
         raise InputError(f"{options.delivery} holds none of: {', '.join(DELIVERED_TABLES)}")
-    refresh = SalesFactRefresh(spark, Marketplace.from_folder(spark, options.data), options.output)
-    refresh.apply(options.id, Marketplace.from_folder(spark, options.delivery).raw_tables(present))
+    catalogue, delivery = (
+        Marketplace.from_folder(spark, folder, undeclared=True)
+        for folder in (options.data, options.delivery)
+    )
+    refresh = SalesFactRefresh(spark, catalogue, options.output)
+    refresh.apply(options.id, delivery.raw_tables(present))
     return refresh.fact.read()
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """store copies of the raw tables together with both facts"""
+    warehouse = Warehouse(spark, options.output)
+    store_marketplace(Marketplace.from_folder(spark, options.data), warehouse)
+    return order_inventory(warehouse)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """erase buyers from what 'store' wrote, and name the old folders that have to go"""
+    warehouse = Warehouse(spark, options.output)
+    erase_buyers(warehouse, spark.read.parquet(options.buyers))
+    return order_inventory(warehouse)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """keep a table current while files arrive"""
 
@@ -148,6 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh("--delivery", required=True, help="folder with the new rows, as <table>.parquet")
     refresh("--id", required=True, help="the delivery's name; each is applied once")
 
+    command("store", _store)("--data", required=True, help="folder of tables")
+    command("erase", _erase)("--buyers", required=True, help="Parquet table of customer_unique_id")
+
     stream = command("stream", _stream)
     stream("job", choices=_STREAMS)
     stream("--arrivals", required=True, help="folder in whose <table>/ subfolders files arrive")
