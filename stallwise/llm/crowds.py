@@ -1,11 +1,14 @@
-"""Finding exactly all links of components that are too dense for neighbour lists.
+"""Counting the links of points that have too many for a neighbour list.
+
+Only such *saturated* points are treated here, however wide their component is. They are covered
+with small *balls*, each of a leader and points that it links with.
 
 Two vectors within half the threshold angle of one centre are linked, by the triangle inequality.
-The *core* of a crowd of near copies is therefore counted without any comparison. Only the *fringe*
-is compared with the other members, block by block, and only counts leave the tasks.
+The *core* of a ball is therefore counted without any comparison. Only its *fringe* is compared with
+the other members, block by block, and only counts leave the tasks.
 
-By the same inequality, an outside vector can only link with a member if its angle to the centre is
-at most the crowd's radius plus the threshold angle. Every such *visitor* meets all the members.
+By the same inequality, another point can only link with a member if its angle to the centre is at
+most the ball's radius plus the threshold angle. Every such *visitor* meets all the members.
 """
 
 import math
@@ -13,89 +16,128 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.llm.nn_descent import CODE_BITS, Search, with_codes
 from stallwise.llm.tables import Store
+from stallwise.llm.tiles import BLOCK_SIZE, TILE, tiled
 from stallwise.llm.vectors import of_one_length, unit_rows
+from stallwise.operators.ranking import top_rows_per_group
 from stallwise.operators.relational import union_all
 
-BLOCK_SIZE = 1024
+# So many points of a crowd are offered as leaders to all of its blocks.
+_COMMON_CANDIDATES = 256
 # An angle that keeps rounding errors from admitting a vector to the core or turning a visitor away.
 _MARGIN = 1e-6
+_POINT = ["node", "weight", "vector"]
 
 
 def explore_crowds(
-    points: DataFrame, crowds: DataFrame, threshold: float, store: Store
+    points: DataFrame, saturated: DataFrame, graph: DataFrame, search: Search, store: Store
 ) -> DataFrame:
-    """Apply :func:`count_partners` to the components in ``crowds``, and to all that they reach.
+    """Apply :func:`count_partners` to the ``saturated`` nodes, each of which names its ``crowd``.
 
-    A component that turns out to be linked with a crowd is explored in its turn. So every point of
-    a crowd's true component gets rows, and each of its links is counted once.
+    A visitor that turns out to be saturated too is explored in its turn, among the points that are
+    left. So each link is counted once.
     """
     counts = []
-    joining = crowds.select("component", F.col("component").alias("crowd"))
-    while not joining.isEmpty():
-        marked = store(points.join(joining, "component", "left"))
+    while not saturated.isEmpty():
+        marked = store(points.join(saturated, "node", "left"))
         points = marked.where("crowd is null").drop("crowd")
-        members = marked.where("crowd is not null").withColumn("component", F.col("crowd"))
-        found = store(count_partners(members.drop("crowd"), threshold, store, outsiders=points))
-        counts.append(found)
-        joining = store(
-            found.where("home != component")
-            .join(points, "node", "left_semi")
-            .groupBy(F.col("home").alias("component"))
-            .agg(F.min("component").alias("crowd"))
+        members = store(cover(marked.where("crowd is not null"), search.threshold, store))
+        counts.append(store(count_partners(members, points, graph, search, store)))
+        totals = union_all(counts).groupBy("node").agg(
+            F.min("ball").alias("crowd"),
+            F.bool_or("crowded").alias("crowded"),
+            F.sum("partners").alias("partners"),
         )
+        is_due = ~F.col("crowded") & (F.col("partners") >= search.max_neighbours)
+        saturated = store(totals.where(is_due).select("node", "crowd"))
     return union_all(counts)
 
 
+def cover(
+    points: DataFrame, threshold: float, store: Store, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Give each point of a ``crowd`` its ``ball``: itself, or a leader that it links with.
+
+    The blocks of a crowd are covered side by side. All try the same candidates first, the best
+    connected ahead, so a tight crowd of any size becomes a single ball.
+    """
+
+    def cover_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("rank_no", "ascending"), ("node", "ascending")])
+        nodes, units = block["node"].to_numpy(), unit_rows(block["vector"])
+        linked = (units @ units.T >= threshold) | (nodes[:, None] == nodes)
+        common = len(block) - block["rank_no"].null_count
+        best_first = np.argsort(-linked[:common, :common].sum(axis=1), kind="stable")
+        leaders = np.full(len(block), -1)
+        for candidate in [*best_first, *range(common, len(block))]:
+            if leaders[candidate] < 0:
+                leaders[linked[candidate] & (leaders < 0)] = candidate
+        return block.select(_POINT).append_column("ball", [nodes[leaders]])[common:]
+
+    blocks = F.ceil(F.count("*") / block_size).alias("right_blocks")
+    sized = points.join(store(points.groupBy("crowd").agg(blocks)), "crowd")
+    sized = sized.withColumns({"left_blocks": F.lit(1), "draw": F.hash("node")})
+    candidates = top_rows_per_group(sized, "crowd", "draw", "node", _COMMON_CANDIDATES)
+    return (
+        union_all(tiled(candidates, sized), allow_missing=True)
+        .groupBy("crowd", *TILE)
+        .applyInArrow(cover_block, points.select(*_POINT, F.col("node").alias("ball")).schema)
+    )
+
+
 def count_partners(
     members: DataFrame,
-    threshold: float,
+    outsiders: DataFrame,
+    graph: DataFrame,
+    search: Search,
     store: Store,
     block_size: int = BLOCK_SIZE,
-    outsiders: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum the ``weight`` of each ``node``'s partners, over all links that touch one of ``members``.
+    """Sum the ``weight`` of each ``node``'s partners, over the links that touch one of ``members``.
 
-    The other end may be in the same ``component``, in another, or among the ``outsiders``. A node's
-    sum may be spread over several rows of ``partners``. Each names the node's own component as
-    ``home``, and a ``component`` that this is connected with.
+    The other end may be in the same ``ball``, in another, or among the ``outsiders``. A node's sum
+    may be spread over several rows of ``partners``. Each names a ``ball`` that the node is
+    connected with, and whether it is ``crowded`` there or only a visitor.
     """
+    angle = math.acos(search.threshold)
     centres = store(_centres(members))
     members = store(_with_angles(members, centres))
-    radii = members.groupBy("component").agg(F.max("angle").alias("radius"))
-    reach = F.col("radius") + math.acos(threshold) + _MARGIN
-    zones = centres.join(radii, "component").select("component", "vector", reach.alias("reach"))
-
-    own = ["node", "weight", "vector", F.col("component").alias("home")]
-    candidates = members.select(*own, F.lit(True).alias("crowded"))
-    if outsiders is not None:
-        candidates = candidates.union(outsiders.select(*own, F.lit(False)))
-    visitors = _visitors(candidates, store(zones), block_size).withColumn("core", F.lit(False))
-    is_core = F.col("angle") <= math.acos(threshold) / 2 - _MARGIN
-    present = store(members.select(*own, "component", is_core.alias("core")).unionByName(visitors))
-
-    core, visitor = F.col("core"), F.col("home") != F.col("component")
-    crowds = store(
-        present.groupBy("component").agg(
+    reach = (F.max("angle") + angle + _MARGIN).alias("reach")
+    extents = members.groupBy("ball").agg(reach, F.count("*").alias("size"))
+    balls = store(extents.join(centres, "ball"))
+
+    is_core = (F.col("angle") <= angle / 2 - _MARGIN).alias("core")
+    visitors = _visitors(members, outsiders, balls, graph, search, store, block_size)
+    present = store(
+        members.select(*_POINT, "ball", is_core, F.lit(True).alias("crowded")).union(
+            visitors.select(*_POINT, "ball", F.lit(False), F.lit(False))
+        )
+    )
+
+    core, visitor = F.col("core"), ~F.col("crowded")
+    sizes = store(
+        present.groupBy("ball").agg(
             F.sum(F.when(core, F.col("weight"))).alias("core_weight"),
             F.ceil(F.count_if(core) / block_size).alias("core_blocks"),
             F.ceil(F.count_if(~core & ~visitor) / block_size).alias("fringe_blocks"),
             F.ceil(F.count_if(visitor) / block_size).alias("visitor_blocks"),
         )
     )
-    present = present.join(crowds, "component")
+    present = present.join(sizes, "ball")
 
     def compare_blocks(tile: pa.Table) -> pa.Table:
         nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
         units = unit_rows(tile["vector"])
         low, high = (blocks == tile[side][0].as_py() for side in ("low", "high"))
-        linked = (units[low] @ units[high].T >= threshold) & (nodes[low, None] != nodes[high])
+        is_near = units[low] @ units[high].T >= search.threshold
+        linked = is_near & (nodes[low, None] != nodes[high])
         partners = np.zeros(len(nodes), np.int64)
         partners[low], partners[high] = linked @ weights[high], weights[low] @ linked
-        return tile.select(["node", "home", "component"]).append_column("partners", [partners])
+        return tile.select(["node", "ball", "crowded"]).append_column("partners", [partners])
 
     # Blocks are numbered from the core over the fringe to the visitors. The fringe meets every
     # block, and the other two every block but those of their own kind.
@@ -113,20 +155,20 @@ def count_partners(
         .withColumn("block", block)
         .withColumn("met", F.explode(F.sequence(start, stop - 1)))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .groupBy("component", "low", "high")
-        .applyInArrow(compare_blocks, "node long, home long, component long, partners long")
+        .groupBy("ball", "low", "high")
+        .applyInArrow(compare_blocks, "node long, ball long, crowded boolean, partners long")
         .where(~visitor | (F.col("partners") > 0))
     )
     implied = F.col("core_weight") - F.col("weight")
-    return compared.union(present.where(core).select("node", "home", "component", implied))
+    return compared.union(present.where(core).select("node", "ball", "crowded", implied))
 
 
 def _centres(members: DataFrame) -> DataFrame:
     return (
-        members.select("component", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("component", "axis")
+        members.select("ball", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("ball", "axis")
         .agg(F.avg("value").alias("mean"))
-        .groupBy("component")
+        .groupBy("ball")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("vector"))
     )
 
@@ -139,43 +181,74 @@ def _with_angles(members: DataFrame, centres: DataFrame) -> DataFrame:
             cosines = (unit_rows(batch["vector"]) * unit_rows(batch["centre"])).sum(axis=1)
             yield batch.drop_columns("centre").append_column("angle", pa.array(_angles(cosines)))
 
-    centred = members.join(centres.withColumnRenamed("vector", "centre"), "component")
+    centred = members.join(centres.withColumnRenamed("vector", "centre"), "ball")
     schema = centred.drop("centre").withColumn("angle", F.lit(0.0)).schema
     return centred.mapInArrow(measure, schema)
 
 
-def _visitors(points: DataFrame, zones: DataFrame, block_size: int) -> DataFrame:
-    """A row for each point and foreign ``component`` whose ``reach`` it is in.
+def _visitors(
+    members: DataFrame,
+    outsiders: DataFrame,
+    balls: DataFrame,
+    graph: DataFrame,
+    search: Search,
+    store: Store,
+    block_size: int,
+) -> DataFrame:
+    """Each point with every foreign ``ball`` that is found in reach, or holds a near neighbour.
 
-    Every block of points meets every block of centres, so neither need fit in one place.
+    Of two balls, the members of the smaller visit the larger, so that their links count once.
     """
-    point_blocks, zone_blocks = (df.count() // block_size + 1 for df in (points, zones))
+    points = members.join(balls.select("ball", "size"), "ball").select(*_POINT, "size", "ball")
+    points = points.union(outsiders.select(*_POINT, F.lit(0), F.lit(0)))
+
+    near = math.cos(min(2 * math.acos(search.threshold), math.pi))
+    hosts = members.select(F.col("node").alias("other"), "ball")
+    introduced = graph.where(F.col("cosine") >= near).join(hosts, "other").select("node", "ball")
+    visits = introduced.union(_in_reach(points, balls, search, store, block_size)).distinct()
+    return (
+        visits.join(points.select(*_POINT, F.array("size", "ball").alias("home")), "node")
+        .join(balls.select("ball", "size"), "ball")
+        .where(F.col("home") < F.array("size", "ball"))
+    )
+
+
+def _in_reach(
+    points: DataFrame, balls: DataFrame, search: Search, store: Store, block_size: int
+) -> DataFrame:
+    """Compare each point with the centres in its cells of some random projections.
 
-    def each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    The cells are just fine enough to hold a block of centres each, so the work per point does not
+    grow with the number of balls. While one block holds all centres, no visitor can be missed.
+    """
+    bits = ((balls.count() - 1) // block_size).bit_length()
+    both = points.drop("weight").unionByName(balls, allowMissingColumns=True)
+    cell = F.array(F.size("vector"), "tree", F.shiftright("code", CODE_BITS - bits))
+    placed = (
+        store(with_codes(both, search.trees if bits else 1, seed=search.trees))
+        .select("*", F.posexplode("codes").alias("tree", "code"))
+        .withColumns({"cell": cell, "node": F.coalesce("node", "ball")})
+        .drop("codes", "tree", "code")
+    )
+    is_centre = F.isnotnull("reach")
+    cells = placed.groupBy("cell").agg(
+        F.ceil(F.count_if(is_centre) / block_size).alias("left_blocks"),
+        F.ceil(F.count_if(~is_centre) / block_size).alias("right_blocks"),
+    )
+    placed = placed.join(store(cells.where("left_blocks > 0 and right_blocks > 0")), "cell")
 
     def admit(tile: pa.Table) -> pa.Table:
-        centres, near = tile.filter(tile["node"].is_null()), tile.filter(tile["node"].is_valid())
-        point = zone = np.empty(0, np.int64)
+        near, centres = tile.filter(tile["reach"].is_null()), tile.filter(tile["reach"].is_valid())
+        point = centre = np.empty(0, np.int64)
         if len(centres) and len(near):
             angles = _angles(unit_rows(near["vector"]) @ unit_rows(centres["vector"]).T)
-            # Of two crowds, one visits the other, so that their links are counted once.
-            is_host = near["home"].to_numpy()[:, None] <= centres["component"].to_numpy()
-            stays = near["crowded"].to_numpy()[:, None] & is_host
-            point, zone = np.nonzero((angles <= centres["reach"].to_numpy()) & ~stays)
-        admitted = near.select(["node", "weight", "vector", "home"]).take(point)
-        return admitted.append_column("component", centres["component"].take(zone))
-
-    points = points.withColumn("row", F.pmod(F.hash("node"), F.lit(point_blocks)))
-    zones = zones.withColumn("column", F.pmod(F.hash("component"), F.lit(zone_blocks)))
-    tiles = points.withColumn("column", each(zone_blocks)).unionByName(
-        zones.withColumn("row", each(point_blocks)), allowMissingColumns=True
-    )
-    return (
-        tiles.withColumn("length", F.size("vector"))
-        .groupBy("length", "row", "column")
-        .applyInArrow(admit, tiles.select("node", "weight", "vector", "home", "component").schema)
-    )
+            is_foreign = near["ball"].to_numpy()[:, None] != centres["ball"].to_numpy()
+            is_smaller = near["size"].to_numpy()[:, None] < centres["size"].to_numpy() + is_foreign
+            point, centre = np.nonzero((angles <= centres["reach"].to_numpy()) & is_smaller)
+        return pa.table({"node": near["node"].take(point), "ball": centres["ball"].take(centre)})
+
+    tiles = union_all(tiled(placed.where(is_centre), placed.where(~is_centre)))
+    return tiles.groupBy("cell", *TILE).applyInArrow(admit, "node long, ball long")
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:

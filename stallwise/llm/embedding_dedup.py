@@ -1,49 +1,34 @@
 """Near-duplicate vectors, found by NN-descent and audited against brute force.
 
-The neighbour graph is refined until it stops gaining links (see :mod:`nn_descent`). Components in
-which even the longest list is full of links are completed exactly (see :mod:`crowds`). Then a
-sample of vectors is compared with all others. If too many of its links were missed, the search
-goes on from further random projections.
+The neighbour graph is refined until it stops gaining links (see :mod:`nn_descent`). The links of
+points for which even the longest list is too short are counted apart (see :mod:`crowds`). Then the
+recall is measured (see :mod:`recall`). If too many links were missed, the search goes on from twice
+as many random projections.
 """
 
-import warnings
-from collections.abc import Iterator
-from statistics import fmean
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.components import connected_components
-from stallwise.llm.crowds import BLOCK_SIZE, explore_crowds
+from stallwise.llm.crowds import explore_crowds
 from stallwise.llm.nn_descent import Search, improved, neighbours_of_neighbours, seed_pairs
+from stallwise.llm.recall import Audit, LowRecallError, plant_probes, probe_recall, sample_recall
 from stallwise.llm.tables import Store, one_row_per_id, stored, temporary_tables
-from stallwise.llm.vectors import of_one_length, unit_rows
 
-_MAX_STEPS = 20
 # The descent ends after this many steps in a row that each added less than this share of links.
 _PATIENCE = 2
 _LEAST_GAIN = 0.001
-# With this many linked points in a sample, a recall of 98% has a standard error of about 0.6%.
-_ENOUGH_LINKED = 500
-# A sample grows in portions, each of which is sent to all tasks.
-_LARGEST_PORTION = 16_000
 
 
 def find_near_vectors(
-    embeddings: DataFrame,
-    search: Search = Search(),
-    min_recall: float = 0.98,
-    audit_size: int = 2000,
-    max_attempts: int = 4,
+    embeddings: DataFrame, search: Search = Search(), audit: Audit = Audit(), max_attempts: int = 8
 ) -> DataFrame:
     """Give every ``vec_id`` its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
-    Vectors link if their cosine in double precision reaches the threshold; a link may be missed,
-    but none is false. The smallest id of a component stays. Members of crowds and other vectors are
-    audited apart, each by a sample that starts at ``audit_size`` and grows until it holds enough
-    linked vectors. ``audited_recall`` is the lower of their mean shares of links found. If it is
-    still below ``min_recall`` after ``max_attempts`` searches, a warning says so.
+    Vectors link if their cosine in double precision reaches the threshold, be it exactly; a link
+    may be missed, but none is false. The smallest id of a component stays. Every row also shows the
+    ``audited_recall`` of the sample and the ``probe_recall``. A search that still falls short of
+    the ``audit`` after ``max_attempts`` gives no result but a :class:`LowRecallError`.
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite number, links with
     nothing, nor do vectors of different lengths. Equal vectors are searched as one. Rows without an
@@ -52,7 +37,9 @@ def find_near_vectors(
     """
     if not -1 < search.threshold <= 1 or max_attempts < 1:
         raise ValueError("The threshold must be a cosine, and max_attempts must be positive")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     rows = one_row_per_id(rows, "vec_id")
 
     with temporary_tables(rows.sparkSession) as store:
@@ -61,17 +48,7 @@ def find_near_vectors(
             .groupBy("vector")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
         )
-        graph = None
-        for attempt in range(max_attempts):
-            graph = store(improved(graph, seed_pairs(points, search, attempt), search))
-            graph = _descend(graph, points, search, store)
-            found = store(_summarise(graph, points, search, store))
-            recall = _audit(found, points, search.threshold, audit_size, attempt)
-            if recall >= min_recall:
-                break
-            search = search._replace(trees=2 * search.trees)
-        else:
-            warnings.warn(f"The audit found only {recall:.1%} of the links", stacklevel=2)
+        found, sampled, probed = _audited_search(points, search, audit, max_attempts, store)
 
         copies = points.where("weight > 1").select("vector", F.col("node").alias("first_copy"))
         component = F.coalesce("component", "node")
@@ -84,7 +61,8 @@ def find_near_vectors(
                 F.zeroifnull(F.col("partners") + F.col("weight") - 1).alias("n_links"),
                 component.alias("component_id"),
                 (component == F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(sampled).alias("audited_recall"),
+                F.lit(probed).alias("probe_recall"),
             )
         )
 
@@ -95,115 +73,75 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _audited_search(
+    points: DataFrame, search: Search, audit: Audit, max_attempts: int, store: Store
+) -> tuple[DataFrame, float, float]:
+    """The summary of the first search that passes, with its sample's and its probes' recall."""
+    probes = store(plant_probes(points, search.threshold, audit.probes))
+    planted = F.broadcast(probes.select("node"))
+    searched = points.select("node", "vector", F.lit(True).alias("real")).union(
+        probes.select("node", "vector", F.lit(False))
+    )
+    graph = None
+    for attempt in range(max_attempts):
+        graph = store(improved(graph, seed_pairs(searched, search, attempt), search))
+        graph = _descend(graph, searched, search, store)
+        real = graph.join(planted, "node", "anti").join(planted.toDF("other"), "other", "anti")
+        found = store(_summarise(real, points, search, store))
+
+        sampled = sample_recall(found, points, search.threshold, audit.sample, attempt)
+        probed = probe_recall(probes, graph, found, search.max_neighbours)
+        if sampled >= audit.min_recall and probed >= audit.min_probe_recall:
+            return found, sampled, probed
+        search = search._replace(trees=2 * search.trees)
+    raise LowRecallError(f"Found {sampled:.1%} of the sampled links and {probed:.1%} of the probes")
+
+
 def _descend(graph: DataFrame, points: DataFrame, search: Search, store: Store) -> DataFrame:
     is_link = (F.col("cosine") >= search.threshold) & (F.col("links") < search.max_neighbours)
-    idle_steps = 0
-    for _ in range(_MAX_STEPS):
+    idle_steps, changes = 0, 1
+    while changes and idle_steps < _PATIENCE:
         graph = store(improved(graph, neighbours_of_neighbours(graph, points, search), search))
         changes, gained, links = graph.agg(
             F.count_if("fresh"), F.count_if(is_link & F.col("fresh")), F.count_if(is_link)
         ).first()
         idle_steps = idle_steps + 1 if gained <= _LEAST_GAIN * links else 0
-        if not changes or idle_steps == _PATIENCE:
-            break
     return graph
 
 
 def _summarise(graph: DataFrame, points: DataFrame, search: Search, store: Store) -> DataFrame:
     """Each point's ``weight``, its ``component`` and the summed weight of its ``partners``.
 
-    A point is ``crowded`` if its component holds a crowd, and was therefore counted exactly.
+    A point is ``crowded`` if it is saturated. Links that touch one are not taken from the graph.
     """
-    is_link = F.col("cosine") >= search.threshold
+    is_link, is_full = F.col("cosine") >= search.threshold, F.col("links") >= search.max_neighbours
     connections = graph.where(is_link | F.col("cosine").isNull()).select("node", "other")
-    points = store(
-        points.join(connected_components(connections, store), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
+    components = connected_components(connections, store)
+    saturated = store(
+        graph.where(is_full)
+        .select("node")
+        .distinct()
+        .join(components, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("crowd"))
     )
-    saturated = graph.where(F.col("links") >= search.max_neighbours).select("node").distinct()
-    crowds = store(points.join(saturated, "node").select("component").distinct())
 
-    links = graph.where(is_link).select("node", "other")
-    totals = (
-        links.union(links.select("other", "node"))
-        .distinct()
-        .join(points.select(F.col("node").alias("other"), "weight"), "other")
+    counted = points.select("node", "weight", F.lit(False).alias("crowded"), F.lit(0).alias("met"))
+    if not saturated.isEmpty():
+        counts = explore_crowds(points, saturated, graph, search, store)
+        components = connected_components(components.union(counts.select("node", "ball")), store)
+        sums = counts.groupBy("node").agg(F.bool_or("crowded"), F.sum("partners"))
+        counted = points.drop("vector").join(sums.toDF("node", "crowded", "met"), "node", "left")
+        counted = store(counted.fillna({"crowded": False, "met": 0}))
+
+    listed = (
+        graph.where(is_link & ~is_full)
+        .join(counted.where("not crowded").select(F.col("node").alias("other"), "weight"), "other")
         .groupBy("node")
-        .agg(F.sum("weight").alias("partners"))
+        .agg(F.sum("weight").alias("listed"))
     )
-    found = points.drop("vector").join(totals, "node", "left").fillna({"partners": 0})
-    if crowds.isEmpty():
-        return found.withColumn("crowded", F.lit(False))
-
-    counts = explore_crowds(points, crowds, search.threshold, store)
-    bridges = store(counts.where("home != component").select("home", "component").distinct())
-    exact = counts.groupBy("node").agg(F.sum("partners").alias("exact"))
+    partners = F.col("met") + F.when(F.col("crowded"), 0).otherwise(F.zeroifnull("listed"))
     return (
-        found.join(exact, "node", "left")
-        .join(connected_components(bridges, store).toDF("component", "merged"), "component", "left")
-        .select(
-            "node",
-            "weight",
-            F.coalesce("merged", "component").alias("component"),
-            F.coalesce("exact", "partners").alias("partners"),
-            F.col("exact").isNotNull().alias("crowded"),
-        )
-    )
-
-
-def _audit(found: DataFrame, points: DataFrame, threshold: float, size: int, seed: int) -> float:
-    """The mean recall of the crowded points or of all others, whichever is lower.
-
-    Crowds are counted exactly, so in a common mean they would hide the pairs missed elsewhere.
-    """
-    drawn = found.withColumn("draw", F.xxhash64("node", F.lit(seed)))
-    kinds = drawn.where("crowded"), drawn.where("not crowded")
-    return min(_mean_recall(kind, points, threshold, size) for kind in kinds)
-
-
-def _mean_recall(drawn: DataFrame, points: DataFrame, threshold: float, size: int) -> float:
-    """The mean recall of enough linked points, taken by their ``draw``; 1 if none has a link."""
-    waiting, recalls = drawn, []
-    while len(recalls) < _ENOUGH_LINKED:
-        portion = waiting.orderBy("draw").limit(size).select("node", "draw", "partners")
-        sample = points.join(F.broadcast(portion), "node").toArrow()
-        if not len(sample):
-            break
-        partners = dict(zip(sample["node"].to_pylist(), sample["partners"].to_pylist()))
-        truth = _true_partners(sample, points, threshold).collect()
-        recalls += [partners[node] / due for node, due in truth]
-        if len(sample) < size:
-            break
-        waiting = drawn.where(F.col("draw") > max(sample["draw"].to_pylist()))
-        size = min(4 * size, _LARGEST_PORTION)
-    return fmean(recalls) if recalls else 1.0
-
-
-def _true_partners(sample: pa.Table, points: DataFrame, threshold: float) -> DataFrame:
-    """The summed weight of the partners of each sampled point that has any, by brute force."""
-    shipped = points.sparkSession.sparkContext.broadcast(
-        {
-            len(batch["vector"][0]): (batch["node"].to_numpy(), unit_rows(batch["vector"]))
-            for batch in of_one_length(sample.combine_chunks().to_batches())
-        }
+        counted.join(listed, "node", "left")
+        .join(components, "node", "left")
+        .select("node", "weight", "component", partners.alias("partners"), "crowded")
     )
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
-            batch[start : start + BLOCK_SIZE]
-            for batch in of_one_length(batches)
-            if len(batch["vector"][0]) in shipped.value
-            for start in range(0, len(batch), BLOCK_SIZE)
-        )
-        for block in blocks:
-            units = unit_rows(block["vector"])
-            nodes, queries = shipped.value[units.shape[1]]
-            others, weights = block["node"].to_numpy(), block["weight"].to_numpy()
-            for start in range(0, len(nodes), BLOCK_SIZE):
-                own = slice(start, start + BLOCK_SIZE)
-                linked = (queries[own] @ units.T >= threshold) & (nodes[own, None] != others)
-                due = linked @ weights
-                yield pa.record_batch({"node": nodes[own][due > 0], "due": due[due > 0]})
-
-    return points.mapInArrow(count_links, "node long, due long").groupBy("node").sum("due")

@@ -3,12 +3,16 @@
 A neighbour of a neighbour is likely to be a neighbour too. In every step, the neighbours of each
 point are introduced to each other, and each point keeps the best that it has met.
 
-*Points* have a ``node`` and a ``vector``. The *graph* has a row per ``node`` and ``other``, with
+*Points* have a ``node`` and a ``vector``, and are ``real`` unless they were planted for an audit.
+The *graph* has a row per ``node`` and ``other``, with
 
-* ``cosine``, which is null if the two are only known to be connected through links;
+* ``cosine``, which is null if the two are only known to be connected through real points;
 * ``fresh``: whether the last step found the pair;
 * ``listed``: whether ``other`` is on the node's list of neighbours;
 * ``links``: how many of the node's pairs reach the threshold.
+
+A point is *saturated* once its links fill the longest list. If a single meeting does that, the
+point is paired with itself to say so, and its links are not listed at all.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,8 +29,9 @@ from stallwise.llm.expressions import uniform
 from stallwise.llm.vectors import of_one_length, unit_rows
 from stallwise.operators.ranking import top_rows_per_group
 
+CODE_BITS = 62
+
 _PAIRS = "node long, other long, cosine double"
-_CODE_BITS = 62
 _LEAF_SIZE = 256
 # Below every cosine.
 _NO_FLOOR = -2.0
@@ -43,21 +48,28 @@ class Search(NamedTuple):
     trees: int = 8
 
 
-def seed_pairs(points: DataFrame, search: Search, seed: int) -> DataFrame:
-    """Propose first neighbours: points that lie side by side when sorted by random hyperplanes.
-
-    The order is cut into leaves of equal size, so a crowd of similar points is simply many leaves.
-    """
+def with_codes(points: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Add the ``codes`` of each ``vector``: per tree, its sides of some random hyperplanes."""
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in of_one_length(batches):
             units = unit_rows(batch["vector"])
-            shape = units.shape[1], search.trees * _CODE_BITS
+            shape = units.shape[1], trees * CODE_BITS
             sides = units @ np.random.default_rng(seed).normal(size=shape) > 0
-            codes = sides.reshape(-1, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
-            starts = np.arange(0, len(codes) + 1, search.trees)
+            codes = sides.reshape(-1, CODE_BITS) @ (1 << np.arange(CODE_BITS))
+            starts = np.arange(0, len(codes) + 1, trees)
             yield batch.append_column("codes", pa.ListArray.from_arrays(starts, codes))
 
+    coded = points.withColumn("codes", F.lit(None).cast("array<long>")).schema
+    return points.mapInArrow(add_codes, coded)
+
+
+def seed_pairs(points: DataFrame, search: Search, seed: int) -> DataFrame:
+    """Propose first neighbours: points that lie side by side when sorted by random hyperplanes.
+
+    The order is cut into leaves of equal size, so a crowd of similar points is simply many leaves.
+    """
+
     def search_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in of_one_length(batches):
             leaves = (
@@ -67,12 +79,10 @@ def seed_pairs(points: DataFrame, search: Search, seed: int) -> DataFrame:
             )
             yield _introduce(batch, leaves, search)
 
-    points = points.select("node", "vector")
-    coded = points.withColumn("codes", F.lit(None).cast("array<long>")).schema
     order = [F.size("vector"), "tree", "code", "node"]
     return (
-        points.mapInArrow(add_codes, coded)
-        .select("node", "vector", F.posexplode("codes").alias("tree", "code"))
+        with_codes(points, search.trees, seed)
+        .select(*points.columns, F.posexplode("codes").alias("tree", "code"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"floor": F.lit(_NO_FLOOR), "fresh": F.lit(True)})
@@ -105,7 +115,7 @@ def neighbours_of_neighbours(graph: DataFrame, points: DataFrame, search: Search
             yield _introduce(batch, runs(batch["pivot"].to_numpy()), search)
 
     return (
-        meetings.join(points.select("node", "vector"), "node")
+        meetings.join(points, "node")
         .join(floors, "node", "left")
         .withColumn("floor", F.coalesce("floor", F.lit(search.threshold)))
         .repartition("pivot")
@@ -123,13 +133,15 @@ def improved(graph: DataFrame | None, pairs: DataFrame, search: Search) -> DataF
     own = Window.partitionBy("node").orderBy(F.desc_nulls_last("cosine"), "other")
     all_own = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_link = F.col("cosine") >= search.threshold
+    is_mark = F.col("node") == F.col("other")
+    stands_for = F.when(is_mark, search.max_neighbours).when(is_link, 1).otherwise(0)
     doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / search.neighbours)), F.lit(0))
     places = F.least(F.pow(2, doublings) * search.neighbours, F.lit(search.max_neighbours))
     return (
         pairs.repartition("node")
         .groupBy("node", "other")
         .agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
-        .withColumn("links", F.count_if(is_link).over(all_own))
+        .withColumn("links", F.sum(stands_for).over(all_own))
         .withColumn("place", F.row_number().over(own))
         .withColumn("listed", F.col("cosine").isNotNull() & (F.col("place") <= places))
         .where(F.col("listed") | F.col("cosine").isNull() | is_link)
@@ -139,7 +151,8 @@ def improved(graph: DataFrame | None, pairs: DataFrame, search: Search) -> DataF
 
 def _introduce(batch: pa.RecordBatch, meetings: Iterable[slice], search: Search) -> pa.RecordBatch:
     """Hold every meeting of a batch. A meeting is a stretch of its rows."""
-    columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("node", "floor", "fresh")]
+    names = "node", "floor", "fresh", "real"
+    columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
     columns.append(unit_rows(batch["vector"]))
     found = [
         pairs for rows in meetings for pairs in _meet(*(own[rows] for own in columns), search)
@@ -150,23 +163,32 @@ def _introduce(batch: pa.RecordBatch, meetings: Iterable[slice], search: Search)
 
 
 def _meet(
-    nodes: np.ndarray, floors: np.ndarray, fresh: np.ndarray, units: np.ndarray, search: Search
+    nodes: np.ndarray,
+    floors: np.ndarray,
+    fresh: np.ndarray,
+    real: np.ndarray,
+    units: np.ndarray,
+    search: Search,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Give each member its links and best other partners, as many as a list could hold."""
+    """Give each member its links and best other partners, unless they saturate it."""
     cosines = units @ units.T
     cosines[(nodes[:, None] == nodes) | ~(fresh[:, None] | fresh)] = -np.inf
     is_link = cosines >= search.threshold
     link_counts = is_link.sum(axis=1, keepdims=True)
+    has_room = link_counts < search.max_neighbours
 
     nearest = np.argsort(-cosines, axis=1)[:, : search.max_neighbours]
     places = np.arange(nearest.shape[1])
     improves = (cosines > floors[:, None]).sum(axis=1, keepdims=True)
     wanted = np.clip(improves, link_counts, link_counts + search.neighbours)
-    member, place = np.nonzero(places < wanted)
+    member, place = np.nonzero((places < wanted) & has_room)
     partner = nearest[member, place]
     yield nodes[member], nodes[partner], cosines[member, partner]
 
-    if link_counts.max() > search.max_neighbours:
-        # A link that found no place may be the only one between two crowds.
-        connected, roots = spanning_stars(*(nodes[side] for side in np.nonzero(np.triu(is_link))))
+    if not has_room.all():
+        saturated = nodes[~has_room.ravel()]
+        yield saturated, saturated, np.full(len(saturated), np.nan)
+        # A link that is not listed may be the only one between two crowds.
+        ends = np.nonzero(np.triu(is_link & real[:, None] & real))
+        connected, roots = spanning_stars(*(nodes[side] for side in ends))
         yield connected, roots, np.full(len(roots), np.nan)

@@ -3,16 +3,18 @@
 import numpy as np
 import pytest
 
-from stallwise.llm import embedding_dedup, nn_descent, queries
-from stallwise.llm.crowds import count_partners
+from stallwise.llm import crowds, embedding_dedup, nn_descent, queries, recall
+from stallwise.llm.crowds import count_partners, cover
 from stallwise.llm.embedding_dedup import find_near_vectors
 from stallwise.llm.nn_descent import Search
+from stallwise.llm.recall import Audit, LowRecallError
 from stallwise.llm.tables import stored
 from stallwise.operators.relational import small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import smallest_reachable, table
 
 SCHEMA = "vec_id long, embedding array<double>"
+RECALLS = "audited_recall", "probe_recall"
 
 
 def link_matrix(vectors: np.ndarray) -> np.ndarray:
@@ -43,7 +45,7 @@ def test_the_job_equals_brute_force(spark, supplied_dir):
     rows = rows_of(queries.read_table(spark, supplied_dir, "embeddings").orderBy("vec_id"))
     found = by_brute_force(np.array([row[1] for row in rows]))
     wanted = [(rows[own][0], links, rows[root][0], kept) for own, links, root, kept in found]
-    assert_rows(queries.embedding_dedup(spark, supplied_dir).drop("audited_recall"), wanted)
+    assert_rows(queries.embedding_dedup(spark, supplied_dir).drop(*RECALLS), wanted)
 
 
 def test_pairs_copies_growing_lists_and_crowds(spark, as_if_large):
@@ -51,7 +53,7 @@ def test_pairs_copies_growing_lists_and_crowds(spark, as_if_large):
     vectors = clusters(shapes)
     vectors = np.vstack([vectors, vectors[:100], 3 * vectors[100:120]])
     result = find_near_vectors(embeddings(spark, vectors))
-    assert_rows(result, [(*row, 1.0) for row in by_brute_force(vectors)])
+    assert_rows(result.drop("probe_recall"), [(*row, 1.0) for row in by_brute_force(vectors)])
 
 
 def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_notices(spark, monkeypatch):
@@ -59,31 +61,78 @@ def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_notices(spark, mon
     vectors = np.random.default_rng(1).normal(size=(1500, 5))
     due = link_matrix(vectors).sum(axis=1)
 
-    def recalls() -> tuple[float, float]:
-        result = find_near_vectors(embeddings(spark, vectors), Search(trees=2), max_attempts=1)
+    def recalls(audit: Audit) -> tuple[float, float, float]:
+        result = find_near_vectors(embeddings(spark, vectors), Search(trees=2), audit, 1)
         rows = sorted(result.collect())
         found = np.array([row.n_links for row in rows])
         assert (found <= due).all()
-        return np.mean(found[due > 0] / due[due > 0]), rows[0].audited_recall
+        return np.mean(found[due > 0] / due[due > 0]), *rows[0][-2:]
 
-    true, audited = recalls()
+    true, audited, _ = recalls(Audit())
     assert audited == pytest.approx(true) and true > 0.98
-    monkeypatch.setattr(embedding_dedup, "_MAX_STEPS", 0)
-    with pytest.warns(UserWarning, match="audit"):
-        true, audited = recalls()
-    assert audited == pytest.approx(true) and true < 0.6
+    monkeypatch.setattr(embedding_dedup, "_PATIENCE", 0)
+    true, audited, probed = recalls(Audit(min_recall=0, min_probe_recall=0))
+    assert audited == pytest.approx(true) and probed < true < 0.6
+    with pytest.raises(LowRecallError):
+        recalls(Audit())
 
 
-def test_a_crowd_is_counted_exactly_in_small_blocks(spark):
-    vectors = clusters([(150, 0.17)])
-    weights = np.arange(150) % 3 + 1
+def test_probes_keep_the_search_going_where_a_fixed_sample_meets_no_link(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_LEAF_SIZE", 64)
+    monkeypatch.setattr(embedding_dedup, "_PATIENCE", 0)
+    sampled, true_partners = [], recall._true_partners
+
+    def recording(sample, *others):
+        sampled.append(len(sample))
+        return true_partners(sample, *others)
+
+    monkeypatch.setattr(recall, "_true_partners", recording)
+    vectors = clusters([(3000, 9.0), *[(2, 0.1)] * 5])
+    result = find_near_vectors(embeddings(spark, vectors), Search(trees=2), Audit(sample=5))
+    assert_rows(result.drop(*RECALLS), by_brute_force(vectors))
+    assert len(sampled) > 1 and set(sampled) == {5}
+
+
+def test_a_clump_in_a_wide_component_sends_only_its_surroundings_to_be_counted(spark, monkeypatch):
+    counted = set()
+
+    def recording(*arguments):
+        counts = stored(count_partners(*arguments))
+        counted.update(row.node for row in counts.collect())
+        return counts
+
+    monkeypatch.setattr(crowds, "count_partners", recording)
+    chance = np.random.default_rng(2)
+    vectors = np.vstack([chance.normal(size=(1500, 4)), 1 + chance.normal(size=(80, 4)) / 20])
+    wanted = by_brute_force(vectors)
+    assert sum(row[2] == wanted[-1][2] for row in wanted) > 1500
+    assert_rows(find_near_vectors(embeddings(spark, vectors)).drop(*RECALLS), wanted)
+    assert 80 <= len(counted) < 130
+
+
+def counted_in_small_blocks(spark, vectors: np.ndarray, weights: np.ndarray):
+    """Cover all vectors with balls, and give these together with each vector's partners."""
     rows = [(7, node, int(weights[node]), vector) for node, vector in enumerate(vectors.tolist())]
-    schema = "component long, node long, weight long, vector array<double>"
-    members = small_table(spark, rows, schema)
-    partners = count_partners(members, 0.95, stored, block_size=16).groupBy("node").sum("partners")
+    points = small_table(spark, rows, "crowd long, node long, weight long, vector array<double>")
+    members = stored(cover(points, 0.95, stored, block_size=16))
+    no_graph = small_table(spark, [], "node long, other long, cosine double")
+    counts = count_partners(members, points.limit(0), no_graph, Search(trees=16), stored, 16)
+    return members, counts.groupBy("node").sum("partners")
+
+
+@pytest.mark.parametrize("shapes", [[(150, 0.17)], [(6, 0.22)] * 30], ids=["one crowd", "many"])
+def test_crowds_are_counted_exactly_in_small_blocks(spark, shapes):
+    vectors = clusters(shapes)
+    weights = np.arange(len(vectors)) % 3 + 1
+    _, partners = counted_in_small_blocks(spark, vectors, weights)
     assert_rows(partners, enumerate((link_matrix(vectors) @ weights).tolist()))
 
 
+def test_a_tight_crowd_is_one_ball_across_all_its_blocks(spark):
+    members, _ = counted_in_small_blocks(spark, clusters([(400, 0.05)]), np.ones(400))
+    assert_rows(members.groupBy("ball").count().drop("ball"), [(400,)])
+
+
 def around(centre: np.ndarray, angle: float, size: int, seed: int) -> np.ndarray:
     """Unit vectors at one angle to a centre in the plane of the first two axes."""
     aside = np.random.default_rng(seed).normal(size=(size, len(centre)))
@@ -123,7 +172,8 @@ def test_touching_crowds_and_a_trail_are_joined_without_the_descent(spark, monke
     one = [*around(direction(0), 0.05, 299, 0), direction(0.1)]
     other = [*around(direction(0.51), 0.05, 299, 1), direction(0.41)]
     vectors = np.array([*one, *other, direction(-0.3), direction(-0.6)])
-    hide_pairs(monkeypatch, "node div 300 != other div 300 or node >= 600")
+    are_real = "node between 0 and 601 and other between 0 and 601"
+    hide_pairs(monkeypatch, f"{are_real} and (node div 300 != other div 300 or node >= 600)")
     assert_one_exact_component(find_near_vectors(embeddings(spark, vectors)), vectors)
 
 
@@ -134,7 +184,7 @@ def audit(spark, vectors: np.ndarray, partners: np.ndarray, size: int) -> float:
     schema = "node long, weight long, vector array<double>, partners long, crowded boolean"
     both = small_table(spark, rows, schema).coalesce(2)
     points = both.select("node", "weight", "vector")
-    return embedding_dedup._audit(both.drop("vector"), points, 0.95, size, seed=0)
+    return recall.sample_recall(both.drop("vector"), points, 0.95, size, seed=0)
 
 
 def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
@@ -144,9 +194,10 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     assert audit(spark, vectors, partners, size=2000) == pytest.approx(2 / 3)
 
 
-def test_the_audit_grows_until_it_meets_rare_links(spark):
-    vectors = clusters([(400, 9.0), (2, 0.01)])
-    assert audit(spark, vectors, np.zeros(len(vectors), int), size=20) == 0
+def test_a_cosine_right_at_the_threshold_links_and_one_just_below_does_not(spark):
+    vectors = np.array([[1, 0, 0, 0], [1, 1, 1, 1], [-1, 0, 0, 0], [-1 + 1e-12, -1, -1, -1]])
+    result = find_near_vectors(embeddings(spark, vectors), Search(threshold=0.5))
+    assert_rows(result.select("vec_id", "n_links"), [(0, 1), (1, 1), (2, 0), (3, 0)])
 
 
 def test_odd_vectors(spark):
@@ -156,7 +207,7 @@ def test_odd_vectors(spark):
     rows = [*enumerate(unusable), *enumerate(usable, 20), (22, [1.0, 1.0]), (None, [1.0, 1.0])]
     wanted = [(own, 0, own, True) for own in (*range(12), 23, 24)]
     wanted += [(own, 2, 20, own == 20) for own in (20, 21, 22)]
-    assert_rows(find_near_vectors(table(spark, rows, SCHEMA)).drop("audited_recall"), wanted)
+    assert_rows(find_near_vectors(table(spark, rows, SCHEMA)).drop(*RECALLS), wanted)
 
 
 def test_an_empty_table(spark):
