@@ -1,7 +1,7 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from held
 
 
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of one ``key`` after the other, from batches that are sorted by it."""
+    parts = (batch[rows] for batch in batches for rows in runs(batch[key].to_numpy()))
+    return (list(own) for _, own in groupby(parts, lambda part: part[key][0].as_py()))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space.
 

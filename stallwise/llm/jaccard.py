@@ -10,10 +10,11 @@ Thousands of near copies would give millions of pairs, though a few links per do
 them. So the documents under one prefix shingle take turns: a few *leaders* meet all the others and
 then leave. Documents that are connected by then need not meet, which usually ends the matter.
 Every pair that could still join two components is examined sooner or later. That is enough for
-:func:`jaccard_components`; :func:`jaccard_links` lets all lead at once, to list every link.
+:func:`jaccard_components`; :func:`jaccard_links` lets all lead at once, to list every link. Either
+way, the meetings under a common shingle are cut into tiles that spread over the whole cluster.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +26,15 @@ from stallwise.llm.components import connected_components
 from stallwise.llm.expressions import uniform, whole_text
 from stallwise.llm.shingles import SKETCH_FIELDS, shared_tokens, survey
 from stallwise.llm.tables import Store, broadcast_if_small, one_row_per_id, stored, temporary_tables
+from stallwise.llm.tiles import BLOCK_SIZE, TILE, tiled
+from stallwise.session import shuffle_partitions
 
 _FIRST_LEADERS = 2
 _LEADER_GROWTH = 1024
-_SUFFIX_DEPTH = 3
-# When all links are listed, a leader meets the sets under a common token in blocks of this many.
-_BLOCK_SIZE = 1024
+# The suffix filter cuts two sets at this many tokens.
+_SUFFIX_PIVOTS = 8
+# Joins get more tasks than a shuffle has if each would compare more sketches than this.
+_PAIRS_PER_TASK = 2**31
 
 
 class JaccardLinks(NamedTuple):
@@ -135,13 +139,23 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
 
     while True:
         lists = store(_open_lists(postings, percent))
-        most_eligible = lists.agg(F.max(F.least("indexed", "outsiders"))).first()[0]
+        leading = F.least("eligible", F.lit(leaders))
+        most_eligible, meetings = lists.agg(F.max("eligible"), _meetings(leading)).first()
         if most_eligible is None:
             return components
-        postings = store(_choose_leaders(postings, lists, leaders, percent))
+        postings = store(_choose_leaders(postings, _with_blocks(lists, leading), leaders, percent))
         # Many leaders first try their best hope in each component, which settles most of them.
+        # Those that had any hope then try all that is still outside their own component.
+        hopeful = None
         for only_best in (True, False) if leaders > _FIRST_LEADERS else (False,):
-            candidates = _candidate_pairs(postings.where("leads"), postings, percent, only_best)
+            trying = postings.where("leads")
+            trying = trying if hopeful is None else trying.join(hopeful, "node", "left_semi")
+            candidates = _candidate_pairs(trying, postings, meetings, percent, only_best)
+            if only_best:
+                candidates = store(candidates)
+                if candidates.isEmpty():
+                    break
+                hopeful = candidates.select(F.explode(F.array("low", "high")).alias("node"))
             pairs = candidates.join(verified, ["low", "high"], "left_anti")
             verified = verified.union(store(_verify(pairs, records, percent)))
             components = connected_components(verified.dropna().drop("similarity"), store)
@@ -152,20 +166,27 @@ def _connect(records: DataFrame, percent: int, store: Store) -> DataFrame:
             )
         if most_eligible <= leaders:
             return components
-        postings = postings.where("not leads").drop("leads")
+        postings = postings.where("not leads").drop("leads", "left_blocks", "right_blocks")
         leaders *= _LEADER_GROWTH
 
 
 def _all_candidates(records: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Let every indexed posting lead. A common token's blocks are joined by different tasks."""
+    """Let every indexed posting lead."""
     postings = _prefix_postings(records, percent).withColumn("component", F.col("node"))
-    lists = postings.groupBy("token").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
-    postings = store(postings.join(store(lists), "token"))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    leaders = postings.where(_is_indexed(percent)).withColumn("block", every_block)
-    others = postings.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    return _candidate_pairs(leaders, others, percent, keys=["token", "block"])
+    lists = _with_blocks(store(_open_lists(postings, percent)), F.col("indexed"))
+    meetings = lists.agg(_meetings(F.col("indexed"))).first()[0] or 0
+    postings = store(postings.join(lists.select("token", "left_blocks", "right_blocks"), "token"))
+    return _candidate_pairs(postings.where(_is_indexed(percent)), postings, meetings, percent)
+
+
+def _with_blocks(lists: DataFrame, leading: Column) -> DataFrame:
+    """Add into how many blocks the leaders and the members of each list are dealt."""
+    counts = {"left_blocks": leading, "right_blocks": F.col("members")}
+    return lists.withColumns({name: F.ceil(count / BLOCK_SIZE) for name, count in counts.items()})
+
+
+def _meetings(leading: Column) -> Column:
+    return F.sum(leading.cast("double") * F.col("members"))
 
 
 def _prefix_postings(records: DataFrame, percent: int) -> DataFrame:
@@ -204,12 +225,14 @@ def _open_lists(postings: DataFrame, percent: int) -> DataFrame:
         .groupBy("token")
         .agg(
             F.max_by("component", "members").alias("main"),
+            F.sum("members").alias("members"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
             F.sum("indexed").alias("indexed"),
             F.min("smallest").alias("smallest"),
             F.max("best_promise").alias("best_promise"),
         )
-        .where("outsiders > 0 and indexed > 0")
+        .withColumn("eligible", F.least("indexed", "outsiders"))
+        .where("eligible > 0")
     )
 
 
@@ -223,21 +246,27 @@ def _choose_leaders(postings: DataFrame, lists: DataFrame, leaders: int, percent
     indexed, outsiders = F.col("indexed"), F.col("outsiders")
     is_outsider = F.col("component") != F.col("main")
     eligible = F.when(indexed <= outsiders, _is_indexed(percent)).otherwise(is_outsider)
-    drawn = uniform("node", F.lit(leaders)) * F.least(indexed, outsiders) < leaders
+    drawn = uniform("node", F.lit(leaders)) * F.col("eligible") < leaders
     leads = (eligible & drawn) | (_promise() == F.col("best_promise"))
     return (
         postings.join(lists, "token")
         .where(_enough(F.col("rest"), F.col("size") + F.col("smallest"), percent))
-        .select(*postings.columns, leads.alias("leads"))
+        .select(*postings.columns, "left_blocks", "right_blocks", leads.alias("leads"))
     )
 
 
+def _met(leaders: DataFrame, others: DataFrame, meetings: float) -> DataFrame:
+    """Every leader ``a`` with every posting ``b`` of its token, tile by tile.
+
+    Asking for the shuffle keeps Spark from merging small inputs into a task with all the work.
+    """
+    tasks = max(shuffle_partitions(others.sparkSession), int(meetings // _PAIRS_PER_TASK))
+    left, right = (side.repartition(tasks, "token", *TILE) for side in tiled(leaders, others))
+    return left.alias("a").hint("merge").join(right.alias("b"), ["token", *TILE])
+
+
 def _candidate_pairs(
-    leaders: DataFrame,
-    others: DataFrame,
-    percent: int,
-    only_best: bool = False,
-    keys: Sequence[str] = ("token",),
+    leaders: DataFrame, others: DataFrame, meetings: float, percent: int, only_best: bool = False
 ) -> DataFrame:
     """Join leaders and others on their prefixes, and filter by length, position and sketch.
 
@@ -248,8 +277,7 @@ def _candidate_pairs(
     sketched_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
     hope = (sketched_overlap / (sizes[0] + sizes[1])).alias("hope")
     matches = (
-        leaders.alias("a")
-        .join(others.alias("b"), list(keys))
+        _met(leaders, others, meetings)
         .where(F.col("a.component") != F.col("b.component"))
         .where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
         .where(_enough(F.least("a.rest", "b.rest"), sizes[0] + sizes[1], percent))
@@ -274,12 +302,12 @@ def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
     def verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["size"].to_numpy() + batch["leader_size"].to_numpy()
-            rows = zip(batch["tokens"], batch["leader_tokens"], batch["token"].to_numpy(), sizes)
-            found = [
-                _similarity(left.values.to_numpy(), right.values.to_numpy(), token, both, percent)
-                for left, right, token, both in rows
-            ]
-            similarities = pa.array(found, pa.float64())
+            left, right = batch["tokens"], batch["leader_tokens"]
+            overlaps = _overlap_bounds(left, right, batch["token"].to_numpy())
+            hopeful = _enough(overlaps, sizes, percent)
+            overlaps[hopeful] = _overlaps(left.filter(hopeful), right.filter(hopeful))
+            is_linked = _enough(overlaps, sizes, percent)
+            similarities = pa.array(overlaps / (sizes - overlaps), mask=~is_linked)
             yield batch.select(["low", "high"]).append_column("similarity", similarities)
 
     other = F.when(F.col("leader") == F.col("low"), F.col("high")).otherwise(F.col("low"))
@@ -292,30 +320,38 @@ def _verify(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _similarity(
-    left: np.ndarray, right: np.ndarray, token: int, sizes: int, percent: int
-) -> float | None:
-    """Count the matches before ``token``; count the rest only if the suffix filter leaves hope."""
-    i, j = left.searchsorted(token), right.searchsorted(token)
-    before = _overlap(left[:i], right[:j])
-    if not _enough(before + _overlap_bound(left[i:], right[j:], _SUFFIX_DEPTH), sizes, percent):
-        return None
-    overlap = before + _overlap(left[i:], right[j:])
-    return overlap / (sizes - overlap) if _enough(overlap, sizes, percent) else None
-
-
-def _overlap(left: np.ndarray, right: np.ndarray) -> int:
-    return len(np.intersect1d(left, right, assume_unique=True))
-
+def _overlap_bounds(left: pa.ListArray, right: pa.ListArray, matched: np.ndarray) -> np.ndarray:
+    """The suffix filter: how many tokens each two sorted sets could share at most.
 
-def _overlap_bound(left: np.ndarray, right: np.ndarray, depth: int) -> int:
-    """Split both sorted sets at one token. On either side, the shorter part limits the matches."""
-    if not (depth and len(left) and len(right)):
-        return min(len(left), len(right))
-    middle = len(right) // 2
-    below, above = left.searchsorted([right[middle], right[middle] + 1])
-    return (
-        _overlap_bound(left[:below], right[:middle], depth - 1)
-        + (above - below)
-        + _overlap_bound(left[above:], right[middle + 1 :], depth - 1)
-    )
+    Both are cut around some tokens of the right set from the ``matched`` one on. Between two cuts,
+    the shorter part limits the matches.
+    """
+    stops = right.offsets.to_numpy()[1:, None]
+    suffixes = np.minimum(_places(right, matched[:, None]), stops - 1)
+    steps = (stops - suffixes) * np.arange(_SUFFIX_PIVOTS) // _SUFFIX_PIVOTS
+    pivots = right.values.to_numpy()[suffixes + steps]
+    cuts = np.sort(np.hstack([pivots, pivots + 1]))
+
+    def part_sizes(sets: pa.ListArray) -> np.ndarray:
+        ends = sets.offsets.to_numpy()[:, None]
+        return np.diff(np.hstack([ends[:-1], _places(sets, cuts), ends[1:]]))
+
+    return np.minimum(part_sizes(left), part_sizes(right)).sum(axis=1)
+
+
+def _places(sets: pa.ListArray, tokens: np.ndarray) -> np.ndarray:
+    """Search each sorted set for a row of tokens at once, giving places among all the values."""
+    values, ends = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)[:, None]
+    places = np.repeat(ends[:-1], tokens.shape[1], axis=1)
+    for power in reversed(range(int(np.diff(ends, axis=0).max()).bit_length())):
+        ahead = np.minimum(places + (1 << power), ends[1:])
+        places = np.where(values[ahead - 1] < tokens, ahead, places)
+    return places
+
+
+def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many tokens each two sets share: those that a pair has twice."""
+    tokens = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()
+    pairs = np.concatenate([sets.value_parent_indices().to_numpy() for sets in (left, right)])
+    held = np.sort(pairs << 32 | tokens.indices.to_numpy())
+    return np.bincount(held[1:][held[1:] == held[:-1]] >> 32, minlength=len(left))

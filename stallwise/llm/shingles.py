@@ -2,7 +2,8 @@
 
 A shingle is known by a 56-bit hash. Its *token* carries its frequency class in the bits above the
 hash, so that sorting tokens puts the rarest first. Shingles travel in arrays, not one per row,
-which keeps the one large shuffle small.
+which keeps the one large shuffle small. Its partitions are sized by bytes, and sorted by *route*,
+so that a task counts one bucket of shingles at a time while Spark may spill the rest.
 """
 
 import math
@@ -15,13 +16,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import MULTIPLIER, scrambled, split_words, text_slices, word_hashes
+from stallwise.llm.batches import (
+    MULTIPLIER,
+    each_group,
+    scrambled,
+    split_words,
+    text_slices,
+    word_hashes,
+)
 from stallwise.llm.tables import Store
 from stallwise.session import shuffle_partitions
 
 _HASH_BITS = 56
 _CLASSES_PER_DOUBLING = 3
 _SLICE_BYTES = 2**21
+_SHINGLE_BYTES = 8
+_PARTITION_BYTES = 2**30
 _SHINGLES_PER_BUCKET = 1_000_000
 # A shingle is hot if it could fill this share of a bucket. Only so many are broadcast.
 _HOT_SHARE = 1 / 16
@@ -71,7 +81,8 @@ def shared_tokens(
     take the count that the survey found, which is short by one per slice at most.
     """
     spark = docs.sparkSession
-    buckets = max(shuffle_partitions(spark), math.ceil(total / _SHINGLES_PER_BUCKET))
+    partitions = max(shuffle_partitions(spark), total * _SHINGLE_BYTES // _PARTITION_BYTES)
+    buckets = partitions * max(1, round(total / partitions / _SHINGLES_PER_BUCKET))
     hottest = (
         repeated.where(F.col("repeats") >= _HOT_SHARE * total / buckets)
         .orderBy(F.desc("repeats"), "shingle")
@@ -91,17 +102,21 @@ def shared_tokens(
             yield _parcels(routes, owners, shingles)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parcels := list(batches):
+        for parcels in each_group(batches, "route"):
             owners, tokens = _count_bucket(*_unpacked(parcels), hot.value)
             yield _parcels(home(owners), owners, tokens)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parcels := list(batches):
+        for parcels in each_group(batches, "route"):
             yield _by_document(*_unpacked(parcels))
 
+    def routed(parcels: DataFrame) -> DataFrame:
+        dealt = parcels.repartitionById(partitions, F.col("route") % partitions)
+        return dealt.sortWithinPartitions("route")
+
     # Storing the tokens frees the shuffle of all shingles before the next one begins.
-    sent = docs.mapInArrow(send, _PARCEL).repartitionById(buckets, "route")
-    returned = store(sent.mapInArrow(count, _PARCEL)).repartitionById(buckets, "route")
+    sent = routed(docs.mapInArrow(send, _PARCEL))
+    returned = routed(store(sent.mapInArrow(count, _PARCEL)))
     return returned.mapInArrow(gather, f"doc_id long, tokens array<long>, sketch struct<{_SKETCH}>")
 
 

@@ -5,11 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stallwise.llm import jaccard, queries, shingles
 from stallwise.llm.jaccard import jaccard_components, jaccard_links
 from stallwise.llm.sql import JACCARD_COMPONENTS
+from stallwise.llm.tiles import TILE
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, prose, smallest_reachable
 
@@ -63,6 +66,7 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
 @pytest.mark.parametrize(("percent", "width", "hot_share"), [(80, 5, 1 / 16), (70, 2, 1 / 1000)])
 def test_families_of_edits_around_the_threshold(spark, monkeypatch, percent, width, hot_share):
     monkeypatch.setattr(shingles, "_HOT_SHARE", hot_share)
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 1000)
     chance = random.Random(percent)
     texts = [prose(seed, 14 * width) for seed in range(4)]
     for _ in range(500):
@@ -110,7 +114,7 @@ def test_a_large_group_of_near_copies_costs_few_pairs_and_each_only_once(spark,
 
 
 def test_every_link_is_listed_once_with_its_similarity(spark, as_if_large, monkeypatch, verified):
-    monkeypatch.setattr(jaccard, "_BLOCK_SIZE", 8)
+    monkeypatch.setattr(jaccard, "BLOCK_SIZE", 8)
     chance, long = random.Random(9), prose(9, 60_000)
     texts = [prose(seed, 70) for seed in range(3)]
     for _ in range(300):
@@ -134,12 +138,36 @@ def test_every_link_is_listed_once_with_its_similarity(spark, as_if_large, monke
     assert 100 < len(wanted) <= len(verified) == len(set(verified))
 
 
-def test_the_suffix_filter_never_underestimates():
+def test_the_pages_of_one_template_meet_in_small_tiles_all_over_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SIZE", 32)
+    joins, met = [], jaccard._met
+
+    def recording(*arguments):
+        task = F.spark_partition_id().alias("task")
+        tiles = met(*arguments).groupBy(task, "token", *TILE).count()
+        joins.append(tiles.groupBy("task").agg(F.sum("count"), F.max("count")).collect())
+        return met(*arguments)
+
+    monkeypatch.setattr(jaccard, "_met", recording)
+    chance, words = random.Random(4), [f"w{number}" for number in range(80)]
+    texts = {n: " ".join(chance.sample(words, 58)) for n in range(400)}
+    result = jaccard_components(documents(spark, texts.items()), width=1)
+    assert_rows(result, by_brute_force(texts, width=1))
+    _, per_task, per_tile = zip(*max(joins, key=lambda tasks: sum(row[1] for row in tasks)))
+    assert sum(per_task) > 400**2 and max(per_task) < 0.45 * sum(per_task)
+    assert max(per_tile) < 3 * 32**2
+
+
+def test_the_suffix_filter_never_underestimates_and_overlaps_are_exact():
     chance = np.random.default_rng(0)
-    for _ in range(500):
-        left, right = (np.unique(chance.integers(60, size=chance.integers(40))) for _ in "ab")
-        bound = jaccard._overlap_bound(left, right, 3)
-        assert len(set(left) & set(right)) <= bound <= min(len(left), len(right))
+    sets = [np.unique(chance.integers(60, size=chance.integers(1, 40))) for _ in range(1000)]
+    left, right = pa.array(sets)[:500], pa.array(sets)[500:]
+    shared = [len(set(one) & set(other)) for one, other in zip(sets, sets[500:])]
+    shorter = np.minimum(left.value_lengths(), right.value_lengths())
+    bounds = jaccard._overlap_bounds(left, right, chance.integers(70, size=500))
+    assert (shared <= bounds).all() and (bounds <= shorter).all()
+    assert (bounds < shorter).mean() > 0.5
+    assert jaccard._overlaps(left, right).tolist() == shared
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
