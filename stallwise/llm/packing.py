@@ -1,30 +1,38 @@
 """Packing pieces of documents into training sequences with little padding.
 
 Only the histogram of the pieces' lengths is planned on (see :mod:`cutting_stock`). The pieces of
-each length are then ranked across the cluster and dealt to the slots of the chosen patterns. A
-document that fits into a sequence is never cut, so some padding remains if few pieces are short.
+each length are then ranked across the cluster and dealt to the slots of the chosen patterns. Only
+if these leave too much padding are some pieces cut to fill their gaps (see :mod:`layout`).
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.llm.cutting_stock import plan_patterns, size_classes
 from stallwise.llm.dealing import deal
-from stallwise.llm.tables import stored
+from stallwise.llm.layout import Stretch, lay_out
+from stallwise.llm.tables import broadcast_if_small, stored
 from stallwise.llm.tokens import ID_TYPE
+from stallwise.operators.relational import small_table
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_classes: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, max_classes: int = 256, max_padding: float = 0.005
+) -> DataFrame:
     """Give each of the :func:`~stallwise.llm.tokens.token_pieces` a ``sequence_id`` and ``offset``.
 
     Sequences are numbered from 0, hold at most ``capacity`` ids and have no gaps. For planning,
-    lengths are rounded up to ``max_classes`` values. Pieces of a class are ranked by a hash of
-    ``doc_id`` and ``start``, so reruns agree. Repeated pieces are all placed. Other columns are
-    carried along unless they have the name of a new one, and an empty table gives no rows.
+    lengths are rounded up to ``max_classes`` values. If the plan pads more than a share of
+    ``max_padding``, some pieces are cut until it doesn't or no sequence can be saved. Each part has
+    its own ``start`` and ``length``, and its own ``ids`` and ``ids_crc32`` if pieces have these.
+
+    Pieces of a class are ranked by a hash of ``doc_id`` and ``start``, so reruns agree. Repeated
+    pieces are all placed. Other columns are carried along unless they have the name of a new one,
+    and an empty table gives no rows.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be a share below 1")
     pieces = pieces.drop("sequence_id", "offset")
     rows = stored(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
@@ -45,16 +53,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_classes: int = 256) -> Dat
         F.xxhash64("piece.doc_id", "piece.start").alias("draw"),
     )
 
-    slots = list(_slots(sizes, plan_patterns(sizes, demand, capacity)))
-    up_to_here = Window.partitionBy("sequence_id").orderBy("slot")
-    return (
-        deal(items, ["draw", "length", "row"], slots, ["first_sequence", "uses", "first_slot"])
-        .withColumn("sequence_id", F.col("first_sequence") + F.col("place") % F.col("uses"))
-        .withColumn("slot", F.expr("first_slot + place div uses"))
-        .withColumn("offset", F.sum("length").over(up_to_here) - F.col("length"))
-        .join(rows, "row")
-        .select("piece.*", "sequence_id", "offset")
-    )
+    lots, stretches = lay_out(sizes, plan_patterns(sizes, demand, capacity), capacity, max_padding)
+    parts = stored(_in_cells(deal(items, ["draw", "length", "row"], lots, ["lot"]), stretches))
+    whole = parts.where("taken = length").join(rows, "row")
+    cut = _cut(rows.join(broadcast_if_small(parts.where("taken < length")), "row"), pieces.columns)
+    placed = "piece.*", "sequence_id", "offset"
+    return whole.select(*placed).union(cut.select(*placed))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -76,12 +80,37 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _slots(sizes: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> Iterator[tuple[int, ...]]:
-    """One lot per pattern and size in it, with the longest pieces first in a sequence."""
-    first_sequence = 0
-    for pattern, uses in plan:
-        first_slot = 0
-        for item in np.flatnonzero(pattern)[::-1]:
-            yield sizes[item], pattern[item] * uses, first_sequence, uses, first_slot
-            first_slot += pattern[item]
-        first_sequence += uses
+def _in_cells(dealt: DataFrame, stretches: list[Stretch]) -> DataFrame:
+    """A row for each cell that a piece covers, with the ids ``skipped`` before and ``taken`` there.
+
+    There are a few stretches per pattern, and at most a few patterns per size class.
+    """
+    schema = ", ".join(f"{name} long" for name in Stretch._fields)
+    low, high, cell, width = map(F.col, ("low", "high", "cell", "width"))
+    begin = F.col("place") * F.col("size_class") - F.col("shift")
+    up_to_here = Window.partitionBy("sequence_id").orderBy("slot", "low")
+    return (
+        dealt.join(F.broadcast(small_table(dealt.sparkSession, stretches, schema)), "lot")
+        .withColumn("low", F.greatest(begin, F.lit(0)))
+        .withColumn("high", F.least(begin + F.col("length"), width * F.col("cells")))
+        .where(low < high)
+        .withColumn("cell", F.explode(F.expr("sequence(low div width, (high - 1) div width)")))
+        .withColumn("low", F.greatest(low, cell * width))
+        .withColumn("taken", F.least(high, (cell + 1) * width) - low)
+        .withColumn("sequence_id", F.col("first_sequence") + cell % F.col("uses"))
+        .withColumn("slot", F.expr("first_slot + cell div uses"))
+        .withColumn("offset", F.sum("taken").over(up_to_here) - F.col("taken"))
+        .select("row", "length", (low - begin).alias("skipped"), "taken", "sequence_id", "offset")
+    )
+
+
+def _cut(parts: DataFrame, fields: list[str]) -> DataFrame:
+    piece, skipped, taken = map(F.col, ("piece", "skipped", "taken"))
+    part = piece.withField("start", piece["start"] + skipped).withField("length", taken)
+    if "ids" in fields:
+        first, count = ((number * ID_TYPE.itemsize).cast("int") for number in (skipped, taken))
+        ids = piece["ids"].substr(first + 1, count)
+        part = part.withField("ids", ids)
+        if "ids_crc32" in fields:
+            part = part.withField("ids_crc32", F.crc32(ids))
+    return parts.withColumn("piece", part)

@@ -73,24 +73,21 @@ def packing_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    return pack_pieces(_checked_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_LENGTH)
+    return packed_tokens(docs, tokenizer_dir).drop("ids")
 
 
 def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The :func:`packing_index` together with the token ``ids`` of each piece."""
-    return pack_pieces(_checked_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH)
+    pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_LENGTH, END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    checked = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return pack_pieces(checked, SEQUENCE_LENGTH)
 
 
 def _tokenizer_file(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
-def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_LENGTH, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
-
-
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing_index(read_table(spark, data_dir, "documents"))
@@ -132,7 +129,7 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the exact kinds of personal data in every document, and list all spans as text."""
+    """Count the exact kinds of personal data in every document, and list and count all spans."""
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
@@ -146,6 +143,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS),
         F.sha2(listed(of_kinds(*FORMATS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -154,7 +154,8 @@ class _Encoder:
         )
         word_ids = pa.concat_arrays([self._word_ids, new_ids])
 
-        remembered = text_buffers(numbered.dictionary)[0].searchsorted(_REMEMBERED_BYTES, "right") - 1
+        starts, _ = text_buffers(numbered.dictionary)
+        remembered = starts.searchsorted(_REMEMBERED_BYTES, "right") - 1
         self._words, self._word_ids = numbered.dictionary[:remembered], word_ids[:remembered]
         return word_ids.take(numbered.indices[known:])
 

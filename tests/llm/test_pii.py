@@ -1,15 +1,18 @@
 """Finding personal data. Every name, number and credential here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
 import numpy as np
 import pytest
+import regex
 
-from stallwise.llm import queries
+from stallwise.llm import pii, queries
 from stallwise.llm.label_model import estimate_reliabilities, train_span_classifier
-from stallwise.llm.pii import find_personal_data
+from stallwise.llm.pii import find_personal_data, fit_span_models
+from stallwise.llm.pii_patterns import DOUBTFUL
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import documents, junk, prose
 
@@ -49,11 +52,13 @@ def spans_of(spark, texts) -> list[list[tuple]]:
 def test_the_job_agrees_with_plain_regular_expressions(spark, supplied_dir):
     docs = queries.read_table(spark, supplied_dir, "documents")
     texts = dict(rows_of(docs.select("doc_id", "text")))
-    for doc_id, *counts, digest, listed in rows_of(queries.personal_data(spark, supplied_dir)):
+    found = queries.personal_data(spark, supplied_dir)
+    for doc_id, *counts, digest, listed, n_spans in rows_of(found):
         spans = exact_spans(texts.pop(doc_id))
         exact = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert counts == [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMATS]
         assert digest == hashlib.sha256(exact.encode()).hexdigest() and listed.startswith(exact)
+        assert 2 * n_spans == listed.count(":")
     assert not texts
 
 
@@ -93,6 +98,60 @@ def test_votes_tell_personal_spans_from_their_lookalikes(spark):
     assert found == [[case] for case in cases.values()] + [[]] * len(clean)
 
 
+def proposed_spans(texts: list[str], kind: str) -> tuple[list[tuple], np.ndarray]:
+    """Every span that a kind's pattern proposes, and a row of its votes and traits."""
+
+    def holds(pattern: str, text: str) -> bool:
+        return bool(regex.search(pattern.replace(r"\z", r"\Z"), text))
+
+    pattern, _, labelers = DOUBTFUL[kind]
+    spans, evidence = [], []
+    for doc_id, text in enumerate(texts):
+        gaps = regex.split(pattern, text)
+        for match, before, after in zip(regex.finditer(pattern, text), gaps, gaps[1:]):
+            seen = {"value": match[0], "before": before[-48:], "after": after[:48]}
+            votes = [own.vote * holds(own.pattern, seen[own.looks_at]) for own in labelers]
+            spans.append((doc_id, kind, *match.span()))
+            evidence.append([*votes, *(holds(trait, seen[place]) for place, trait in pii._TRAITS)])
+    return spans, np.array(evidence)
+
+
+def plain_reliabilities(all_votes: list[list[int]], trust: list[float]) -> list[float]:
+    """Expectation-maximisation, one span at a time."""
+    reliability = trust
+    for _ in range(200):
+        right, cast = [20 * own for own in trust], [20] * len(trust)
+        for votes in (own for own in all_votes if sum(map(abs, own)) > 1):
+            odds = math.prod((own / (1 - own)) ** vote for own, vote in zip(reliability, votes))
+            for labeler, vote in enumerate(votes):
+                right[labeler] += abs(vote) * odds**vote / (1 + odds**vote)
+                cast[labeler] += abs(vote)
+        reliability = [min(max(own / total, 0.5), 0.99) for own, total in zip(right, cast)]
+    return reliability
+
+
+def test_votes_reliabilities_and_added_spans_equal_a_search_span_by_span(spark):
+    parts = ["Dear", "the", "Maria Silva", "New Lake City", "John Vexley", "ship", "12 No Lane"]
+    parts += ["2019 May Games", "call", "order", "(555) 010-9999", "800-555-0100", "ssn:", "and"]
+    parts += ["219-09-9999", "123-45-6789", "key =", "commit", "0a1b2c3d" * 4, "sk-example-0000000a"]
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices([*parts, "."], k=8)) for _ in range(300)]
+    docs = documents(spark, enumerate(texts))
+    models, wanted = fit_span_models(docs), []
+    for kind, (reliabilities, weights) in models.items():
+        trust = [labeler.trust for labeler in DOUBTFUL[kind].labelers]
+        spans, evidence = proposed_spans(texts, kind)
+        votes, traits = np.hsplit(evidence, [len(trust)])
+        assert reliabilities == pytest.approx(plain_reliabilities(votes.tolist(), trust))
+        fitted = train_span_classifier(votes, traits, np.ones(len(spans)), reliabilities)
+        assert weights == pytest.approx(fitted, abs=1e-5)
+        odds = np.exp(weights[0] + evidence @ weights[1:]).tolist()
+        wanted += [(*span, own / (1 + own)) for span, own in zip(spans, odds) if own >= 1]
+    found = find_personal_data(docs, models).selectExpr("doc_id", "inline(spans)")
+    assert {span[1] for span in wanted} == set(DOUBTFUL)
+    assert_rows(found.where(found.kind.isin(*DOUBTFUL)), wanted)
+
+
 def test_very_long_texts_take_neither_forever_nor_the_stack(spark):
     dots, many = "a@b" + ".c" * 200_000, "é a@b.c " * 20_000
     found = spans_of(spark, ["a" * 10**6 + " @", "1" * 10**6, "1 " * 200_000, dots, many])
