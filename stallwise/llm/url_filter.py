@@ -1,8 +1,10 @@
 """Filtering URLs by rules and by a learned tree of path templates, in built-in functions only.
 
-Junk on a site tends to share a path, such as ``/tag/{n}``. The paths of each host form a tree, one
-level per segment, which is grown from the root:
+Junk on a site tends to share a path, such as ``/tag/{n}``. The paths of each host form a tree,
+which is grown from the root for as long as its branches have enough pages, to any depth:
 
+* a node's *trunk* follows its deepest path to the first *fork*, a segment at which enough pages
+  turn off or end. It is one step however long it is, and the few pages that leave it stop there;
 * numbers and ids in a segment become ``{n}`` and ``{id}``, and seldom seen segments ``{rare}``;
 * branches whose labels don't differ significantly from their largest sibling's merge into ``*``,
   and their subtrees with them;
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.tables import Store, stored, temporary_tables
+from stallwise.operators.relational import union_all
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ID = r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}"
 _COUNTS = ("pages", "labelled", "good")
+_NODE = ["host", "template"]
 
 
 class TreeSettings(NamedTuple):
@@ -31,12 +35,10 @@ class TreeSettings(NamedTuple):
     min_purity: float = 0.5
     # The purity of a node's parent counts as this many labelled pages.
     smoothing: float = 10.0
-    # A segment with fewer pages below one parent is rare.
+    # A segment with fewer pages below one parent is rare, and fewer make no fork.
     min_pages: int = 5
     # Branches merge if their purities are at most this many standard errors apart.
     max_z: float = 2.58
-    # The last level takes all the rest of a deeper path as one segment.
-    levels: int = 6
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -135,56 +137,84 @@ def _smoothed(counts: Column, parent: Column, settings: TreeSettings) -> Column:
 
 def _grow_trees(shapes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
     """Walk the path shapes down their host's tree, giving each its ``template`` and ``purity``."""
-    segments = F.split("shape", "/", settings.levels + 1)
-    corpus_purity, deepest = shapes.agg(
-        F.try_divide(F.sum("good"), F.sum("labelled")), F.max(F.size(segments)) - 1
-    ).first()
+    corpus_purity = shapes.agg(F.try_divide(F.sum("good"), F.sum("labelled"))).first()[0]
     prior = F.lit(1.0 if corpus_purity is None else corpus_purity)
     purity = _smoothed(F.struct("labelled", "good"), prior, settings)
     roots = _totals(shapes, "host").select("host", purity.alias("purity"))
-    walking = shapes.join(store(roots), "host").withColumn("template", F.lit(""))
-
-    result = ["host", "shape", "template", "purity"]
-    arrived = walking.where(F.size(segments) == 1).select(result)
-    for depth in range(1, (deepest or 0) + 1):
-        walking = walking.where(F.size(segments) > depth).withColumn("segment", segments[depth])
+    start = {"template": F.lit(""), "rest": F.col("shape")}
+    walking, arrived = shapes.join(store(roots), "host").withColumns(start), []
+
+    while True:
+        arrived.append(walking.where("rest = ''"))
+        walking = walking.where("rest != ''")
+        if walking.isEmpty():
+            return union_all(each.select("host", "shape", "template", "purity") for each in arrived)
+        walking = store(_to_next_fork(walking, settings, store))
+        arrived.append(walking.where("segment is null"))
+        walking = walking.where("segment is not null")
         steps = store(_branches(walking, settings, store))
+        child = F.col("child").alias("template"), F.col("own").alias("purity")
         walking = store(
-            walking.join(steps, ["host", "template", "segment"]).select(
-                *shapes.columns, F.col("child").alias("template"), F.col("own").alias("purity")
-            )
+            walking.join(steps, [*_NODE, "segment"]).select(*shapes.columns, "rest", *child)
         )
-        arrived = arrived.union(walking.where(F.size(segments) == depth + 1).select(result))
-    return arrived
+
+
+def _to_next_fork(walking: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
+    """Move each shape along its node's trunk, and take the fork's ``segment`` off its ``rest``.
+
+    A shape that leaves the trunk before, or whose node has no fork, ends in ``{rare}`` instead.
+    """
+    segments = F.split("rest", "/")
+    depth = F.size(segments) - 1
+    trunks = walking.groupBy(_NODE).agg(F.max(F.struct(depth, "rest"))["rest"].alias("trunk"))
+    # A short path need not read all of a very long trunk.
+    trunk = F.split(F.left("trunk", F.length("rest") + 1), "/")
+    follows = F.array_append(F.zip_with(segments, trunk, lambda a, b: a.eqNullSafe(b)), False)
+    leaves_at = F.least(F.array_position(follows, False) - 1, depth).cast("int")
+    measured = walking.join(store(trunks), _NODE).withColumn("leaves_at", leaves_at).drop("trunk")
+
+    forks = store(
+        _totals(measured, *_NODE, "leaves_at")
+        .where(F.col("pages") >= settings.min_pages)
+        .groupBy(_NODE)
+        .agg(F.min("leaves_at").alias("fork"))
+    )
+    goes_on = F.col("leaves_at") >= F.col("fork")
+    before, through = (F.expr(f"substring_index(rest, '/', fork + {more})") for more in (0, 1))
+    moved = {
+        "template": F.concat("template", F.when(goes_on, before).otherwise("/{rare}")),
+        "segment": F.when(goes_on, F.get(segments, F.col("fork"))),
+        "rest": F.substr("rest", F.length(through) + 1),
+    }
+    return measured.join(forks, _NODE, "left").withColumns(moved)
 
 
 def _branches(walking: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
     """For each segment below a node, the ``child`` it leads to and that one's ``own`` purity."""
-    node = ["host", "template"]
     branch = F.when(F.col("pages") < settings.min_pages, "{rare}").otherwise(F.col("segment"))
-    segments = store(_totals(walking, *node, "purity", "segment").withColumn("branch", branch))
+    segments = store(_totals(walking, *_NODE, "purity", "segment").withColumn("branch", branch))
 
     counts = F.struct("labelled", "good")
     is_rare = F.col("branch") == "{rare}"
     siblings = store(
-        _totals(segments, *node, "branch")
-        .groupBy(node)
+        _totals(segments, *_NODE, "branch")
+        .groupBy(_NODE)
         .agg(F.max(counts).alias("largest"), F.max(F.when(is_rare, counts)).alias("rare"))
     )
     compared = (
-        segments.join(siblings, node)
+        segments.join(siblings, _NODE)
         .withColumn("counts", F.when(is_rare, F.col("rare")).otherwise(counts))
         .withColumn("merges", _alike(F.col("counts"), F.col("largest"), settings.max_z))
     )
     pooled = F.struct(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     stars = store(
         compared.where("merges")
-        .groupBy(*node, "merges")
+        .groupBy(*_NODE, "merges")
         .agg(F.when(F.min("branch") != F.max("branch"), pooled).alias("star"))
     )
     name = F.when(F.isnull("star"), F.col("branch")).otherwise("*")
-    return compared.join(stars, [*node, "merges"], "left").select(
-        *node,
+    return compared.join(stars, [*_NODE, "merges"], "left").select(
+        *_NODE,
         "segment",
         F.concat("template", F.lit("/"), name).alias("child"),
         _smoothed(F.coalesce("star", "counts"), F.col("purity"), settings).alias("own"),

@@ -1,10 +1,13 @@
 """URL rules and path templates. All sites are made up for the tests."""
 
+import random
 import re
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
 from stallwise.llm import queries
 from stallwise.llm.queries import URL_RULES
-from stallwise.llm.url_filter import TreeSettings, filter_urls, rule_table
+from stallwise.llm.url_filter import filter_urls, rule_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import table
 
@@ -34,10 +37,11 @@ def test_odd_urls_without_any_labels(spark):
     urls = [None, "", "example.org/es/", "://", "x://ORG/", "http://example.org", "a://xorg/"]
     urls += ["http://A.Example.ORG/en/12?x=/es/", "http://notexample.org/es/", "http://É.com/DE/"]
     urls += ["http://a.com#/de/", "http://a.com:80/de/", "r?to=b://a.com/de/://x", "a://org./\n"]
-    urls += ["http://a.net" + "/deep" * 50_000]
+    urls += ["http://a.net" + "/deep" * 50_000, *["http://b.net" + "/deep" * 50_000] * 6]
+    urls += ["http://trap.net" + "/again" * depth for depth in range(300)]
     rows = [*enumerate(urls), (7, urls[7]), (None, "http://example.org/es/")]
     pages, labels = table(spark, rows, PAGES), table(spark, [], LABELS)
-    result = filter_urls(pages, rule_table(spark, URL_RULES), labels, TreeSettings(levels=2))
+    result = filter_urls(pages, rule_table(spark, URL_RULES), labels)
     assert_rows(result.drop("template", "purity"), [by_rules(*row) for row in rows])
 
 
@@ -68,6 +72,70 @@ def test_bad_templates_are_rejected_with_their_unlabelled_pages(spark, as_if_lar
     assert_rows(result.select("page_id", "template", "verdict"), wanted)
 
 
+def test_a_bad_branch_is_judged_alike_at_any_depth(spark):
+    sections = [("tag", False)] * 100 + [("post", True)] * 200
+    urls = [
+        (f"http://depth{depth}.net{'/a' * (depth - 1)}/{section}/{number}", good)
+        for depth in (3, 7, 30)
+        for number, (section, good) in enumerate(sections)
+    ]
+    pages = table(spark, [(at, url) for at, (url, _) in enumerate(urls)], PAGES)
+    labels = table(spark, [(at, good) for at, (_, good) in enumerate(urls)], LABELS)
+    result = filter_urls(pages, rule_table(spark, []), labels)
+    verdicts = ["allow" if good else "block" for _, good in urls]
+    assert_rows(result.select("page_id", "verdict"), enumerate(verdicts))
+    assert result.select("verdict", "purity").distinct().count() == 2
+
+
+def by_recursion(pages: list[tuple], template: str, purity: float) -> list[tuple]:
+    """The id, template and purity of pages that are given as id, remaining segments and label."""
+
+    def counts(group: list[tuple]) -> tuple[int, int]:
+        labels = [label for *_, label in group if label is not None]
+        return len(labels), sum(labels)
+
+    def alike(one: tuple[int, int], other: tuple[int, int]) -> bool:
+        pooled = (one[1] + other[1]) / (one[0] + other[0])
+        error = (pooled * (1 - pooled) * (1 / one[0] + 1 / other[0])) ** 0.5
+        return abs(one[1] / one[0] - other[1] / other[0]) <= 2.58 * error
+
+    trunk = max((rest for _, rest, _ in pages), key=lambda rest: (len(rest), "/".join(rest)))
+    leaves = {own: min(len(commonprefix([rest, trunk])) + 1, len(rest)) for own, rest, _ in pages}
+    fork = min((at for at, n in Counter(leaves.values()).items() if at and n >= 5), default=10**9)
+    stopping = [own for own in leaves if leaves[own] < fork]
+    rows = [(own, template + "/{rare}" * bool(leaves[own]), purity) for own in stopping]
+
+    going = [page for page in pages if leaves[page[0]] >= fork]
+    seen, branches = Counter(rest[fork - 1] for _, rest, _ in going), defaultdict(list)
+    for own, rest, label in going:
+        name = rest[fork - 1] if seen[rest[fork - 1]] >= 5 else "{rare}"
+        branches[name].append((own, rest[fork:], label))
+    labelled = {name: counts(group) for name, group in branches.items() if counts(group)[0]}
+    merging = [name for name in labelled if alike(labelled[name], max(labelled.values()))]
+    if len(merging) > 1:
+        branches["*"] = [page for name in merging for page in branches.pop(name)]
+    for name, group in branches.items():
+        known, good = counts(group)
+        child = "/".join([template, *trunk[: fork - 1], name])
+        rows += by_recursion(group, child, (good + 10 * purity) / (known + 10))
+    return rows
+
+
+def test_the_tree_of_a_random_site_equals_a_plain_recursion(spark):
+    chance, pages = random.Random(0), []
+    names, weights = ["a", "b", "spam", "x/y/z", "q", "r", ""], [9, 6, 4, 3, 1, 1, 1]
+    for page_id in range(900):
+        steps = chance.choices(names, weights, k=3)
+        path = "/".join(steps[: chance.randint(1, 3)]).split("/")
+        good = chance.random() < (0.1 if "spam" in path else 0.9)
+        pages.append((page_id, path, good if page_id % 3 else None))
+    urls = table(spark, [(own, "/".join(["http://a.net", *path])) for own, path, _ in pages], PAGES)
+    labels = [(own, label) for own, _, label in pages if label is not None]
+    result = filter_urls(urls, rule_table(spark, []), table(spark, labels, LABELS))
+    wanted = by_recursion(pages, "", sum(label for _, label in labels) / len(labels))
+    assert_rows(result.select("page_id", "template", "purity"), wanted)
+
+
 def test_of_equally_long_rules_the_block_wins(spark):
     rules = rule_table(spark, [("allow", "a.net", ""), ("block", "net", "/x")])
     pages = table(spark, [(1, "http://a.net/x")], PAGES)
