@@ -18,6 +18,10 @@ from stallwise.llm.tables import Store, broadcast_if_small, stored, temporary_ta
 from stallwise.operators.ranking import running_total
 
 _DIGEST_BYTES = 16
+# A longer conversation is hashed by many tasks.
+_TURNS_PER_TASK = 1024
+# The partial counts of a beginning are first added up in this many places.
+_SALTS = 32
 
 
 class ChatTemplate(NamedTuple):
@@ -31,20 +35,23 @@ class ChatTemplate(NamedTuple):
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 
 
-def collapse_snapshots(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def collapse_snapshots(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """Keep those conversations that no other conversation begins with.
 
-    Gives ``conv_id``, ``part``, the ``turns`` in order, each with ``role`` and ``text``, and
-    ``copies``, the number of logged conversations with just these turns, of which the smallest id
-    stays. A conversation of more than ``turns_per_part`` turns goes on in further parts, counted
-    from 0. Turns are equal if role and whole text are; ``turn`` only orders them. Branches of one
+    Gives one row per ``conv_id``, with all its ``turns`` in order, each with ``role`` and ``text``,
+    and ``copies``, the number of logged conversations with just these turns, of which the smallest
+    id stays. Turns are equal if role and whole text are; ``turn`` only orders them. Branches of one
     beginning all stay.
 
+    For logs that are too long for a row, ``turns_per_part`` gives a row per ``part`` of about that
+    many turns instead, counted from 0. A part begins where the user takes the word, after a copy of
+    the opening system turns, so no answer is ever parted from its prompt.
+
     A null text is empty, a null role is ``unknown``, and a null ``turn`` comes last. Turns with the
     same number go by role and then by a digest of their text. Repeated rows count once, rows
     without ``conv_id`` are left out, other columns are ignored, and an empty table gives no rows.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     place = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -56,25 +63,23 @@ def collapse_snapshots(turns: DataFrame, turns_per_part: int = 1024) -> DataFram
         "conv_id", place.alias("place"), whole_text().alias("text")
     )
 
-    part = F.expr(f"(position - 1) div {turns_per_part}")
+    key = ["conv_id", "part"] if turns_per_part else ["conv_id"]
     with temporary_tables(turns.sparkSession) as store:
-        rolled = _rolled(logged.drop("text"), turns_per_part, store)
-        rolled = store(rolled.withColumn("place", F.when(part > 0, F.col("place"))))
-        overflow = stored(rolled.where(part > 0).select("conv_id", "place", part.alias("part")))
-        all_parts = F.explode(F.sequence(F.lit(0), part)).alias("part")
-        kept = stored(_maximal(rolled).select("conv_id", all_parts, "copies"))
+        rolled = _rolled(logged.drop("text"), _TURNS_PER_TASK, store)
+        rolled = store(rolled if turns_per_part else rolled.drop("place"))
+        kept = _maximal(rolled).select("conv_id", "copies")
+        if turns_per_part:
+            parts = stored(_parts(rolled, turns_per_part, store))
+            logged = logged.join(broadcast_if_small(parts), ["conv_id", "place"], "left")
+            kept = kept.join(parts.select(key).distinct(), "conv_id", "left")
+            logged, kept = (rows.fillna({"part": 0}) for rows in (logged, kept))
+        kept = stored(kept)
 
     in_order = F.sort_array(F.collect_set(F.struct("place", "text")))
     said = F.transform(
         in_order, lambda own: F.struct(own.place.role.alias("role"), own.text.alias("text"))
     )
-    return (
-        logged.join(broadcast_if_small(overflow), ["conv_id", "place"], "left")
-        .withColumn("part", F.zeroifnull("part"))
-        .groupBy("conv_id", "part")
-        .agg(said.alias("turns"))
-        .join(kept, ["conv_id", "part"])
-    )
+    return logged.groupBy(key).agg(said.alias("turns")).join(kept, key)
 
 
 def render_conversations(
@@ -96,8 +101,7 @@ def render_conversations(
 
     ends = running_sums(F.transform("rendered", lambda text: F.length(text).cast("long")))
     return conversations.withColumn("rendered", rendered).select(
-        "conv_id",
-        "part",
+        *(name for name in ("conv_id", "part") if name in conversations.columns),
         F.size("turns").cast("long").alias("n_turns"),
         "copies",
         F.array_join("rendered", "").alias("text"),
@@ -106,14 +110,55 @@ def render_conversations(
 
 
 def _maximal(rolled: DataFrame) -> DataFrame:
-    """The first ``conv_id``, last ``position`` and ``copies`` of each log that none continues."""
+    """The first ``conv_id`` and the ``copies`` of each log that none continues.
+
+    Every task has seen a common beginning, so even their partial counts meet in two steps.
+    """
     beginning = ["position", "prefix"]
-    continued = rolled.where("position < length").select(beginning).distinct()
-    return (
-        rolled.where("position = length")
-        .groupBy(beginning)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        .join(continued, beginning, "left_anti")
+    salted = rolled.withColumn("salt", F.spark_partition_id() % _SALTS)
+
+    def counted(condition: str) -> DataFrame:
+        logs = salted.where(condition).withColumn("copies", F.lit(1))
+        for key in ([*beginning, "salt"], beginning):
+            logs = logs.groupBy(key).agg(
+                F.min("conv_id").alias("conv_id"), F.sum("copies").alias("copies")
+            )
+        return logs
+
+    # The condition needs the counts, without which Spark would fuse the two steps again.
+    continued = counted("position < length").where("copies > 0")
+    return counted("position = length").join(continued, beginning, "left_anti")
+
+
+def _parts(rolled: DataFrame, turns_per_part: int, store: Store) -> DataFrame:
+    """The ``part`` of each turn of the longer conversations; every part for an opening system turn.
+
+    The positions are cut into blocks, and the first prompt of each block begins a part.
+    """
+    role, position = F.col("place.role"), F.col("position")
+    turns = rolled.where(F.col("length") > turns_per_part).withColumn(
+        "block", F.expr(f"(position - 1) div {turns_per_part}")
+    )
+    behind_user = turns.where(role == "user").select(
+        "conv_id", (position + 1).alias("position"), F.lit(True).alias("behind_user")
+    )
+    is_prompt = (role == "user") & F.isnull("behind_user")
+    own = Window.partitionBy("conv_id")
+    blocks = store(
+        turns.join(behind_user, ["conv_id", "position"], "left")
+        .groupBy("conv_id", "block")
+        .agg(F.min(F.when(is_prompt, position)).alias("cut"))
+        .withColumn("cuts_so_far", F.count("cut").over(own.orderBy("block")))
+        .withColumn("last_part", F.greatest(F.count("cut").over(own) - 1, F.lit(0)))
+    )
+    cuts = F.col("cuts_so_far") - F.when(position < F.col("cut"), 1).otherwise(0)
+    parts = (
+        F.when(cuts > 0, F.array(cuts - 1))
+        .when(role == "system", F.sequence(F.lit(0), "last_part"))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return turns.join(blocks, ["conv_id", "block"]).select(
+        "conv_id", "place", F.explode(parts).alias("part")
     )
 
 

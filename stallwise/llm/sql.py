@@ -68,15 +68,15 @@ maximal AS (
     )
     GROUP BY said
 ),
-parts AS (
-    SELECT *, sum(length(rendered)) OVER (PARTITION BY conv_id, part ORDER BY place)::BIGINT AS stop
-    FROM (SELECT *, (place - 1) // 1024 AS part FROM turns JOIN maximal USING (conv_id))
+placed AS (
+    SELECT *, sum(length(rendered)) OVER (PARTITION BY conv_id ORDER BY place)::BIGINT AS stop
+    FROM turns JOIN maximal USING (conv_id)
 )
-SELECT conv_id, part, count(*) AS n_turns, copies, string_agg(rendered, '' ORDER BY place) AS text,
+SELECT conv_id, count(*) AS n_turns, copies, string_agg(rendered, '' ORDER BY place) AS text,
        coalesce(list({'start': stop - length(text || '<|im_end|>') - 1, 'end': stop} ORDER BY place)
                 FILTER (role = 'assistant'), []) AS loss_spans
-FROM parts
-GROUP BY conv_id, part, copies
+FROM placed
+GROUP BY conv_id, copies
 """
 
 BEST_MATCHES = r"""

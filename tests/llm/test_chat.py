@@ -1,10 +1,11 @@
 """Collapsing and rendering chat logs. All turns are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
 
-from stallwise.llm import queries
+from stallwise.llm import chat, queries
 from stallwise.llm.chat import ChatTemplate, collapse_snapshots, render_conversations
 from stallwise.llm.sql import MAXIMAL_CONVERSATIONS
 from tests.comparing import assert_matches_sql, assert_rows
@@ -18,8 +19,11 @@ def test_the_job_matches_its_sql(spark, supplied_dir):
     assert_matches_sql(result, MAXIMAL_CONVERSATIONS, supplied_dir)
 
 
-@pytest.mark.parametrize("per_part", [1024, 2])
-def test_only_maximal_conversations_stay_however_long_they_are(spark, as_if_large, per_part):
+@pytest.mark.parametrize("per_task", [1024, 2])
+def test_only_maximal_conversations_stay_however_long_they_are(
+    spark, as_if_large, monkeypatch, per_task
+):
+    monkeypatch.setattr(chat, "_TURNS_PER_TASK", per_task)
     chance = random.Random(0)
     sayings = [("user", "yes"), ("user", "no"), ("assistant", "yes"), ("use", "ryes")]
     logs = [chance.choices(sayings, k=chance.randint(1, 4)) for _ in range(200)]
@@ -37,11 +41,27 @@ def test_only_maximal_conversations_stay_however_long_they_are(spark, as_if_larg
         and not any(other != log and other[: len(log)] == log for other in logs)
         for position, said in enumerate(log, 1)
     ]
-    kept = collapse_snapshots(table(spark, rows, SCHEMA), per_part)
-    turns = kept.selectExpr("*", "posexplode(turns)")
+    turns = collapse_snapshots(table(spark, rows, SCHEMA)).selectExpr("*", "posexplode(turns)")
+    assert_rows(turns.selectExpr("conv_id", "pos + 1", "col.*", "copies"), wanted)
+
+
+def test_every_part_has_the_system_turn_and_begins_with_a_whole_prompt(spark):
+    roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
+    logs = {1: "suauuatatauaua", 2: "aaaaaaa", 3: "ua", 4: "sssauaua"}
+    rows = [(own, at, roles[by], f"{by}{at}") for own in logs for at, by in enumerate(logs[own])]
+    parts = collapse_snapshots(table(spark, rows, SCHEMA), turns_per_part=4)
     assert_rows(
-        turns.selectExpr("conv_id", f"part * {per_part} + pos + 1", "col.*", "copies"), wanted
+        parts.selectExpr("conv_id", "part", "array_join(turns.text, ' ')"),
+        [
+            (1, 0, "s0 u1 a2 u3 u4 a5 t6 a7 t8 a9"),
+            (1, 1, "s0 u10 a11"),
+            (1, 2, "s0 u12 a13"),
+            (2, 0, "a0 a1 a2 a3 a4 a5 a6"),
+            (3, 0, "u0 a1"),
+            (4, 0, "s0 s1 s2 a3 u4 a5 u6 a7"),
+        ],
     )
+    assert render_conversations(parts).columns[:2] == ["conv_id", "part"]
 
 
 def test_the_texts_are_shuffled_once(spark, as_if_large, supplied_dir):
@@ -50,19 +70,24 @@ def test_the_texts_are_shuffled_once(spark, as_if_large, supplied_dir):
     assert plan.toString().count("Exchange hashpartitioning") == 2
 
 
-def test_odd_turns_are_rendered_in_parts_with_their_loss_spans(spark):
+def test_odd_turns_are_rendered_whole_with_their_loss_spans(spark):
     long = "é" * 500_000
     rows = [
         *[(1, None, "assistant", long), (1, 0, None, None), (1, 0, None, "")],
         *[(1, 5, "user", "😐"), (1, 5, "user", "😐"), (1, 5, "assistant", "Hi")],
         *[(2, 7, "unknown", ""), (None, 0, "user", "nobody's")],
+        *[(3, 0, "user", "one"), (3, 0, "user", "two")],
+        *((4, turn, "user", "x") for turn in range(1025)),
     ]
-    kept = collapse_snapshots(table(spark, rows, SCHEMA), turns_per_part=3)
+    tied = sorted(["one", "two"], key=lambda text: hashlib.sha256(text.encode()).digest())
+    spans = [{"start": 21, "end": 24}, {"start": 43, "end": 500_044}]
+    kept = collapse_snapshots(table(spark, rows, SCHEMA))
     assert_rows(
         render_conversations(kept, ChatTemplate("<", ">", ";")),
         [
-            (1, 0, 3, 1, "<unknown>;<assistant>Hi;<user>😐;", [{"start": 21, "end": 24}]),
-            (1, 1, 1, 1, f"<assistant>{long};", [{"start": 11, "end": 500_012}]),
+            (1, 4, 1, f"<unknown>;<assistant>Hi;<user>😐;<assistant>{long};", spans),
+            (3, 2, 1, "<user>{};<user>{};".format(*tied), []),
+            (4, 1025, 1, "<user>x;" * 1025, []),
         ],
     )
 
