@@ -5,11 +5,10 @@ second. Independent coin flips would miss the target by the square root of the s
 pivotal method (Deville and Tillé, 1998) pairs two undecided documents instead, and moves chance
 from one to the other at random until one is decided. The pair's words stay the same, and so does
 each document's expectation. The undecided one goes on up a tree of tasks, and only one document
-per source reaches its root.
+per source reaches its root. That one gives the words that are still due, so the target is met.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from stallwise.llm.dealing import numbered
 from stallwise.llm.expressions import uniform, whole_text
 from stallwise.llm.tables import Store, broadcast_if_small, one_row_per_id, stored, temporary_tables
+from stallwise.operators.relational import union_all
 
 _ROWS_PER_BATCH = 10_000
 
@@ -37,17 +37,23 @@ def mix_sources(
     max_copies: int = 3,
     seed: int = 0,
     fan_in: int = 1024,
+    whole_documents: bool = False,
 ) -> DataFrame:
-    """Decide how many whole ``copies`` of each document the mix takes.
+    """Decide how many whole ``copies`` of each document the mix takes, and how many words in all.
 
     The ``size`` of a document is its number of words between ASCII white space. The sources divide
     ``share`` of all words by their ``weight``. No ``target`` exceeds ``max_copies`` times the
-    ``source_size``; the excess goes to the others. The words ``taken`` from a source miss its
-    target by half a document at most, and depend on ``seed`` but not on partitioning.
+    ``source_size``; the excess goes to the others. The words ``taken`` depend on ``seed`` but not
+    on partitioning.
+
+    One document per source may give a part of a further copy, which brings the source within half a
+    word of its target. With ``whole_documents`` that part is rounded to a copy or to nothing, so no
+    text is ever cut and a source may be off by half a document.
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null and
-    wordless texts have size 0 and are not taken. Rows without an id are left out, rows that share
-    one count once, other columns are ignored, and an empty table gives no rows.
+    wordless texts have size 0 and are not taken, and very long ones count in full. Rows without an
+    id are left out, rows that share one count once, other columns are ignored, and an empty table
+    gives no rows.
     """
     if share < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("share must be at least 0, max_copies at least 1 and fan_in at least 2")
@@ -75,29 +81,42 @@ def mix_sources(
         planned = sizes.join(targets, "origin").withColumn("sure", F.floor(rate))
         undecided = planned.withColumn("mass", (rate - F.col("sure")) * F.col("size"))
         winners = _round_up_a_tree(undecided.where("mass > 0"), sources, seed, fan_in, store)
+        if whole_documents:
+            rounded = F.when(2 * F.col("extra") >= F.col("size"), F.col("size"))
+            winners = winners.withColumn("extra", rounded)
 
-        copies = F.col("sure") + F.zeroifnull("extra")
+        taken = F.col("sure") * F.col("size") + F.zeroifnull(F.round("extra").cast("long"))
         return stored(
-            planned.join(winners.withColumn("extra", F.lit(1)), "doc_id", "left").select(
+            planned.join(winners.drop("size"), "doc_id", "left")
+            .withColumn("taken", taken)
+            .select(
                 "doc_id",
                 "size",
                 "source_size",
                 "target",
-                (copies * F.col("size")).alias("taken"),
-                copies.alias("copies"),
+                "taken",
+                F.expr("taken div greatest(size, 1)").alias("copies"),
                 "origin.source",
             )
         )
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each document with all its columns, once for each of its ``copies``."""
-    taken = broadcast_if_small(mix.where("copies > 0").select("doc_id", "copies"))
+    """The mixed corpus: each document with all its columns, once for each of its ``copies``.
+
+    A part of a copy is one more row, whose ``text`` ends after so many words.
+    """
+    rest = (F.col("taken") - F.col("copies") * F.col("size")).alias("rest")
+    taken = broadcast_if_small(mix.where("taken > 0").select("doc_id", "copies", rest))
+    words = F.format_string(r"\A(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){%d}+", "rest")
+    part = F.col("row").withField("text", F.regexp_substr(F.make_valid_utf8("row.text"), words))
+    rows = F.col("copies") + (F.col("rest") > 0).cast("int")
     return (
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("row"))
         .join(taken, "doc_id")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), rows)))
+        .withColumn("row", F.when(F.col("copy") > F.col("copies"), part).otherwise(F.col("row")))
         .select("row.*")
     )
 
@@ -118,9 +137,10 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 def _round_up_a_tree(
     undecided: DataFrame, sources: DataFrame, seed: int, fan_in: int, store: Store
 ) -> DataFrame:
-    """The ids that win one more copy. ``mass`` is a document's chance of that, times its size.
+    """The ``extra`` words that documents win: one more copy, or at the root what is left.
 
-    Each node of the tree takes about ``fan_in`` documents of one source and passes one of them on.
+    ``mass`` is a document's chance of one more copy, times its size. Each node of the tree takes
+    about ``fan_in`` documents of one source and passes one of them on.
     """
     columns = ["source_no", "documents", "doc_id", "size", "mass"]
     schema = undecided.select(columns).schema
@@ -147,8 +167,8 @@ def _round_up_a_tree(
         )
         winners.append(level.where("mass >= size"))
         undecided = level.where("mass > 0 and mass < size")
-    winners.append(undecided.where("2 * mass >= size"))
-    return reduce(DataFrame.union, [each.select("doc_id") for each in winners])
+    extra = F.col("mass").alias("extra")
+    return union_all(each.select("doc_id", "size", extra) for each in (*winners, undecided))
 
 
 def _pivot(rows: Iterable[dict]) -> Iterator[dict]:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -28,7 +29,7 @@ def exact_targets(sizes: Counter) -> dict:
     return targets
 
 
-def assert_sound(mix, rows) -> None:
+def assert_sound(mix, rows, whole: bool = False) -> None:
     sizes = {doc_id: len((text or "").encode().split()) for doc_id, text, _ in rows}
     totals, members = Counter(), defaultdict(list)
     for doc_id, _, source in rows:
@@ -36,19 +37,31 @@ def assert_sound(mix, rows) -> None:
     for row in mix.collect():
         members[row.source].append(row)
         assert (row.size, row.source_size) == (sizes.pop(row.doc_id), totals[row.source])
-        assert row.taken == row.copies * row.size and 0 <= row.copies <= 3
+        assert row.copies * row.size <= row.taken <= 3 * row.size and 0 <= row.copies <= 3
         assert abs(row.copies - row.target / row.source_size) < 1 if row.size else not row.copies
     assert not sizes
     for source, target in exact_targets(totals).items():
         own = members[source]
         assert own[0].target == pytest.approx(float(target))
         missed = abs(sum(row.taken for row in own) - target)
-        assert missed <= max(row.size for row in own) / 2 + 1e-6
+        assert missed <= (max(row.size for row in own) if whole else 1) / 2 + 1e-6
+        assert sum(row.taken != row.copies * row.size for row in own) <= (not whole)
 
 
-def test_the_job_meets_its_targets(spark, supplied_dir):
-    docs = queries.read_table(spark, supplied_dir, "documents").select("doc_id", "text", "source")
-    assert_sound(queries.source_mixing(spark, supplied_dir), rows_of(docs))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_job_meets_its_targets(spark, supplied_dir, scale):
+    folder = str(Path(supplied_dir).with_name(scale))
+    docs = queries.read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    assert_sound(queries.source_mixing(spark, folder), rows_of(docs))
+
+
+def test_a_very_long_document_gives_just_the_words_that_are_due(spark):
+    long = " " + "é\t😐 \n" * 150_000
+    docs = table(spark, [(1, long, "a"), (2, "w " * 150_000, "b")], SCHEMA)
+    corpus = repeat_documents(docs, mix_sources(docs, cyclic_weights(docs, (1, 2))))
+    assert corpus.columns == docs.columns
+    wanted = [(1, long[: 5 * 75_000 - 1]), *[(2, "w " * 150_000)] * 2]
+    assert sorted(rows_of(corpus.select("doc_id", "text"))) == wanted
 
 
 def test_a_hot_source_full_sources_and_odd_rows_in_a_deep_tree(spark, as_if_large, monkeypatch):
@@ -59,10 +72,11 @@ def test_a_hot_source_full_sources_and_odd_rows_in_a_deep_tree(spark, as_if_larg
 
     def mixed(rows):
         docs = table(spark, rows, SCHEMA)
-        return docs, mix_sources(docs, cyclic_weights(docs, (1, 2, 3)), fan_in=12)
+        weights = cyclic_weights(docs, (1, 2, 3))
+        return docs, mix_sources(docs, weights, fan_in=12, whole_documents=True)
 
     docs, mix = mixed([*rows, *rows[:50], (None, "w", "hot")])
-    assert_sound(mix, rows)
+    assert_sound(mix, rows, whole=True)
     corpus = repeat_documents(docs, mix)
     assert corpus.columns == docs.columns
     taken = mix.where("copies > 0").select("doc_id", "copies")
