@@ -5,7 +5,9 @@ that still holds it. Groups of one size are interchangeable, so the packing is p
 histogram of sizes, and the groups are then ranked across the cluster and dealt out by that plan.
 """
 
+import bisect
 import random
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,12 +33,14 @@ def assign_shards(
     """Give every ``doc_id`` its ``size``, its ``shard`` and its ``slot`` there, both from 0.
 
     With ``capacity``, as few shards of that many bytes are used as the method finds. With
-    ``shards``, the capacity is lowered until no shard is to spare, which makes them near equal.
+    ``shards``, the capacity is lowered as far as that number allows. Groups then move from the
+    fullest shards to the emptiest, until no move would bring two shards closer.
 
     The size is the UTF-8 length of the text plus ``row_bytes``; null counts as empty. Equal texts
     share a shard and lie in adjoining slots by id. A group or a very long text that exceeds the
-    capacity gets a shard to itself. Rows without an id are left out, rows that share one count
-    once, other columns are ignored, and an empty table gives no rows.
+    capacity gets a shard to itself. Groups of equal size are taken in the order of their digests,
+    so reruns agree. Rows without an id are left out, rows that share one count once, other columns
+    are ignored, and an empty table gives no rows.
     """
     if (capacity is None) == (shards is None) or min(capacity or shards or 0, row_bytes) < 1:
         raise ValueError("Give either a capacity or a number of shards; sizes must be positive")
@@ -111,10 +115,35 @@ def level(histogram: Histogram, shards: int) -> list[Lot]:
         step //= 2
         if not _fits(shared, too_small + step, shards):
             too_small += step
-    lots = best_fit_decreasing(shared, too_small + 1)
+    lots = _evened_out(best_fit_decreasing(shared, too_small + 1), shards)
     return alone + [(size, count, shard + len(alone)) for size, count, shard in lots]
 
 
+def _evened_out(lots: list[Lot], shards: int) -> list[Lot]:
+    """Let the fullest shard give groups to the emptiest, for as long as that brings them closer.
+
+    Best fit leaves all spare room in the last shards. A shard that has nothing to give is final,
+    since the emptiest only gains.
+    """
+    held = [Counter() for _ in range(shards)]
+    for size, count, shard in lots:
+        held[shard][size] += count
+    loads = sorted((sum(size * own[size] for size in own), shard) for shard, own in enumerate(held))
+
+    while len(loads) > 1:
+        (most, giver), (least, taker) = loads.pop(), loads[0]
+        movable = [size for size in +held[giver] if size < most - least]
+        if movable:
+            size = min(movable, key=lambda own: abs(2 * own - (most - least)))
+            count = min(held[giver][size], max((most - least) // (2 * size), 1))
+            held[giver][size] -= count
+            held[taker][size] += count
+            del loads[0]
+            bisect.insort(loads, (most - size * count, giver))
+            bisect.insort(loads, (least + size * count, taker))
+    return [(size, own[size], shard) for shard, own in enumerate(held) for size in +own]
+
+
 def _fits(histogram: Histogram, capacity: int, shards: int) -> bool:
     return all(shard < shards for _, _, shard in best_fit_decreasing(histogram, capacity))
 

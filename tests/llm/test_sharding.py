@@ -53,6 +53,28 @@ def test_a_trillion_groups_are_levelled_beside_an_oversized_one():
     assert loads_of(level([(9, 2), (1, 1)], 40)) == [9, 9, 1]
 
 
+@pytest.mark.parametrize("count", [41, 100, 500, 10**12 + 1])
+def test_equal_groups_fill_all_shards_at_most_one_apart(count):
+    loads = loads_of(level([(7, count)], 40))
+    assert (len(loads), sum(loads), max(loads) - min(loads)) == (40, 7 * count, 7)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_single_move_would_level_the_shards_further(seed):
+    sizes = Counter(random.Random(seed).choices([30, 31, 50, 77], k=60 + 40 * seed))
+    lots = level(sorted(sizes.items(), reverse=True), 40)
+    loads = loads_of(lots)
+    assert Counter(size for size, count, _ in lots for _ in range(count)) == sizes
+    assert len(loads) == 40 and all(size >= loads[shard] - min(loads) for size, _, shard in lots)
+
+
+def test_groups_of_equal_size_are_placed_alike_in_every_run(spark):
+    texts = {number: f"text {number:03d}" for number in range(100)}
+    assignment = assign_shards(documents(spark, texts.items()), shards=40)
+    assert Counter(checked_loads(assignment, texts).values()) == {48: 20, 72: 20}
+    assert_rows(assign_shards(documents(spark, reversed(texts.items())), shards=40), assignment)
+
+
 def test_the_job_fills_forty_shards_evenly(spark, supplied_dir):
     docs = queries.read_table(spark, supplied_dir, "documents")
     texts = dict(rows_of(docs.select("doc_id", "text")))
