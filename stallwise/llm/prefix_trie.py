@@ -201,7 +201,7 @@ def _shard_nodes(shard: pa.Table, skeleton: _Skeleton) -> pa.Table:
         sums = np.cumsum(sums)
         return sums[stops[owners[firsts] + members - 1]] - sums[firsts]
 
-    last_nodes = nodes[stops - 1]
+    last_nodes, above = nodes[stops - 1], splitters[parents]
     ends = np.append(0, np.cumsum(count_per_node(last_nodes)))
     return pa.table(
         {
@@ -213,7 +213,7 @@ def _shard_nodes(shard: pa.Table, skeleton: _Skeleton) -> pa.Table:
             "n_leaves": subtree_sums(is_last & (count_per_node(parents[~is_root]) == 0)),
             "saved_tokens": subtree_sums((members - is_last) * steps["length"][firsts]),
             "splitter": pa.array(splitters, mask=splitters < 0),
-            "parent_splitter": pa.array(splitters[parents], mask=is_root | (splitters[parents] < 0)),
+            "parent_splitter": pa.array(above, mask=is_root | (above < 0)),
             "ends": pa.ListArray.from_arrays(ends, ids[np.argsort(last_nodes, kind="stable")]),
         }
     )

@@ -1,4 +1,7 @@
-"""Exact copies, against SQL and hand-made cases."""
+"""Exact copies, against SQL, comparing all texts, and hand-made cases."""
+
+import random
+import re
 
 from stallwise.llm import exact_dedup, queries
 from stallwise.llm.exact_dedup import find_exact_copies
@@ -23,6 +26,18 @@ def test_odd_rows_and_texts_that_differ_at_each_step(spark, as_if_large):
     assert_rows(find_exact_copies(documents(spark, rows)), wanted)
 
 
+def test_random_texts_that_share_lengths_and_beginnings(spark):
+    chance = random.Random(0)
+    texts = [
+        chance.choice(["", "é" * 40, "same " * 400]) + "".join(chance.choices("ab \n", k=n % 6))
+        for n in range(900)
+    ]
+    plain = [re.sub(r"[ \t-\r]+", " ", text) for text in texts]
+    firsts = [plain.index(text) for text in plain]
+    wanted = [(n, first, firsts.count(first), first == n) for n, first in enumerate(firsts)]
+    assert_rows(find_exact_copies(documents(spark, enumerate(texts))), wanted)
+
+
 def test_a_hot_group_and_a_full_bitmap_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_BITMAP_WORDS", 1)
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', id * sign(id % 3)) AS text")

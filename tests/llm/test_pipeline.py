@@ -1,18 +1,15 @@
 """The pipeline, on a made-up corpus in which every stage has something to do."""
 
-import os
-
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stallwise.llm.packing import assemble_sequences
-from stallwise.llm.queries import END_ID, SEQUENCE_LENGTH, TOKENIZER_NAME, packing_index
+from stallwise.llm.queries import END_ID, SEQUENCE_LENGTH, packing_index
 from stallwise.llm.tokens import ID_TYPE
 from stallwise.operators.relational import small_table
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import junk, prose, table
+from tests.llm.corpora import TOKENIZER, junk, prose, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -65,6 +62,20 @@ def test_every_decision_takes_effect(spark, tmp_path, stage_inputs):
     assert_rows(packed.where("start = 0").select("doc_id"), mixed.select("doc_id"))
 
 
+def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path, stage_inputs):
+    head, long = prose(1, 2_000), prose(1, 60_000)
+    examples = [row(n, (prose if n % 3 else junk)(n + n // 3, 100)) for n in range(100, 160)]
+    texts = [long, long.replace(" ", "\n"), f"{long} ba", f"{head} {prose(2, 60_000)}"]
+    rows = [row(n, text) for n, text in enumerate([*texts, f"{head} {junk(3, 60_000)}"])]
+    labels = [(n, int(n % 3 > 0)) for n in range(100, 160)]
+    _, packed = run_on(spark, tmp_path, rows + examples, labels)
+
+    kept = [sorted(own[0] for own in rows_of(docs.where("doc_id < 9"))) for docs in stage_inputs]
+    assert kept == [[0, 1, 2, 3, 4], [0, 1, 2, 3], [0, 2, 3], [0, 3], [0, 3]]
+    lengths = [(n, len(TOKENIZER.encode(texts[n], add_special_tokens=False)) + 1) for n in (0, 3)]
+    assert_rows(packed.where("doc_id < 9").groupBy("doc_id").sum("length"), lengths)
+
+
 def test_the_last_stage_keeps_the_tokens(spark, tmp_path):
     texts = [prose(0, 1500), prose(1, 100), ""]
     docs = table(spark, [row(n, texts[n]) for n in (0, 1, 1, 2)], SCHEMA)
@@ -72,8 +83,7 @@ def test_the_last_stage_keeps_the_tokens(spark, tmp_path):
     sequences = assemble_sequences(packed, SEQUENCE_LENGTH, pad_id=0).collect()
     held = {own.sequence_id: np.frombuffer(own.ids, ID_TYPE).tolist() for own in sequences}
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
-    wanted = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    wanted = [[*TOKENIZER.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
     pieces = packing_index(docs).collect()
     assert sum(piece.length for piece in pieces) == sum(len(wanted[n]) for n in (0, 1, 1, 2))
     for piece in pieces:

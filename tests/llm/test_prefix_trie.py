@@ -1,4 +1,4 @@
-"""The trie of conversations, against listing every beginning. All turns are made up for the tests."""
+"""The prefix trie, against listing every beginning. All turns are made up for the tests."""
 
 import hashlib
 import random

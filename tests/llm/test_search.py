@@ -57,7 +57,8 @@ def test_ties_and_common_terms_over_many_segments_and_blocks(spark, as_if_large,
     ids = chance.sample(range(-5000, 5000), 1200)
     texts = {own: "all w2 w3" if own % 3 == 0 else f"all {text(own % 17)}" for own in ids}
     asked = dict(enumerate(["all", "all w3 w2", *(text(1 + n % 9) for n in range(60))]))
-    index, items = build_index(documents(spark, texts.items())), table(spark, asked.items(), QUERIES)
+    index = build_index(documents(spark, texts.items()))
+    items = table(spark, asked.items(), QUERIES)
     assert index.select("segment").distinct().count() > 9
     assert_rows(search_index(index, items), by_brute_force(texts, asked))
     assert_rows(search_index(index, items, 1, Bm25(0, 0)), by_brute_force(texts, asked, 1, 0, 0))

@@ -44,9 +44,8 @@ def one_file(spark, tmp_path_factory) -> str:
 
 def test_the_job_reads_back_what_the_tokenizer_gives(spark, supplied_dir):
     docs = queries.read_table(spark, supplied_dir, "documents").select("doc_id", "text")
-    wanted = [
-        (*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in by_the_tokenizer(dict(rows_of(docs)))
-    ]
+    encoded = by_the_tokenizer(dict(rows_of(docs)))
+    wanted = [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in encoded]
     assert_rows(queries.token_files(spark, supplied_dir), wanted)
 
 
