@@ -50,17 +50,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document 0 to 3 times under its own id, so that the sources meet their weights.
 
-    Null is a source. Wordless texts and rows without an id go; rows that share an id count once.
+    No text is cut, so a source may be off by half a document. Null is a source. Wordless texts and
+    rows without an id go; rows that share an id count once.
     """
     docs = one_row_per_id(docs)
-    return repeat_documents(docs, mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
+    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
+    return repeat_documents(docs, mix_sources(docs, weights, whole_documents=True))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in sequences, also those of repeated rows and null ids.
 
-    Each piece comes with its ``ids``, ``sequence_id`` and ``offset``.
-    :func:`~stallwise.llm.packing.assemble_sequences` joins them into one padded row per sequence.
+    Each piece comes with its ``ids``, ``sequence_id`` and ``offset``. Of the columns of ``docs``,
+    only ``doc_id`` stays. :func:`~stallwise.llm.packing.assemble_sequences` joins the pieces into
+    one padded row per sequence.
     """
     return packed_tokens(docs)
 
