@@ -23,9 +23,9 @@ def order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     purchases = orders.where(F.isnotnull(PURCHASED))
     horizon = F.lit(purchases.agg(F.max(_day(PURCHASED)) + 1).first()[0]).cast("int")
-    awaited = F.isnotnull(DELIVERED) | ~F.col("order_status").isin(*SETTLED_STATUSES).eqNullSafe(True)
+    is_settled = F.col("order_status").isin(*SETTLED_STATUSES).eqNullSafe(True)
     waits = (
-        purchases.where(awaited)
+        purchases.where(F.isnotnull(DELIVERED) | ~is_settled)
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
         .select(
             F.col("customer_state").alias("state"),

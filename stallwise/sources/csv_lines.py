@@ -141,7 +141,8 @@ def _with_readings(lines: DataFrame) -> DataFrame:
     fits = _occurrences(inside, '"') <= _occurrences(alone, '"')
     continues = F.col("stays_open") | (fits & resumed.rlike(_ENDS_CLOSED))
     return (
-        lines.withColumns({"alone": bare(text).otherwise(text), "inside": bare(resumed).otherwise("")})
+        lines.withColumn("alone", bare(text).otherwise(text))
+        .withColumn("inside", bare(resumed).otherwise(""))
         .withColumn("stays_open", ~has_quote | (fits & resumed.rlike(_ENDS_OPEN)))
         .withColumn("more_fields", F.when(continues, _occurrences(inside, ",")))
         .withColumns({"own_fields": _occurrences(alone, ",") + 1, "opens": _ends_open(text)})

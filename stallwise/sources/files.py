@@ -127,7 +127,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_raw_table(
     spark: SparkSession, path: str, table: str, undeclared: bool = False
 ) -> DataFrame:
-    """A Parquet table with its declared schema and, if asked, the ``undeclared`` columns of any file.
+    """A Parquet table with its declared schema and, if asked, all ``undeclared`` columns.
 
     Spark would fill a declared column that a file lacks with nulls, so every file is checked first.
     A column may also come from the names of partition folders. Among several files, those without
@@ -146,7 +146,8 @@ def read_raw_table(
         raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)}")
     if undeclared:
         found = spark.read.option("mergeSchema", True).parquet(*patterns).schema
-        schema = StructType([*schema, *(own for own in found if own.name.lower() not in schema.names)])
+        extras = [field for field in found if field.name.lower() not in schema.names]
+        schema = StructType([*schema, *extras])
     return spark.read.schema(schema).parquet(*patterns)
 
 
@@ -156,7 +157,7 @@ def _first_incomplete_file(
     """Let Spark's own reader find a file that lacks columns, in its tasks and on any store.
 
     Each column gets an impossible default, which shows only where a file lacks it. The search for
-    these values is pushed down, so the statistics in a complete file's footer rule out all its rows.
+    these values is pushed down, so the footer of a complete file rules out all its rows.
     """
     defaults = {field.name: _IMPOSSIBLE[field.dataType.simpleString()] for field in declared}
     fields = [

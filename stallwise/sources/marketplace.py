@@ -47,7 +47,11 @@ class Marketplace:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, data_dir: str, infer_schemas: bool = False, undeclared: bool = False
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        infer_schemas: bool = False,
+        undeclared: bool = False,
     ) -> "Marketplace":
         """The tables in a folder: raw ``<table>.parquet``, or those that a CSV load has stored.
 

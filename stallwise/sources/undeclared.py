@@ -45,7 +45,7 @@ class UndeclaredColumns:
         self._columns = sorted(_Column(*row) for row in stored)
 
     def learn(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store the columns that are new in these tables. Nothing is if one has changed its type."""
+        """Store the columns that are new in these tables, unless a known one has changed its type."""
         known = {(own.table_name, own.column_name.lower()): own.data_type for own in self._columns}
         new = []
         for table, rows in tables.items():
@@ -70,7 +70,7 @@ class UndeclaredColumns:
         self._columns = columns
 
     def aliased(self, table: str, rows: DataFrame) -> DataFrame:
-        """The declared columns, and all learned ones under their aliases; null if they are absent."""
+        """The declared columns, and all learned ones under their aliases; null where absent."""
         held = {name.lower() for name in rows.columns}
         extras = [
             (F.col(quoted(own.column_name)) if own.column_name.lower() in held else F.lit(None))

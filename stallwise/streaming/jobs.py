@@ -140,7 +140,8 @@ def category_scores(reviews: DataFrame, market: Marketplace, output: StreamOutpu
         kept.add({"weights": counted.repartitionByRange("file_row")}, "market")
 
     def totals(batch: DataFrame) -> DataFrame:
-        sales = kept.rows_of({"weights": cut_lineage(batch.select("order_id").distinct())})["weights"]
+        reviewed = cut_lineage(batch.select("order_id").distinct())
+        sales = kept.rows_of({"weights": reviewed})["weights"]
         fact = facts.count_reviews_in(sales, batch).withColumnRenamed(CATEGORY, "category")
         return fact.groupBy("category").agg(*(F.sum(name).alias(name) for name in facts.WEIGHTS))
 

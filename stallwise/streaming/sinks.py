@@ -64,7 +64,9 @@ class StreamOutput:
         """A stored table that only the stream which asks for it writes."""
         return StoredTable(spark, f"{self.folder}/{name}", sole_writer=True)
 
-    def kept_rows(self, spark: SparkSession, name: str, schemas: Mapping[str, str]) -> DeliveredRows:
+    def kept_rows(
+        self, spark: SparkSession, name: str, schemas: Mapping[str, str]
+    ) -> DeliveredRows:
         """Tables that a stream keeps beside its progress, to join them by order later."""
         return DeliveredRows(self.table(spark, f"progress/{name}"), schemas)
 

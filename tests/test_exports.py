@@ -193,8 +193,8 @@ def test_a_file_in_which_every_quote_could_open_or_close(spark, tmp_path, config
 
 def test_undeclared_parquet_columns_reach_the_fact_on_request(spark, tmp_path):
     folder = write_tables(tmp_path, awkward_tables())
-    sellers = pq.read_table(tmp_path / "sellers.parquet")
-    pq.write_table(sellers.append_column("price", sellers["seller_id"]), tmp_path / "sellers.parquet")
+    sellers = pq.read_table(file := tmp_path / "sellers.parquet")
+    pq.write_table(sellers.append_column("price", sellers["seller_id"]), file)
     fact = sales_fact(spark, folder, undeclared=True)
     assert fact.columns == [*FACT_COLUMNS, "sellers_price"]
     assert_rows(fact.selectExpr("sellers_price = seller_id").distinct(), [(True,)])

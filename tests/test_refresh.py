@@ -147,7 +147,7 @@ def test_undeclared_columns_may_come_and_go(spark, catalogue, orders, tmp_path):
     def apply(delivery_id: str, delivery: dict, **added: list[str]):
         coded = catalogue.replace(products=catalogue.products.withColumn("code", F.lit("007")))
         refresh = SalesFactRefresh(spark, coded, str(tmp_path))
-        tables = {name: rows.selectExpr("*", *added.get(name, [])) for name, rows in delivery.items()}
+        tables = {name: delivery[name].selectExpr("*", *added.get(name, [])) for name in delivery}
         refresh.apply(delivery_id, tables)
         return refresh.fact
 
