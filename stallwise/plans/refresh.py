@@ -93,7 +93,7 @@ class SalesFactRefresh:
         return parse_columns(self._columns.aliased(name, rows), EXPORTS[name])
 
     def _reject_repeats(self, ids: DataFrame) -> None:
-        known = self._history().placements_of({_ORDERS: ids}).select("order_id")
+        known = self._history().rows_of({_ORDERS: ids})[_ORDERS].select("order_id")
         if repeated := ids.union(known).groupBy("order_id").count().where("count > 1").first():
             raise RepeatedOrderError(f"Order {repeated.order_id} is delivered more than once")
 

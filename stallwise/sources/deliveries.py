@@ -6,7 +6,10 @@ lots hold an order. Both are ordinary partitioned tables, and Spark's dynamic pa
 decides what is read::
 
     rows/<table>/delivery=<id>/lot=<id>-<n>/part-*.parquet
-    data/<id>/bucket=<n>/part-*.parquet      the placements: table_name, order_id, lot
+    data/<id>/bucket=<n>/part-*.parquet      the placements: order_key, table_name, order_id, lot
+
+Any sizeable delivery has orders in every bucket. A lookup therefore goes by ``order_key``, a hash
+of the id, and leaves the ids unread. Two orders with the same key only cost a needless lot.
 """
 
 import uuid
@@ -18,10 +21,9 @@ from pyspark.sql import functions as F
 from stallwise.operators.relational import small_table, union_all
 from stallwise.session import cut_lineage, run_each
 from stallwise.sources.filesystem import literally
-from stallwise.sources.store import StoredTable
+from stallwise.sources.store import StoredTable, clustered
 
 _BUCKETS = 32
-_PLACEMENT = "table_name string, order_id string, lot string"
 
 
 class DeliveredRows:
@@ -54,11 +56,13 @@ class DeliveredRows:
             return _named(self._scan(name, folder), name, "lot")
 
         placed = union_all(run_each(self._spark, write, self._schemas).values()).dropna().distinct()
-        self.placements.append(_bucketed(placed).hint("rebalance", "bucket"), tag, ["bucket"])
+        self.placements.append(clustered(_keyed(placed), ["bucket"]), tag, ["bucket"])
 
     def rows_of(self, wanted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """For each named table, its rows whose ``order_id`` is among the given ones."""
-        lots = cut_lineage(self.placements_of(wanted).select("table_name", "lot").distinct())
+        if not self.placements.exists():
+            return {name: small_table(self._spark, [], self._schemas[name]) for name in wanted}
+        lots = cut_lineage(self.lots_of(wanted))
         return {
             name: self.in_lots(name, lots.where(F.col("table_name") == name))
             .join(orders, "order_id", "left_semi")
@@ -66,18 +70,18 @@ class DeliveredRows:
             for name, orders in wanted.items()
         }
 
-    def placements_of(self, wanted: Mapping[str, DataFrame]) -> DataFrame:
-        """Where each named table has rows of the given orders."""
-        if not self.placements.exists():
-            return small_table(self._spark, [], _PLACEMENT)
-        asked = union_all(_named(orders, name) for name, orders in wanted.items())
-        near = _in_partitions(self.placements.read(), _bucketed(asked), "bucket")
-        return near.join(asked, asked.columns, "left_semi").drop("bucket")
+    def lots_of(self, wanted: Mapping[str, DataFrame]) -> DataFrame:
+        """Each ``table_name`` and ``lot`` that may hold rows of the orders given for that table."""
+        asked = _keyed(union_all(_named(orders, name) for name, orders in wanted.items()))
+        return (
+            _in_partitions(self.placements.read(), asked, "bucket")
+            .join(asked, ["order_key", "table_name"], "left_semi")
+            .select("table_name", "lot")
+            .distinct()
+        )
 
     def in_lots(self, name: str, lots: DataFrame) -> DataFrame:
         """The rows that a table has in the given lots, each with its ``lot``."""
-        if not self.placements.exists():
-            return small_table(self._spark, [], f"{self._schemas[name]}, lot string")
         return _in_partitions(self._scan(name, self._folder(name)), lots, "lot")
 
     def _folder(self, name: str) -> str:
@@ -92,8 +96,9 @@ def _named(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), "order_id", *columns)
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("order_id"), _BUCKETS))
+def _keyed(rows: DataFrame) -> DataFrame:
+    key = F.xxhash64("order_id")
+    return rows.select(key.alias("order_key"), "*", F.pmod(key, _BUCKETS).alias("bucket"))
 
 
 def _in_partitions(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

@@ -148,7 +148,7 @@ class StoredTable:
         start = next(outweighed, len(sizes) - 2)
         merged = self._rows(commit, commit.folders[start:])
         if commit.partition_by:
-            merged = merged.hint("rebalance", *commit.partition_by)
+            merged = clustered(merged, commit.partition_by)
         return [*commit.folders[:start], self._write(merged, commit.partition_by)]
 
     def _rows(self, commit: _Commit, folders: list[str]) -> DataFrame:
@@ -225,6 +225,12 @@ class StoredTable:
             self._known[None] = self._known[name.partition(".")[2]] = name
 
 
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for few files per partition, each sorted by the first column to compress it."""
+    dealt = rows.hint("rebalance", *partition_by)
+    return dealt.sortWithinPartitions(*partition_by, rows.columns[0])
+
+
 def _commit_suffix(tag: str) -> str:
     return f"{quote(tag, safe='') or 'untagged'}.json"
 
