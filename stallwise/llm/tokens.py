@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids.
 
 A byte-level tokenizer never merges across certain places, such as the space before a word. Texts
-are cut there, and a task looks up the ids of a word that it has met instead of encoding it again.
+are cut there, and a worker looks up the ids of a word that it has met instead of encoding it again.
 """
 
 import re
@@ -27,7 +27,7 @@ Encoded = tuple[pa.RecordBatch, list[bytes]]
 
 _SLICE_BYTES = 2**23
 _WORDS_PER_CALL = 256
-# The words that a task meets first are mostly common ones. It remembers this many bytes of them.
+# The words that a worker meets first are mostly common ones. It remembers this many bytes of them.
 _REMEMBERED_BYTES = 2**22
 # The first bytes of characters that are surely not white space, nor the "<" of a special token.
 _WORD_STARTS = [*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
@@ -72,14 +72,16 @@ def batch_encoder(
     It goes through the rows in slices of bounded size, and ends each text's ids with ``end_id``.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    shipped = spark.sparkContext.broadcast((definition, _bytes_per_id(definition)))
+    shipped = spark.sparkContext.broadcast({"parts": (definition, _bytes_per_id(definition))})
     end = np.array(end_id, ID_TYPE).tobytes()
     limit_batch_bytes(spark)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(*shipped.value)
+            # A worker holds a broadcast value for as long as its tasks need it. Kept there, the
+            # encoder is loaded once per stage and its words serve all later tasks.
+            held = shipped.value
+            encoder = held["encoder"] = held.get("encoder") or _Encoder(*held["parts"])
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 yield batch[rows], [ids + end for ids in encoder.encode(batch["text"][rows])]
 
