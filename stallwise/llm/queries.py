@@ -18,17 +18,18 @@ from stallwise.llm.exact_dedup import find_exact_copies, normalised_text
 from stallwise.llm.expressions import whole_text
 from stallwise.llm.jaccard import jaccard_components
 from stallwise.llm.mixing import cyclic_weights, mix_sources
-from stallwise.llm.packing import pack_pieces
+from stallwise.llm.packing import assemble_sequences, pack_pieces
 from stallwise.llm.pii import find_personal_data
 from stallwise.llm.pii_patterns import FORMATS
 from stallwise.llm.quality import fit_quality_model
 from stallwise.llm.search import build_index, search_index
-from stallwise.llm.sharding import assign_shards
+from stallwise.llm.sharding import assign_shards, write_shards
 from stallwise.llm.tables import one_row_per_id, temporary_tables
 from stallwise.llm.token_files import read_token_files, write_token_files
 from stallwise.llm.tokens import ID_TYPE, token_pieces
 from stallwise.llm.url_filter import filter_urls, rule_table
 from stallwise.session import scratch_dir
+from stallwise.sources.filesystem import literally
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -44,6 +45,7 @@ SEQUENCE_LENGTH = 2048
 # What follows each document in a packed sequence, and in a token file.
 END_ID = 1
 FILE_END_ID = 0
+PAD_ID = 0
 SHARDS = 40
 
 
@@ -93,6 +95,12 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_index(read_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as the padded sequences of token ids that a trainer reads."""
+    packed = packed_tokens(read_table(spark, data_dir, "documents"))
+    return assemble_sequences(packed, SEQUENCE_LENGTH, PAD_ID)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -171,6 +179,15 @@ def document_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents to a new folder with one subfolder per shard, and check what it holds."""
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or scratch_dir(spark)
+    write_shards(docs, assign_shards(docs, shards=SHARDS), folder)
+    schema = docs.select("doc_id", "text").schema.add("slot", "long").add("shard", "integer")
+    written = spark.read.schema(schema).parquet(literally(folder))
+    return written.select("doc_id", F.crc32(whole_text()).alias("text_crc32"), "shard", "slot")
+
+
 def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten documents that match each benchmark item best."""
     with temporary_tables(spark) as store:

@@ -104,6 +104,16 @@ def test_odd_rows_come_back_from_shards_of_a_fixed_capacity(spark, as_if_large,
     assert_rows(*(rows.select("doc_id", "shard", "slot") for rows in (written, assignment)))
 
 
+@pytest.mark.parametrize("count", [0, 90])
+def test_the_shard_files_hold_every_document_once(spark, tmp_path, count):
+    texts = {n: prose(n % 70, 20) if n else None for n in range(count)}
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    written = queries.shard_files(spark, str(tmp_path), str(tmp_path / "shards"))
+    wanted = [(doc_id, zlib.crc32((text or "").encode())) for doc_id, text in texts.items()]
+    assert_rows(written.select("doc_id", "text_crc32"), wanted)
+    assert len(list(tmp_path.glob("shards/shard=*"))) == min(count, 40)
+
+
 def test_an_empty_table_and_contradictory_settings(spark):
     assert_rows(assign_shards(documents(spark, []), shards=4), [])
     with pytest.raises(ValueError, match="either"):
