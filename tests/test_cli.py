@@ -8,6 +8,7 @@ from stallwise import Warehouse
 from stallwise.cli import main
 from stallwise.plans.catalogue import table_jobs
 from stallwise.plans.sql import expected
+from stallwise.sources import store
 from stallwise.sources.exports import write_csv_table
 from tests.comparing import assert_matches_sql
 from tests.made_up import awkward_tables, write_rows
@@ -46,6 +47,17 @@ def test_a_delivery_is_merged(awkward_dir, output):
     assert_matches_sql(output.read("sales_fact"), expected("sales_fact"), awkward_dir)
 
 
+def test_an_erasure_names_the_folders_of_earlier_runs(awkward_dir, output, monkeypatch, capsys):
+    assert main(["store", "--data", awkward_dir, "--output", output.folder]) == 0
+    (earlier,) = output.table("customers").folders()
+    # Each command is a run of its own, which does not know the folders of the one before.
+    monkeypatch.setattr(store, "_own_folders", set())
+    everyone = ["--buyers", f"{awkward_dir}/customers.parquet"]
+    assert main(["erase", *everyone, "--output", output.folder]) == 2
+    assert earlier in capsys.readouterr().err and Path(earlier).exists()
+    assert output.read("customers").where("customer_unique_id IS NOT NULL").isEmpty()
+
+
 def test_a_stream_works_off_the_files_that_are_there(awkward_dir, tmp_path, output):
     orders = awkward_tables()["market_orders"]
     write_rows(tmp_path / "market_orders" / "all.parquet", "market_orders", orders)
