@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filter, deduplicate, mix, pack and shard.
+"""Preparing text corpora for language-model training, from filtering to token files.
 
 ``README.md`` in this folder describes the operators. Nothing else in the library needs them.
 """
