@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import small_table, union_all
 from stallwise.schemas import raw_schema
-from stallwise.session import cut_lineage, shuffle_partitions
+from stallwise.session import cut_lineage, default_settings, shuffle_partitions
 from stallwise.sources.filesystem import (
     WORK_FOLDERS,
     FileSystem,
@@ -133,8 +133,24 @@ def read_raw_table(
     A column may also come from the names of partition folders. Among several files, those without
     rows are passed over.
     """
-    storage, schema = FileSystem(spark, path), raw_schema(table)
+    storage = FileSystem(spark, path)
     roots = storage.locate(path)
+    with default_settings(spark, _listing_settings(storage, roots[0])):
+        return _checked_table(spark, storage, roots, raw_schema(table), undeclared)
+
+
+def _listing_settings(storage: FileSystem, root: str) -> dict[str, str]:
+    """Spark takes a mount table for HDFS, and asks where the blocks of all files lie.
+
+    Any other store behind it answers that one file at a time, and has no locality to offer.
+    """
+    is_futile = root.startswith("viewfs:") and not storage.behind_mounts(root).startswith("hdfs:")
+    return {"spark.sql.sources.ignoreDataLocality": "true"} if is_futile else {}
+
+
+def _checked_table(
+    spark: SparkSession, storage: FileSystem, roots: list[str], schema: StructType, undeclared: bool
+) -> DataFrame:
     patterns = [literally(root) for root in roots]
     if len(roots) == 1 and storage.is_file(roots[0]) and storage.size(roots[0]):
         # One footer is read sooner than a job is started.

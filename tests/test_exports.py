@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import timeit
 from decimal import Decimal
 from pathlib import Path
 
@@ -389,6 +390,24 @@ def test_a_column_is_missed_in_any_parquet_file(spark, tmp_path, count):
         payment_type_counts(spark, str(folder.parent))
 
 
+def test_a_mounted_table_opens_about_as_fast_and_is_still_checked(spark, tmp_path):
+    sellers = pa.table({"seller_id": ["s"], "seller_state": ["SP"]})
+    for number in range(1000):
+        pq.write_table(sellers, tmp_path / f"{number}.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.many.link./in", tmp_path.as_uri())
+
+    def seconds(path: str) -> float:
+        opening = timeit.Timer(lambda: files.read_raw_table(spark, path, "sellers"))
+        return min(opening.repeat(3, 1))
+
+    assert seconds("viewfs://many/in") < 3 * seconds(str(tmp_path))
+    assert_rows(files.read_raw_table(spark, "viewfs://many/in/0.parquet", "sellers"), [("s", "SP")])
+    pq.write_table(sellers.drop_columns("seller_state"), tmp_path / "500.parquet")
+    with pytest.raises(MissingInputError, match="500.parquet lacks"):
+        files.read_raw_table(spark, "viewfs://many/in", "sellers")
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality") == "false"
+
+
 def test_boundaries_may_have_another_key_and_binary_outlines(spark, tmp_path):
     path = str(tmp_path / "states")
     schema = "name string, geometry binary, uf string"
