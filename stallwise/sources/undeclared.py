@@ -45,7 +45,7 @@ class UndeclaredColumns:
         self._columns = sorted(_Column(*row) for row in stored)
 
     def learn(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store the columns that are new in these tables, unless a known one has changed its type."""
+        """Store the columns that are new in these tables, unless a known one has another type."""
         known = {(own.table_name, own.column_name.lower()): own.data_type for own in self._columns}
         new = []
         for table, rows in tables.items():
