@@ -133,7 +133,8 @@ def plain_reliabilities(all_votes: list[list[int]], trust: list[float]) -> list[
 def test_votes_reliabilities_and_added_spans_equal_a_search_span_by_span(spark):
     parts = ["Dear", "the", "Maria Silva", "New Lake City", "John Vexley", "ship", "12 No Lane"]
     parts += ["2019 May Games", "call", "order", "(555) 010-9999", "800-555-0100", "ssn:", "and"]
-    parts += ["219-09-9999", "123-45-6789", "key =", "commit", "0a1b2c3d" * 4, "sk-example-0000000a"]
+    parts += ["219-09-9999", "123-45-6789", "key =", "commit", "0a1b2c3d" * 4]
+    parts += ["sk-example-0000000a"]
     # Cues that only meet their values by chance would rightly be learned as noise.
     parts += ["ssn: 219-09-9999", "key = " + "0a1b2c3d" * 4]
     chance = random.Random(1)
