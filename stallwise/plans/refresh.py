@@ -1,13 +1,13 @@
 """Keeping the stored sales fact current, one delivery of new rows at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.errors import RepeatedOrderError
 from stallwise.functions.measures import money_total
-from stallwise.operators import facts
+from stallwise.operators import facts, refill
 from stallwise.operators.cleaning import clean_orders, clean_reviews
 from stallwise.operators.conversion import parse_columns
 from stallwise.operators.fill import fill_constants
@@ -33,7 +33,7 @@ class SalesFactRefresh:
     Delivered rows are kept, typed, under ``history/``. A delivery then rebuilds the fact rows of
     just the orders it affects: new orders, older ones that gain items, reviews or payments, and
     older ones that now inherit a cell from a late order. Spark reads only the partitions of the
-    history that hold such orders, or orders that follow the new ones in the export.
+    history that hold such orders or the new ones' neighbours in the export, however late they are.
 
     Every write is tagged with the delivery's id, so applying a delivery again changes nothing. If
     a run is interrupted, the next one first completes what it has left undone.
@@ -55,9 +55,9 @@ class SalesFactRefresh:
         self._catalogue = catalogue
         self._medians = history.table("product_medians")
         self._placements = history.table("deliveries")
-        self._lot_ends = history.table("last_order_per_lot")
+        self._lot_extents = history.table("lot_extents")
         self._columns = UndeclaredColumns(history.table("undeclared_columns"), facts.FACT_COLUMNS)
-        if self.fact.exists() and not self._placements.exists():
+        if self.fact.exists() and not (self._placements.exists() and self._lot_extents.exists()):
             raise ValueError(f"No deliveries are kept for {self.fact.path}; choose a new folder")
 
     def apply(self, delivery_id: str, delivery: Mapping[str, DataFrame]) -> None:
@@ -101,9 +101,10 @@ class SalesFactRefresh:
         """The new orders with their gaps filled, and the stored ones whose filling they change."""
         details = F.struct(*ORDER_DETAILS)
         both = orders.withColumns({"sent": details, "stored": F.when(F.lit(False), details)})
-        first_new = orders.agg(F.min("file_row")).first()[0] if self._lot_ends.exists() else None
-        if first_new is not None:
-            both = union_all([both, cut_lineage(self._stored_orders_from(first_new))], True)
+        if self._lot_extents.exists():
+            lots = self._lot_extents.read()
+            if stretches := refill.affected_stretches(orders, lots, ORDER_DETAILS, "file_row"):
+                both = union_all([both, cut_lineage(self._stored_orders(lots, stretches))], True)
         return (
             clean_orders(both)
             .where(~details.eqNullSafe(F.col("stored")))
@@ -111,20 +112,17 @@ class SalesFactRefresh:
             .repartitionByRange("file_row")
         )
 
-    def _stored_orders_from(self, first_new: int) -> DataFrame:
-        """The stored orders from a position on, as they were sent, and some filled ones before.
-
-        These begin with the last order of the nearest lot that ends before the position, so the
-        order from which the filling has to start is among them.
-        """
-        ends, position = self._lot_ends.read(), F.col("file_row")
-        start = ends.where(position < first_new).agg(F.max(position)).first()[0]
-        is_near = F.lit(True) if start is None else position >= start
+    def _stored_orders(self, lots: DataFrame, stretches: Sequence[refill.Stretch]) -> DataFrame:
+        """The orders in some stretches of the export; as they were sent, if they may change."""
+        position = F.col("file_row")
+        may_change = refill.may_change(stretches, position)
         as_sent = {
-            name: F.when(position < first_new, F.col(name)).otherwise(F.col("sent")[name])
+            name: F.when(may_change, F.col("sent")[name]).otherwise(F.col(name))
             for name in ORDER_DETAILS
         }
-        near = self._history().in_lots(_ORDERS, ends.where(is_near)).where(is_near)
+        lots = lots.where(refill.overlaps(stretches, F.col("first_row"), F.col("last_row")))
+        is_near = refill.overlaps(stretches, position, position)
+        near = self._history().in_lots(_ORDERS, lots).where(is_near)
         return _newest(near).withColumn("stored", F.struct(*ORDER_DETAILS)).withColumns(as_sent)
 
     def _merge_latest(self) -> None:
@@ -133,8 +131,9 @@ class SalesFactRefresh:
         if delivery_id is None or self.fact.has_applied(delivery_id):
             return
         placed = self._placements.latest_rows()
-        ends = self._history().in_lots(_ORDERS, placed).groupBy("lot")
-        self._lot_ends.append(ends.agg(F.max("file_row").alias("file_row")), delivery_id)
+        sent = self._history().in_lots(_ORDERS, placed).select("lot", "file_row", "sent.*")
+        extents = refill.part_extents(sent, "lot", ORDER_DETAILS, "file_row")
+        self._lot_extents.append(extents, delivery_id)
 
         catalogue = self._catalogue.raw_tables(_CATALOGUE_TABLES)
         tables = {name: self._typed(name, rows) for name, rows in catalogue.items()}

@@ -134,6 +134,31 @@ def test_a_small_delivery_reads_few_partitions_and_no_order_counts_twice(
     assert refresh.fact.read().count() == 20_110 + 2
 
 
+def test_a_very_late_order_reads_only_its_neighbours_in_the_export(
+    spark, configure, catalogue, orders, tmp_path
+):
+    def picked(condition: str, status: str):
+        tables = {name: rows.where(condition) for name, rows in orders(0, 6_010, files=2).items()}
+        sent = tables["market_orders"].withColumn("order_status", F.expr(status))
+        return tables | {"market_orders": sent}
+
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    is_late = "int(order_id) = 50 OR int(order_id) >= 6000"
+    refresh = SalesFactRefresh(spark, catalogue, str(tmp_path))
+    configure({"spark.sql.shuffle.partitions": "30", merging: "false"})
+    refresh.apply("opening", picked(f"NOT ({is_late})", "if(file_row IN (51, 52), NULL, 'early')"))
+    configure({merging: "true"})
+
+    files = list(tmp_path.glob("history/deliveries/rows/market_orders/**/*.parquet"))
+    positions = {file: pq.ParquetFile(file).read()["file_row"].to_pylist() for file in files}
+    idle = [file for file in files if {49, 53, 5_999}.isdisjoint(positions[file])]
+    assert len(idle) > 0.9 * len(files)
+    with unreadable(idle):
+        refresh.apply("today", picked(is_late, "'late'"))
+    changed = refresh.fact.read().where("order_status = 'late'").select("order_id")
+    assert_rows(changed, [(str(number),) for number in (50, 51, 52, *range(6_000, 6_010))])
+
+
 def test_the_next_delivery_completes_an_interrupted_one(spark, catalogue, orders):
     refresh, late = SalesFactRefresh(spark, catalogue), orders(2, 1)
     late["market_orders"] = late["market_orders"].replace("1", None, "order_status")
