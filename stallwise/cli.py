@@ -13,6 +13,7 @@ from stallwise.plans.catalogue import table_jobs
 from stallwise.plans.erasure import erase_buyers, order_inventory, store_marketplace
 from stallwise.plans.ingest import load_csv_tables
 from stallwise.plans.refresh import DELIVERED_TABLES, SalesFactRefresh
+from stallwise.schemas import EXPORTS
 from stallwise.session import build_session
 from stallwise.sources.exports import CsvExports
 from stallwise.sources.files import read_boundaries
@@ -20,7 +21,7 @@ from stallwise.sources.filesystem import FileSystem
 from stallwise.sources.marketplace import Marketplace, table_path
 from stallwise.sources.store import Warehouse
 from stallwise.streaming import jobs
-from stallwise.streaming.arrivals import raw_arrivals
+from stallwise.streaming.arrivals import arriving_files, raw_arrivals
 from stallwise.streaming.sinks import StreamOutput
 
 # How each stream is started, given a function that opens the arrivals of a table.
@@ -124,6 +125,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ).wait()
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """load the CSV files of one export as they arrive, and set broken records aside"""
+    files = arriving_files(spark, options.arrivals, options.files_per_batch)
+    output = StreamOutput(options.output, options.every)
+    return jobs.ingest_exports(files, options.table, output).wait()
+
+
 def _exports(options: argparse.Namespace) -> CsvExports:
     return CsvExports(options.input, dict(options.file), options.number_orders)
 
@@ -176,6 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     stream("--data", help="folder of the tables that stand still; default: the same folder")
     stream("--format", choices=["parquet", "csv"], default="parquet")
     stream("--single-line", action="store_true", help="split CSV files; no value has a line break")
-    stream("--files-per-batch", type=int, metavar="N")
-    stream("--every", help="such as '1 minute'; default: work off what is there and end")
+
+    follow = command("follow", _follow)
+    follow("table", choices=EXPORTS)
+    follow("--arrivals", required=True, help="folder in which the CSV files arrive")
+    for option in (stream, follow):
+        option("--files-per-batch", type=int, metavar="N")
+        option("--every", help="such as '1 minute'; default: work off what is there and end")
     return parser

@@ -2,7 +2,7 @@
 
 import csv
 import warnings
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stallwise.errors import BrokenRecordError, InputError, MissingInputError
+from stallwise.functions.parsing import quoted
 from stallwise.operators.conversion import parse_columns
 from stallwise.operators.ranking import running_total
-from stallwise.operators.relational import project, union_all
+from stallwise.operators.relational import project, small_table, union_all
 from stallwise.schemas import EXPORTS
 from stallwise.session import cut_lineage, run_each
 from stallwise.sources.csv_lines import assemble_records, file_order, survey_files
@@ -67,24 +68,10 @@ def read_csv_records(
     ``row_number`` adds a column of that name, which numbers the records from 1 in the order of the
     file names and of the lines in each file.
     """
-    roots = FileSystem(spark, path).resolve(path)
-    layout = ["header", "line_end", "is_plain"]
-    # Only names come back, which Spark's own listing of the files holds anyway.
-    names = F.sort_array(F.collect_list("file")).alias("files")
-    layouts = survey_files(spark, roots).groupBy(layout).agg(names).collect()
-    if not layouts:
+    scans = _records_by_layout(spark, FileSystem(spark, path).resolve(path), required)
+    if not scans:
         raise MissingInputError(f"There is no CSV file with a header at {path}")
 
-    scans = []
-    for header, line_end, is_plain, files in sorted(layouts, key=lambda each: each.files):
-        columns = _header_columns(header, unquote(files[0]), required)
-        paths = roots if len(layouts) == 1 else [literally(unquote(file)) for file in files]
-        if is_plain:
-            scans.append(_plain_records(spark, paths, columns))
-        else:
-            assembled = assemble_records(spark, paths, line_end, len(columns))
-            scans.append(cut_lineage(_judged_records(assembled, columns)))
-
     records = union_all(scans, allow_missing=True)
     if row_number:
         numbered = running_total(records, F.lit(1), ["_place"]).drop("group_total")
@@ -93,6 +80,15 @@ def read_csv_records(
     return project(records, [*required, *others])
 
 
+def read_csv_files(
+    spark: SparkSession, files: Sequence[str], required: Collection[str] = ()
+) -> DataFrame:
+    """The :func:`read_csv_records` of just these files, of which any or all may be empty."""
+    scans = _records_by_layout(spark, list(map(literally, files)), required) if files else []
+    fields = [*(f"{quoted(name)} string" for name in required), f"{FAULT} {_FAULT_TYPE}"]
+    return union_all([small_table(spark, [], ", ".join(fields)), *scans], True).drop("_place")
+
+
 def broken_records(records: DataFrame) -> DataFrame:
     """The ``file_name``, ``verdict`` and ``raw_text`` of the records that have a fault."""
     return records.where(F.isnotnull(FAULT)).select(f"{FAULT}.*")
@@ -110,6 +106,27 @@ def checked_rows(records: DataFrame, strict: bool) -> DataFrame:
     return records.drop(FAULT)
 
 
+def _records_by_layout(
+    spark: SparkSession, roots: list[str], required: Collection[str]
+) -> list[DataFrame]:
+    """A table for each set of files that can be read alike."""
+    layout = ["header", "line_end", "is_plain"]
+    # Only names come back, which Spark's own listing of the files holds anyway.
+    names = F.sort_array(F.collect_list("file")).alias("files")
+    layouts = survey_files(spark, roots).groupBy(layout).agg(names).collect()
+
+    scans = []
+    for header, line_end, is_plain, files in sorted(layouts, key=lambda each: each.files):
+        columns = _header_columns(header, unquote(files[0]), required)
+        paths = roots if len(layouts) == 1 else [literally(unquote(file)) for file in files]
+        if is_plain:
+            scans.append(_plain_records(spark, paths, columns))
+        else:
+            assembled = assemble_records(spark, paths, line_end, len(columns))
+            scans.append(cut_lineage(_judged_records(assembled, columns)))
+    return scans
+
+
 def _header_columns(header: str, file: str, required: Collection[str]) -> list[str]:
     columns = next(csv.reader([header]))
     if not columns or len(set(columns)) < len(columns):

@@ -7,6 +7,9 @@ from stallwise.schemas import EXPORTS, raw_schema
 from stallwise.sources.exports import CSV_DIALECT
 from stallwise.sources.files import read_raw_table
 
+_FILES_PER_BATCH = 1000
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def raw_arrivals(
     spark: SparkSession,
@@ -22,6 +25,8 @@ def raw_arrivals(
     order. Any other header, or a record with another number of fields, stops the stream.
     A CSV file is read by one task, unless ``multiline`` is off because no value has a line break.
     Parquet files that are there at the start are checked for the declared columns.
+
+    CSV files that are huge, damaged or changing are for :func:`arriving_files` instead.
     """
     reader = spark.readStream.format(file_format).schema(raw_schema(table))
     if file_format == "csv":
@@ -34,6 +39,18 @@ def raw_arrivals(
     return reader.load(folder)
 
 
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``path`` of each file that lands in a folder, by default 1,000 per batch at most.
+
+    Contents are not read, so a job can open each batch of files as an ordinary table.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE)
+    limit = files_per_batch or _FILES_PER_BATCH
+    return reader.option("maxFilesPerTrigger", limit).load(folder).select("path")
+
+
 def typed(arrivals: DataFrame, table: str) -> DataFrame:
     """Give the rows of an export their types, unless they have them already."""
     return parse_columns(arrivals, EXPORTS[table])

@@ -1,6 +1,6 @@
 """Live versions of the batch jobs.
 
-Each takes streams from :func:`stallwise.streaming.arrivals.raw_arrivals` and starts its queries.
+Each takes streams from :mod:`stallwise.streaming.arrivals` and starts its queries.
 Rows may be weeks late and still count, so no job has a watermark, and no result depends on how
 the rows were split into batches. Gaps in orders are not filled, as that needs the whole export.
 """
@@ -14,8 +14,9 @@ from stallwise.operators.profiling import has_unreadable_value
 from stallwise.operators.ranking import rank_report
 from stallwise.operators.relational import drop_missing, union_all
 from stallwise.operators.skew import Detail, join_details
-from stallwise.schemas import CATEGORY, PURCHASED
+from stallwise.schemas import CATEGORY, EXPORTS, PURCHASED
 from stallwise.session import cut_lineage
+from stallwise.sources.exports import FAULT, broken_records, read_csv_files
 from stallwise.sources.marketplace import Marketplace
 from stallwise.sources.store import StoredTable
 from stallwise.streaming.arrivals import typed
@@ -43,6 +44,32 @@ def ingest_orders(raw_orders: DataFrame, output: StreamOutput) -> LiveTable:
     return LiveTable(accepted.queries + quarantined.queries, all_orders)
 
 
+def ingest_exports(files: DataFrame, table: str, output: StreamOutput) -> LiveTable:
+    """Append the sound records of arriving CSV ``files``, typed, to the table of that export.
+
+    Broken records don't stop the stream. They go to ``quarantine/<table>_records`` with their raw
+    text, and an unclosed quote costs only its own line. A large file is read by many tasks.
+
+    Each file is read by its own header. Undeclared columns are kept as text, and are null in the
+    rows that came without them. Empty files add nothing. A file that lacks a declared column stops
+    the stream before any row of its batch is stored; mend it in place and start again.
+    """
+    spark = files.sparkSession
+    quarantine = output.table(spark, f"quarantine/{table}_records")
+
+    def store(sound: StoredTable, batch: DataFrame, tag: str) -> None:
+        # The sound rows are committed last, so their tag stands for the whole batch.
+        if sound.has_applied(tag):
+            return
+        records = read_csv_files(spark, [file.path for file in batch.collect()], EXPORTS[table])
+        quarantine.append(broken_records(records), tag)
+        rows = typed(records.where(F.isnull(FAULT)).drop(FAULT), table)
+        known_columns = [sound.latest_rows().limit(0)] if sound.exists() else []
+        sound.append(union_all([*known_columns, rows], allow_missing=True), tag)
+
+    return output.each_batch(table, files, store)
+
+
 def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput) -> LiveTable:
     """Append each item to ``order_lines`` as soon as both it and its order have arrived.
 

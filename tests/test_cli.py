@@ -1,5 +1,6 @@
 """The command line, from files in to stored tables out."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from stallwise.plans.catalogue import table_jobs
 from stallwise.plans.sql import expected
 from stallwise.sources import store
 from stallwise.sources.exports import write_csv_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import awkward_tables, write_rows
 
 
@@ -66,6 +67,15 @@ def test_a_stream_works_off_the_files_that_are_there(awkward_dir, tmp_path, outp
     assert_matches_sql(output.read("order_heat"), expected("order_heat"), awkward_dir)
 
 
+def test_arriving_csv_files_are_stored_with_their_types(tmp_path, output):
+    file = tmp_path / "inbox" / "june.csv"
+    file.parent.mkdir()
+    file.write_text("order_id,payment_sequential,payment_type,payment_value\no,1,voucher,2.5\n")
+    folders = ["--arrivals", str(file.parent), "--output", output.folder]
+    assert main(["follow", "payments", *folders]) == 0
+    assert_rows(output.read("payments"), [("o", "1", "voucher", Decimal("2.50"))])
+
+
 def test_every_job_is_described_in_the_catalogue():
     catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name in table_jobs() if f"| `{name}`" not in catalogue] == []

@@ -12,7 +12,7 @@ from stallwise.functions.measures import money_total
 from stallwise.operators import facts, locations, reports, series, skew, words
 from stallwise.schemas import CATEGORY, EXPORTS, PURCHASED
 from stallwise.streaming import jobs
-from stallwise.streaming.arrivals import raw_arrivals
+from stallwise.streaming.arrivals import arriving_files, raw_arrivals
 from stallwise.streaming.sinks import StreamOutput
 from tests.comparing import assert_rows, rows_of
 from tests.interruptions import stopped_at_commit, unreadable
@@ -214,3 +214,46 @@ def test_a_csv_file_with_shifted_columns_stops_the_stream(spark, inbox, order, r
     (folder / "shifted.csv").write_text(",".join(columns[::order]) + f"\n{record}\n")
     with pytest.raises(StreamingQueryException):
         run()
+
+
+def test_damaged_and_changing_csv_files_are_loaded_once_despite_stops(spark, inbox, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "32"})
+    folder = inbox.folder / "csv"
+    folder.mkdir()
+
+    def run():
+        files = arriving_files(spark, str(folder), files_per_batch=1)
+        return jobs.ingest_exports(files, "sellers", inbox.output).wait()
+
+    # The damage is made up for this test: an unclosed quote, and a record that is too short.
+    (folder / "week [1] 100%.csv").write_text(
+        'seller_id,seller_state,shop.name\n1,"open,x\n2,SP,y\n3,", RJ",z\n4,MG,"two\nlines"\n5\n'
+    )
+    with stopped_at_commit("out/sellers/commits"):
+        run()
+    with stopped_at_commit("out/sellers/commits", after=True):
+        run()
+    (folder / "swapped.csv").write_text("seller_state,seller_id\nBA,6\n")
+    (folder / "empty.csv").write_text("")
+    (folder / "blank.csv").write_text("\n")
+    assert_rows(
+        run(), [("2", "SP", "y"), ("3", ", RJ", "z"), ("4", "MG", "two\nlines"), ("6", "BA", None)]
+    )
+    quarantine = StoredTable(spark, f"{inbox.output.folder}/quarantine/sellers_records").read()
+    assert_rows(
+        quarantine.drop("file_name"), [("unclosed_quote", '1,"open,x'), ("too_few_fields", "5")]
+    )
+
+
+def test_a_csv_file_that_lacks_a_column_is_loaded_once_it_is_mended(spark, inbox):
+    file = inbox.folder / "csv" / "sellers.csv"
+    file.parent.mkdir()
+
+    def run(content: str):
+        file.write_text(content)
+        files = arriving_files(spark, str(file.parent))
+        return jobs.ingest_exports(files, "sellers", inbox.output).wait()
+
+    with pytest.raises(StreamingQueryException, match="lacks the column.s. seller_state"):
+        run("seller_id\n1\n")
+    assert_rows(run("seller_id,seller_state\n1,SP\n"), [("1", "SP")])
