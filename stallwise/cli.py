@@ -96,6 +96,17 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh.fact.read()
 
 
+def _recatalogue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """bring the stored sales fact in line with changed sellers, products and translations"""
+    before, after = (
+        Marketplace.from_folder(spark, folder, undeclared=True)
+        for folder in (options.before, options.data)
+    )
+    refresh = SalesFactRefresh(spark, before, options.output)
+    refresh.change_catalogue(options.id, after)
+    return refresh.fact.read()
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """store copies of the raw tables together with both facts"""
     warehouse = Warehouse(spark, options.output)
@@ -175,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh("--delivery", required=True, help="folder with the new rows, as <table>.parquet")
     refresh("--id", required=True, help="the delivery's name; each is applied once")
 
+    recatalogue = command("recatalogue", _recatalogue)
+    recatalogue("--before", required=True, help="folder with the catalogue that the fact shows now")
+    recatalogue("--data", required=True, help="folder with the new catalogue")
+    recatalogue("--id", required=True, help="the name of the change; each is applied once")
+
     command("store", _store)("--data", required=True, help="folder of tables")
     command("erase", _erase)("--buyers", required=True, help="Parquet table of customer_unique_id")
 

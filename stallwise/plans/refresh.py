@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.errors import RepeatedOrderError
 from stallwise.functions.measures import money_total
-from stallwise.operators import facts, refill
+from stallwise.operators import changes, facts, refill
 from stallwise.operators.cleaning import clean_orders, clean_reviews
 from stallwise.operators.conversion import parse_columns
 from stallwise.operators.fill import fill_constants
@@ -43,7 +43,7 @@ class SalesFactRefresh:
     ``history/undeclared_columns`` lists where each comes from.
 
     ``catalogue`` supplies the sellers, products and translations. The medians that fill its gaps
-    are those of the first delivery. If it changes for stored orders, rebuild the fact instead.
+    are those of the first delivery. Bring in a new edition with :meth:`change_catalogue`.
     """
 
     def __init__(self, spark: SparkSession, catalogue: Marketplace, output_dir: str | None = None):
@@ -82,6 +82,34 @@ class SalesFactRefresh:
         self._history().add(new, delivery_id)
         self._merge_latest()
 
+    def change_catalogue(self, change_id: str, catalogue: Marketplace) -> None:
+        """Go on with a new ``catalogue``, and rebuild the orders that it describes otherwise.
+
+        Items that have waited for their seller, product or translation enter the fact, and those
+        that have lost one leave it. All of that takes effect at once, and once per ``change_id``.
+
+        Only the rebuilt orders are written, unless an order leaves the fact altogether. No row can
+        stand in for it then, so the rows that stay are copied as well.
+        """
+        self._merge_latest()
+        tag = f"catalogue/{change_id}"
+        if self.fact.exists() and not self.fact.has_applied(tag):
+            self._columns.learn(catalogue.raw_tables(_CATALOGUE_TABLES))
+            scratch, stored = Warehouse(self.spark), self.fact.read()
+            before, after = map(self._typed_catalogue, (self._catalogue, catalogue))
+            references = scratch.store_all(changes.changed_references(before, after))
+            items = self._history().in_lots("order_items", self._placements.read())
+            affected = scratch.store("affected_orders", changes.referring_orders(items, references))
+            rebuilt = scratch.store("rebuilt", self._fact_rows(after, self._rows_of(affected)))
+
+            emptied = affected.join(rebuilt, "order_id", "left_anti")
+            if stored.join(emptied, "order_id", "left_semi").isEmpty():
+                self.fact.upsert(rebuilt, ["order_id"], tag)
+            else:
+                others = stored.join(affected, "order_id", "left_anti")
+                self.fact.replace(union_all([rebuilt, others], allow_missing=True), tag)
+        self._catalogue = catalogue
+
     def _history(self) -> DeliveredRows:
         fields = {own: [typed_schema(own), *self._columns.fields(own)] for own in DELIVERED_TABLES}
         # An order is kept filled, beside the cells it was sent with. If a late order changes what
@@ -92,6 +120,10 @@ class SalesFactRefresh:
     def _typed(self, name: str, rows: DataFrame) -> DataFrame:
         return parse_columns(self._columns.aliased(name, rows), EXPORTS[name])
 
+    def _typed_catalogue(self, catalogue: Marketplace) -> Marketplace:
+        tables = catalogue.raw_tables(_CATALOGUE_TABLES)
+        return Marketplace.from_frames({name: self._typed(name, tables[name]) for name in tables})
+
     def _reject_repeats(self, ids: DataFrame) -> None:
         known = self._history().rows_of({_ORDERS: ids})[_ORDERS].select("order_id")
         if repeated := ids.union(known).groupBy("order_id").count().where("count > 1").first():
@@ -134,18 +166,17 @@ class SalesFactRefresh:
         sent = self._history().in_lots(_ORDERS, placed).select("lot", "file_row", "sent.*")
         extents = refill.part_extents(sent, "lot", ORDER_DETAILS, "file_row")
         self._lot_extents.append(extents, delivery_id)
-
-        catalogue = self._catalogue.raw_tables(_CATALOGUE_TABLES)
-        tables = {name: self._typed(name, rows) for name, rows in catalogue.items()}
-        tables |= self._affected_rows(placed)
-        market = Marketplace.from_frames(tables).replace(
-            market_orders=_newest(tables[_ORDERS]),
-            order_reviews=clean_reviews(tables["order_reviews"]),
-            products=self._filled(tables["products"]),
+        catalogue, delivered = self._typed_catalogue(self._catalogue), self._affected_rows(placed)
+        self.fact.upsert(self._fact_rows(catalogue, delivered), ["order_id"], delivery_id)
+
+    def _fact_rows(self, catalogue: Marketplace, delivered: Mapping[str, DataFrame]) -> DataFrame:
+        market = catalogue.replace(**delivered).replace(
+            market_orders=_newest(delivered[_ORDERS]),
+            order_reviews=clean_reviews(delivered["order_reviews"]),
+            products=self._filled(catalogue.raw("products")),
         )
         names = self._columns.fact_names()
-        rebuilt = rename_columns(facts.sales_fact(market, list(names)), names)
-        self.fact.upsert(rebuilt, ["order_id"], delivery_id)
+        return rename_columns(facts.sales_fact(market, list(names)), names)
 
     def _affected_rows(self, placed: DataFrame) -> dict[str, DataFrame]:
         """All rows of the orders in some placements, picked out of the history once."""
@@ -153,8 +184,11 @@ class SalesFactRefresh:
         if self._placements.commit_count() == 1:
             # The first delivery is the whole history.
             return {name: history.in_lots(name, placed).drop("lot") for name in DELIVERED_TABLES}
-        affected = scratch.store("affected_orders", placed.select("order_id").distinct())
-        return scratch.store_all(history.rows_of(dict.fromkeys(DELIVERED_TABLES, affected)))
+        return self._rows_of(scratch.store("affected_orders", placed.select("order_id").distinct()))
+
+    def _rows_of(self, orders: DataFrame) -> dict[str, DataFrame]:
+        wanted = dict.fromkeys(DELIVERED_TABLES, orders)
+        return Warehouse(self.spark).store_all(self._history().rows_of(wanted))
 
     def _filled(self, products: DataFrame) -> DataFrame:
         if not self._medians.exists():

@@ -42,11 +42,15 @@ def test_a_missing_export_is_reported_without_a_traceback(awkward_dir, tmp_path,
     assert not Path(output.folder).exists()
 
 
-def test_a_delivery_is_merged(awkward_dir, output):
+def test_a_delivery_is_merged(awkward_dir, output, empty_dir):
     delivery = ["--delivery", awkward_dir, "--id", "opening"]
     assert main(["refresh", "--data", awkward_dir, *delivery, "--output", output.folder]) == 0
     assert_matches_sql(output.read("sales_fact"), expected("sales_fact"), awkward_dir)
 
+    change = ["--before", awkward_dir, "--data", empty_dir, "--id", "closing down"]
+    assert main(["recatalogue", *change, "--output", output.folder]) == 0
+    assert output.read("sales_fact").isEmpty()
+
 
 def test_an_erasure_names_the_folders_of_earlier_runs(awkward_dir, output, monkeypatch, capsys):
     assert main(["store", "--data", awkward_dir, "--output", output.folder]) == 0

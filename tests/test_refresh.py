@@ -200,3 +200,58 @@ def test_undeclared_columns_may_come_and_go(spark, catalogue, orders, tmp_path):
             ("2", "007", None, None, "", "12,5"),
         ],
     )
+
+
+def test_a_new_catalogue_adds_alters_and_removes_only_what_it_concerns(spark, tmp_path):
+    sold = {"same": "pa", "moved": "pb", "waiting": "pc", "renamed": "qa"}
+    items = [*sold.items(), ("mixed", "pa"), ("mixed", "pb")]
+    market = market_of(
+        spark,
+        market_orders=[{"order_id": name, "file_row": at} for at, name in enumerate(dict(items))],
+        order_items=[{"order_id": name, "product_id": p, "seller_id": s} for name, (p, s) in items],
+        order_reviews=[{"order_id": name} for name in dict(items)],
+        products=[{"product_id": "p", "product_category_name": "velas"}, {"product_id": "q"}],
+    )
+
+    def edition(other: str, **states: str):
+        sellers = [{"seller_id": name, "seller_state": state} for name, state in states.items()]
+        english = {"velas": "candles", "otros": other}
+        names = [{"product_category_name": name, CATEGORY: english[name]} for name in english]
+        return market.replace(
+            sellers=raw_table(spark, "sellers", *sellers),
+            product_translation=raw_table(spark, "product_translation", *names),
+        )
+
+    refresh = SalesFactRefresh(spark, edition("other", a="AA", b="BB"), str(tmp_path))
+    refresh.apply("first", market.raw_tables(DELIVERED_TABLES))
+    refresh.change_catalogue("first", second := edition("sundries", a="AA", b="XX", c="CC"))
+    written = spark.read.parquet(refresh.fact.folders()[-1])
+    assert_rows(
+        written.select("order_id", "seller_state", CATEGORY),
+        [
+            ("moved", "XX", "candles"),
+            ("waiting", "CC", "candles"),
+            ("renamed", "AA", "sundries"),
+            ("mixed", "AA", "candles"),
+            ("mixed", "XX", "candles"),
+        ],
+    )
+
+    third = edition("sundries", a="AA", c="CC")
+    tax_id = F.when(F.col("seller_id") == "c", "007")
+    third = third.replace(sellers=third.sellers.withColumn("tax.id", tax_id))
+    with stopped_at_commit("sales_fact/commits"):
+        refresh.change_catalogue("withdrawal", third)
+    assert refresh.fact.read().count() == 6
+    resumed = SalesFactRefresh(spark, second, str(tmp_path))
+    resumed.change_catalogue("withdrawal", third)
+    folders = resumed.fact.folders()
+    refresh.change_catalogue("withdrawal", third)
+    assert refresh.fact.folders() == folders
+
+    late = raw_table(spark, "order_reviews", {"order_id": "moved"}, {"order_id": "waiting"})
+    refresh.apply("second", {"order_reviews": late})
+    assert_rows(
+        project(refresh.fact.read(), ["order_id", "tax.id"]),
+        [("same", None), ("renamed", None), ("mixed", None), *[("waiting", "007")] * 2],
+    )
