@@ -31,7 +31,8 @@ def survey_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     line = F.col("line")
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _PLAIN_QUOTED_FIELD, ""))
     bare = F.col("bare")
-    is_odd = bare.contains('"') | line.contains("\r") | line.rlike(r"\A[\x00-\x20]++\z")
+    is_blank = line.rlike(r"\A[\x00-\x20]++\z")
+    is_odd = bare.contains('"') | line.contains("\r") | is_blank | ~F.col("is_utf8")
     first = F.min_by(line, F.struct("split", "place"))
     return (
         _lines(spark, paths, "\n")
@@ -49,7 +50,7 @@ def survey_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def assemble_records(spark: SparkSession, paths: list[str], line_end: str, width: int) -> DataFrame:
-    """The records after each header, with their ``raw_text``, ``fields`` and ``is_unclosed``.
+    """The records after each header, with ``raw_text``, ``fields``, ``is_unclosed``, ``is_utf8``.
 
     ``file``, ``split`` and ``place`` give their order. Lines are only joined if a quote that they
     leave open is properly closed, and not by a quote that opens a field of a later, sound record:
@@ -60,7 +61,8 @@ def assemble_records(spark: SparkSession, paths: list[str], line_end: str, width
 
     # Each span is announced just behind its last line, from where its other lines can see it.
     announced = spans.select("file", "last.*", F.struct("first", "last").alias("span"))
-    rows = lines.select(*_SPLIT, "place", "line").unionByName(announced, allowMissingColumns=True)
+    texts = lines.select(*_SPLIT, "place", "line", "is_utf8")
+    rows = texts.unionByName(announced, allowMissingColumns=True)
     is_filled = ~F.col("line").isin("", "\r")
     header = F.min(F.when(is_filled, F.col("place"))).over(Window.partitionBy(_SPLIT))
     body = (
@@ -74,13 +76,16 @@ def assemble_records(spark: SparkSession, paths: list[str], line_end: str, width
     joined = (
         body.where("first is not null")
         .groupBy("file", "first")
-        .agg(F.array_join(in_order["line"], line_end).alias("line"))
-        .select("file", "first.*", "line")
+        .agg(
+            F.array_join(in_order["line"], line_end).alias("line"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+        )
+        .select("file", "first.*", "line", "is_utf8")
     )
     text = F.col("raw_text")
     return (
         joined.union(body.where("first is null").select(joined.columns))
-        .select(*_SPLIT, "place", _without_return(F.col("line")).alias("raw_text"))
+        .select(*_SPLIT, "place", "is_utf8", _without_return(F.col("line")).alias("raw_text"))
         .where(text != "")
         .withColumns({"fields": _fields(text), "is_unclosed": _ends_open(text)})
     )
@@ -96,8 +101,11 @@ def file_order() -> list[Column]:
 
 
 def _lines(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
+    """A line that is not UTF-8 is read as Latin-1, which has a character for every byte."""
+    value, is_utf8 = F.col("value"), F.is_valid_utf8("value")
+    line = F.when(is_utf8, value).otherwise(F.decode(value.cast("binary"), "ISO-8859-1"))
     lines = spark.read.text(paths, lineSep=line_end)
-    return lines.select(*file_order(), F.col("value").alias("line"))
+    return lines.select(*file_order(), line.alias("line"), is_utf8.alias("is_utf8"))
 
 
 def _without_return(line: Column) -> Column:

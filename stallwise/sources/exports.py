@@ -32,6 +32,8 @@ CSV_DIALECT = {
 # The column that tells what is wrong with a record. It is null for a sound one.
 FAULT = "_fault"
 _FAULT_TYPE = "struct<file_name string, verdict string, raw_text string>"
+# The names of the columns that the reader adds or needs for itself.
+_RESERVED = (FAULT, "_place", "_metadata")
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -61,12 +63,16 @@ def read_csv_records(
     """Every record of the files as text, with its ``FAULT``. Large files are read by many tasks.
 
     Each file is read by its own header. The ``required`` columns must be in all of them and come
-    first; any other column is null where a file lacks it. A fault has the ``file_name``, the
-    ``raw_text`` and a ``verdict``: ``unclosed_quote``, ``too_few_fields`` or ``too_many_fields``.
-    The columns of a broken record hold its fields as far as they go.
+    first; any other column is null where a file lacks it. A column without a name is called
+    ``_c<position>``, from 0. ``_fault``, ``_place`` and ``_metadata`` gain their position too.
 
-    ``row_number`` adds a column of that name, which numbers the records from 1 in the order of the
-    file names and of the lines in each file.
+    A fault has the ``file_name``, the ``raw_text`` and a ``verdict``, the first that applies of
+    ``unclosed_quote``, ``too_few_fields``, ``too_many_fields`` and ``not_utf8``. The columns of a
+    broken record hold its fields as far as they go. A line that is not UTF-8 is read as Latin-1,
+    so that none of its bytes is lost.
+
+    ``row_number`` adds or replaces a column of that name, which numbers the records from 1 in the
+    order of the file names and of the lines in each file.
     """
     scans = _records_by_layout(spark, FileSystem(spark, path).resolve(path), required)
     if not scans:
@@ -74,8 +80,10 @@ def read_csv_records(
 
     records = union_all(scans, allow_missing=True)
     if row_number:
-        numbered = running_total(records, F.lit(1), ["_place"]).drop("group_total")
-        records = numbered.withColumnRenamed("running_total", row_number)
+        # Inside a struct, no column of the files can clash with those of the numbering.
+        packed = records.drop(row_number).select("_place", F.struct("*").alias("record"))
+        numbered = running_total(packed, F.lit(1), ["_place"])
+        records = numbered.select("record.*", F.col("running_total").alias(row_number))
     others = [name for name in records.columns if name not in (*required, "_place")]
     return project(records, [*required, *others])
 
@@ -128,8 +136,11 @@ def _records_by_layout(
 
 
 def _header_columns(header: str, file: str, required: Collection[str]) -> list[str]:
-    columns = next(csv.reader([header]))
-    if not columns or len(set(columns)) < len(columns):
+    columns = [
+        f"{name}{at}" if name.lower() in _RESERVED else name or f"_c{at}"
+        for at, name in enumerate(next(csv.reader([header])))
+    ]
+    if not columns or len({name.lower() for name in columns}) < len(columns):
         raise InputError(f"The first line of {file} is not a header of distinct column names")
     if missing := [name for name in required if name not in columns]:
         raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)}")
@@ -148,6 +159,7 @@ def _judged_records(assembled: DataFrame, columns: list[str]) -> DataFrame:
         F.when(F.col("is_unclosed"), "unclosed_quote")
         .when(F.size("fields") < len(columns), "too_few_fields")
         .when(F.size("fields") > len(columns), "too_many_fields")
+        .when(~F.col("is_utf8"), "not_utf8")
     )
     fault = F.struct(decoded_path("file"), verdict, "raw_text").cast(_FAULT_TYPE)
     return assembled.select(

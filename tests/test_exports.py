@@ -192,6 +192,43 @@ def test_a_file_in_which_every_quote_could_open_or_close(spark, tmp_path, config
     assert_rows(read_csv_table(spark, str(tmp_path), strict=True), zip(values))
 
 
+def test_records_that_are_not_utf8_are_reported_and_lose_no_byte(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    (tmp_path / "plain.csv").write_bytes(b"id,note\r\n1,n\xc3\xa3o\r\n2,ma\xe7\xe3\r\n3,\xe9,\r\n")
+    (tmp_path / "quoted.csv").write_bytes(b'id,note\n4,"two\nl\xednes"\n5,"\xef\xbf\xbd\n"\n')
+    (tmp_path / "short.csv").write_bytes(b"id,note\n6,\xff\n")
+    records = read_csv_records(spark, str(tmp_path))
+    assert_rows(
+        records.select("id", "note", f"{FAULT}.verdict", f"{FAULT}.raw_text"),
+        [
+            ("1", "não", None, None),
+            ("2", "maçã", "not_utf8", "2,maçã"),
+            ("3", "é", "too_many_fields", "3,é,"),
+            ("4", "two\nlínes", "not_utf8", '4,"two\nlínes"'),
+            ("5", "\ufffd\n", None, None),
+            ("6", "ÿ", "not_utf8", "6,ÿ"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_no_column_is_lost_for_its_name(spark, tmp_path, note):
+    header = ",_fault,_Place,_metadata,running_total,group_total,record,no.te,file_row,"
+    (tmp_path / "names.csv").write_text(f'{header}\n0,1,2,3,4,5,6,"{note}",old,9\n')
+    table = read_csv_table(spark, str(tmp_path), strict=True, row_number="file_row")
+    assert table.columns == [
+        *("_c0", "_fault1", "_Place2", "_metadata3", "running_total", "group_total"),
+        *("record", "no.te", "_c9", "file_row"),
+    ]
+    assert_rows(table, [(*"0123456", note, "9", 1)])
+
+
+def test_names_that_differ_only_in_case_are_refused(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("note,Note\n1,2\n")
+    with pytest.raises(InputError, match="twice.csv is not a header of distinct"):
+        read_csv_table(spark, str(tmp_path))
+
+
 def test_undeclared_parquet_columns_reach_the_fact_on_request(spark, tmp_path):
     folder = write_tables(tmp_path, awkward_tables())
     sellers = pq.read_table(file := tmp_path / "sellers.parquet")
