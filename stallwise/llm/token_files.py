@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.expressions import whole_text
-from stallwise.llm.tables import broadcast_if_small, one_row_per_id, stored
+from stallwise.llm.tables import broadcast_if_small, one_row_per_id
 from stallwise.llm.tokens import ID_TYPE, batch_encoder
 from stallwise.operators.ranking import running_total
 from stallwise.session import set_where_unset, shuffle_partitions
@@ -23,6 +23,8 @@ from stallwise.sources.filesystem import literally
 
 # A ``part`` is what one task wrote, and ``offset`` counts the ids before a document in its part.
 _ROW = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
+# A table of the ids ``before`` each ``part``. Readers of the ORC files pass over its folder.
+_PARTS = "_index/parts"
 
 # Rows hold whole documents, so Spark's batches of thousands of rows would be far too heavy.
 _ROWS_PER_BATCH = 128
@@ -55,7 +57,8 @@ def write_token_files(
 
     That order runs through the files by name. By default there is a file per partition of ``docs``,
     and at least one per shuffle partition. The texts are sorted before they are encoded, so the
-    heavier ids go straight from the tokenizer into the files.
+    heavier ids go straight from the tokenizer into the files. Last comes a small table below
+    ``_index`` that says how many ids lie before each file.
 
     A null or empty text is the end id alone, and a text of any length stays one row. Rows without
     an id are left out, rows that share one count once, other columns are ignored, and an empty
@@ -92,6 +95,10 @@ def write_token_files(
         .write.options(**_writer_options(layout))
         .orc(path)
     )
+    sizes = _scan(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    before = (F.col("running_total") - F.col("size")).alias("before")
+    parts = running_total(sizes, F.col("size"), ["part"]).select("part", before)
+    parts.write.parquet(f"{path}/{_PARTS}")
 
 
 def read_token_files(
@@ -99,21 +106,23 @@ def read_token_files(
 ) -> DataFrame:
     """The ``doc_id``, ``start``, ``n_tokens`` and ``ids`` of all documents, or of ``doc_ids``.
 
-    ``start`` counts the ids that lie before a document in the files; only the lengths are read to
+    ``start`` counts the ids that lie before a document in the files; no other document is read to
     find it. A large file is shared among tasks by its stripes. ``doc_ids``, like any later filter
     on ``doc_id``, is checked against the files' metadata first. Unknown ids give no row.
     """
     set_where_unset(spark, _SMALL_BATCHES)
-    rows = spark.read.schema(_ROW).orc(literally(path))
-    sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    before = (F.col("running_total") - F.col("size")).alias("before")
-    parts = stored(running_total(sizes, F.col("size"), ["part"]).select("part", before))
+    rows = _scan(spark, path)
+    parts = spark.read.parquet(f"{literally(path)}/{_PARTS}")
     if doc_ids is not None:
         rows = rows.where(F.col("doc_id").isin(list(doc_ids)))
     start = (F.col("before") + F.col("offset")).alias("start")
     return rows.join(broadcast_if_small(parts), "part").select("doc_id", start, "n_tokens", "ids")
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_ROW).orc(literally(path))
+
+
 def _writer_options(layout: OrcLayout) -> dict[str, object]:
     return {
         "compression": layout.compression,

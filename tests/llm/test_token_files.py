@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stallwise.llm import queries
 from stallwise.llm.token_files import OrcLayout, read_token_files, write_token_files
 from tests.comparing import assert_rows, rows_of
+from tests.interruptions import unreadable
 from tests.llm.corpora import TOKENIZER, TOKENIZER_FILE, documents, prose
 
 EVEN = {2 * number: prose(number, 12) for number in range(12_000)}
@@ -96,6 +97,14 @@ def test_the_row_index_and_the_bloom_filters_skip_strides(spark, tmp_path, confi
     assert rows_scanned(read_token_files(spark, path, range(1001, 24_000, 2000))) == 0
 
 
+def test_a_lookup_needs_no_pass_over_the_files_to_find_its_start(spark, tmp_path):
+    texts, folder = dict(list(EVEN.items())[:300]), tmp_path / "ids"
+    write_token_files(documents(spark, texts.items()), str(folder), TOKENIZER_FILE, 0, files=4)
+    with unreadable(folder.glob("*.orc")):
+        picked = read_token_files(spark, str(folder), [0, 598])
+    assert_rows(picked, by_the_tokenizer(texts)[::299])
+
+
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "ids"), TOKENIZER_FILE, 0)
     assert_rows(read_token_files(spark, str(tmp_path / "ids")), [])
