@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.cleaning import with_default_category
 from stallwise.operators.relational import project, union_all
+from stallwise.operators.sieve import with_keys
 from stallwise.sources.marketplace import Marketplace
 
 
@@ -37,5 +38,5 @@ def changed_references(before: Marketplace, after: Marketplace) -> dict[str, Dat
 
 def referring_orders(items: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``order_id`` of which an item holds one of the values that are given for a column."""
-    found = (items.join(values, name, "left_semi") for name, values in references.items())
+    found = (with_keys(items, values.select(name)) for name, values in references.items())
     return union_all(rows.select("order_id") for rows in found).dropna().distinct()

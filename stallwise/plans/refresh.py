@@ -14,6 +14,7 @@ from stallwise.operators.fill import fill_constants
 from stallwise.operators.quantiles import column_medians
 from stallwise.operators.ranking import top_rows_per_group
 from stallwise.operators.relational import rename_columns, union_all
+from stallwise.operators.sieve import with_keys, without_keys
 from stallwise.schemas import DELIVERED, EXPORTS, ORDER_DETAILS, PRODUCT_MEASURES, typed_schema
 from stallwise.session import cut_lineage, run_each, split_hot_join_keys
 from stallwise.sources.deliveries import DeliveredRows
@@ -103,10 +104,10 @@ class SalesFactRefresh:
             rebuilt = scratch.store("rebuilt", self._fact_rows(after, self._rows_of(affected)))
 
             emptied = affected.join(rebuilt, "order_id", "left_anti")
-            if stored.join(emptied, "order_id", "left_semi").isEmpty():
+            if with_keys(stored, emptied).isEmpty():
                 self.fact.upsert(rebuilt, ["order_id"], tag)
             else:
-                others = stored.join(affected, "order_id", "left_anti")
+                others = without_keys(stored, affected)
                 self.fact.replace(union_all([rebuilt, others], allow_missing=True), tag)
         self._catalogue = catalogue
 

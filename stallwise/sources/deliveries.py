@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.operators.relational import small_table, union_all
+from stallwise.operators.sieve import sift, with_keys
 from stallwise.session import cut_lineage, run_each
 from stallwise.sources.filesystem import literally
-from stallwise.sources.store import StoredTable, clustered
+from stallwise.sources.store import StoredTable, clustered, write_parquet
 
 _BUCKETS = 32
 
@@ -52,7 +53,7 @@ class DeliveredRows:
             empty = small_table(self._spark, [], self._schemas[name])
             folder = f"{self._folder(name)}/delivery={delivery}"
             rows = tables.get(name, empty).to(empty.schema)
-            rows.withColumn("lot", lot).write.partitionBy("lot").parquet(folder)
+            write_parquet(rows.withColumn("lot", lot), folder, ["lot"])
             return _named(self._scan(name, folder), name, "lot")
 
         placed = union_all(run_each(self._spark, write, self._schemas).values()).dropna().distinct()
@@ -60,25 +61,28 @@ class DeliveredRows:
 
     def rows_of(self, wanted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """For each named table, its rows whose ``order_id`` is among the given ones."""
+        return {
+            name: rows.join(wanted[name], "order_id", "left_semi")
+            for name, rows in self.candidates_of(wanted).items()
+        }
+
+    def candidates_of(self, wanted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The :meth:`rows_of` some orders, and those of a few others. None of them is shuffled."""
         if not self.placements.exists():
             return {name: small_table(self._spark, [], self._schemas[name]) for name in wanted}
         lots = cut_lineage(self.lots_of(wanted))
+        near = {name: self.in_lots(name, lots.where(lots.table_name == name)) for name in wanted}
         return {
-            name: self.in_lots(name, lots.where(F.col("table_name") == name))
-            .join(orders, "order_id", "left_semi")
-            .drop("lot")
+            name: sift(near[name], orders.select("order_id")).suspects.drop("lot")
             for name, orders in wanted.items()
         }
 
     def lots_of(self, wanted: Mapping[str, DataFrame]) -> DataFrame:
         """Each ``table_name`` and ``lot`` that may hold rows of the orders given for that table."""
         asked = _keyed(union_all(_named(orders, name) for name, orders in wanted.items()))
-        return (
-            _in_partitions(self.placements.read(), asked, "bucket")
-            .join(asked, ["order_key", "table_name"], "left_semi")
-            .select("table_name", "lot")
-            .distinct()
-        )
+        placed = _in_partitions(self.placements.read(), asked, "bucket")
+        found = with_keys(placed, asked.select("order_key", "table_name"))
+        return found.select("table_name", "lot").distinct()
 
     def in_lots(self, name: str, lots: DataFrame) -> DataFrame:
         """The rows that a table has in the given lots, each with its ``lot``."""

@@ -178,7 +178,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         name = uuid.uuid4().hex
         _own_folders.add(self._data_path(name))
-        rows.write.partitionBy(*partition_by).parquet(self._data_path(name))
+        write_parquet(rows, self._data_path(name), partition_by)
         return name
 
     def _commit(
@@ -225,6 +225,15 @@ class StoredTable:
             self._known[None] = self._known[name.partition(".")[2]] = name
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder, with Zstandard unless the session has chosen a codec.
+
+    Spark's default only shortens repeats, and so leaves random ids at their full length.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=codec)
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for few files per partition, each sorted by the first column to compress it."""
     dealt = rows.hint("rebalance", *partition_by)

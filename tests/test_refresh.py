@@ -15,6 +15,7 @@ from stallwise.schemas import CATEGORY, EXPORTS
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.interruptions import stopped_at_commit, unreadable
 from tests.made_up import market_of, raw_table
+from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
 
 @pytest.fixture
@@ -255,3 +256,17 @@ def test_a_new_catalogue_adds_alters_and_removes_only_what_it_concerns(spark, tm
         project(refresh.fact.read(), ["order_id", "tax.id"]),
         [("same", None), ("renamed", None), ("mixed", None), *[("waiting", "007")] * 2],
     )
+
+
+def test_a_withdrawn_seller_shuffles_only_its_own_orders(spark, as_if_large, catalogue, orders):
+    delivery, seller = orders(0, 3_000), F.expr("if(int(order_id) % 100 = 0, '2', '1')")
+    cells = {"seller_id": seller, "note": ballast("order_id")}
+    delivery["order_items"] = delivery["order_items"].withColumns(cells)
+    sellers = raw_table(spark, "sellers", {"seller_id": "1"}, {"seller_id": "2"})
+    refresh = SalesFactRefresh(spark, catalogue.replace(sellers=sellers))
+    refresh.apply("first", delivery)
+
+    shuffled = shuffled_bytes(spark, lambda: refresh.change_catalogue("withdrawal", catalogue))
+    assert 0 < shuffled < 0.2 * 3_000 * BALLAST_BYTES
+    kept = [(str(number),) for number in range(3_000) if number % 100]
+    assert_rows(refresh.fact.read().select("order_id"), kept)

@@ -13,6 +13,7 @@ from stallwise.operators.relational import small_table
 from stallwise.sources.filesystem import FileSystem
 from stallwise.sources.store import MAX_FOLDERS
 from tests.comparing import assert_rows
+from tests.traffic import BALLAST_BYTES, ballast
 
 
 @pytest.fixture
@@ -103,3 +104,13 @@ def test_appended_partitions_stay_partitions_when_they_are_merged(table, rows):
     assert all((Path(folder) / "key=007").is_dir() for folder in table.folders())
     assert table.read().count() == 2 * (MAX_FOLDERS + 1)
     assert_rows(table.latest_rows(), [("a", MAX_FOLDERS), ("007", MAX_FOLDERS)])
+
+
+def test_random_text_is_compressed_unless_the_session_says_otherwise(spark, table, configure):
+    def stored_share() -> float:
+        table.replace(spark.range(0, 500, 1, 1).select(ballast("id").alias("text")))
+        return FileSystem(spark, table.path).size(*table.folders()) / (500 * BALLAST_BYTES)
+
+    assert stored_share() < 0.7
+    configure({"spark.sql.parquet.compression.codec": "uncompressed"})
+    assert stored_share() > 1
