@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.functions.measures import last_value_by
 from stallwise.operators.quantiles import column_medians
-from stallwise.operators.relational import project
+from stallwise.operators.relational import project, union_all
+from stallwise.operators.sieve import sift
 
 # Positions are cut into blocks of 2^12, those into runs of 2^20 blocks, and so on. Only as many
 # levels are used as it takes for the one window across them to have at most 2^16 rows.
@@ -29,6 +30,11 @@ def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_constants(doubles, dict(column_medians(doubles, columns).collect()))
 
 
+def has_gap(columns: Sequence[str]) -> Column:
+    """Whether any of the columns is null."""
+    return F.array_contains(F.array(*map(F.isnull, columns)), True)
+
+
 def forward_fill(
     df: DataFrame,
     columns: Sequence[str],
@@ -45,6 +51,8 @@ def forward_fill(
     positions are filled in parallel, and each block takes its opening values from a summary that
     has one row per block. That summary is filled in the same way. Unless ``block_bits`` gives the
     levels, the range of the positions is measured now to choose them.
+
+    Rows that neither take nor hand on a cell stay where they are; only their positions are sorted.
     """
     if not columns:
         return df
@@ -55,8 +63,28 @@ def forward_fill(
     rows = df.withColumns({"_position": position, **group})
     if block_bits is None:
         block_bits = _levels_needed(rows, list(group))
+    complete = []
+    if block_bits:
+        rows, *complete = sift(rows, _around_gaps(rows, columns, list(group), block_bits[0]))
     filled = _last_values(rows, columns, "_position", list(group), block_bits, Window.currentRow)
-    return project(filled, df.columns)
+    return union_all(project(part, df.columns) for part in (filled, *complete))
+
+
+def _around_gaps(
+    rows: DataFrame, columns: Sequence[str], groups: list[str], bits: int
+) -> DataFrame:
+    """The positions of the rows that have a gap, come just before one or end their block.
+
+    No cell is handed on past a complete row, so any selection that holds these is filled rightly.
+    """
+    block = Window.partitionBy(*groups, F.shiftright("_position", bits))
+    next_has_gap = F.lead("_gap", 1, True).over(block.orderBy("_position", F.desc("_gap")))
+    return (
+        rows.select(*groups, "_position", has_gap(columns).alias("_gap"))
+        .withColumn("_needed", F.col("_gap") | next_has_gap)
+        .where("_needed")
+        .select(*groups, "_position")
+    )
 
 
 def _levels_needed(rows: DataFrame, groups: list[str]) -> Sequence[int]:

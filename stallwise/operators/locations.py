@@ -51,11 +51,14 @@ def order_location_prices(
 ) -> DataFrame:
     """The location fact: :func:`order_customers` with every point and every item of the order.
 
-    Points are joined last, so the rows they multiply are never shuffled.
+    Points are joined last, so the rows they multiply are never shuffled or sorted. Each task goes
+    prefix by prefix, which lets a file compress the repeated points.
     """
     sold = Detail(items.select("order_id", "price", "freight_value"), optional=True)
     priced = join_details(order_customers(orders, customers), "order_id", [sold])
-    return _with_points(priced, geolocation).select(
+    # Spark drops a sort before a join, unless a step that may depend on the layout lies between.
+    by_prefix = priced.sortWithinPartitions(ZIP_PREFIX).where(F.spark_partition_id() >= 0)
+    return _with_points(by_prefix, geolocation).select(
         *_ORDER_CUSTOMER, *_COORDINATES, "price", "freight_value"
     )
 

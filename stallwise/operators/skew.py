@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.ranking import first_rows
 from stallwise.operators.relational import small_table, union_all
+from stallwise.operators.sieve import sift
 from stallwise.session import shuffle_partitions
 
 # A key is cut into parts of about this many joined rows.
@@ -82,12 +83,15 @@ def _hot_keys(key: str, details: Sequence[Detail]) -> list[_HotKey]:
     )
     counts = [F.count_if(F.col("table_no") == table_no) for table_no in range(len(details))]
     joined_rows = math.prod(F.greatest(count, F.lit(1.0)) for count in counts)
-    heavy = (
-        keys.dropna()
-        .groupBy(key)
-        .agg(joined_rows.alias("rows"), F.array(*counts))
-        .where(F.col("rows") > ROWS_PER_PART)
-    )
+
+    def heavy_groups(rows: DataFrame, column: str) -> DataFrame:
+        counted = rows.groupBy(column).agg(joined_rows.alias("rows"), F.array(*counts))
+        return counted.where(F.col("rows") > ROWS_PER_PART)
+
+    # A hash is shorter to shuffle than its key, and has at least as many rows.
+    hashed = keys.dropna().withColumn("_hash", F.hash(key))
+    heavy_hashes = heavy_groups(hashed, "_hash").select("_hash")
+    heavy = heavy_groups(sift(hashed, heavy_hashes).suspects, key)
     # Parts beyond a few per task would only copy more rows.
     most_parts = 4 * shuffle_partitions(keys.sparkSession)
     return [

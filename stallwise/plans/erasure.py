@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from stallwise.errors import UnfinishedErasureError
 from stallwise.operators import facts
 from stallwise.operators.cleaning import clean_orders
+from stallwise.operators.fill import has_gap
 from stallwise.operators.relational import project, union_all
+from stallwise.operators.sieve import sift, with_keys, without_keys
 from stallwise.plans.maps import location_fact
 from stallwise.schemas import APPROVED, DELIVERED, EXPORTS, ORDER_DETAILS
 from stallwise.session import run_each, split_hot_join_keys
@@ -58,8 +60,8 @@ def erase_buyers(warehouse: Warehouse, requests: DataFrame) -> None:
     split_hot_join_keys(spark)
     try:
         buyers = scratch.store("buyers", requests.select("customer_unique_id").dropna().distinct())
-        accounts = warehouse.read("customers").join(buyers, "customer_unique_id", "left_semi")
-        theirs = warehouse.read("market_orders").join(accounts, "customer_id", "left_semi")
+        accounts = with_keys(warehouse.read("customers"), buyers)
+        theirs = with_keys(warehouse.read("market_orders"), accounts.select("customer_id"))
         orders = scratch.store("orders", theirs.select("order_id"))
 
         def erase_orders(name: str) -> None:
@@ -85,57 +87,62 @@ def order_inventory(warehouse: Warehouse) -> DataFrame:
     Gives its number of rows in each table, and the account, approval and delivery time that it has
     in the sales fact; these are null if it has no row there.
     """
-    shown = ("customer_id", APPROVED, DELIVERED)
+    # Spark sorts rows to find their greatest text, so the other tables are counted on their own.
+    shown = [F.max(name).alias(name) for name in ("customer_id", APPROVED, DELIVERED)]
+    sold = warehouse.read("sales_fact").groupBy("order_id")
+    others = {name: count for name, count in _ORDER_TABLES.items() if name != "sales_fact"}
     rows = union_all(
-        (
-            warehouse.read(name)
-            .select("order_id", *(shown if name == "sales_fact" else ()))
-            .withColumn("table_name", F.lit(name))
-            for name in ("market_orders", *_ORDER_TABLES)
-        ),
-        allow_missing=True,
+        warehouse.read(name).select("order_id", F.lit(name).alias("table_name"))
+        for name in ("market_orders", *others)
     )
     table = F.col("table_name")
-    is_known = F.bool_or(table.isin("market_orders", "sales_fact", "order_location_prices"))
-    counts = [F.count_if(table == name).alias(count) for name, count in _ORDER_TABLES.items()]
+    is_known = F.bool_or(table.isin("market_orders", "order_location_prices"))
+    counts = [F.count_if(table == name).alias(count) for name, count in others.items()]
     return (
         rows.groupBy("order_id")
-        .agg(is_known.alias("is_known"), *counts, *(F.max(name).alias(name) for name in shown))
-        .where("is_known")
-        .drop("is_known")
+        .agg(is_known.alias("is_known"), *counts)
+        .join(sold.agg(F.count("*").alias("fact_rows"), *shown), "order_id", "full")
+        .where("is_known or fact_rows > 0")
+        .na.fill(0, list(_ORDER_TABLES.values()))
+        .select("order_id", *_ORDER_TABLES.values(), "customer_id", APPROVED, DELIVERED)
     )
 
 
 def _erase_rows(warehouse: Warehouse, name: str, keys: DataFrame) -> None:
     rows = warehouse.read(name)
     if _holds_any(rows, keys):
-        warehouse.store(name, project(rows.join(keys, keys.columns, "left_anti"), rows.columns))
+        warehouse.store(name, without_keys(rows, keys))
 
 
 def _erase_from_sales_fact(warehouse: Warehouse, erased: DataFrame, scratch: Warehouse) -> None:
     """Drop the erased orders, and correct those whose cells differ from a fresh filling.
 
-    These heirs are found on the order columns alone, so the wide rows only meet two short lists.
+    These heirs are sought among the orders with gaps, on the order columns alone. The wide rows of
+    the other orders are copied without a shuffle.
     """
     fact, details = warehouse.read("sales_fact"), F.struct(*ORDER_DETAILS)
-    remaining = Marketplace(warehouse.read).orders.join(erased, "order_id", "left_anti")
+    remaining = without_keys(Marketplace(warehouse.read).orders, erased)
+    filled = clean_orders(remaining.withColumn("_inherits", has_gap(ORDER_DETAILS)))
+    due = scratch.store("due", filled.where("_inherits").select("order_id", details.alias("_due")))
+    candidates = sift(fact, due.select("order_id")).suspects
     heirs = scratch.store(
         "heirs",
-        fact.select("order_id", details.alias("stored"))
+        candidates.select("order_id", details.alias("stored"))
         .distinct()
-        .join(clean_orders(remaining).select("order_id", details.alias("_due")), "order_id")
+        .join(due, "order_id")
         .where(~F.col("stored").eqNullSafe(F.col("_due")))
         .select("order_id", "_due"),
     )
     if heirs.isEmpty() and not _holds_any(fact, erased):
         return
+    suspects, cleared = sift(fact, erased.union(heirs.select("order_id")))
     corrected = (
-        fact.join(erased, "order_id", "left_anti")
+        suspects.join(erased, "order_id", "left_anti")
         .join(heirs, "order_id", "left")
         .withColumns({name: F.coalesce("_due", details)[name] for name in ORDER_DETAILS})
     )
-    warehouse.store("sales_fact", project(corrected, fact.columns))
+    warehouse.store("sales_fact", cleared.union(project(corrected, fact.columns)))
 
 
 def _holds_any(rows: DataFrame, keys: DataFrame) -> bool:
-    return not rows.join(keys, keys.columns, "left_semi").isEmpty()
+    return not with_keys(rows, keys).isEmpty()

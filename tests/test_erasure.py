@@ -4,17 +4,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from stallwise import Warehouse
+from stallwise import Marketplace, Warehouse
 from stallwise.cli import main
 from stallwise.operators.relational import labels
 from stallwise.plans.erasure import erase_buyers, order_inventory, store_marketplace
 from stallwise.plans.sql import expected
-from stallwise.schemas import EXPORTS
+from stallwise.schemas import EXPORTS, ORDER_TIMES
 from stallwise.sources import store
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.interruptions import stopped_at_commit
 from tests.made_up import awkward_tables, market_of, write_tables
+from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
 BUYERS = ["b0", "b0", "b7", "", "B3", "unknown", None]
 
@@ -85,3 +87,26 @@ def test_heirs_stay_and_folders_of_other_runs_are_named_but_not_removed(
         order_inventory(warehouse),
         [("a", 0, 0, 0, 0, 1, None, None, None), ("c", 1, 0, 1, 1, 1, "kept", None, None)],
     )
+
+
+def test_only_erased_orders_and_their_heirs_are_shuffled(spark, as_if_large):
+    ids = dict.fromkeys(["order_id", "customer_id", "customer_unique_id"], F.expr("string(id)"))
+    cells = {
+        **ids,
+        **dict.fromkeys(ORDER_TIMES, F.lit("2018-01-01 00:00:00")),
+        "order_status": F.when(F.col("id") != 8, ballast("id")),
+        "file_row": F.col("id"),
+    }
+    tables = {
+        name: spark.range(0, 5_000 if ids.keys() & columns else 1, 1, 2).select(
+            *(cells.get(column, F.lit("1")).alias(column) for column in columns)
+        )
+        for name, columns in EXPORTS.items()
+    }
+    warehouse, requests = Warehouse(spark), labels(spark, "customer_unique_id", ["7"])
+    store_marketplace(Marketplace.from_frames(tables), warehouse)
+
+    shuffled = shuffled_bytes(spark, lambda: erase_buyers(warehouse, requests))
+    assert 0 < shuffled < 0.2 * 5_000 * BALLAST_BYTES
+    statuses = dict(warehouse.read("sales_fact").select("order_id", "order_status").collect())
+    assert len(statuses) == 4_999 and "7" not in statuses and statuses["8"] == statuses["6"]

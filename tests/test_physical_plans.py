@@ -10,9 +10,10 @@ from stallwise.operators import facts, features, skew
 from stallwise.operators.fill import forward_fill
 from stallwise.operators.ranking import rank_all
 from stallwise.plans import maps, reports, reviews
-from stallwise.schemas import EXPORTS
+from stallwise.schemas import EXPORTS, ZIP_PREFIX
 from stallwise.session import cut_lineage
 from tests.comparing import assert_rows
+from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
 
 @pytest.fixture
@@ -152,3 +153,16 @@ def test_a_task_that_is_run_again_deals_its_hot_rows_the_same_way(spark, as_if_l
         return joined.select("n", F.spark_partition_id())
 
     assert_rows(placement(F.col("id")), placement(F.hash("id")))
+
+
+def test_each_task_gives_the_location_fact_prefix_by_prefix(awkward):
+    located = maps.location_fact(awkward).select(F.spark_partition_id(), ZIP_PREFIX)
+    places = [tuple(row) for row in located.collect() if row[ZIP_PREFIX] is not None]
+    assert len(set(places)) > 1 and places == sorted(places)
+
+
+def test_hot_keys_are_found_without_shuffling_the_other_keys(spark):
+    rows = spark.range(-200, 3_000).selectExpr("greatest(id, 0) AS id")
+    details, hot = [skew.Detail(rows.select(ballast("id").alias("key")))] * 2, []
+    shuffled = shuffled_bytes(spark, lambda: hot.extend(skew._hot_keys("key", details)))
+    assert len(hot) == 1 and 0 < shuffled < 0.2 * 3_000 * BALLAST_BYTES
