@@ -15,14 +15,14 @@ of the id, and leaves the ids unread. Two orders with the same key only cost a n
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.operators.relational import small_table, union_all
 from stallwise.operators.sieve import sift, with_keys
 from stallwise.session import cut_lineage, run_each
 from stallwise.sources.filesystem import literally
-from stallwise.sources.store import StoredTable, clustered, write_parquet
+from stallwise.sources.store import StoredTable, write_parquet
 
 _BUCKETS = 32
 
@@ -56,8 +56,12 @@ class DeliveredRows:
             write_parquet(rows.withColumn("lot", lot), folder, ["lot"])
             return _named(self._scan(name, folder), name, "lot")
 
-        placed = union_all(run_each(self._spark, write, self._schemas).values()).dropna().distinct()
-        self.placements.append(clustered(_keyed(placed), ["bucket"]), tag, ["bucket"])
+        placed = union_all(run_each(self._spark, write, self._schemas).values()).dropna()
+        # Repeated placements take next to no room once they are sorted, so no shuffle is spent on
+        # dropping them. The keys don't compress, and are worked out again behind the shuffle.
+        dealt = _keyed(placed).drop("order_key").hint("rebalance", "bucket")
+        keyed = dealt.select(_order_key().alias("order_key"), "*")
+        self.placements.append(keyed.sortWithinPartitions("bucket", "order_key"), tag, ["bucket"])
 
     def rows_of(self, wanted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """For each named table, its rows whose ``order_id`` is among the given ones."""
@@ -100,8 +104,12 @@ def _named(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), "order_id", *columns)
 
 
+def _order_key() -> Column:
+    return F.xxhash64("order_id")
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
-    key = F.xxhash64("order_id")
+    key = _order_key()
     return rows.select(key.alias("order_key"), "*", F.pmod(key, _BUCKETS).alias("bucket"))
 
 

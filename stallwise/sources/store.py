@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from stallwise.errors import MissingInputError
 from stallwise.operators.relational import union_all
+from stallwise.operators.sieve import without_keys
 from stallwise.session import run_each, scratch_dir, shuffle_partitions
 from stallwise.sources.filesystem import FileSystem, literally
 
@@ -170,7 +171,7 @@ class StoredTable:
         if not commit.key:
             return scan(*folders).to(schema.toNullable())
         surviving = [
-            scan(name).join(keys_in(folders[at + 1 :]), commit.key, "left_anti")
+            without_keys(scan(name), keys_in(folders[at + 1 :]))
             for at, name in enumerate(folders[:-1])
         ]
         return union_all([scan(folders[-1]), *surviving])

@@ -10,6 +10,7 @@ from stallwise import StoredTable
 from stallwise.sources import deliveries, store
 from stallwise.sources.deliveries import DeliveredRows
 from tests.comparing import assert_rows
+from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
 TABLES = dict.fromkeys(["orders", "items", "payments"], "order_id string, number bigint")
 
@@ -51,3 +52,10 @@ def test_orders_with_the_same_key_are_told_apart(spark, tmp_path, monkeypatch):
     found = history.rows_of(wanted)
     assert_rows(found["orders"], wanted["orders"])
     assert_rows(found["items"], [])
+
+
+def test_the_ids_of_a_delivery_are_shuffled_once(spark, tmp_path):
+    history = DeliveredRows(StoredTable(spark, str(tmp_path)), TABLES)
+    rows = numbered_orders(spark, 0, 3_000).withColumn("order_id", ballast("number"))
+    shuffled = shuffled_bytes(spark, lambda: history.add({"orders": rows}, "first"))
+    assert 0 < shuffled < 1.3 * 3_000 * BALLAST_BYTES

@@ -13,7 +13,7 @@ from stallwise.operators.relational import small_table
 from stallwise.sources.filesystem import FileSystem
 from stallwise.sources.store import MAX_FOLDERS
 from tests.comparing import assert_rows
-from tests.traffic import BALLAST_BYTES, ballast
+from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
 
 @pytest.fixture
@@ -114,3 +114,12 @@ def test_random_text_is_compressed_unless_the_session_says_otherwise(spark, tabl
     assert stored_share() < 0.7
     configure({"spark.sql.parquet.compression.codec": "uncompressed"})
     assert stored_share() > 1
+
+
+def test_rows_that_an_upsert_leaves_alone_are_read_without_a_shuffle(spark, table, as_if_large):
+    first = spark.range(3_000).withColumn("text", ballast("id"))
+    wanted = first.withColumn("added", F.when(F.col("id") % 100 == 0, "new"))
+    table.replace(first)
+    table.upsert(wanted.dropna(), ["id"], "second")
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(table.read(), wanted))
+    assert 0 < shuffled < 0.2 * 3_000 * BALLAST_BYTES
