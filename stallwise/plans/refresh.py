@@ -14,7 +14,7 @@ from stallwise.operators.fill import fill_constants
 from stallwise.operators.quantiles import column_medians
 from stallwise.operators.ranking import top_rows_per_group
 from stallwise.operators.relational import rename_columns, union_all
-from stallwise.operators.sieve import with_keys, without_keys
+from stallwise.operators.sieve import sift, with_keys, without_keys
 from stallwise.schemas import DELIVERED, EXPORTS, ORDER_DETAILS, PRODUCT_MEASURES, typed_schema
 from stallwise.session import cut_lineage, run_each, split_hot_join_keys
 from stallwise.sources.deliveries import DeliveredRows
@@ -113,8 +113,8 @@ class SalesFactRefresh:
 
     def _history(self) -> DeliveredRows:
         fields = {own: [typed_schema(own), *self._columns.fields(own)] for own in DELIVERED_TABLES}
-        # An order is kept filled, beside the cells it was sent with. If a late order changes what
-        # it inherits, it is added again in a higher version.
+        # An order is kept filled, beside the cells it was sent with if those differ. If a late
+        # order changes what it inherits, it is added again in a higher version.
         fields[_ORDERS] += [f"sent struct<{typed_schema(_ORDERS, ORDER_DETAILS)}>", "version int"]
         return DeliveredRows(self._placements, {own: ", ".join(fields[own]) for own in fields})
 
@@ -141,6 +141,7 @@ class SalesFactRefresh:
         return (
             clean_orders(both)
             .where(~details.eqNullSafe(F.col("stored")))
+            .withColumn("sent", F.when(~details.eqNullSafe(F.col("sent")), F.col("sent")))
             .withColumn("version", F.lit(self._placements.commit_count()))
             .repartitionByRange("file_row")
         )
@@ -155,8 +156,13 @@ class SalesFactRefresh:
         }
         lots = lots.where(refill.overlaps(stretches, F.col("first_row"), F.col("last_row")))
         is_near = refill.overlaps(stretches, position, position)
-        near = self._history().in_lots(_ORDERS, lots).where(is_near)
-        return _newest(near).withColumn("stored", F.struct(*ORDER_DETAILS)).withColumns(as_sent)
+        current = _without_old_versions(self._orders_in(lots).where(is_near))
+        return current.withColumn("stored", F.struct(*ORDER_DETAILS)).withColumns(as_sent)
+
+    def _orders_in(self, lots: DataFrame) -> DataFrame:
+        """All versions of the orders in some lots, with their ``sent`` cells spelled out."""
+        orders = self._history().in_lots(_ORDERS, lots)
+        return orders.withColumn("sent", F.coalesce("sent", F.struct(*ORDER_DETAILS)))
 
     def _merge_latest(self) -> None:
         """Rebuild the orders that the latest delivery affects, unless that is done already."""
@@ -164,7 +170,7 @@ class SalesFactRefresh:
         if delivery_id is None or self.fact.has_applied(delivery_id):
             return
         placed = self._placements.latest_rows()
-        sent = self._history().in_lots(_ORDERS, placed).select("lot", "file_row", "sent.*")
+        sent = self._orders_in(placed).select("lot", "file_row", "sent.*")
         extents = refill.part_extents(sent, "lot", ORDER_DETAILS, "file_row")
         self._lot_extents.append(extents, delivery_id)
         catalogue, delivered = self._typed_catalogue(self._catalogue), self._affected_rows(placed)
@@ -201,6 +207,13 @@ def _newest(orders: DataFrame) -> DataFrame:
     return top_rows_per_group(orders, "order_id", "version", "file_row", 1).drop("rank_no")
 
 
+def _without_old_versions(orders: DataFrame) -> DataFrame:
+    """:func:`_newest` for orders that need no shuffle by id otherwise. Few have two versions."""
+    keyed = orders.withColumn("_key", F.xxhash64("order_id"))
+    suspects, single = sift(keyed, keyed.groupBy("_key").count().where("count > 1").drop("count"))
+    return union_all([_newest(suspects), single]).drop("_key")
+
+
 def order_totals(fact: DataFrame) -> DataFrame:
     """The ``fact_rows`` and ``price_sum`` of each order in a fact, for reconciling a refresh."""
     return fact.groupBy("order_id", "customer_id", "order_status", DELIVERED).agg(

@@ -11,7 +11,7 @@ from stallwise.operators.facts import FACT_COLUMNS
 from stallwise.operators.relational import project
 from stallwise.plans.refresh import DELIVERED_TABLES, SalesFactRefresh
 from stallwise.plans.sql import expected
-from stallwise.schemas import CATEGORY, EXPORTS
+from stallwise.schemas import CATEGORY, EXPORTS, ORDER_TIMES
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.interruptions import stopped_at_commit, unreadable
 from tests.made_up import market_of, raw_table
@@ -270,3 +270,21 @@ def test_a_withdrawn_seller_shuffles_only_its_own_orders(spark, as_if_large, cat
     assert 0 < shuffled < 0.2 * 3_000 * BALLAST_BYTES
     kept = [(str(number),) for number in range(3_000) if number % 100]
     assert_rows(refresh.fact.read().select("order_id"), kept)
+
+
+def test_scattered_late_orders_do_not_shuffle_the_others(spark, as_if_large, catalogue, orders):
+    tables, times = orders(0, 5_000), dict.fromkeys(ORDER_TIMES, F.lit("2018-01-01 00:00:00"))
+    account = F.when(F.col("file_row") % 100 != 1, ballast("order_id"))
+    tables["market_orders"] = tables["market_orders"].withColumns(times | {"customer_id": account})
+    first, late = (
+        {name: rows.where(f"int(order_id) % 100 {test} 0") for name, rows in tables.items()}
+        for test in (">", "=")
+    )
+    refresh = SalesFactRefresh(spark, catalogue)
+    refresh.apply("first", first)
+
+    shuffled = shuffled_bytes(spark, lambda: refresh.apply("late", late))
+    assert 0 < shuffled < 0.5 * 5_000 * BALLAST_BYTES
+    donors = spark.range(5_000).selectExpr("string(id) AS order_id", "id - int(id % 100 = 1) AS id")
+    stored = refresh.fact.read().select("order_id", "customer_id")
+    assert_rows(stored, donors.select("order_id", ballast("id")))
