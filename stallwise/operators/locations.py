@@ -6,6 +6,8 @@ gives one *marker* for every point of its prefix that has both coordinates, repe
 Summaries take markers either spelled out (:func:`marker_points`) or counted
 (:func:`counted_markers`). The counted form is no larger than the geolocation table, however many
 orders there are.
+
+``orders`` may also be a stored :func:`order_customers`, so that several maps share that join.
 """
 
 import math
@@ -36,6 +38,8 @@ _COORDINATES = ("geolocation_lat", "geolocation_lng")
 
 def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order with its buyer and zip prefix, which are null for an unknown account."""
+    if _has_customers(orders):
+        return orders
     return orders.join(customers, "customer_id", "left").select(*_ORDER_CUSTOMER)
 
 
@@ -85,12 +89,11 @@ def counted_markers(
 
     Orders are counted per account and then per prefix, so a busy one is one row in each join.
     """
+    counts = orders.withColumns({**within, "count": F.lit(1)})
+    if not _has_customers(orders):
+        counts = counts.groupBy("customer_id", *within).count().join(customers, "customer_id")
     return (
-        orders.withColumns(within)
-        .groupBy("customer_id", *within)
-        .count()
-        .join(customers, "customer_id")
-        .groupBy(ZIP_PREFIX, *within)
+        counts.groupBy(ZIP_PREFIX, *within)
         .agg(F.sum("count").alias("marker_count"))
         .join(located_points(geolocation), ZIP_PREFIX)
     )
@@ -131,12 +134,10 @@ def price_heat(
         .agg(F.sum("price").alias("total"), F.count("price").alias("prices"))
         .where(F.col("prices") > 0)
         .join(orders, "order_id")
-        .groupBy("customer_id")
-        .agg(*totals)
-        .join(customers, "customer_id")
-        .groupBy(ZIP_PREFIX)
-        .agg(*totals)
     )
+    if not _has_customers(orders):
+        prices = prices.groupBy("customer_id").agg(*totals).join(customers, "customer_id")
+    prices = prices.groupBy(ZIP_PREFIX).agg(*totals)
     points = prices.join(located_points(geolocation), ZIP_PREFIX).groupBy("lat", "lng")
     return points.agg(pooled_mean("total", "prices").alias("mean_price"))
 
@@ -186,6 +187,10 @@ def seller_state_map(boundaries: DataFrame, sellers: DataFrame) -> DataFrame:
     return boundaries.join(rows_per_state(sellers, "seller_state", "seller_count"), "state", "left")
 
 
+def _has_customers(orders: DataFrame) -> bool:
+    return tuple(orders.columns) == _ORDER_CUSTOMER
+
+
 def _with_points(df: DataFrame, geolocation: DataFrame) -> DataFrame:
     points = rename_columns(geolocation, {"geolocation_zip_code_prefix": ZIP_PREFIX})
     return df.join(points, ZIP_PREFIX, "left")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.operators import cleaning, facts, forecast, profiling, reports, words
+from stallwise.operators import cleaning, facts, forecast, locations, profiling, reports, words
 from stallwise.operators.conversion import parse_columns
 from stallwise.operators.relational import union_all
 from stallwise.plans import forecasts, maps, sales
@@ -38,7 +38,7 @@ def full_analysis_run(
 
     Each table is stored with a fingerprint of the input. A run that was stopped, or a second run
     over the same input, skips the tables that carry it; changed input rebuilds them all. The CSV
-    files are parsed once, into Parquet below ``staging/``.
+    files are parsed once, into Parquet below ``staging/``. Orders meet their customers once too.
     """
     split_hot_join_keys(spark)
     exports = CsvExports(exports) if isinstance(exports, str) else exports
@@ -58,10 +58,9 @@ def full_analysis_run(
             "clean_products": lambda: cleaning.clean_products(market.products),
             "clean_orders": lambda: cleaning.clean_orders(market.orders),
             "clean_reviews": lambda: cleaning.clean_reviews(market.reviews),
-            "order_location_prices": lambda: maps.location_fact(market),
             "word_counts_by_score": lambda: words.word_counts_by_score(market.reviews, stop_words),
             "profile_tables": lambda: profiling.table_profile(raw),
-            _STAGING + "markers": lambda: maps.market_markers(market),
+            _STAGING + "buyers": lambda: locations.order_customers(market.orders, market.customers),
             _STAGING + "daily_sales": lambda: forecasts.checked_sales(market.items),
         }
     )
@@ -71,14 +70,15 @@ def full_analysis_run(
         products=run.tables["clean_products"],
         order_reviews=run.tables["clean_reviews"],
     )
+    located = market.replace(market_orders=run.tables[_STAGING + "buyers"])
 
-    layers = maps.summary_layers(market, boundaries, run.tables[_STAGING + "markers"])
     run.store(
         {
             "sales_fact": lambda: facts.sales_fact(cleaned),
+            "order_location_prices": lambda: maps.location_fact(located),
+            _STAGING + "markers": lambda: maps.market_markers(located),
             _STAGING + "forecast_model": lambda: forecast.fit_forecast(daily_sales).to_table(),
             "calendar_features": lambda: sales.order_calendar(cleaned.orders),
-            **_as_builders(layers),
         }
     )
     fact = run.tables["sales_fact"]
@@ -93,6 +93,7 @@ def full_analysis_run(
                 "delivery_time": sales.fact_delivery_times(fact),
                 "customer_order_counts": reports.customer_order_counts(fact),
                 "customer_mean_score": reports.customer_mean_score(fact),
+                **maps.summary_layers(located, boundaries, run.tables[_STAGING + "markers"]),
                 **summary_reports(cleaned, fact),
             }
         )

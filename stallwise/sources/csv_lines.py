@@ -13,6 +13,7 @@ lines that could be one record, and spans that claim the same line are settled b
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stallwise.operators.sieve import sift
 from stallwise.session import cut_lineage
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
@@ -59,18 +60,12 @@ def assemble_records(spark: SparkSession, paths: list[str], line_end: str, width
     lines = cut_lineage(_with_readings(_lines(spark, paths, line_end)))
     spans = _settled(cut_lineage(_possible_spans(lines, width)))
 
-    # Each span is announced just behind its last line, from where its other lines can see it.
-    announced = spans.select("file", "last.*", F.struct("first", "last").alias("span"))
-    texts = lines.select(*_SPLIT, "place", "line", "is_utf8")
-    rows = texts.unionByName(announced, allowMissingColumns=True)
+    # Headers and the lines of spans are found by position, so the other texts need no shuffle.
     is_filled = ~F.col("line").isin("", "\r")
-    header = F.min(F.when(is_filled, F.col("place"))).over(Window.partitionBy(_SPLIT))
-    body = (
-        _with_next(rows, F.col("span"))
-        .withColumn("header", header)
-        .where("line is not null and (split > 0 or place > header)")
-        .withColumn("first", F.when(F.col("next.first") <= _position(), F.col("next.first")))
-    )
+    texts = lines.select(*_SPLIT, "place", "line", "is_utf8", is_filled.alias("is_filled"))
+    special = _with_spans(texts, spans).where("first is not null or (split = 0 and place = header)")
+    suspects, single = sift(texts, cut_lineage(special.select("place")))
+    body = _with_spans(suspects, spans).where("split > 0 or place > header")
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
     joined = (
@@ -85,6 +80,7 @@ def assemble_records(spark: SparkSession, paths: list[str], line_end: str, width
     text = F.col("raw_text")
     return (
         joined.union(body.where("first is null").select(joined.columns))
+        .union(single.select(joined.columns))
         .select(*_SPLIT, "place", "is_utf8", _without_return(F.col("line")).alias("raw_text"))
         .where(text != "")
         .withColumns({"fields": _fields(text), "is_unclosed": _ends_open(text)})
@@ -211,6 +207,19 @@ def _settled(spans: DataFrame) -> DataFrame:
     )
 
 
+def _with_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the ``first`` line of a line's span, and as ``header`` its split's first filled one."""
+    # Each span is announced just behind its last line, from where its other lines can see it.
+    announced = spans.select("file", "last.*", F.struct("first", "last").alias("span"))
+    header = F.min(F.when(F.col("is_filled"), F.col("place"))).over(Window.partitionBy(_SPLIT))
+    return (
+        _with_next(lines.unionByName(announced, allowMissingColumns=True), F.col("span"))
+        .withColumn("header", header)
+        .where("is_filled is not null")
+        .withColumn("first", F.when(F.col("next.first") <= _position(), F.col("next.first")))
+    )
+
+
 def _with_next(rows: DataFrame, value: Column) -> DataFrame:
     """Add as ``next`` the first ``value`` that a later row of the file has. Values must ascend.
 

@@ -28,6 +28,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
 }
+# Tasks cannot share a gzip file, so none may grow large.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 250_000}
 
 # The column that tells what is wrong with a record. It is null for a sound one.
 FAULT = "_fault"
@@ -36,9 +38,10 @@ _FAULT_TYPE = "struct<file_name string, verdict string, raw_text string>"
 _RESERVED = (FAULT, "_place", "_metadata")
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
+def write_csv_table(df: DataFrame, path: str, compressed: bool = False) -> None:
     """Export a table to a new folder, such that :func:`read_csv_table` gives its text back."""
-    df.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
+    options = CSV_DIALECT | (_COMPRESSED if compressed else {})
+    df.write.options(**options, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
 
 
 def read_csv_table(

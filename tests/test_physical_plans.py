@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise import Marketplace, Warehouse
-from stallwise.operators import facts, features, skew
+from stallwise.operators import facts, features, locations, skew
 from stallwise.operators.fill import forward_fill
 from stallwise.operators.ranking import rank_all
 from stallwise.plans import maps, reports, reviews
 from stallwise.schemas import EXPORTS, ZIP_PREFIX
 from stallwise.session import cut_lineage
+from stallwise.sources.exports import read_csv_table, write_csv_table
 from tests.comparing import assert_rows
 from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
@@ -166,3 +167,24 @@ def test_hot_keys_are_found_without_shuffling_the_other_keys(spark):
     details, hot = [skew.Detail(rows.select(ballast("id").alias("key")))] * 2, []
     shuffled = shuffled_bytes(spark, lambda: hot.extend(skew._hot_keys("key", details)))
     assert len(hot) == 1 and 0 < shuffled < 0.2 * 3_000 * BALLAST_BYTES
+
+
+def test_maps_share_one_join_of_orders_and_customers(spark, awkward):
+    customers, points = awkward.customers.union(awkward.customers), awkward.geolocation
+    joined = Warehouse(spark).store("joined", locations.order_customers(awkward.orders, customers))
+    for operator, *others in (
+        (locations.counted_markers, points),
+        (locations.price_heat, points, awkward.items),
+        (locations.order_location_prices, points, awkward.items),
+    ):
+        shared = operator(joined, customers.limit(0), *others)
+        assert_rows(shared, operator(awkward.orders, customers, *others))
+
+
+@pytest.mark.parametrize("options", [{}, {"compressed": True}], ids=["plain", "compressed"])
+def test_only_csv_records_with_line_breaks_are_shuffled(spark, tmp_path, options):
+    text = F.concat(ballast("id"), F.expr("if(id % 100 = 0, '\\n\\nmore', '')"))
+    rows = spark.range(0, 3_000, 1, 2).select(F.col("id").cast("string"), text.alias("text"))
+    write_csv_table(rows, folder := str(tmp_path / "export"), **options)
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(read_csv_table(spark, folder), rows))
+    assert 0 < shuffled < 0.2 * 3_000 * BALLAST_BYTES
