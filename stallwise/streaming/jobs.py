@@ -89,8 +89,9 @@ def order_lines(orders: DataFrame, items: DataFrame, output: StreamOutput) -> Li
         new = {side: batch.where(batch.side == side).select(sides[side].columns) for side in sides}
         # The lines are committed first. Until then, no row of this batch counts as an earlier one.
         if not table.has_applied(tag):
-            ids = cut_lineage(batch.select("side", "order_id").distinct())
-            earlier = arrived.rows_of({side: ids.where(ids.side != side) for side in sides})
+            ids = cut_lineage(batch.select("side", "order_id"))
+            # Earlier rows of other orders find no new partner in the join, and drop out there.
+            earlier = arrived.candidates_of({side: ids.where(ids.side != side) for side in sides})
             met = {
                 side: union_all([rows.withColumn(f"new_{side}", F.lit(True)), earlier[side]], True)
                 for side, rows in new.items()

@@ -17,6 +17,7 @@ from stallwise.streaming.sinks import StreamOutput
 from tests.comparing import assert_rows, rows_of
 from tests.interruptions import stopped_at_commit, unreadable
 from tests.made_up import BAD_TIMES, awkward_tables, write_rows
+from tests.traffic import BALLAST_BYTES, ballast, shuffled_bytes
 
 
 class Inbox:
@@ -177,6 +178,22 @@ def test_the_lines_of_a_hot_order_are_written_by_many_tasks(inbox, configure, mo
     assert stored.count() == 5_000 and len(stored.inputFiles()) > 8
 
 
+def test_a_batch_shuffles_only_the_earlier_rows_of_its_orders_and_those_once(
+    spark, inbox, as_if_large
+):
+    def run():
+        streams = inbox.stream("market_orders"), inbox.stream("order_items")
+        return jobs.order_lines(*streams, inbox.output).wait()
+
+    sold = rows_of(spark.range(3_000).selectExpr("string(id) AS id").select("id", ballast("id")))
+    inbox.receive("market_orders", "first", [("unsold", *[None] * 7, -1)])
+    inbox.receive("order_items", "all", [(name, "1", text, *[None] * 4) for name, text in sold])
+    run()
+    inbox.receive("market_orders", "late", [(own, *[None] * 7, int(own)) for own, _ in sold[::3]])
+    assert 0 < shuffled_bytes(spark, run) < 1.5 * 1_000 * BALLAST_BYTES
+    assert_rows(run().select("order_id", "product_id"), sold[::3])
+
+
 def test_category_weights_are_not_worked_out_again_at_a_restart(inbox, awkward):
     def run(market: Marketplace):
         return jobs.category_scores(inbox.stream("order_reviews"), market, inbox.output).wait()
